@@ -44,7 +44,10 @@ def join_fields(names: Iterable[str]) -> Column:
     return F.concat_ws(",", *map(F.expr, fields))
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line."""
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    return F.when(line.contains('"'), text.rlike(_ENDS_IN_OPEN_FIELD)).otherwise(starts_inside)
+def has_odd_quotes(line: str) -> Column:
+    return F.expr(f"""(octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1""")
+
+
+def leaves_field_open(line: str) -> Column:
+    """Whether a line, read as the start of a record, ends inside a quoted field."""
+    return F.col(line).rlike(_ENDS_IN_OPEN_FIELD)

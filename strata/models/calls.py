@@ -1,16 +1,16 @@
 """Predicting a call's filter outcome and its quality from how it was measured.
 
-Both models are linear, so training is a few aggregations over the rows. They learn only from calls
-copied before a cut-off and score all others, which leaves the newer calls as a fair test.
+Both models are linear, so training is a few aggregations over the rows and scoring is a plain
+column expression. They learn only from calls copied before a cut-off and score all others, which
+leaves the newer calls as a fair test.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +41,13 @@ ZYGOSITIES = {
 REGULARISATION = 1e-4
 
 
-def _bounded(number: Column) -> Column:
-    """A finite number kept small enough to be squared, or null."""
-    return F.when(is_finite(number), F.least(F.greatest(number, F.lit(-1e100)), F.lit(1e100)))
+def _finite_qual() -> Column:
+    return F.when(is_finite(F.col("qual")), F.col("qual"))
 
 
 def _measurements() -> dict[str, Column]:
     def number(text: Column) -> Column:
-        return F.when(text.rlike(r"\A[0-9]{1,18}(?:\.[0-9]++)?\z"), text.try_cast("double"))
+        return F.regexp_extract(text, r"\A[0-9]{1,18}(?:\.[0-9]++)?\z", 0).try_cast("double")
 
     return {
         "depth": F.coalesce(number(info_value("DP")), number(sample_value("DP"))),
@@ -57,41 +56,48 @@ def _measurements() -> dict[str, Column]:
     }
 
 
+def _signed_log(number: Column) -> Column:
+    return F.signum(number) * F.log1p(F.abs(number))
+
+
+def _features(measurements: Mapping[str, Column]) -> dict[str, Column]:
+    """The kind of genotype and, for each measurement, its logarithm and whether it is missing."""
+    features = {name: F.expr(f"double(({test}) IS TRUE)") for name, test in ZYGOSITIES.items()}
+    for name in measurements:
+        features[f"log_{name}"] = F.coalesce(_signed_log(F.col(name)) - math.log1p(TYPICAL[name]), F.lit(0.0))
+        features[f"no_{name}"] = F.expr(f"double({name} IS NULL)")
+    return features
+
+
 def _score_held_out(
     final: DataFrame,
-    measurements: dict[str, Column],
-    label: Column,
     cutoff: datetime,
-    fit_and_score: Callable[[DataFrame, DataFrame], DataFrame],
-    default: float,
+    measurements: Mapping[str, Column],
+    label: Column,
+    estimator: LogisticRegression | LinearRegression,
+    link: Callable[[Column], Column],
 ) -> DataFrame:
-    """The rows that were not trained on, with `qual`, `label` and `score`.
+    """Train on the labelled rows before `cutoff`; return the others with `qual`, `label` and `score`.
 
-    Each measurement gives two features: its logarithm, and whether it is missing. If the training
-    rows have only one label, that is the score; if there are none, it is `default`.
+    `link` turns the model's weighted sum into a score, which is kept within the labels seen.
     """
-    features = {f"is_{name}": f"double(coalesce({test}, false))" for name, test in ZYGOSITIES.items()}
-    for name in measurements:
-        features[f"log_{name}"] = f"coalesce(signum({name}) * asinh(abs({name})) - {math.asinh(TYPICAL[name])}D, 0)"
-        features[f"no_{name}"] = f"double({name} IS NULL)"
     alleles = {"called": called_alleles(), "alternative": alternative_alleles(), "partial": genotype().contains(".")}
+    is_training = (label.isNotNull() & (F.col(COPY_TIME) < moment(cutoff))).eqNullSafe(True)
+    features = _features(measurements)
     rows = checkpoint(
-        final.withColumns({**measurements, **alleles, "label": label, "is_early": F.col(COPY_TIME) < moment(cutoff)})
-        .selectExpr(
-            *KEY,
-            "qual",
-            "label",
-            "label IS NOT NULL AND is_early IS TRUE AS is_training",
-            *(f"{feature} AS {name}" for name, feature in features.items()),
-        )
+        final.withColumns({**measurements, **alleles, "label": label, "is_training": is_training})
+        .withColumns(features)
+        .select(*KEY, "qual", "label", "is_training", *features)
     )
-    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     training, held_out = rows.where("is_training"), rows.where("NOT is_training")
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return held_out.withColumn("score", F.lit(default if lowest is None else lowest))
-    within_range = F.least(F.greatest("score", F.lit(lowest)), F.lit(highest))
-    return fit_and_score(training, held_out).withColumn("score", within_range)
+        return held_out.withColumn("score", link(F.lit(0.0)) if lowest is None else F.lit(lowest))
+
+    model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(training))
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
+    score = link(sum(terms, F.lit(model.intercept)))
+    return held_out.withColumn("score", F.least(F.greatest(score, F.lit(lowest)), F.lit(highest)))
 
 
 def pass_probabilities(final: DataFrame, cutoff: datetime) -> DataFrame:
@@ -99,14 +105,14 @@ def pass_probabilities(final: DataFrame, cutoff: datetime) -> DataFrame:
 
     `passed` is the real outcome, null for an untested call.
     """
-
-    def fit_and_score(training: DataFrame, held_out: DataFrame) -> DataFrame:
-        model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(training)
-        return model.transform(held_out).withColumn("score", vector_to_array("probability")[1])
-
-    label = F.when(F.col("filter") != UNTESTED, has_passed()).cast("double")
-    measurements = _measurements() | {"quality": _bounded(F.col("qual"))}
-    scored = _score_held_out(final, measurements, label, cutoff, fit_and_score, default=0.5)
+    scored = _score_held_out(
+        final,
+        cutoff,
+        measurements=_measurements() | {"quality": _finite_qual()},
+        label=F.when(F.col("filter") != UNTESTED, has_passed()).cast("double"),
+        estimator=LogisticRegression(regParam=REGULARISATION, tol=1e-4),
+        link=lambda margin: 1 / (1 + F.exp(-margin)),
+    )
     return scored.selectExpr(*KEY, "label = 1 AS passed", "score AS pass_probability")
 
 
@@ -116,11 +122,12 @@ def estimated_quality(final: DataFrame, cutoff: datetime) -> DataFrame:
     Quality is roughly a product of depth, mapping quality and zygosity, so it is fitted on a
     logarithmic scale. The estimate is then near the median, which keeps the absolute error low.
     """
-
-    def fit_and_score(training: DataFrame, held_out: DataFrame) -> DataFrame:
-        model = LinearRegression(regParam=REGULARISATION, solver="normal", predictionCol="score").fit(training)
-        return model.transform(held_out)
-
-    label = F.signum("qual") * F.asinh(F.abs(_bounded(F.col("qual"))))
-    scored = _score_held_out(final, _measurements(), label, cutoff, fit_and_score, default=0.0)
-    return scored.selectExpr(*KEY, "qual", "sinh(score) AS predicted_qual")
+    scored = _score_held_out(
+        final,
+        cutoff,
+        measurements=_measurements(),
+        label=_signed_log(_finite_qual()),
+        estimator=LinearRegression(regParam=REGULARISATION, solver="normal"),
+        link=lambda margin: margin,
+    )
+    return scored.selectExpr(*KEY, "qual", "signum(score) * expm1(abs(score)) AS predicted_qual")

@@ -103,8 +103,8 @@ def broadcast_if_small(lookup: DataFrame, counted_as: DataFrame | None = None) -
     `counted_as` is a table of the same order of size that is cheaper to count. A larger table is
     left to a shuffle join, whose oversized partitions adaptive execution splits.
     """
-    rows = (lookup if counted_as is None else counted_as).count()
-    return F.broadcast(lookup) if rows <= MAX_BROADCAST_ROWS else lookup
+    rows = (lookup if counted_as is None else counted_as).select().take(MAX_BROADCAST_ROWS + 1)
+    return F.broadcast(lookup) if len(rows) <= MAX_BROADCAST_ROWS else lookup
 
 
 def repeat_rows(counted: DataFrame, count: str) -> DataFrame:

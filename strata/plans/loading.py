@@ -10,7 +10,7 @@ from strata.operators.multiset import surplus
 from strata.operators.validation import LOADED, bind_records, record_outcome
 from strata.schemas import COPY_TIME
 from strata.session import checkpoint
-from strata.sources.deliveries import Delivery, Verdict, read_headers, validated
+from strata.sources.deliveries import Delivery, Verdict, read_and_validate, read_headers
 from strata.sources.history import read_history
 from strata.sources.store import Store
 from strata.sources.table import retry_on_conflict
@@ -25,9 +25,9 @@ class ResumedLoad:
 def load_files(store: Store, deliveries: Sequence[Delivery]) -> dict[Delivery, Verdict]:
     """Append every row of the weekly files that pass validation; a faulty file adds nothing."""
     headers, refused = read_headers(store.spark, deliveries)
-    with validated(store.spark, headers) as intake:
-        if intake.accepted:
-            store.raw.append(intake.rows(intake.accepted))
+    intake = read_and_validate(store.spark, headers)
+    if intake.accepted:
+        store.raw.append(intake.rows(intake.accepted), clustered=True)
     return refused | intake.verdicts
 
 
@@ -44,7 +44,7 @@ def load_good_records(store: Store, headers: DataFrame, records: DataFrame) -> D
         .withColumn("record_text", F.when(~loaded, F.col("record_text")))
     )
     store.rejected_records.append(judged.where(~loaded))
-    store.raw.append(judged.where(loaded).withColumnRenamed("fetched_at", COPY_TIME))
+    store.raw.append(judged.where(loaded).withColumnRenamed("fetched_at", COPY_TIME), clustered=True)
     return judged.select("record_id", "delivery_id", "outcome")
 
 
@@ -55,8 +55,7 @@ def load_history(store: Store, path: str) -> int:
     One broken record raises `RefusedFileError` and loads nothing.
     """
     store.require()
-    with read_history(store.spark, path) as rows:
-        return store.raw.append(rows)
+    return store.raw.append(read_history(store.spark, path))
 
 
 def resume_history(store: Store, path: str) -> ResumedLoad:
@@ -65,12 +64,12 @@ def resume_history(store: Store, path: str) -> ResumedLoad:
     Only the days of RAW that occur in the file are read. Running it again appends nothing.
     """
     store.require()
-    with read_history(store.spark, path) as rows:
-        days = store.raw.days_of(rows)
+    rows = read_history(store.spark, path)
+    days = store.raw.rows_per_day(rows)
 
-        def attempt() -> int:
-            base = store.raw.snapshot()
-            return store.raw.append(surplus(rows, store.raw.read(base, days)), base=base)
+    def attempt() -> int:
+        base = store.raw.snapshot()
+        return store.raw.append(surplus(rows, store.raw.read(base, days)), base=base)
 
-        loaded = retry_on_conflict(attempt)
-        return ResumedLoad(loaded, skipped=rows.count() - loaded)
+    loaded = retry_on_conflict(attempt)
+    return ResumedLoad(loaded, skipped=sum(days.values()) - loaded)

@@ -5,22 +5,26 @@ second try on the same RAW does not write them twice. Only the days concerned ar
 run appends to RAW meanwhile, the job raises `ConcurrentWriteError` and leaves RAW as it is.
 """
 
+from collections import Counter
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from strata.functions.numbers import bad_columns, typed
 from strata.functions.times import as_utc, date_of, moment
 from strata.operators.dedup import ranked, unranked
 from strata.operators.skew import join_null_safe, lookup_join, repeat_rows
 from strata.plans.layers import Lineage, merge_history, rebuild_final, refresh_from_raw, with_lineage
-from strata.schemas import CALL, COPY_TIME, DELIVERED, KEY
-from strata.session import checkpoint, in_parallel
+from strata.schemas import CALL, COPY_TIME, DELIVERED, KEY, LONG, schema_of
+from strata.session import checkpoint, in_parallel, local_table
 from strata.sources.history import write_history
 from strata.sources.store import Store
 from strata.sources.table import Snapshot, Table
 
+_RETAINED = schema_of(copy_date=DateType(), kept_rows=LONG, expired_rows=LONG)
+
 
 def _set_aside(table: Table, rows: DataFrame, raw: Snapshot, reason: str) -> None:
     token = f"raw version {raw.version}: {reason}"
@@ -31,7 +35,7 @@ def _set_aside(table: Table, rows: DataFrame, raw: Snapshot, reason: str) -> Non
 def quarantine_bad_numbers(store: Store) -> int:
     """Move the rows with a bad number from RAW to `store.bad_rows`, and return how many there were."""
     base = store.raw.snapshot()
-    found = dict(store.raw.read(base).where(F.isnotnull(bad_columns())).groupBy(date_of()).count().collect())
+    found = store.raw.rows_per_day(store.raw.read(base).where(F.isnotnull(bad_columns())))
     if found:
         rows = store.raw.read(base, found).withColumn("bad_columns", bad_columns())
         _set_aside(store.bad_rows, rows.where("bad_columns IS NOT NULL"), base, "bad numbers")
@@ -71,7 +75,8 @@ def expire_superseded(store: Store, before: datetime) -> DataFrame:
     """
     base = store.raw.snapshot()
     raw = store.raw.read(base)
-    days = {day for day in store.raw.days_of(raw) if day and day <= as_utc(before).date()}
+    totals = store.raw.rows_per_day(raw)
+    days = {day for day in totals if day and day <= as_utc(before).date()}
     latest = raw.groupBy(*KEY).agg(F.max(COPY_TIME).alias("latest"))
     is_expired = F.col(COPY_TIME) < F.least("latest", moment(before))
     old = checkpoint(
@@ -80,11 +85,8 @@ def expire_superseded(store: Store, before: datetime) -> DataFrame:
     _set_aside(store.cold, old.where("expired"), base, f"superseded before {as_utc(before)}")
     store.raw.replace(old.where("NOT expired").drop("expired"), base, days)
 
-    marks = raw.select(COPY_TIME, F.lit(False).alias("expired")).union(old.where("expired").select(COPY_TIME, "expired"))
-    return marks.groupBy(date_of().alias("copy_date")).agg(
-        F.expr("count_if(NOT expired) - count_if(expired) AS kept_rows"),
-        F.count_if("expired").alias("expired_rows"),
-    )
+    expired = Counter(store.raw.rows_per_day(old.where("expired")))
+    return local_table(store.spark, [(day, rows - expired[day], expired[day]) for day, rows in totals.items()], _RETAINED)
 
 
 def compact_raw(store: Store) -> int:

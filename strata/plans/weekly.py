@@ -20,7 +20,7 @@ from strata.operators.multiset import stacked
 from strata.plans.audit import RunReport, append_logs
 from strata.plans.layers import Lineage, merge_history, rebuild_final
 from strata.schemas import KEY
-from strata.sources.deliveries import Delivery, Intake, archive_files, read_headers, validated
+from strata.sources.deliveries import Delivery, Intake, archive_files, read_and_validate, read_headers
 from strata.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -53,17 +53,16 @@ def run_backlog(store: Store, deliveries: Iterable[Delivery], stop: Event | None
     runs = new_runs(deliveries)
     with _failing(runs.values()):
         store.require()
-        with received(store, runs) as intake:
-            accepted = [runs[delivery] for delivery in intake.accepted]
-            clean = list(takewhile(lambda run: not intake.verdicts[run.delivery].bad_number, accepted))
-            if clean:
-                with _failing(clean):
-                    _load_and_merge(store, intake, clean, stop)
-            # Once a bad number is in RAW every merge fails, so there is no need to try.
-            if stalled := accepted[len(clean) :]:
-                _append(store, intake, stalled)
-                for run in stalled:
-                    run.fail(intake.verdicts[stalled[0].delivery].bad_number)
+        intake = receive(store, runs)
+        accepted = [runs[delivery] for delivery in intake.accepted]
+        if clean := list(takewhile(lambda run: not intake.verdicts[run.delivery].bad_number, accepted)):
+            with _failing(clean):
+                _load_and_merge(store, intake, clean, stop)
+        # Once a bad number is in RAW every merge fails, so there is no need to try.
+        if stalled := accepted[len(clean) :]:
+            _append(store, intake, stalled)
+            for run in stalled:
+                run.fail(intake.verdicts[stalled[0].delivery].bad_number)
     try:
         append_logs(store, runs.values())
     except Exception as error:
@@ -81,8 +80,7 @@ def new_runs(deliveries: Iterable[Delivery]) -> dict[Delivery, RunReport]:
     return {delivery: RunReport(delivery) for delivery in ordered}
 
 
-@contextmanager
-def received(store: Store, runs: Mapping[Delivery, RunReport]) -> Iterator[Intake]:
+def receive(store: Store, runs: Mapping[Delivery, RunReport]) -> Intake:
     """Archive the files and then validate them, failing the runs of those that are refused."""
     headers, refused = read_headers(store.spark, runs)
     for delivery, verdict in refused.items():
@@ -92,11 +90,11 @@ def received(store: Store, runs: Mapping[Delivery, RunReport]) -> Iterator[Intak
     archive_files(store.spark, store.archive, headers)
     for delivery in headers:
         runs[delivery].archived = True
-    with validated(store.spark, headers) as intake:
-        for delivery, verdict in intake.verdicts.items():
-            if verdict.fault:
-                runs[delivery].fail(verdict.error)
-        yield intake
+    intake = read_and_validate(store.spark, headers)
+    for delivery, verdict in intake.verdicts.items():
+        if verdict.fault:
+            runs[delivery].fail(verdict.error)
+    return intake
 
 
 def count_new_keys(intake: Intake, deliveries: Sequence[Delivery], stored: Iterable[DataFrame]) -> list[int]:
@@ -120,7 +118,7 @@ def report_success(runs: Sequence[RunReport], new_keys: Sequence[int], raw_total
 
 
 def _append(store: Store, intake: Intake, runs: Sequence[RunReport]) -> None:
-    store.raw.append(intake.rows([run.delivery for run in runs]))
+    store.raw.append(intake.rows([run.delivery for run in runs]), clustered=True)
     for run in runs:
         run.raw_rows = intake.verdicts[run.delivery].row_count
 

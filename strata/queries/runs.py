@@ -12,7 +12,7 @@ from strata.plans.weekly import run_backlog, run_weekly
 from strata.queries import inputs, sql
 from strata.queries.inputs import NEXT_RUN, NEXT_RUN_AT
 from strata.reports.runs import DUE_HOUR, audit_runs
-from strata.schemas import COPY_TIME, LONG, TIME, schema_of
+from strata.schemas import LONG, TIME, schema_of
 from strata.session import in_parallel, local_table
 from strata.sources.store import Store
 
@@ -126,9 +126,10 @@ def weekly_run_retry(spark: SparkSession, data_dir: str) -> DataFrame:
             source_file=NEXT_RUN.source_file,
             stop=stop,
         )
-        results.append((run.ingestion_id, run.status, *(table.count() for table in (store.raw, store.intermediate, store.final))))
-    counts = dict.fromkeys(["raw_rows", "int_rows", "final_rows"], LONG)
-    return local_table(spark, results, schema_of(["ingestion_id", "status", *counts], **counts))
+        counts = in_parallel(spark, store.raw.count, store.intermediate.count, store.final.count)
+        results.append((run.ingestion_id, run.status, *counts))
+    schema = schema_of("ingestion_id", "status", raw_rows=LONG, int_rows=LONG, final_rows=LONG)
+    return local_table(spark, results, schema)
 
 
 OVERLAPPING_RUNS_SQL = f"""
@@ -156,5 +157,5 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     in_parallel(spark, *(partial(run_backlog, Store(spark, store.root), queue) for queue in queues.values()))
 
     listed = [(file.ingestion_id, runner, file.fetched_at) for runner, queue in queues.items() for file in queue]
-    runs = local_table(spark, listed, schema_of(["ingestion_id", "runner", COPY_TIME], fecha_copia=TIME))
+    runs = local_table(spark, listed, schema_of("ingestion_id", "runner", fecha_copia=TIME))
     return audit_runs(runs, store.raw.read_added(before), store.final.read(), store.logs.read())

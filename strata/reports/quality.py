@@ -23,7 +23,7 @@ def _cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
 
 def _for_every_column(found: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Add the columns that an empty table leaves out of a per-column report."""
-    names = local_table(found.sparkSession, [(name,) for name in columns], schema_of(["column_name"]))
+    names = local_table(found.sparkSession, [(name,) for name in columns], schema_of("column_name"))
     return names.join(found, "column_name", "left").fillna(0, list(counts))
 
 

@@ -4,8 +4,6 @@ A *call* is one genetic variant observed in one sample. RAW keeps calls as deliv
 INT and FINAL keep them typed and with their lineage, and LOGS keeps one row per run.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -47,23 +45,22 @@ DELIVERED = tuple(name for name in CALL if name != COPY_TIME)
 PAYLOAD = tuple(name for name in DELIVERED if name not in KEY)
 
 
-def schema_of(names: Iterable[str], **types: DataType) -> StructType:
-    """A schema of nullable columns that are text unless `types` says otherwise."""
-    return StructType([StructField(name, types.get(name, TEXT)) for name in names])
+def schema_of(*names: str, **types: DataType) -> StructType:
+    """Nullable columns: `names`, as text unless `types` says otherwise, then the rest of `types`."""
+    return StructType([StructField(*column) for column in (dict.fromkeys(names, TEXT) | types).items()])
 
 
 def extended(base: StructType, **types: DataType) -> StructType:
     """`base` followed by further nullable columns."""
-    return StructType([*base.fields, *schema_of(types, **types).fields])
+    return StructType([*base.fields, *schema_of(**types).fields])
 
 
-BATCH = schema_of(DELIVERED)
-RAW = schema_of(CALL, fecha_copia=TIME)
-TYPED = schema_of(CALL, pos=LONG, qual=DOUBLE, fecha_copia=TIME)
+BATCH = schema_of(*DELIVERED)
+RAW = schema_of(*CALL, fecha_copia=TIME)
+TYPED = schema_of(*CALL, pos=LONG, qual=DOUBLE, fecha_copia=TIME)
 INT = extended(TYPED, ingestion_id=TEXT, source_file=TEXT)
 FINAL = INT
-LOGS = extended(
-    StructType(),
+LOGS = schema_of(
     fecha_proceso=TIME,
     ingestion_id=TEXT,
     filas_raw=LONG,
@@ -75,8 +72,7 @@ LOGS = extended(
     error=TEXT,
 )
 BAD_ROWS = extended(RAW, bad_columns=TEXT)
-REJECTED_RECORDS = extended(
-    StructType(),
+REJECTED_RECORDS = schema_of(
     delivery_id=LONG,
     ingestion_id=TEXT,
     fetched_at=TIME,

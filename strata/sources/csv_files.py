@@ -1,23 +1,27 @@
 """CSV files as tables of whole records.
 
 A quoted field may hold line feeds, and Spark's CSV reader then gives a whole file to one task.
-Here a file is read in blocks of lines like any text, and the few records that span lines are put
-together afterwards. Each line is first described without knowing its past:
+Here a file is read in blocks of lines like any text, and only the few records that span lines are
+shuffled to be put together.
 
-- `opens`: it ends inside a quoted field if it starts outside of one;
-- `stays`: it ends inside a quoted field if it starts inside of one.
-
-A block is described the same way. One window over the blocks of a file, and one over the lines of
-each block, then tell where every line really starts. No task sees more than a few blocks.
+Such a record begins and ends on a *marked* line, one with an odd number of quotes. A mark that
+cannot open a field is a *stop*: it closes one or is a stray quote, so no field is open after it.
+Any other mark opens a field or closes the open one. A line therefore starts inside a field just if
+an odd number of marks lie between the last stop and it, and running counts tell that.
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.csv import BYTE_ORDER_MARK, ends_inside_quotes
+from strata.functions.csv import BYTE_ORDER_MARK, has_odd_quotes, leaves_field_open
+from strata.operators.skew import broadcast_if_small
+from strata.schemas import LONG, extended
+from strata.session import checkpoint
 from strata.sources.lines import read_lines, read_start, write_files
 
 # A file whose header is longer than this is refused.
@@ -26,8 +30,6 @@ MAX_HEADER_BYTES = 65_536
 _FIELD = r'(?:"(?:[^"]|"")*+")?[^,\n]*'
 _FIRST_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*")
 _BLOCK = ["file_id", "block"]
-_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
-_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def read_header(spark: SparkSession, path: str) -> str | None:
@@ -40,45 +42,48 @@ def read_header(spark: SparkSession, path: str) -> str | None:
     return header.removesuffix("\r") if text else None
 
 
-def _with_start_state(pieces: DataFrame, order: WindowSpec, initially: Column) -> DataFrame:
-    """Add `inside`: whether each line or block starts inside a quoted field.
+def _with_running_counts(lines: DataFrame) -> DataFrame:
+    """Add, within each partition, the `marks` before a line and the count at which the last `stop` was.
 
-    A piece either keeps the state, flips it, or sets it whatever it was. So the state is the last
-    one set, flipped once for every flip since.
+    A window would do the same, but only after shuffling every line.
     """
-    flips = F.expr("opens AND NOT stays")
-    last_set = F.last(F.expr("if(opens = stays, opens != flipped, NULL)"), ignorenulls=True)
-    return pieces.withColumn(
-        "flipped", F.count_if(flips).over(order.rowsBetween(*_UP_TO_HERE)) % 2 == 1
-    ).withColumn(
-        "inside",
-        F.coalesce(last_set.over(order.rowsBetween(*_BEFORE)), initially) != (F.col("flipped") != flips),
-    )
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = stop = np.zeros(1, np.int64)
+        for batch in batches:
+            is_mark, is_stop = (batch[name].to_numpy(zero_copy_only=False) for name in ("is_mark", "is_stop"))
+            marks = np.cumsum(np.append(marks[-1], is_mark))
+            stop = np.maximum.accumulate(np.append(stop[-1], marks[1:] * is_stop))
+            yield batch.append_column("marks", pa.array(marks[:-1])).append_column("stop", pa.array(stop[:-1]))
+
+    return lines.mapInArrow(count, extended(lines.schema, marks=LONG, stop=LONG))
 
-def _block_contexts(lines: DataFrame) -> DataFrame:
-    """One row per block with what it needs to know of the blocks before and after it."""
-    blocks = (
+
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """One row per block with what turns its lines' counts into counts from the start of the file."""
+    file = Window.partitionBy("file_id").orderBy("block")
+    earlier = file.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
         lines.groupBy(*_BLOCK)
         .agg(
             F.expr("count(*) AS line_count"),
+            F.expr("min(line) AS first_line"),
+            F.expr("count_if(is_mark) AS mark_count"),
+            F.expr("min(marks) AS first_marks"),
+            F.expr("max(marks + 1) FILTER (WHERE is_stop) AS last_stop"),
             F.expr("min_by(endswith(text, '\\r'), line) AS crlf"),
-            F.expr("min(line) FILTER (WHERE NOT stays) AS first_close"),
-            F.expr("max(line) FILTER (WHERE opens = stays) AS set_at"),
-            F.expr("max_by(opens, line) FILTER (WHERE opens = stays) AS set_to"),
-            F.expr("collect_list(line) FILTER (WHERE opens AND NOT stays) AS flips"),
         )
-        .withColumn("odd", F.expr("size(filter(flips, at -> at > coalesce(set_at, -1))) % 2 = 1"))
-        .selectExpr("*", "coalesce(set_to, false) != odd AS opens", "coalesce(set_to, true) != odd AS stays")
-    )
-    file = Window.partitionBy("file_id")
-    forwards, backwards = file.orderBy("block"), file.orderBy(F.desc("block"))
-    return _with_start_state(blocks, forwards, F.lit(False)).select(
-        *_BLOCK,
-        F.col("inside").alias("block_inside"),
-        F.first("crlf").over(forwards).alias("crlf"),
-        (F.sum("line_count").over(forwards) - F.col("line_count")).alias("lines_before"),
-        F.last("first_close", ignorenulls=True).over(backwards.rowsBetween(*_BEFORE)).alias("next_close"),
+        .withColumn("mark_offset", F.sum("mark_count").over(file) - F.expr("mark_count + first_marks"))
+        .select(
+            *_BLOCK,
+            "first_marks",
+            "mark_offset",
+            (F.sum("line_count").over(file) - F.expr("line_count + first_line - 1")).alias("line_offset"),
+            F.max(F.expr("last_stop + mark_offset")).over(earlier).alias("earlier_stop"),
+            F.sum("mark_count").over(whole_file).alias("all_marks"),
+            F.first("crlf").over(whole_file).alias("crlf"),
+        )
     )
 
 
@@ -88,31 +93,26 @@ def read_records(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     `record_id` is the number of the line on which the record starts. If a header ends in CRLF, so
     may the records. A quote that is never closed is plain text and does not swallow the file.
     """
-    text = F.col("text")
-    lines = (
-        read_lines(spark, paths)
-        .withColumns({"opens": ends_inside_quotes(text, False), "stays": ends_inside_quotes(text, True)})
-        .repartition(*_BLOCK)
-    )
-    block = Window.partitionBy(*_BLOCK)
-    forwards, backwards = block.orderBy("line"), block.orderBy(F.desc("line"))
-    numbered = lines.join(_block_contexts(lines).hint("shuffle_hash"), _BLOCK).withColumn(
-        "record_id", F.col("lines_before") + F.row_number().over(forwards)
+    marked = read_lines(spark, paths).withColumn("is_mark", has_odd_quotes("text"))
+    lines = checkpoint(_with_running_counts(marked.withColumn("is_stop", F.col("is_mark") & ~leaves_field_open("text"))))
+    # `opener` is the number of the mark that began a line's record, and null for a record of one line.
+    placed = lines.join(broadcast_if_small(checkpoint(_block_offsets(lines))), _BLOCK).selectExpr(
+        "file_id",
+        "crlf",
+        "text",
+        "line + line_offset AS record_id",
+        "marks + mark_offset AS seen",
+        "seen - if(stop > first_marks, stop + mark_offset, coalesce(earlier_stop, 0)) AS since_stop",
+        "nullif(CASE WHEN since_stop % 2 = 1 THEN seen WHEN is_mark != is_stop THEN seen + 1 END, all_marks) AS opener",
     )
-    placed = _with_start_state(numbered, forwards, F.col("block_inside")).withColumn(
-        "continues", F.expr("if(inside, stays, opens)")
-    )
-
-    closed_at = F.min(F.expr("if(continues, NULL, line)")).over(backwards)
     joined = (
-        placed.where("inside OR continues")
-        .withColumn("last_line", F.coalesce(closed_at, "next_close", "line"))
-        .groupBy("file_id", "crlf", "last_line")
+        placed.where("opener IS NOT NULL")
+        .groupBy("file_id", "crlf", "opener")
         .agg(F.expr("sort_array(collect_list(struct(record_id, text))) AS pieces"))
         .selectExpr("file_id", "crlf", "pieces[0].record_id AS record_id", "array_join(pieces.text, '\\n') AS text")
     )
     return (
-        placed.where("NOT (inside OR continues)")
+        placed.where("opener IS NULL")
         .select(*joined.columns)
         .unionByName(joined)
         .where("record_id > 1")

@@ -1,8 +1,7 @@
 """Weekly files: what is known about each, how they are read together and how they are archived."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 from strata.errors import StoreError
 from strata.functions.times import as_utc, utc_now
 from strata.operators.validation import FAULT_MESSAGES, bind_records, file_verdicts
-from strata.schemas import CALL, COPY_TIME, LINEAGE, LONG, TIME, schema_of
-from strata.session import local_table
+from strata.schemas import CALL, COPY_TIME, LINEAGE, LONG, TEXT, TIME, schema_of
+from strata.session import checkpoint, local_table
 from strata.sources.csv_files import read_header, read_records, write_records
 from strata.sources.files import FileSystem
 from strata.sources.lines import copy_files, file_ids
@@ -21,9 +20,9 @@ from strata.sources.lines import copy_files, file_ids
 # Faults of a file that has no content to archive or validate.
 EMPTY_FILE, UNREADABLE = "EMPTY_FILE", "UNREADABLE"
 
-_HEADERS = schema_of(["delivery_id", *LINEAGE, "fetched_at", "header_line"], delivery_id=LONG, fetched_at=TIME)
-_RECORDS = schema_of(["delivery_id", "record_id", "record_text"], delivery_id=LONG, record_id=LONG)
-_ARCHIVED = schema_of(["delivery_id", "archive_path", "size_bytes"], delivery_id=LONG, size_bytes=LONG)
+_HEADERS = schema_of(delivery_id=LONG, ingestion_id=TEXT, source_file=TEXT, fetched_at=TIME, header_line=TEXT)
+_RECORDS = schema_of(delivery_id=LONG, record_id=LONG, record_text=TEXT)
+_ARCHIVED = schema_of(delivery_id=LONG, archive_path=TEXT, size_bytes=LONG)
 
 
 @dataclass(frozen=True)
@@ -115,20 +114,16 @@ class Intake:
         return self._rows.where(F.col("ingestion_id").isin(ids)).drop("delivery_id", "too_long")
 
 
-@contextmanager
-def validated(spark: SparkSession, header_lines: Mapping[Delivery, str]) -> Iterator[Intake]:
-    """Parse files once, each by its own header, and keep their rows for as long as the block runs."""
+def read_and_validate(spark: SparkSession, header_lines: Mapping[Delivery, str]) -> Intake:
+    """Parse files once, each by its own header, so that the rows loaded are the rows validated."""
     headers, records = as_tables(spark, header_lines)
     bound = bind_records(headers, records).withColumnRenamed("fetched_at", COPY_TIME)
-    rows = bound.select(*CALL, *LINEAGE, "delivery_id", "too_long").persist()
-    try:
-        found = {
-            row.delivery_id: Verdict(row.fault, row.error, row.row_count, row.bad_number)
-            for row in file_verdicts(headers, rows).collect()
-        }
-        yield Intake({delivery: found[number] for number, delivery in enumerate(header_lines)}, rows)
-    finally:
-        rows.unpersist()
+    rows = checkpoint(bound.select(*CALL, *LINEAGE, "delivery_id", "too_long"))
+    found = {
+        row.delivery_id: Verdict(row.fault, row.error, row.row_count, row.bad_number)
+        for row in file_verdicts(headers, rows).collect()
+    }
+    return Intake({delivery: found[number] for number, delivery in enumerate(header_lines)}, rows)
 
 
 def archive_files(spark: SparkSession, archive: str, deliveries: Iterable[Delivery]) -> None:

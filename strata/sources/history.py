@@ -4,9 +4,6 @@ One header line, whose names do not matter, is followed by records that hold the
 position, with their own copy times. An empty field is null; `NA` and the like are plain text.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +12,7 @@ from strata.functions.csv import split_fields, unquoted_sql
 from strata.functions.text import has_text
 from strata.functions.times import parse_copy_time
 from strata.schemas import CALL, COPY_TIME
+from strata.session import checkpoint
 from strata.sources.csv_files import read_records
 
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -38,22 +36,18 @@ def bind_by_position(records: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def read_history(spark: SparkSession, path: str) -> Iterator[DataFrame]:
-    """The rows of a historical file, or of a folder of them, parsed once for the whole block.
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a historical file, or of a folder of them. Keys and numbers are not checked.
 
-    Raises `RefusedFileError` if any record is broken. Keys and numbers are not checked.
+    Raises `RefusedFileError` if any record is broken.
     """
-    rows = bind_by_position(read_records(spark, [path])).persist()
-    try:
-        count, first = rows.agg(F.count("broken_at"), F.min("broken_at")).first()
-        if count:
-            raise RefusedFileError(
-                f"{count} records of {path} lack {len(CALL)} fields or a readable time, one on line {first}"
-            )
-        yield rows.drop("broken_at")
-    finally:
-        rows.unpersist()
+    rows = checkpoint(bind_by_position(read_records(spark, [path])))
+    count, first = rows.agg(F.count("broken_at"), F.min("broken_at")).first()
+    if count:
+        raise RefusedFileError(
+            f"{count} records of {path} lack {len(CALL)} fields or a readable time, one on line {first}"
+        )
+    return rows.drop("broken_at")
 
 
 def write_history(rows: DataFrame, folder: str) -> None:

@@ -48,9 +48,9 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
 def file_ids(spark: SparkSession, paths: Mapping[int, str], number: str) -> DataFrame:
     """A lookup from the `file_id` of `read_lines` to the caller's own numbers, in column `number`."""
-    uris = [(key, FileSystem(spark, path).uri(path)) for key, path in paths.items()]
-    listed = local_table(spark, uris, schema_of([number, "uri"], **{number: LONG}))
-    return broadcast_if_small(listed.select(number, F.xxhash64("uri").alias("file_id")))
+    uris = [(FileSystem(spark, path).uri(path), key) for key, path in paths.items()]
+    listed = local_table(spark, uris, schema_of("uri", number=LONG))
+    return broadcast_if_small(listed.selectExpr("xxhash64(uri) AS file_id", f"number AS {number}"))
 
 
 def _parts(files: FileSystem, path: str) -> list[str]:

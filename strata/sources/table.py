@@ -109,9 +109,9 @@ class Table:
     def count(self) -> int:
         return self.read().count()
 
-    def days_of(self, rows: DataFrame) -> Days:
-        """The days on which this table stores `rows`."""
-        return {day for (day,) in rows.select(date_of(self.time)).distinct().collect()}
+    def rows_per_day(self, rows: DataFrame) -> dict[date | None, int]:
+        """How `rows` fall on this table's days."""
+        return dict(rows.groupBy(date_of(self.time)).count().collect())
 
     def create(self) -> None:
         """Create the table empty unless it exists."""
@@ -126,12 +126,15 @@ class Table:
         """Add existing Parquet data to the table without copying or ever changing it."""
         retry_on_conflict(lambda: self._publish(self.snapshot(), linked=[path]))
 
-    def append(self, rows: DataFrame, tokens: Collection[str] = (), base: Snapshot | None = None) -> int:
+    def append(
+        self, rows: DataFrame, tokens: Collection[str] = (), base: Snapshot | None = None, clustered: bool = False
+    ) -> int:
         """Add rows and return their number.
 
         Appends do not conflict with other writers, unless the rows were derived from a `base`.
+        `clustered` saves a shuffle for rows that come day by day already, as those of weekly files do.
         """
-        folders, count = self._write(rows)
+        folders, count = self._write(rows, clustered)
         if base is None:
             retry_on_conflict(lambda: self._publish(self.snapshot(), folders, tokens=tokens))
         else:
@@ -174,14 +177,13 @@ class Table:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(literal_path, paths))
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, clustered: bool = False) -> tuple[list[str], int]:
         """Write to a new folder. Rebalancing merges small days into few tasks and splits large ones."""
         folder, written = f"data/{uuid.uuid4().hex}", Observation()
+        declared = rows.selectExpr(*(f"`{name}`" for name in self.schema.names)).to(self.schema)
+        dated = declared.withColumn("day", date_of(self.time))
         (
-            rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
-            .to(self.schema)
-            .withColumn("day", date_of(self.time))
-            .hint("rebalance", "day")
+            (dated if clustered else dated.hint("rebalance", "day"))
             .observe(written, F.count(F.lit(1)).alias("rows"))
             .write.partitionBy("day")
             .parquet(f"{self.path}/{folder}")

@@ -21,14 +21,14 @@ from strata.operators.dedup import newest_per_key, ranked
 from strata.operators.merge import upsert
 from strata.plans.audit import RunReport, append_logs
 from strata.plans.layers import apply_changes, rebuild_final
-from strata.plans.weekly import count_new_keys, new_runs, received, report_success
+from strata.plans.weekly import count_new_keys, new_runs, receive, report_success
 from strata.schemas import LINEAGE, PAYLOAD, TIME, schema_of
 from strata.sources.deliveries import Delivery, Intake
 from strata.sources.files import FileSystem, literal_path
 from strata.sources.store import Store
 from strata.streaming import runner
 
-_RECEIPT = schema_of(["path", "ingestion_id", "fetched_at", "source_file"], fetched_at=TIME)
+_RECEIPT = schema_of("path", *LINEAGE, fetched_at=TIME)
 
 
 def announce(spark: SparkSession, landing: str, delivery: Delivery) -> None:
@@ -63,9 +63,9 @@ def ingest(store: Store, deliveries: Sequence[Delivery]) -> list[RunReport]:
     by_id = {delivery.ingestion_id: delivery for delivery in deliveries if delivery.ingestion_id not in logged}
     runs = new_runs(by_id[ingestion_id] for ingestion_id in sorted(by_id))
     if runs:
-        with received(store, runs) as intake:
-            if intake.accepted:
-                _load_and_merge(store, intake, [runs[delivery] for delivery in intake.accepted])
+        intake = receive(store, runs)
+        if intake.accepted:
+            _load_and_merge(store, intake, [runs[delivery] for delivery in intake.accepted])
         append_logs(store, runs.values(), tokens=list(by_id))
     return list(runs.values())
 
@@ -73,7 +73,7 @@ def ingest(store: Store, deliveries: Sequence[Delivery]) -> list[RunReport]:
 def _load_and_merge(store: Store, intake: Intake, runs: Sequence[RunReport]) -> None:
     appended = set(store.raw.snapshot().tokens)
     if missing := [delivery for delivery in intake.accepted if delivery.ingestion_id not in appended]:
-        store.raw.append(intake.rows(missing), [delivery.ingestion_id for delivery in missing])
+        store.raw.append(intake.rows(missing), [delivery.ingestion_id for delivery in missing], clustered=True)
     for run in runs:
         run.raw_rows = intake.verdicts[run.delivery].row_count
 

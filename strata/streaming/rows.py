@@ -10,7 +10,6 @@ same folder resumes it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from strata.functions.calls import has_passed
 from strata.functions.keys import is_keyless
@@ -21,7 +20,7 @@ from strata.operators.multiset import stacked
 from strata.operators.skew import join_null_safe
 from strata.plans.layers import apply_changes
 from strata.reports.runs import failure_alerts
-from strata.schemas import BAD_ROWS, CALL, COPY_TIME, KEY, LONG, TEXT, TIME, TYPED, extended
+from strata.schemas import BAD_ROWS, CALL, COPY_TIME, KEY, LONG, TEXT, TIME, TYPED, extended, schema_of
 from strata.sources.table import Table
 from strata.streaming import runner
 
@@ -65,7 +64,7 @@ class CastRouter:
         as_text = F.to_json(F.array(*(F.col(name).cast("string") for name in CALL)))
         unseen = raw_rows.withColumn("digest", F.unhex(F.sha2(as_text, 256))).dropDuplicates(["digest"])
         routed = unseen.select(*CALL, bad_columns().alias("bad_columns"))
-        return runner.start(routed, self._write, self.checkpoint, every)
+        return runner.start_stateful(routed, self._write, self.checkpoint, every)
 
     def _write(self, batch: DataFrame, token: str) -> None:
         good = batch.where("bad_columns IS NULL").selectExpr("*", "pos AS pos_text", "qual AS qual_text")
@@ -88,7 +87,7 @@ class WeeklyQuality:
 
     def __init__(self, spark: SparkSession, folder: str):
         counts = dict.fromkeys(["row_count", "keyless_rows", "null_qual_rows", "pass_rows"], LONG)
-        schema = extended(StructType(), week_start=TIME, origen=TEXT, **counts)
+        schema = schema_of(week_start=TIME, origen=TEXT, **counts)
         self.table = Table(spark, f"{folder}/counts", schema, "week_start")
         self.checkpoint = f"{folder}/checkpoint"
 
@@ -104,7 +103,7 @@ class WeeklyQuality:
                 F.count_if(has_passed()).alias("pass_rows"),
             )
         )
-        return runner.start(counts, self._write, self.checkpoint, every)
+        return runner.start_stateful(counts, self._write, self.checkpoint, every)
 
     def _write(self, updated: DataFrame, token: str) -> None:
         def combine(stored: DataFrame) -> DataFrame:
@@ -117,12 +116,12 @@ class ErrorAlerts:
     """One alert for each failed run, however often its log row arrives."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = extended(StructType(), ingestion_id=TEXT, fecha_proceso=TIME, filas_raw=LONG, error=TEXT, stage=TEXT)
+        schema = schema_of(ingestion_id=TEXT, fecha_proceso=TIME, filas_raw=LONG, error=TEXT, stage=TEXT)
         self.table = Table(spark, f"{folder}/alerts", schema, "fecha_proceso")
         self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, log_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        return runner.start(failure_alerts(log_rows), self._write, self.checkpoint, every)
+        return runner.start_stateful(failure_alerts(log_rows), self._write, self.checkpoint, every)
 
     def _write(self, alerts: DataFrame, token: str) -> None:
         runner.append_once(self.table, alerts, token)

@@ -1,7 +1,7 @@
 """Starting a stream whose batches are written to tables exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from strata.sources.files import FileSystem, literal_path
 from strata.sources.table import Table
 
+BatchWriter = Callable[[DataFrame, str], None]
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,9 +24,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, batch_byt
     return reader.parquet(literal_path(path) if FileSystem(spark, path).is_folder(path) else f"{folder}/{{{name}}}")
 
 
-def start(
-    stream: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def start(stream: DataFrame, write: BatchWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Call `write(batch, token)` for each batch: `every` so often, or until the input is used up.
 
     After a stop Spark hands the unfinished batch out again, with the same token. A table that
@@ -33,30 +33,34 @@ def start(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(batch, f"{query_id}:{batch_id}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def start_stateful(stream: DataFrame, write: BatchWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """`start` for a stream that aggregates or deduplicates.
+
+    No row is ever too late, so state is never dropped. It is kept in RocksDB and not on the heap,
+    unless the session has chosen a state store itself.
+    """
+
+    def write_cached(batch: DataFrame, token: str) -> None:
         batch.persist()
         try:
-            # Counting also makes every partition commit its state, even if the write is skipped.
+            # Counting makes every partition commit its state, even if the write is then skipped.
             if batch.count():
-                write(batch, f"{query_id}:{batch_id}")
+                write(batch, token)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    with _state_on_disk(stream.sparkSession):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No row is ever too late, so state is never dropped and must not live on the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    settings = stream.sparkSession.conf
+    with ExitStack() as restore:
+        if not settings.get(_STATE_STORE_SETTING, None):
+            settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+            restore.callback(settings.unset, _STATE_STORE_SETTING)
+        return start(stream, write_cached, checkpoint, every)
 
 
 def append_once(table: Table, rows: DataFrame, token: str) -> None:
