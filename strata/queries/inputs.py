@@ -20,6 +20,7 @@ from strata.errors import BadNumberError, RefusedFileError
 from strata.functions.csv import join_fields
 from strata.operators.dedup import newest_per_key
 from strata.plans.layers import Lineage
+from strata.schemas import FLAG, LONG, TEXT, schema_of
 from strata.session import scratch_folder
 from strata.sources.csv_files import write_records
 from strata.sources.deliveries import Delivery
@@ -35,9 +36,9 @@ TABLES = {
     "run_logs": schemas.LOGS,
     "stalled_raw": schemas.RAW,
     "weekly_batch": schemas.BATCH,
-    "deliveries": "delivery_id long, ingestion_id string, fetched_at timestamp_ntz, source_file string, header_line string",
-    "delivery_records": "record_id long, delivery_id long, record_text string",
-    "backfill_records": "record_id long, is_header boolean, record_text string",
+    "deliveries": schemas.FILE_HEADERS,
+    "delivery_records": schemas.FILE_RECORDS,
+    "backfill_records": schema_of(record_id=LONG, is_header=FLAG, record_text=TEXT),
 }
 
 # The run that handles `weekly_batch`.

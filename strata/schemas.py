@@ -5,7 +5,9 @@ INT and FINAL keep them typed and with their lineage, and LOGS keeps one row per
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -14,7 +16,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, LONG, DOUBLE, TIME = StringType(), LongType(), DoubleType(), TimestampNTZType()
+TEXT, LONG, DOUBLE, FLAG = StringType(), LongType(), DoubleType(), BooleanType()
+DATE, TIME = DateType(), TimestampNTZType()
 
 # The business key: variant id, sample and classification.
 KEY = ("id", "muestra", "resultado")
@@ -82,6 +85,10 @@ REJECTED_RECORDS = schema_of(
 )
 COMPACTED = extended(BATCH, copies=LONG, first_copy=TIME, last_copy=TIME)
 
+# Weekly files as two tables: one row per file, and one per CSV record after the header.
+FILE_HEADERS = schema_of(delivery_id=LONG, ingestion_id=TEXT, fetched_at=TIME, source_file=TEXT, header_line=TEXT)
+FILE_RECORDS = schema_of(record_id=LONG, delivery_id=LONG, record_text=TEXT)
+
 # Values of the LOGS columns: the two statuses, and the archive path of a run that archived nothing.
 SUCCESS, ERROR = "SUCCESS", "ERROR"
 NOT_ARCHIVED = "N/A"

@@ -4,24 +4,26 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strata.errors import StoreError
 
-T = TypeVar("T")
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution sizes the written files and splits the days that are too large for one task.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A few years of weekly folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -60,13 +62,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """`checkpoint`, and aggregates over all its rows that are computed in the same pass."""
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return saved, Row(**observation.get)
+
+
+def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`checkpoint`, and the number of its rows."""
+    saved, measured = checkpoint_and_measure(rows, rows=F.count("*"))
+    return saved, measured.rows
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame whose size the planner knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent Spark jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

@@ -4,10 +4,16 @@ A quoted field may hold line feeds, and Spark's CSV reader then gives a whole fi
 Here a file is read in blocks of lines like any text, and only the few records that span lines are
 shuffled to be put together.
 
-Such a record begins and ends on a *marked* line, one with an odd number of quotes. A mark that
-cannot open a field is a *stop*: it closes one or is a stray quote, so no field is open after it.
-Any other mark opens a field or closes the open one. A line therefore starts inside a field just if
-an odd number of marks lie between the last stop and it, and running counts tell that.
+Such a record begins and ends on a *mark*, a line with an odd number of quotes:
+
+    chr1,7,"first      a mark that opens a field
+    second             inside the field
+    third",PASS        a mark that closes it
+
+A mark that could not open a field, like the last one above or one with a stray quote, is a *stop*:
+whatever came before, no field is open after it. So a line starts inside a field just if an odd
+number of marks lie between the last stop and it. Each task counts the marks of its own blocks, and
+one row of offsets per block turns those counts into counts from the start of the file.
 """
 
 import re
@@ -18,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.csv import BYTE_ORDER_MARK, has_odd_quotes, leaves_field_open
+from strata.functions.csv import BYTE_ORDER_MARK, has_odd_quotes, join_fields, leaves_field_open
 from strata.operators.skew import broadcast_if_small
-from strata.schemas import LONG, extended
-from strata.session import checkpoint
+from strata.schemas import LONG, TEXT, extended, schema_of
+from strata.session import checkpoint, checkpoint_and_count, local_table
 from strata.sources.lines import read_lines, read_start, write_files
 
-# A file whose header is longer than this is refused.
-MAX_HEADER_BYTES = 65_536
+# A header is looked for in this many bytes, and then in this many. A file with a longer one is refused.
+USUAL_HEADER_BYTES, MAX_HEADER_BYTES = 2**10, 2**20
 
 _FIELD = r'(?:"(?:[^"]|"")*+")?[^,\n]*'
 _FIRST_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*")
@@ -34,15 +40,68 @@ _BLOCK = ["file_id", "block"]
 
 def read_header(spark: SparkSession, path: str) -> str | None:
     """The first record of a file, None if the file is empty."""
-    start = read_start(spark, path, MAX_HEADER_BYTES)
-    text = start.decode(errors="replace").removeprefix(BYTE_ORDER_MARK)
-    header = _FIRST_RECORD.match(text).group()
-    if len(start) == MAX_HEADER_BYTES and header == text:
-        raise OSError(f"No header ends within the first {MAX_HEADER_BYTES} bytes of {path}")
-    return header.removesuffix("\r") if text else None
+    for length in (USUAL_HEADER_BYTES, MAX_HEADER_BYTES):
+        start = read_start(spark, path, length)
+        text = start.decode(errors="replace").removeprefix(BYTE_ORDER_MARK)
+        header = _FIRST_RECORD.match(text).group()
+        if len(start) < length or (header != text and header.count('"') % 2 == 0):
+            return header.removesuffix("\r") if text else None
+    raise OSError(f"No header ends within the first {MAX_HEADER_BYTES} bytes of {path}")
 
 
-def _with_running_counts(lines: DataFrame) -> DataFrame:
+def read_records(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The records after each file's header: `file_id`, `record_id` and `record_text`.
+
+    `record_id` is the number of the line on which the record starts. If a header ends in CRLF, so
+    may the records. A quote that is never closed is plain text and does not swallow the file.
+    """
+    lines = _with_openers(read_lines(spark, paths))
+    spanning = (
+        lines.where("opener IS NOT NULL")
+        .groupBy("file_id", "crlf", "opener")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') AS text"),
+        )
+    )
+    return (
+        lines.where("opener IS NULL")
+        .unionByName(spanning)
+        .where("line_no > 1")
+        .selectExpr(
+            "file_id",
+            "line_no AS record_id",
+            "if(crlf AND endswith(text, '\\r'), left(text, length(text) - 1), text) AS record_text",
+        )
+    )
+
+
+def _with_openers(lines: DataFrame) -> DataFrame:
+    """Each line with its `line_no` in the file and its `opener`.
+
+    The opener is the number of the mark that began the line's record, and null for a record of one line.
+    """
+    marked = lines.withColumn("is_mark", has_odd_quotes("text"))
+    counted = checkpoint(_count_marks(marked.withColumn("is_stop", F.col("is_mark") & ~leaves_field_open("text"))))
+    offsets, blocks = checkpoint_and_count(_block_offsets(counted))
+    return (
+        counted.join(broadcast_if_small(offsets, blocks), _BLOCK)
+        .selectExpr(
+            "*",
+            "marks + mark_offset AS marks_before",
+            "if(stop > first_marks, stop + mark_offset, earlier_stop) AS last_stop",
+        )
+        .selectExpr(
+            "*",
+            """CASE WHEN (marks_before - last_stop) % 2 = 1 THEN marks_before
+                WHEN is_mark AND NOT is_stop THEN marks_before + 1 END AS opener""",
+        )
+        # Nothing closes a file's last mark, so it opens no record.
+        .selectExpr("file_id", "crlf", "text", "line + line_offset AS line_no", "nullif(opener, all_marks) AS opener")
+    )
+
+
+def _count_marks(lines: DataFrame) -> DataFrame:
     """Add, within each partition, the `marks` before a line and the count at which the last `stop` was.
 
     A window would do the same, but only after shuffling every line.
@@ -80,62 +139,30 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
             "first_marks",
             "mark_offset",
             (F.sum("line_count").over(file) - F.expr("line_count + first_line - 1")).alias("line_offset"),
-            F.max(F.expr("last_stop + mark_offset")).over(earlier).alias("earlier_stop"),
+            F.zeroifnull(F.max(F.expr("last_stop + mark_offset")).over(earlier)).alias("earlier_stop"),
             F.sum("mark_count").over(whole_file).alias("all_marks"),
             F.first("crlf").over(whole_file).alias("crlf"),
         )
     )
 
 
-def read_records(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """The records after each file's header: `file_id`, `record_id` and `record_text`.
-
-    `record_id` is the number of the line on which the record starts. If a header ends in CRLF, so
-    may the records. A quote that is never closed is plain text and does not swallow the file.
-    """
-    marked = read_lines(spark, paths).withColumn("is_mark", has_odd_quotes("text"))
-    lines = checkpoint(_with_running_counts(marked.withColumn("is_stop", F.col("is_mark") & ~leaves_field_open("text"))))
-    # `opener` is the number of the mark that began a line's record, and null for a record of one line.
-    placed = lines.join(broadcast_if_small(checkpoint(_block_offsets(lines))), _BLOCK).selectExpr(
-        "file_id",
-        "crlf",
-        "text",
-        "line + line_offset AS record_id",
-        "marks + mark_offset AS seen",
-        "seen - if(stop > first_marks, stop + mark_offset, coalesce(earlier_stop, 0)) AS since_stop",
-        "nullif(CASE WHEN since_stop % 2 = 1 THEN seen WHEN is_mark != is_stop THEN seen + 1 END, all_marks) AS opener",
-    )
-    joined = (
-        placed.where("opener IS NOT NULL")
-        .groupBy("file_id", "crlf", "opener")
-        .agg(F.expr("sort_array(collect_list(struct(record_id, text))) AS pieces"))
-        .selectExpr("file_id", "crlf", "pieces[0].record_id AS record_id", "array_join(pieces.text, '\\n') AS text")
-    )
-    return (
-        placed.where("opener IS NULL")
-        .select(*joined.columns)
-        .unionByName(joined)
-        .where("record_id > 1")
-        .selectExpr(
-            "file_id",
-            "record_id",
-            "if(crlf AND endswith(text, '\\r'), left(text, length(text) - 1), text) AS record_text",
-        )
-    )
-
-
-def write_records(headers: DataFrame, records: DataFrame, root: str, names: Mapping[int, str]) -> None:
-    """Write each `header_line`, followed by its records in `record_id` order, as a file.
+def write_records(headers: Mapping[int, str], records: DataFrame, root: str, names: Mapping[int, str]) -> None:
+    """Write each header line, followed by its records in `record_id` order, as a file.
 
-    Both tables name a file by `delivery_id`, and `names` gives its path under `root`. Range
-    partitioning spreads a large file over many tasks. A null record is an empty line, and a null
-    header gives a file of zero bytes.
+    All three name a file by its `delivery_id`; `names` gives its path under `root`. A null record is
+    an empty line, and a file without a header has zero bytes. Range partitioning spreads a large
+    file over many tasks.
     """
-    headers = headers.where(F.col("delivery_id").isin(list(names)) & F.isnotnull("header_line"))
-    has_header = F.col("delivery_id").isin([file.delivery_id for file in headers.select("delivery_id").collect()])
-    first = headers.selectExpr("delivery_id AS file_no", "bigint(NULL) AS line", "header_line AS text")
-    rest = records.where(has_header).selectExpr(
+    first = local_table(records.sparkSession, headers.items(), schema_of(file_no=LONG, text=TEXT))
+    rest = records.where(F.col("delivery_id").isin(list(headers))).selectExpr(
         "delivery_id AS file_no", "record_id AS line", "coalesce(record_text, '') AS text"
     )
-    lines = first.unionByName(rest).repartitionByRange("file_no", "line")
+    lines = first.unionByName(rest, allowMissingColumns=True).repartitionByRange("file_no", "line")
     write_files(lines.withColumn("block", F.spark_partition_id()), root, names)
+
+
+def write_cells(cells: DataFrame, root: str, name: str) -> None:
+    """Write a table of text as one CSV file, with its column names as header and null as an empty field."""
+    header = cells.sparkSession.sql("SELECT -1 AS block, ? AS text", [",".join(cells.columns)])
+    records = cells.select(F.spark_partition_id().alias("block"), join_fields(cells.columns).alias("text"))
+    write_files(header.unionByName(records).selectExpr("*", "0 AS file_no", "0 AS line"), root, {0: name})

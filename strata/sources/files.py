@@ -1,7 +1,10 @@
 """Paths on any file system that Spark can reach, through the session's Hadoop client."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +18,9 @@ class FileSystem:
     """The file system that holds the path `near`."""
 
     def __init__(self, spark: SparkSession, near: str):
-        self._jvm = spark._jvm
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(near).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop = self._path(near).getFileSystem(self._settings)
 
     def uri(self, path: str) -> str:
         """The path as Spark reports it in `_metadata.file_path`."""
@@ -26,17 +29,18 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files of a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
-    def is_folder(self, path: str) -> bool:
-        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
-
-    def _matches(self, folder: str, pattern: str):
-        return self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+    def modified_at(self, path: str) -> datetime:
+        return datetime.fromtimestamp(self._hadoop.getFileStatus(self._path(path)).getModificationTime() / 1000, UTC)
 
     def count(self, folder: str, pattern: str) -> int:
+        """How many names in a folder match a glob pattern."""
         return len(self._matches(folder, pattern))
 
     def names(self, folder: str, pattern: str) -> list[str]:
@@ -44,27 +48,31 @@ class FileSystem:
         return sorted(status.getPath().getName() for status in self._matches(folder, pattern))
 
     def read_bytes(self, path: str, length: int, offset: int = 0) -> bytes:
-        with closing(self._hadoop.open(self._path(path))) as stream:
-            stream.seek(offset)
-            return bytes(stream.readNBytes(length))
+        with self._open(path) as reader:
+            reader.seek(offset)
+            return bytes(reader.readNBytes(length))
 
     def read_text(self, path: str) -> str:
-        with closing(self._hadoop.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        with self._open(path) as reader:
+            return self._streams.toString(reader, "UTF-8")
 
     def write_text(self, path: str, text: str) -> None:
         """Write a new file; an existing one is never overwritten."""
-        with closing(self._hadoop.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+        with self._create(path) as writer:
+            writer.write(text.encode())
 
-    def copy(self, source: str, target: str, prefix: bytes, length: int) -> None:
+    def concatenate(self, sources: Iterable[str], target: str) -> None:
+        """Write the bytes of some files, which may lie on other file systems, to a new file."""
+        with self._create(target) as writer:
+            for source in sources:
+                with self._open(source) as reader:
+                    reader.transferTo(writer)
+
+    def copy_start(self, source: str, target: str, length: int, prefix: bytes = b"") -> None:
         """Write `prefix` and the first `length` bytes of `source` to a new file."""
-        with (
-            closing(self._hadoop.open(self._path(source))) as reader,
-            closing(self._hadoop.create(self._path(target), False)) as writer,
-        ):
+        with self._open(source) as reader, self._create(target) as writer:
             writer.write(prefix)
-            self._jvm.org.apache.commons.io.IOUtils.copyLarge(reader, writer, 0, length)
+            self._streams.copyLarge(reader, writer, 0, length)
 
     def try_move(self, source: str, target: str) -> bool:
         """Rename, creating the target's parent. A folder renamed to an existing one ends up inside it."""
@@ -79,5 +87,25 @@ class FileSystem:
         if not self.try_move(source, target):
             raise OSError(f"Could not move {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        self._hadoop.delete(self._path(path), True)
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """A new hidden folder in `parent` for files that are not ready yet. It is removed afterwards."""
+        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
+    @property
+    def _streams(self):
+        return getattr(self._jvm, "org.apache.commons.io.IOUtils")
+
+    def _matches(self, folder: str, pattern: str):
+        return self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+
+    def _open(self, path: str) -> closing:
+        file = self._path(path)
+        return closing(file.getFileSystem(self._settings).open(file))
+
+    def _create(self, path: str) -> closing:
+        return closing(self._hadoop.create(self._path(path), False))

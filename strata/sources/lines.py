@@ -1,22 +1,23 @@
 """Text files of any size, read and written by many tasks and still in order.
 
-Tasks cannot write to one file together. A file that takes more than one task is therefore a
-folder of numbered parts (`00000000.part`, ...) whose concatenation is its content. Everything in
-this library that takes the path of a file takes such a folder too.
+Tasks cannot write to one file together. A large file is therefore written as a folder of numbered
+parts (`00000000.part`, ...) whose concatenation is its content. Everything in this library that
+takes the path of a file takes such a folder too.
 """
 
 import codecs
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators.skew import broadcast_if_small
 from strata.schemas import LONG, schema_of
 from strata.session import local_table
 from strata.sources.files import FileSystem, literal_path
 
+# Up to this many bytes in all, which is one task's share, are copied by the file system client.
+MAX_DIRECT_COPY_BYTES = 128 * 2**20
+
 _PART_NAME = "{:08d}.part"
 _PART_NUMBER = "if(name LIKE '%.part' AND length(name) = 13, try_cast(left(name, 8) AS bigint), NULL)"
 _OFFSET_BITS = 40
@@ -25,8 +26,8 @@ _OFFSET_BITS = 40
 def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """The lines of some files, or of all files in some folders, without line feeds or byte order mark.
 
-    `file_id` tells the files apart (see `file_ids`). A `block` is what one task reads of one file;
-    `block` and then `line` give the order within a file.
+    `file_id` tells the files apart (see `with_file_numbers`). A `block` is what one task reads of
+    one file; `block` and then `line` give the order within a file.
     """
     return (
         spark.read.text(sorted(set(map(literal_path, paths))), lineSep="\n")
@@ -36,9 +37,9 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
             "_metadata.file_name AS name",
             "_metadata.file_block_start AS start",
         )
-        .withColumn("part", F.expr(_PART_NUMBER))
+        .selectExpr("*", f"{_PART_NUMBER} AS part")
         .selectExpr(
-            "xxhash64(if(part IS NULL, path, left(path, length(path) - length(name) - 1))) AS file_id",
+            "xxhash64(if(part IS NULL, path, replace(path, '/' || name, ''))) AS file_id",
             f"shiftleft(coalesce(part, 0), {_OFFSET_BITS}) + start AS block",
             "monotonically_increasing_id() AS line",
             "text",
@@ -46,86 +47,99 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     )
 
 
-def file_ids(spark: SparkSession, paths: Mapping[int, str], number: str) -> DataFrame:
-    """A lookup from the `file_id` of `read_lines` to the caller's own numbers, in column `number`."""
-    uris = [(FileSystem(spark, path).uri(path), key) for key, path in paths.items()]
-    listed = local_table(spark, uris, schema_of("uri", number=LONG))
-    return broadcast_if_small(listed.selectExpr("xxhash64(uri) AS file_id", f"number AS {number}"))
+def with_file_numbers(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Exchange `file_id` for `file_no`, the file's position in `paths`. A path may be listed twice."""
+    spark = rows.sparkSession
+    uris = [(FileSystem(spark, path).uri(path), number) for number, path in enumerate(paths)]
+    numbers = local_table(spark, uris, schema_of("uri", file_no=LONG)).selectExpr("xxhash64(uri) AS file_id", "file_no")
+    return rows.join(broadcast_if_small(numbers, len(paths)), "file_id").drop("file_id")
 
 
-def _parts(files: FileSystem, path: str) -> list[str]:
-    return [f"{path}/{name}" for name in files.names(path, "*.part")] if files.is_folder(path) else [path]
+def parts_of(spark: SparkSession, path: str) -> list[str]:
+    """The parts of a file in order, or just its path if it is a plain file."""
+    files = FileSystem(spark, path)
+    if files.exists(path) and not files.is_folder(path):
+        return [path]
+    parts = [f"{path}/{name}" for name in files.names(path, "*.part")]
+    if not parts:
+        raise FileNotFoundError(f"No such file: {path}")
+    return parts
 
 
 def read_start(spark: SparkSession, path: str, length: int) -> bytes:
     """Up to `length` bytes from the start of a file's first part."""
-    files = FileSystem(spark, path)
-    if not files.exists(path) or not (parts := _parts(files, path)):
-        raise FileNotFoundError(f"No such file: {path}")
-    return files.read_bytes(parts[0], length)
+    return FileSystem(spark, path).read_bytes(parts_of(spark, path)[0], length)
 
 
-def write_files(
-    lines: DataFrame,
-    root: str,
-    names: Mapping[int, str],
-    finish: Callable[[int, list[str]], list[str]] | None = None,
-) -> None:
+def write_files(lines: DataFrame, root: str, names: Mapping[int, str]) -> None:
     """Write lines (`file_no`, `block`, `line`, `text`) as the files `root/names[file_no]`.
 
-    Each block must lie in one partition and becomes one part. `finish` may exchange a file's parts
-    before it is put in place. A file appears whole or not at all.
+    Each block must lie in one partition. A file appears whole or not at all.
     """
-    files, staging = FileSystem(lines.sparkSession, root), f"{root}/_incoming-{uuid.uuid4().hex}"
-    try:
-        (
-            lines.sortWithinPartitions("file_no", "block", "line")
-            .select("file_no", "block", "text")
-            .write.partitionBy("file_no", "block")
-            .option("maxRecordsPerFile", 0)
-            .text(staging, compression="none", lineSep="\n")
-        )
+    files = FileSystem(lines.sparkSession, root)
+    with files.staging_folder(root) as staging:
+        _write_blocks(lines, staging)
+        all_small = files.size(staging) <= MAX_DIRECT_COPY_BYTES
         for file_no, name in names.items():
-            folder = f"{staging}/file_no={file_no}"
-            blocks = sorted(files.names(folder, "block=*"), key=lambda block: int(block.partition("=")[2]))
-            parts = [f"{folder}/{block}/{files.names(f'{folder}/{block}', 'part-*')[0]}" for block in blocks]
-            _put_in_place(files, finish(file_no, parts) if finish else parts, folder, f"{root}/{name}")
-    finally:
-        files.remove(staging)
-
-
-def _put_in_place(files: FileSystem, parts: list[str], workspace: str, target: str) -> None:
-    whole = parts[0] if len(parts) == 1 else f"{workspace}/whole"
-    if not parts:
-        files.write_text(whole, "")
-    elif len(parts) > 1:
-        for number, part in enumerate(parts):
-            files.move(part, f"{whole}/{_PART_NAME.format(number)}")
-    files.move(whole, target)
+            parts, whole = _written_blocks(files, staging, file_no), f"{staging}/whole-{file_no}"
+            if len(parts) == 1:
+                whole = parts[0]
+            elif all_small or not parts:
+                files.concatenate(parts, whole)
+            else:
+                _gather_parts(files, parts, whole)
+            files.move(whole, f"{root}/{name}")
 
 
 def copy_files(spark: SparkSession, root: str, sources: Mapping[str, str]) -> None:
-    """Copy files that are not empty byte for byte, block by block and without a shuffle.
+    """Copy files that are not empty byte for byte; `sources` maps each new name under `root` to its file.
 
-    `sources` maps each new name under `root` to the file that it copies.
+    Beyond `MAX_DIRECT_COPY_BYTES`, tasks copy the files block by block, without a shuffle.
     """
-    paths, files = dict(enumerate(sources.values())), FileSystem(spark, root)
-
-    def restore_ends(file_no: int, parts: list[str]) -> list[str]:
-        # Reading drops a byte order mark, and writing ends the last line whether it was ended or not.
-        path = paths[file_no]
-        if read_start(spark, path, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
-            files.copy(parts[0], f"{parts[0]}.marked", codecs.BOM_UTF8, files.size(parts[0]))
-            parts = [f"{parts[0]}.marked", *parts[1:]]
-        if not _ends_with_line_feed(FileSystem(spark, path), path):
-            files.copy(parts[-1], f"{parts[-1]}.cut", b"", files.size(parts[-1]) - 1)
-            parts = [*parts[:-1], f"{parts[-1]}.cut"]
-        return parts
-
-    lines = read_lines(spark, paths.values()).join(file_ids(spark, paths, "file_no"), "file_id")
-    write_files(lines, root, dict(enumerate(sources)), restore_ends)
-
-
-def _ends_with_line_feed(files: FileSystem, path: str) -> bool:
-    last = _parts(files, path)[-1]
-    return files.read_bytes(last, 1, offset=files.size(last) - 1) == b"\n"
+    files, paths = FileSystem(spark, root), list(sources.values())
+    all_small = sum(FileSystem(spark, path).size(path) for path in paths) <= MAX_DIRECT_COPY_BYTES
+    with files.staging_folder(root) as staging:
+        if not all_small:
+            _write_blocks(with_file_numbers(read_lines(spark, paths), paths), staging)
+        for file_no, (name, path) in enumerate(sources.items()):
+            whole = f"{staging}/whole-{file_no}"
+            if all_small:
+                files.concatenate(parts_of(spark, path), whole)
+            else:
+                _gather_parts(files, _with_ends_of(spark, path, _written_blocks(files, staging, file_no)), whole)
+            files.move(whole, f"{root}/{name}")
+
+
+def _write_blocks(lines: DataFrame, folder: str) -> None:
+    (
+        lines.sortWithinPartitions("file_no", "block", "line")
+        .select("file_no", "block", "text")
+        .write.partitionBy("file_no", "block")
+        .option("maxRecordsPerFile", 0)
+        .text(folder, compression="none", lineSep="\n")
+    )
+
+
+def _written_blocks(files: FileSystem, folder: str, file_no: int) -> list[str]:
+    """The paths that `_write_blocks` wrote for one file, in order."""
+    file = f"{folder}/file_no={file_no}"
+    blocks = sorted(files.names(file, "block=*"), key=lambda block: int(block.removeprefix("block=")))
+    return [f"{file}/{block}/{name}" for block in blocks for name in files.names(f"{file}/{block}", "part-*")]
+
+
+def _gather_parts(files: FileSystem, parts: Sequence[str], folder: str) -> None:
+    for number, part in enumerate(parts):
+        files.move(part, f"{folder}/{_PART_NAME.format(number)}")
+
+
+def _with_ends_of(spark: SparkSession, original: str, copied: Sequence[str]) -> list[str]:
+    """Undo what copying by lines changes: it drops a byte order mark and always ends the last line."""
+    parts, files = list(copied), FileSystem(spark, copied[0])
+    if read_start(spark, original, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
+        files.copy_start(parts[0], f"{parts[0]}.marked", files.size(parts[0]), prefix=codecs.BOM_UTF8)
+        parts[0] += ".marked"
+    source, last = FileSystem(spark, original), parts_of(spark, original)[-1]
+    if source.read_bytes(last, 1, offset=source.size(last) - 1) != b"\n":
+        files.copy_start(parts[-1], f"{parts[-1]}.cut", files.size(parts[-1]) - 1)
+        parts[-1] += ".cut"
+    return parts
