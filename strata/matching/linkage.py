@@ -51,7 +51,7 @@ def _ballots(rows: DataFrame, *kept: str) -> DataFrame:
 def _fill_missing(broken: DataFrame, sound: DataFrame, min_confidence: float) -> DataFrame:
     """Each block is cut to its leading value before the join, so rows are never paired."""
     asked = _ballots(broken, *broken.columns).withColumn("block", F.expr("if(field = missing, block, NULL)"))
-    blocks = broadcast_if_small(asked.select("block").distinct(), counted_as=broken)
+    blocks = broadcast_if_small(asked.select("block").distinct(), len(EVIDENCE) * broken.count())
     winners = (
         _ballots(sound)
         .where("block IS NOT NULL")

@@ -97,14 +97,12 @@ def every_salt(hot: Column | None) -> Column:
     return F.explode(F.sequence(F.lit(0), last))
 
 
-def broadcast_if_small(lookup: DataFrame, counted_as: DataFrame | None = None) -> DataFrame:
-    """Mark a narrow table for broadcast after checking its size.
+def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow table for broadcast if `row_count`, its size or a bound on it, allows that.
 
-    `counted_as` is a table of the same order of size that is cheaper to count. A larger table is
-    left to a shuffle join, whose oversized partitions adaptive execution splits.
+    A larger table is left to a shuffle join, whose oversized partitions adaptive execution splits.
     """
-    rows = (lookup if counted_as is None else counted_as).select().take(MAX_BROADCAST_ROWS + 1)
-    return F.broadcast(lookup) if len(rows) <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
 
 
 def repeat_rows(counted: DataFrame, count: str) -> DataFrame:

@@ -56,7 +56,7 @@ def bind_records(headers: DataFrame, records: DataFrame) -> DataFrame:
     Short records are padded with null, null markers become null and extra columns are dropped.
     `bad_header` and `too_long` tell what is structurally wrong with a record.
     """
-    layouts = broadcast_if_small(_layouts(headers.where("header_line IS NOT NULL")), counted_as=headers)
+    layouts = broadcast_if_small(_layouts(headers.where("header_line IS NOT NULL")), headers.count())
     cells = (
         records.where(has_text("record_text"))
         .join(layouts, "delivery_id")

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.errors import BadNumberError, RefusedFileError
-from strata.functions.csv import join_fields
 from strata.operators.dedup import newest_per_key
 from strata.plans.layers import Lineage
 from strata.schemas import FLAG, LONG, TEXT, schema_of
 from strata.session import scratch_folder
-from strata.sources.csv_files import write_records
+from strata.sources.csv_files import write_cells, write_records
 from strata.sources.deliveries import Delivery
 from strata.sources.files import literal_path
 from strata.sources.store import Store
@@ -77,35 +76,28 @@ def sandbox(spark: SparkSession, data_dir: str, raw: str | None = None, intermed
     return store
 
 
-def _as_file(header: DataFrame, records: DataFrame, name: str) -> str:
-    landing, only = scratch_folder(header.sparkSession, "landing"), F.lit(0)
-    write_records(header.withColumn("delivery_id", only), records.withColumn("delivery_id", only), landing, {0: name})
-    return f"{landing}/{name}"
-
-
 def weekly_file(spark: SparkSession, data_dir: str) -> str:
     """The path of `weekly_batch` as a CSV file."""
-    header = spark.sql("SELECT ? AS header_line", [",".join(schemas.DELIVERED)])
-    records = table(spark, data_dir, "weekly_batch").select(
-        F.monotonically_increasing_id().alias("record_id"), join_fields(schemas.DELIVERED).alias("record_text")
-    )
-    return _as_file(header, records, NEXT_RUN.source_file)
+    landing = scratch_folder(spark, "landing")
+    write_cells(table(spark, data_dir, "weekly_batch"), landing, NEXT_RUN.source_file)
+    return f"{landing}/{NEXT_RUN.source_file}"
 
 
 def history_file(spark: SparkSession, data_dir: str) -> str:
     """The path of `backfill_records` as a CSV file."""
-    records = table(spark, data_dir, "backfill_records")
-    header = records.where("is_header").selectExpr("coalesce(min_by(record_text, record_id), '') AS header_line")
-    return _as_file(header, records.where("NOT is_header"), "history.csv")
+    landing, records = scratch_folder(spark, "landing"), table(spark, data_dir, "backfill_records")
+    (header,) = records.where("is_header").selectExpr("coalesce(min_by(record_text, record_id), '')").first()
+    write_records({0: header}, records.where("NOT is_header").withColumn("delivery_id", F.lit(0)), landing, {0: "history.csv"})
+    return f"{landing}/history.csv"
 
 
 def waiting_files(spark: SparkSession, data_dir: str, landing: str | None = None) -> list[Delivery]:
     """The waiting deliveries as CSV files in a landing folder, in the order of their ids."""
     headers, records = waiting_tables(spark, data_dir)
-    listed = sorted(headers.select("delivery_id", "ingestion_id", "fetched_at", "source_file").collect())
+    listed = headers.orderBy("delivery_id").collect()
     landing = landing or scratch_folder(spark, "landing")
     names = {file.delivery_id: f"delivery-{file.delivery_id}.csv" for file in listed}
-    write_records(headers, records, landing, names)
+    write_records({file.delivery_id: file.header_line for file in listed if file.header_line is not None}, records, landing, names)
     return [
         Delivery(f"{landing}/{names[file.delivery_id]}", file.ingestion_id, file.fetched_at, file.source_file)
         for file in listed

@@ -26,7 +26,7 @@ def overlaps(headers: DataFrame, records: DataFrame) -> DataFrame:
     """
     bound = checkpoint(bind_records(headers, records).select("delivery_id", "fetched_at", "too_long", *DELIVERED))
     accepted = file_verdicts(headers, bound).where("fault IS NULL").select("delivery_id")
-    rows = bound.join(broadcast_if_small(accepted, counted_as=headers), "delivery_id", "left_semi")
+    rows = bound.join(broadcast_if_small(accepted, headers.count()), "delivery_id", "left_semi")
     # A file is paired with itself too, which gives its number of distinct rows.
     shared = checkpoint(
         stacked([_memberships(rows, KEY, "keys"), _memberships(rows, DELIVERED, "rows")])

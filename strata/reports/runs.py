@@ -39,7 +39,7 @@ def with_loading_run(calls: DataFrame, logs: DataFrame) -> DataFrame:
     claimed = F.expr(f"_second DIV {MAX_RUN_SECONDS} = _hour AND _second BETWEEN _since AND _until")
     return (
         calls.withColumn("_second", whole_seconds(COPY_TIME))
-        .join(broadcast_if_small(claims, counted_as=logs), claimed, "left")
+        .join(broadcast_if_small(claims, 2 * logs.count()), claimed, "left")
         .drop("_second", "_hour", "_since", "_until")
     )
 

@@ -71,8 +71,8 @@ def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataF
 
 def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """`checkpoint`, and the number of its rows."""
-    saved, measured = checkpoint_and_measure(rows, rows=F.count("*"))
-    return saved, measured.rows
+    saved, measured = checkpoint_and_measure(rows, row_count=F.count("*"))
+    return saved, measured.row_count
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

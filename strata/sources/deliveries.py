@@ -15,7 +15,7 @@ from strata.schemas import CALL, COPY_TIME, LINEAGE, LONG, TEXT, TIME, schema_of
 from strata.session import checkpoint, local_table
 from strata.sources.csv_files import read_header, read_records, write_records
 from strata.sources.files import FileSystem
-from strata.sources.lines import copy_files, file_ids
+from strata.sources.lines import copy_files, with_file_numbers
 
 # Faults of a file that has no content to archive or validate.
 EMPTY_FILE, UNREADABLE = "EMPTY_FILE", "UNREADABLE"
@@ -90,11 +90,10 @@ def as_tables(spark: SparkSession, header_lines: Mapping[Delivery, str]) -> tupl
         for number, (delivery, header) in enumerate(header_lines.items())
     ]
     headers = local_table(spark, listed, _HEADERS)
-    paths = {number: delivery.path for number, delivery in enumerate(header_lines)}
+    paths = [delivery.path for delivery in header_lines]
     if not paths:
         return headers, local_table(spark, [], _RECORDS)
-    records = read_records(spark, paths.values()).join(file_ids(spark, paths, "delivery_id"), "file_id")
-    return headers, records.select(*_RECORDS.names)
+    return headers, with_file_numbers(read_records(spark, paths), paths).withColumnRenamed("file_no", "delivery_id")
 
 
 @dataclass(frozen=True)
@@ -142,9 +141,9 @@ def archive_files(spark: SparkSession, archive: str, deliveries: Iterable[Delive
 def archive_records(archive: str, headers: DataFrame, records: DataFrame) -> DataFrame:
     """Archive files that are held as `headers` and `records` tables, and list what was written."""
     spark = headers.sparkSession
-    listed = headers.where("header_line IS NOT NULL").select("delivery_id", "fetched_at", "ingestion_id")
-    names = {file.delivery_id: archive_path(file.fetched_at, file.ingestion_id) for file in listed.collect()}
-    write_records(headers, records, archive, names)
+    listed = headers.where("header_line IS NOT NULL").collect()
+    names = {file.delivery_id: archive_path(file.fetched_at, file.ingestion_id) for file in listed}
+    write_records({file.delivery_id: file.header_line for file in listed}, records, archive, names)
 
     files = FileSystem(spark, archive)
     sizes = [(delivery_id, name, files.size(f"{archive}/{name}")) for delivery_id, name in names.items()]
