@@ -1,9 +1,9 @@
 """Fields of a CSV record.
 
-Fields are split by commas. One that starts with a double quote runs to its closing quote and may
-hold commas, line feeds and doubled quotes. A quote anywhere else is plain text, as is a
-backslash, and nothing is trimmed. `from_csv` is of no use here, because validation needs the
-exact number of fields of a record and every file has its own header.
+Fields are split by commas. One in double quotes may hold commas, line feeds and doubled quotes.
+A single quote mark anywhere else is plain text, as is a backslash, and nothing is trimmed.
+`from_csv` is of no use here, because validation needs the exact number of fields of a record and
+every file has its own header.
 """
 
 from collections.abc import Iterable
@@ -13,25 +13,20 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD_AND_COMMA = rf'((?:{_OPEN_FIELD}")?+[^,]*+),'
-_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = rf'\G"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
+_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record as an array, quoted ones still in their quotes."""
+    """The fields of a record without their enclosing quotes. Quotes inside them are still doubled."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", -1))
 
 
-def unquoted_sql(field: str) -> str:
-    """SQL for the value of a field: its text without enclosing quotes, doubled quotes made single."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
-
-
-def unquoted(name: str) -> Column:
-    return F.expr(unquoted_sql(f"`{name}`"))
+def field_value_sql(field: str) -> str:
+    """SQL for the value of an element of `split_fields`."""
+    return f"""replace({field}, '""', '"')"""
 
 
 def join_fields(names: Iterable[str]) -> Column:

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.keys import is_complete
 from strata.operators.skew import find_hot_keys
 from strata.schemas import KEY
+from strata.session import checkpoint
 
+# A column of `upsert`'s result. Where it is true, no other row of the result has the row's key.
+IS_UNIQUE = "is_unique"
 
-def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY, only_if: Column | None = None
-) -> DataFrame:
+
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY, only_if: Column | None = None) -> DataFrame:
     """The whole target after merging a source that has at most one row per complete key.
 
     - A target row whose key is in the source takes all the source's values, nulls too. Repeated
@@ -19,29 +22,32 @@ def upsert(
     - Other source rows are inserted and other target rows stay.
     - A key that holds a null matches nothing, so its source row is inserted by every merge.
 
-    Target rows of hot keys are not shuffled; their few source rows are broadcast to them.
+    `IS_UNIQUE` follows the target's columns; it needs no shuffle beyond that of the join. Target rows
+    of hot keys are not shuffled at all, as their few source rows are broadcast to them.
     """
 
-    def merge(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
+    def merge(old: DataFrame, new: DataFrame, how: str, repeated: Column) -> DataFrame:
         same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in keys))
-        take_new = F.isnotnull("new._present")
+        take_new = F.isnotnull("_in_source")
         if only_if is not None:
-            take_new &= F.isnull("old._present") | only_if
-        old, new = (side.withColumn("_present", F.lit(True)) for side in (old, new))
+            take_new &= F.isnull("_repeated") | only_if
+        values = (f"if(_take_new, new.`{name}`, old.`{name}`) AS `{name}`" for name in target.columns)
         return (
-            old.alias("old")
-            .join(new.alias("new"), same_key, how)
+            old.withColumn("_repeated", repeated)
+            .alias("old")
+            .join(new.withColumn("_in_source", F.lit(True)).alias("new"), same_key, how)
             .withColumn("_take_new", take_new)
-            .selectExpr(*(f"if(_take_new, new.`{name}`, old.`{name}`) AS `{name}`" for name in target.columns))
+            .selectExpr(*values, f"_repeated IS NOT TRUE AS {IS_UNIQUE}")
+            .withColumn(IS_UNIQUE, F.col(IS_UNIQUE) & is_complete(keys))
         )
 
-    hot = find_hot_keys(target, keys)
+    repeated, hot = F.count("*").over(Window.partitionBy(*keys)) > 1, find_hot_keys(target, keys)
     if hot is None:
-        return merge(target, source, "full")
-    hot_target, hot_source = target.where(hot), source.where(hot)
+        return merge(target, source, "full", repeated)
+    hot_target, hot_source = target.where(hot), checkpoint(source.where(hot).select(*target.columns))
     inserted = hot_source.join(F.broadcast(hot_target.select(*keys).distinct()), list(keys), "left_anti")
     return (
-        merge(target.where(~hot), source.where(~hot), "full")
-        .unionByName(merge(hot_target, F.broadcast(hot_source), "left"))
-        .unionByName(inserted)
+        merge(target.where(~hot), source.where(~hot), "full", repeated)
+        .unionByName(merge(hot_target, F.broadcast(hot_source), "left", F.lit(True)))
+        .unionByName(inserted.withColumn(IS_UNIQUE, F.lit(False)))
     )

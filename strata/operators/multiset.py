@@ -21,3 +21,12 @@ def surplus(rows: DataFrame, present: DataFrame) -> DataFrame:
     """
     signed = rows.withColumn("_copies", F.lit(1)).unionByName(present.withColumn("_copies", F.lit(-1)))
     return repeat_rows(signed.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies")), "_copies")
+
+
+def unseen(rows: DataFrame, present: DataFrame) -> DataFrame:
+    """The distinct rows that `present` lacks; null equals null.
+
+    This is `subtract`, but copies are folded before the shuffle and not after it.
+    """
+    flagged = present.withColumn("_seen", F.lit(True)).unionByName(rows.withColumn("_seen", F.lit(False)))
+    return flagged.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")

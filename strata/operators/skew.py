@@ -4,13 +4,15 @@ Aggregations need no help, as Spark combines them before the shuffle. A join or
 so the few hot keys are found first and take a path on which their rows are never brought together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import key_hash
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # A key is hot if it has at least this many rows and at least one in MAX_HOT_KEYS of all rows.
 HOT_ROWS_SETTING, DEFAULT_HOT_ROWS = "spark.strata.hotKeyRows", 10_000
 MAX_HOT_KEYS = 1_000
@@ -46,6 +48,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash(keys).isin(hashes) if hashes else None
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], usual: Transform, hot: Transform) -> DataFrame:
+    """Compute one result in two ways.
+
+    `usual` may bring all rows of a key into one task. `hot` must not, but it gets the rows of at most
+    `MAX_HOT_KEYS` keys and so may broadcast a row for each.
+    """
+    is_hot = find_hot_keys(rows, keys)
+    return usual(rows) if is_hot is None else usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided join in which null equals null. The keys appear once."""
     renamed = {name: f"_right_{name}" for name in keys}
@@ -74,15 +86,11 @@ def lookup_join(
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column) -> DataFrame:
     """Add to every row an aggregate over its group, without putting a hot group into one window."""
-    windowed = aggregate.over(Window.partitionBy(*keys))
-    hot = find_hot_keys(rows, keys)
-    if hot is None:
-        return rows.withColumn(name, windowed)
-    totals = rows.where(hot).groupBy(*keys).agg(aggregate.alias(name))
-    return (
-        rows.where(~hot)
-        .withColumn(name, windowed)
-        .unionByName(join_null_safe(rows.where(hot), F.broadcast(totals), keys))
+    return per_key(
+        rows,
+        keys,
+        usual=lambda part: part.withColumn(name, aggregate.over(Window.partitionBy(*keys))),
+        hot=lambda part: join_null_safe(part, F.broadcast(part.groupBy(*keys).agg(aggregate.alias(name))), keys),
     )
 
 
@@ -97,12 +105,14 @@ def every_salt(hot: Column | None) -> Column:
     return F.explode(F.sequence(F.lit(0), last))
 
 
-def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow table for broadcast if `row_count`, its size or a bound on it, allows that.
+def broadcast_if_small(lookup: DataFrame, counted_as: DataFrame | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast after checking its size.
 
-    A larger table is left to a shuffle join, whose oversized partitions adaptive execution splits.
+    `counted_as` is a table of the same order of size that is cheaper to count. A larger table is
+    left to a shuffle join, whose oversized partitions adaptive execution splits.
     """
-    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+    rows = (lookup if counted_as is None else counted_as).select().take(MAX_BROADCAST_ROWS + 1)
+    return F.broadcast(lookup) if len(rows) <= MAX_BROADCAST_ROWS else lookup
 
 
 def repeat_rows(counted: DataFrame, count: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import BadNumberError, RefusedFileError
-from strata.functions.csv import BYTE_ORDER_MARK, split_fields, unquoted, unquoted_sql
+from strata.functions.csv import BYTE_ORDER_MARK, field_value_sql, split_fields
 from strata.functions.numbers import NUMBER_FORMATS, bad_number_message, is_bad_number
 from strata.functions.text import has_text, without_null_markers
 from strata.operators.skew import broadcast_if_small
@@ -39,7 +39,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
     line = F.regexp_replace("header_line", rf"\A{BYTE_ORDER_MARK}", "")
     return (
         headers.withColumn("names", split_fields(line))
-        .withColumn("names", F.expr(f"transform(names, name -> lower({unquoted_sql('name')}))"))
+        .withColumn("names", F.expr(f"transform(names, name -> lower({field_value_sql('name')}))"))
         .selectExpr(
             "* EXCEPT (header_line, names)",
             "array_size(names) AS width",
@@ -56,7 +56,7 @@ def bind_records(headers: DataFrame, records: DataFrame) -> DataFrame:
     Short records are padded with null, null markers become null and extra columns are dropped.
     `bad_header` and `too_long` tell what is structurally wrong with a record.
     """
-    layouts = broadcast_if_small(_layouts(headers.where("header_line IS NOT NULL")), headers.count())
+    layouts = broadcast_if_small(_layouts(headers.where("header_line IS NOT NULL")), counted_as=headers)
     cells = (
         records.where(has_text("record_text"))
         .join(layouts, "delivery_id")
@@ -65,9 +65,8 @@ def bind_records(headers: DataFrame, records: DataFrame) -> DataFrame:
             "* EXCEPT (fields, slots, width, repeats_name, missing_columns)",
             "repeats_name OR missing_columns != '' AS bad_header",
             "array_size(fields) > width AS too_long",
-            *(f"get(fields, slots[{slot}]) AS `{name}`" for slot, name in enumerate(DELIVERED)),
+            *(f"{field_value_sql(f'get(fields, get(slots, {at}))')} AS `{name}`" for at, name in enumerate(DELIVERED)),
         )
-        .withColumns({name: unquoted(name) for name in DELIVERED})
     )
     return without_null_markers(cells)
 
@@ -135,9 +134,8 @@ def require_valid_batch(batch: DataFrame) -> int:
     return found.row_count
 
 
-def require_good_numbers(calls: DataFrame) -> int:
-    """Count the calls; raise if any holds a bad number. Only `pos` and `qual` are read."""
-    count, message = calls.agg(F.count("*"), F.min(bad_number_message())).first()
-    if message:
-        raise BadNumberError(message)
-    return count
+def require_good_numbers(calls: DataFrame) -> None:
+    """Raise if any call holds a bad number. Only `pos` and `qual` are read."""
+    is_bad = is_bad_number("pos") | is_bad_number("qual")
+    if found := calls.where(is_bad).select(bad_number_message().alias("message")).orderBy("message").first():
+        raise BadNumberError(found.message)

@@ -8,6 +8,7 @@ from strata.schemas import ERROR, LOGS, NOT_ARCHIVED, SUCCESS
 from strata.session import local_table
 from strata.sources.deliveries import Delivery
 from strata.sources.store import Store
+from strata.sources.table import Step
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ class RunReport:
         log.warning("Run %s failed: %s", self.ingestion_id, self.error)
 
 
-def append_logs(store: Store, runs: Iterable[RunReport], tokens: Collection[str] = ()) -> None:
+def append_logs(store: Store, runs: Iterable[RunReport], steps: Collection[Step] = ()) -> None:
     """Append one LOGS row per run, dated like the rows that the run loaded."""
     rows = [
         (
@@ -59,4 +60,4 @@ def append_logs(store: Store, runs: Iterable[RunReport], tokens: Collection[str]
         for run in runs
     ]
     store.require()
-    store.logs.append(local_table(store.spark, rows, LOGS), tokens)
+    store.logs.append(store.logs.write(local_table(store.spark, rows, LOGS), clustered=True), steps)

@@ -8,20 +8,20 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.keys import is_complete
+from strata.errors import ConcurrentWriteError
+from strata.functions.keys import is_complete, key_hash
 from strata.functions.numbers import cast_numbers, typed
 from strata.functions.text import without_null_markers
 from strata.functions.times import date_of, moment
 from strata.operators.dedup import newest_per_key
-from strata.operators.merge import upsert
-from strata.operators.skew import join_null_safe
+from strata.operators.merge import IS_UNIQUE, upsert
 from strata.operators.validation import require_good_numbers, require_valid_batch
-from strata.schemas import CALL, COPY_TIME, KEY
+from strata.schemas import CALL, COPY_TIME
 from strata.sources.store import Store
-from strata.sources.table import Table, retry_on_conflict
+from strata.sources.table import Draft, Snapshot, Step, Table, retry_on_conflict
 
 
 class Lineage(NamedTuple):
@@ -31,8 +31,17 @@ class Lineage(NamedTuple):
     source_file: str
 
 
-def with_lineage(calls: DataFrame, lineage: Lineage) -> DataFrame:
-    return calls.withColumns({name: F.lit(value) for name, value in lineage._asdict().items()})
+def with_lineage(calls: DataFrame, *runs: Lineage) -> DataFrame:
+    """Stamp the source of a merge, so that it has the effect of a merge by each of `runs` in turn.
+
+    The last run overwrites what the others wrote for a complete key. An incomplete key matches
+    nothing, so every run leaves its own row.
+    """
+    stamps = [[F.lit(value).alias(name) for name, value in run._asdict().items()] for run in runs]
+    if len(runs) == 1:
+        return calls.select("*", *stamps[0])
+    every_run = [F.struct(*stamp) for stamp in stamps]
+    return calls.select("*", F.inline(F.when(is_complete(), F.array(every_run[-1])).otherwise(F.array(*every_run))))
 
 
 def current_calls(raw: DataFrame, lenient: bool = False) -> DataFrame:
@@ -46,19 +55,7 @@ def current_calls(raw: DataFrame, lenient: bool = False) -> DataFrame:
     return newest_per_key(cast_numbers(raw))
 
 
-def _stamped_by_runs(calls: DataFrame, runs: Sequence[Lineage]) -> DataFrame:
-    """The source of one merge that has the effect of a merge by each of `runs` in turn.
-
-    The last run overwrites what the others wrote for a complete key. An incomplete key matches
-    nothing, so every run leaves its own row.
-    """
-    if len(runs) == 1:
-        return with_lineage(calls, runs[0])
-    stamps = [F.struct(*(F.lit(value).alias(name) for name, value in run._asdict().items())) for run in runs]
-    return calls.select("*", F.inline(F.when(is_complete(), F.array(stamps[-1])).otherwise(F.array(*stamps))))
-
-
-def merge_history(store: Store, *runs: Lineage, lenient: bool = False) -> int:
+def merge_history(store: Store, lineage: Lineage, lenient: bool = False) -> int:
     """Upsert the newest row of every key in all of RAW into INT, and return INT's row count.
 
     RAW is the truth: its row replaces even a newer one in INT and is stamped with this run's
@@ -67,8 +64,8 @@ def merge_history(store: Store, *runs: Lineage, lenient: bool = False) -> int:
 
     def attempt() -> int:
         base = store.intermediate.snapshot()
-        source = _stamped_by_runs(current_calls(store.raw.read(), lenient), runs)
-        return store.intermediate.replace(upsert(store.intermediate.read(base), source), base)
+        source = with_lineage(current_calls(store.raw.read(), lenient), lineage)
+        return store.intermediate.replace(upsert(store.intermediate.read(base), source), base).row_count
 
     return retry_on_conflict(attempt)
 
@@ -78,7 +75,39 @@ def rebuild_final(store: Store) -> int:
 
     def attempt() -> int:
         base = store.final.snapshot()
-        return store.final.replace(newest_per_key(store.intermediate.read()), base)
+        return store.final.replace(newest_per_key(store.intermediate.read()), base).row_count
+
+    return retry_on_conflict(attempt)
+
+
+def merge_and_rebuild(store: Store, *runs: Lineage, lenient: bool = False) -> int:
+    """`merge_history` for each of `runs` and then `rebuild_final`, for little more than the cost of one merge.
+
+    Returns FINAL's row count.
+    """
+    return merge_into_layers(store, lambda: current_calls(store.raw.read(), lenient), runs)
+
+
+def merge_into_layers(
+    store: Store, read_source: Callable[[], DataFrame], runs: Sequence[Lineage] = (), only_if: Column | None = None
+) -> int:
+    """Upsert a source with one row per key into INT, replace FINAL and return FINAL's row count.
+
+    The source is stamped by `runs` if any are given. Nearly all keys have just one row in INT. Those
+    rows get folders of their own, which FINAL shares, so only the few others are deduplicated and
+    written a second time. Both tables are written in full before either changes.
+    """
+
+    def attempt() -> int:
+        bases = store.intermediate.snapshot(), store.final.snapshot()
+        source = with_lineage(read_source(), *runs) if runs else read_source()
+        if not bases[0].has_data and len(runs) <= 1:
+            return _publish_as_both(store, source, bases)
+        rows = upsert(store.intermediate.read(bases[0]), source, only_if=only_if)
+        merged = store.intermediate.write(rows, part=F.col(IS_UNIQUE), unique_rows=F.count_if(IS_UNIQUE))
+        winners = store.final.write(newest_per_key(merged.only(False).read()))
+        _publish_layers(store, merged, merged.only(True) + winners, bases)
+        return merged.measured["unique_rows"] + winners.row_count
 
     return retry_on_conflict(attempt)
 
@@ -90,36 +119,46 @@ def refresh_from_raw(store: Store, lineage: Lineage, lenient: bool = False) -> i
     """
 
     def attempt() -> int:
-        intermediate, final = store.intermediate.snapshot(), store.final.snapshot()
-        store.intermediate.replace(with_lineage(current_calls(store.raw.read(), lenient), lineage), intermediate)
-        written = store.intermediate.snapshot(intermediate.version + 1)
-        return store.final.replace(store.intermediate.read(written), final)
+        bases = store.intermediate.snapshot(), store.final.snapshot()
+        return _publish_as_both(store, with_lineage(current_calls(store.raw.read(), lenient), lineage), bases)
 
     return retry_on_conflict(attempt)
 
 
+def _publish_as_both(store: Store, unique_calls: DataFrame, bases: tuple[Snapshot, Snapshot]) -> int:
+    draft = store.intermediate.write(unique_calls)
+    _publish_layers(store, draft, draft, bases)
+    return draft.row_count
+
+
+def _publish_layers(store: Store, intermediate: Draft, final: Draft, bases: tuple[Snapshot, Snapshot]) -> None:
+    store.intermediate.replace(intermediate, bases[0])
+    try:
+        store.final.replace(final, bases[1])
+    except ConcurrentWriteError:
+        # The merge has taken effect and must not be repeated.
+        rebuild_final(store)
+
+
 def apply_changes(
-    table: Table,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str] = KEY,
-    token: str | None = None,
+    table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], step: Step | None = None
 ) -> None:
     """Rewrite only the days of a table that hold a key of `changes`.
 
     `combine` gets the stored rows of those days and returns what takes their place, new keys
-    included. Changes whose `token` the table already has are skipped.
+    included. A `step` that the table contains already is skipped. The days are found by the hashes
+    of the keys; a collision only makes one more day be rewritten.
     """
 
     def attempt() -> None:
         base, days = table.snapshot(), None
-        if token in base.tokens:
+        if step and base.contains(step):
             return
         if base.folders:
-            stored = table.read(base).select(*keys, date_of(table.time).alias("_day")).distinct()
-            touched = join_null_safe(stored, changes.select(*keys), keys, "left_semi")
-            days = {day for (day,) in touched.select("_day").distinct().collect()}
-        table.replace(combine(table.read(base, days)), base, days, [token] if token else [])
+            key = key_hash().alias("key")
+            stored = table.read(base).select(key, date_of(table.time).alias(table.time)).distinct()
+            days = table.days_of(stored.join(changes.select(key).distinct(), "key", "left_semi"))
+        table.replace(combine(table.read(base, days)), base, days, [step] if step else [])
 
     retry_on_conflict(attempt)
 
@@ -135,5 +174,5 @@ def merge_batch(store: Store, batch: DataFrame, copied_at: datetime, lineage: Li
     calls = cast_numbers(rows.withColumn(COPY_TIME, moment(copied_at)).select(*CALL))
     source = with_lineage(newest_per_key(calls), lineage)
     not_later = F.expr(f"(old.{COPY_TIME} > new.{COPY_TIME}) IS NOT TRUE")
-    apply_changes(store.intermediate, source, lambda stored: upsert(stored, source, only_if=not_later))
+    apply_changes(store.intermediate, rows, lambda stored: upsert(stored, source, only_if=not_later))
     return count

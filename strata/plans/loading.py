@@ -1,19 +1,41 @@
-"""Getting rows into RAW, the append-only history."""
+"""Getting rows into RAW, the append-only history.
 
-from collections.abc import Sequence
+A file is parsed and written once, as a draft. The draft is checked and only then published, so the
+rows that RAW gains are exactly the rows that were validated.
+"""
+
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.times import date_of
 from strata.operators.multiset import surplus
-from strata.operators.validation import LOADED, bind_records, record_outcome
-from strata.schemas import COPY_TIME
-from strata.session import checkpoint
-from strata.sources.deliveries import Delivery, Verdict, read_and_validate, read_headers
-from strata.sources.history import read_history
+from strata.operators.validation import LOADED, bind_records, file_verdicts, record_outcome
+from strata.schemas import CALL, COPY_TIME, LINEAGE
+from strata.session import checkpoint, checkpoint_and_measure, in_parallel
+from strata.sources.deliveries import Delivery, Verdict, as_tables, read_headers
+from strata.sources.history import damage_measures, read_history, require_intact
 from strata.sources.store import Store
-from strata.sources.table import retry_on_conflict
+from strata.sources.table import Draft, retry_on_conflict
+
+
+@dataclass(frozen=True)
+class Intake:
+    """Weekly files that are written as a draft for RAW, one part each, with a verdict on each."""
+
+    verdicts: dict[Delivery, Verdict]
+    draft: Draft
+
+    @property
+    def accepted(self) -> list[Delivery]:
+        return [delivery for delivery, verdict in self.verdicts.items() if verdict.fault is None]
+
+    def rows(self, deliveries: Collection[Delivery]) -> Draft:
+        """The rows of some files as text, stamped with their copy time and lineage."""
+        wanted = set(deliveries)
+        return self.draft.only(*(number for number, delivery in enumerate(self.verdicts) if delivery in wanted))
 
 
 @dataclass(frozen=True)
@@ -22,12 +44,25 @@ class ResumedLoad:
     skipped: int
 
 
-def load_files(store: Store, deliveries: Sequence[Delivery]) -> dict[Delivery, Verdict]:
+def read_and_validate(store: Store, header_lines: Mapping[Delivery, str]) -> Intake:
+    """Parse any number of files in one pass, each by its own header. RAW does not change yet."""
+    headers, records = as_tables(store.spark, header_lines)
+    rows = bind_records(headers, records).withColumnRenamed("fetched_at", COPY_TIME)
+    draft = store.raw.write(rows, F.col("delivery_id"), extra=[*LINEAGE, "delivery_id", "too_long"], clustered=True)
+    found = {
+        row.delivery_id: Verdict(row.fault, row.error, row.row_count, row.bad_number)
+        for row in file_verdicts(headers, draft.read()).collect()
+    }
+    return Intake({delivery: found[number] for number, delivery in enumerate(header_lines)}, draft)
+
+
+def load_files(store: Store, deliveries: Iterable[Delivery]) -> dict[Delivery, Verdict]:
     """Append every row of the weekly files that pass validation; a faulty file adds nothing."""
+    store.require()
     headers, refused = read_headers(store.spark, deliveries)
-    intake = read_and_validate(store.spark, headers)
+    intake = read_and_validate(store, headers)
     if intake.accepted:
-        store.raw.append(intake.rows(intake.accepted), clustered=True)
+        store.raw.append(intake.rows(intake.accepted))
     return refused | intake.verdicts
 
 
@@ -37,25 +72,34 @@ def load_good_records(store: Store, headers: DataFrame, records: DataFrame) -> D
     Good records go to RAW. The others go to `store.rejected_records` with their original text.
     The inputs are those of `strata.operators.validation`; `as_tables` makes them from files.
     """
+    store.require()
     loaded = F.col("outcome") == LOADED
     judged = checkpoint(
         bind_records(headers, records)
         .withColumn("outcome", record_outcome())
         .withColumn("record_text", F.when(~loaded, F.col("record_text")))
     )
-    store.rejected_records.append(judged.where(~loaded))
-    store.raw.append(judged.where(loaded).withColumnRenamed("fetched_at", COPY_TIME), clustered=True)
+    good = judged.where(loaded).withColumnRenamed("fetched_at", COPY_TIME)
+    rejected, accepted = in_parallel(
+        store.spark,
+        lambda: store.rejected_records.write(judged.where(~loaded)),
+        lambda: store.raw.write(good, extra=LINEAGE, clustered=True),
+    )
+    store.rejected_records.append(rejected)
+    store.raw.append(accepted)
     return judged.select("record_id", "delivery_id", "outcome")
 
 
 def load_history(store: Store, path: str) -> int:
-    """Append a historical file, or a folder from `export_raw`, and return the number of rows.
+    """Append a historical file, or a folder of such files, and return the number of rows.
 
     Rows keep their own copy times and are neither validated nor deduplicated, and no run is logged.
     One broken record raises `RefusedFileError` and loads nothing.
     """
     store.require()
-    return store.raw.append(read_history(store.spark, path))
+    draft = store.raw.write(read_history(store.spark, path), **damage_measures())
+    require_intact(path, draft.measured)
+    return store.raw.append(draft).row_count
 
 
 def resume_history(store: Store, path: str) -> ResumedLoad:
@@ -64,12 +108,15 @@ def resume_history(store: Store, path: str) -> ResumedLoad:
     Only the days of RAW that occur in the file are read. Running it again appends nothing.
     """
     store.require()
-    rows = read_history(store.spark, path)
-    days = store.raw.rows_per_day(rows)
+    rows, measured = checkpoint_and_measure(
+        read_history(store.spark, path), row_count=F.count("*"), days=F.collect_set(date_of()), **damage_measures()
+    )
+    require_intact(path, measured)
 
     def attempt() -> int:
         base = store.raw.snapshot()
-        return store.raw.append(surplus(rows, store.raw.read(base, days)), base=base)
+        present = store.raw.read(base, {*measured["days"], None})
+        return store.raw.append(surplus(rows.select(*CALL), present), base=base).row_count
 
     loaded = retry_on_conflict(attempt)
-    return ResumedLoad(loaded, skipped=sum(days.values()) - loaded)
+    return ResumedLoad(loaded, skipped=measured["row_count"] - loaded)

@@ -1,53 +1,59 @@
 """Jobs that repair, trim, copy or combine the raw history.
 
-Rows that leave RAW are written to their new table first, so a crash can never lose them, and a
-second try on the same RAW does not write them twice. Only the days concerned are rewritten. If a
+Rows that leave RAW are published in their new table first, so a crash can never lose them, and a
+second try on the same RAW does not add them twice. Only the days concerned are rewritten. If a
 run appends to RAW meanwhile, the job raises `ConcurrentWriteError` and leaves RAW as it is.
 """
 
-from collections import Counter
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
+from strata.errors import ConcurrentWriteError, StoreError
 from strata.functions.numbers import bad_columns, typed
 from strata.functions.times import as_utc, date_of, moment
 from strata.operators.dedup import ranked, unranked
 from strata.operators.skew import join_null_safe, lookup_join, repeat_rows
-from strata.plans.layers import Lineage, merge_history, rebuild_final, refresh_from_raw, with_lineage
-from strata.schemas import CALL, COPY_TIME, DELIVERED, KEY, LONG, schema_of
-from strata.session import checkpoint, in_parallel, local_table
-from strata.sources.history import write_history
+from strata.plans.layers import Lineage, merge_and_rebuild, refresh_from_raw, with_lineage
+from strata.schemas import CALL, COPY_TIME, DELIVERED, KEY, LINEAGE
+from strata.session import checkpoint, in_parallel
+from strata.sources.history import read_backup, write_backup
 from strata.sources.store import Store
-from strata.sources.table import Snapshot, Table
+from strata.sources.table import Days, Draft, Snapshot, Step, Table
 
-_RETAINED = schema_of(copy_date=DateType(), kept_rows=LONG, expired_rows=LONG)
 
-
-def _set_aside(table: Table, rows: DataFrame, raw: Snapshot, reason: str) -> None:
-    token = f"raw version {raw.version}: {reason}"
-    if token not in table.snapshot().tokens:
-        table.append(rows, [token])
+def _move_out(
+    raw: Table, base: Snapshot, days: Days, rows: DataFrame, leaves: Column, target: Table, reason: str
+) -> Draft:
+    """Rewrite some days of RAW from their `rows` in one pass; those for which `leaves` holds go to `target`."""
+    draft = target.write(rows, part=leaves, moved_rows=F.count_if(leaves))
+    before, step = target.snapshot(), Step(reason, base.version)
+    if not before.contains(step):
+        target.append(draft.only(True), [step], before)
+    try:
+        raw.replace(draft.only(False), base, days)
+    except ConcurrentWriteError:
+        target.restore(before.version)
+        raise
+    return draft
 
 
 def quarantine_bad_numbers(store: Store) -> int:
     """Move the rows with a bad number from RAW to `store.bad_rows`, and return how many there were."""
     base = store.raw.snapshot()
-    found = store.raw.rows_per_day(store.raw.read(base).where(F.isnotnull(bad_columns())))
-    if found:
-        rows = store.raw.read(base, found).withColumn("bad_columns", bad_columns())
-        _set_aside(store.bad_rows, rows.where("bad_columns IS NOT NULL"), base, "bad numbers")
-        store.raw.replace(rows.where("bad_columns IS NULL").drop("bad_columns"), base, found)
-    return sum(found.values())
+    days = store.raw.days_of(store.raw.read(base).where(F.isnotnull(bad_columns())))
+    if not days:
+        return 0
+    rows = store.raw.read(base, days).withColumn("bad_columns", bad_columns())
+    draft = _move_out(store.raw, base, days, rows, F.isnotnull("bad_columns"), store.bad_rows, "bad numbers")
+    return draft.measured["moved_rows"]
 
 
 def repair_and_resume(store: Store, lineage: Lineage) -> int:
     """Get a store going again whose merges fail on bad numbers; return the rows taken out of RAW."""
     moved = quarantine_bad_numbers(store)
-    merge_history(store, lineage)
-    rebuild_final(store)
+    merge_and_rebuild(store, lineage)
     return moved
 
 
@@ -74,33 +80,39 @@ def expire_superseded(store: Store, before: datetime) -> DataFrame:
     No merge would ever select them. Returns the kept and expired rows of each copy date.
     """
     base = store.raw.snapshot()
-    raw = store.raw.read(base)
-    totals = store.raw.rows_per_day(raw)
-    days = {day for day in totals if day and day <= as_utc(before).date()}
-    latest = raw.groupBy(*KEY).agg(F.max(COPY_TIME).alias("latest"))
-    is_expired = F.col(COPY_TIME) < F.least("latest", moment(before))
-    old = checkpoint(
-        lookup_join(store.raw.read(base, days), latest, KEY, null_safe=True).select(*CALL, is_expired.alias("expired"))
+    raw, time = store.raw.read(base), F.col(COPY_TIME)
+    days = store.raw.days_of(raw.where(time < moment(before)))
+    latest = raw.groupBy(*KEY).agg(F.max(time).alias("latest"))
+    old = lookup_join(store.raw.read(base, days), latest, KEY, null_safe=True)
+    is_expired, reason = time < F.least("latest", moment(before)), f"superseded before {as_utc(before)}"
+    expired = _move_out(store.raw, base, days, old, is_expired, store.cold, reason).only(True).read()
+    return (
+        store.raw.read()
+        .select(time, F.lit(True).alias("kept"))
+        .union(expired.select(time, F.lit(False)))
+        .groupBy(date_of().alias("copy_date"))
+        .agg(F.expr("count_if(kept) AS kept_rows"), F.expr("count_if(NOT kept) AS expired_rows"))
     )
-    _set_aside(store.cold, old.where("expired"), base, f"superseded before {as_utc(before)}")
-    store.raw.replace(old.where("NOT expired").drop("expired"), base, days)
-
-    expired = Counter(store.raw.rows_per_day(old.where("expired")))
-    return local_table(store.spark, [(day, rows - expired[day], expired[day]) for day, rows in totals.items()], _RETAINED)
 
 
 def compact_raw(store: Store) -> int:
     """Write `store.compacted`: each distinct delivered row once, with its copies and their period."""
-    return store.compacted.replace(
+    compacted = (
         store.raw.read()
         .groupBy(*DELIVERED)
         .agg(F.count("*").alias("copies"), F.min(COPY_TIME).alias("first_copy"), F.max(COPY_TIME).alias("last_copy"))
     )
+    return store.compacted.replace(compacted).row_count
 
 
 def export_raw(store: Store, folder: str) -> None:
-    """Back RAW up as CSV files that `load_history` restores. Only empty text changes: it becomes null."""
-    write_history(store.raw.read(), folder)
+    """Back RAW up as CSV files in the historical layout. Only empty text changes: it becomes null."""
+    write_backup(store.raw.read(), folder)
+
+
+def restore_raw(store: Store, folder: str) -> int:
+    """Fill the RAW of a new store from a backup, and return the number of rows."""
+    return store.raw.append(read_backup(store.spark, folder), base=_empty_raw(store)).row_count
 
 
 def consolidate(target: Store, main: DataFrame, second: DataFrame, lineage: Lineage) -> DataFrame:
@@ -109,8 +121,7 @@ def consolidate(target: Store, main: DataFrame, second: DataFrame, lineage: Line
     The stores may have loaded the same files, so a row is kept as often as the store that has it
     more often. Returns each key's newest row, where the key was found and its rows in the new RAW.
     """
-    if target.raw.snapshot().folders or target.raw.snapshot().linked:
-        raise ValueError(f"{target.root} already has a raw history")
+    base = _empty_raw(target)
     counted = checkpoint(
         main.withColumn("in_main", F.lit(True))
         .unionByName(second.withColumn("in_main", F.lit(False)))
@@ -119,16 +130,24 @@ def consolidate(target: Store, main: DataFrame, second: DataFrame, lineage: Line
         .withColumn("copies", F.greatest("main_rows", "second_rows"))
     )
     found_in = "CASE WHEN max(second_rows) = 0 THEN 'main' WHEN max(main_rows) = 0 THEN 'second' ELSE 'both' END"
-    keys = checkpoint(
+    keys = (
         typed(counted)
         .groupBy(*KEY)
         .agg(F.min(ranked()).alias("newest"), F.expr(found_in).alias("found_in"), F.sum("copies").alias("raw_rows"))
         .select(*unranked("newest", CALL), "found_in", "raw_rows")
     )
-    in_parallel(
+    raw, newest = in_parallel(
         target.spark,
-        lambda: target.raw.replace(repeat_rows(counted, "copies")),
-        lambda: target.intermediate.replace(with_lineage(keys, lineage)),
-        lambda: target.final.replace(with_lineage(keys, lineage)),
+        lambda: target.raw.write(repeat_rows(counted, "copies")),
+        lambda: target.final.write(with_lineage(keys, lineage), extra=["found_in", "raw_rows"]),
     )
-    return keys
+    target.raw.append(raw, base=base)
+    target.intermediate.replace(newest)
+    target.final.replace(newest)
+    return newest.read().drop(*LINEAGE)
+
+
+def _empty_raw(store: Store) -> Snapshot:
+    if (snapshot := store.raw.snapshot()).has_data:
+        raise StoreError(f"{store.root} already has a raw history")
+    return snapshot

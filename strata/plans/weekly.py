@@ -12,16 +12,17 @@ from datetime import datetime
 from itertools import takewhile
 from threading import Event
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import StoreError
 from strata.operators.multiset import stacked
 from strata.plans.audit import RunReport, append_logs
-from strata.plans.layers import Lineage, merge_history, rebuild_final
+from strata.plans.layers import Lineage, merge_and_rebuild
+from strata.plans.loading import Intake, read_and_validate
 from strata.schemas import KEY
-from strata.sources.deliveries import Delivery, Intake, archive_files, read_and_validate, read_headers
+from strata.sources.deliveries import Delivery, archive_files, read_headers
 from strata.sources.store import Store
+from strata.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -33,17 +34,21 @@ def run_weekly(
     ingestion_id: str | None = None,
     run_at: datetime | None = None,
     source_file: str | None = None,
+    lenient: bool = False,
     stop: Event | None = None,
 ) -> RunReport:
     """Run the job on the CSV file at `path`. A failure is reported and logged, not raised.
 
-    The run gets a new UUID and the present time unless they are given. Setting `stop` ends it
-    after the append and before the merge, from where any later run carries on.
+    The run gets a new UUID and the present time unless they are given. With `lenient`, a bad number
+    becomes null instead of failing the merge. Setting `stop` ends the run after the append and
+    before the merge, from where any later run carries on.
     """
-    return run_backlog(store, [Delivery.of(path, ingestion_id, run_at, source_file)], stop)[0]
+    return run_backlog(store, [Delivery.of(path, ingestion_id, run_at, source_file)], lenient=lenient, stop=stop)[0]
 
 
-def run_backlog(store: Store, deliveries: Iterable[Delivery], stop: Event | None = None) -> list[RunReport]:
+def run_backlog(
+    store: Store, deliveries: Iterable[Delivery], *, lenient: bool = False, stop: Event | None = None
+) -> list[RunReport]:
     """Run the job on many files in the order they were fetched, and return one report each.
 
     The tables and logs end up exactly as after one run per file. But the files are read and
@@ -55,9 +60,9 @@ def run_backlog(store: Store, deliveries: Iterable[Delivery], stop: Event | None
         store.require()
         intake = receive(store, runs)
         accepted = [runs[delivery] for delivery in intake.accepted]
-        if clean := list(takewhile(lambda run: not intake.verdicts[run.delivery].bad_number, accepted)):
+        if clean := list(takewhile(lambda run: lenient or not intake.verdicts[run.delivery].bad_number, accepted)):
             with _failing(clean):
-                _load_and_merge(store, intake, clean, stop)
+                _load_and_merge(store, intake, clean, lenient, stop)
         # Once a bad number is in RAW every merge fails, so there is no need to try.
         if stalled := accepted[len(clean) :]:
             _append(store, intake, stalled)
@@ -90,49 +95,46 @@ def receive(store: Store, runs: Mapping[Delivery, RunReport]) -> Intake:
     archive_files(store.spark, store.archive, headers)
     for delivery in headers:
         runs[delivery].archived = True
-    intake = read_and_validate(store.spark, headers)
+    intake = read_and_validate(store, headers)
     for delivery, verdict in intake.verdicts.items():
         if verdict.fault:
             runs[delivery].fail(verdict.error)
     return intake
 
 
-def count_new_keys(intake: Intake, deliveries: Sequence[Delivery], stored: Iterable[DataFrame]) -> list[int]:
-    """For each file, the keys that neither the `stored` tables nor an earlier file holds."""
-    turn = F.array_position(F.lit([delivery.ingestion_id for delivery in deliveries]), F.col("ingestion_id"))
-    sightings = stacked(
-        [
-            intake.rows(deliveries).select(*KEY, turn.alias("turn")),
-            *(table.select(*KEY, F.lit(0).alias("turn")) for table in stored),
-        ]
-    )
-    counts = dict(sightings.groupBy(*KEY).agg(F.min("turn").alias("turn")).groupBy("turn").count().collect())
-    return [counts.get(turn, 0) for turn in range(1, len(deliveries) + 1)]
+def count_new_keys(intake: Intake, deliveries: Sequence[Delivery], stored: Iterable[Table]) -> dict[Delivery, int]:
+    """For each file but the first, the keys that neither the `stored` tables nor an earlier file holds."""
+    if len(deliveries) < 2:
+        return {}
+    known = (table.read().select(*KEY, F.lit(-1).alias("delivery_id")) for table in stored)
+    sightings = stacked([intake.rows(deliveries).read().select(*KEY, "delivery_id"), *known])
+    counts = dict(sightings.groupBy(*KEY).agg(F.min("delivery_id").alias("first")).groupBy("first").count().collect())
+    return {delivery: counts.get(number, 0) for number, delivery in enumerate(intake.verdicts)}
 
 
-def report_success(runs: Sequence[RunReport], new_keys: Sequence[int], raw_total: int, final_rows: int) -> None:
+def report_success(
+    runs: Sequence[RunReport], new_keys: Mapping[Delivery, int], raw_total: int, final_rows: int
+) -> None:
     """Give each run the table sizes of its own moment, by counting back from those after the last."""
-    for run, added in zip(reversed(runs), reversed(new_keys), strict=True):
+    for run in reversed(runs):
         run.succeed(raw_total, final_rows)
-        raw_total, final_rows = raw_total - run.raw_rows, final_rows - added
+        raw_total, final_rows = raw_total - run.raw_rows, final_rows - new_keys.get(run.delivery, 0)
 
 
 def _append(store: Store, intake: Intake, runs: Sequence[RunReport]) -> None:
-    store.raw.append(intake.rows([run.delivery for run in runs]), clustered=True)
+    store.raw.append(intake.rows([run.delivery for run in runs]))
     for run in runs:
         run.raw_rows = intake.verdicts[run.delivery].row_count
 
 
-def _load_and_merge(store: Store, intake: Intake, runs: Sequence[RunReport], stop: Event | None) -> None:
+def _load_and_merge(store: Store, intake: Intake, runs: Sequence[RunReport], lenient: bool, stop: Event | None) -> None:
     deliveries = [run.delivery for run in runs]
-    new_keys = [0]
-    if len(runs) > 1:
-        new_keys = count_new_keys(intake, deliveries, [store.raw.read(), store.intermediate.read()])
+    new_keys = count_new_keys(intake, deliveries, [store.raw, store.intermediate])
     _append(store, intake, runs)
     if stop is not None and stop.is_set():
         raise StoreError("Stopped after the append to RAW, before the merge")
-    merge_history(store, *(Lineage(delivery.ingestion_id, delivery.source_file) for delivery in deliveries))
-    final_rows = rebuild_final(store)
+    lineages = (Lineage(delivery.ingestion_id, delivery.source_file) for delivery in deliveries)
+    final_rows = merge_and_rebuild(store, *lineages, lenient=lenient)
     report_success(runs, new_keys, store.raw.count(), final_rows)
 
 

@@ -85,19 +85,19 @@ def weekly_file(spark: SparkSession, data_dir: str) -> str:
 
 def history_file(spark: SparkSession, data_dir: str) -> str:
     """The path of `backfill_records` as a CSV file."""
-    landing, records = scratch_folder(spark, "landing"), table(spark, data_dir, "backfill_records")
+    landing, name = scratch_folder(spark, "landing"), "history.csv"
+    records = table(spark, data_dir, "backfill_records").withColumn("delivery_id", F.lit(0))
     (header,) = records.where("is_header").selectExpr("coalesce(min_by(record_text, record_id), '')").first()
-    write_records({0: header}, records.where("NOT is_header").withColumn("delivery_id", F.lit(0)), landing, {0: "history.csv"})
-    return f"{landing}/history.csv"
+    write_records({0: header}, records.where("NOT is_header"), landing, {0: name})
+    return f"{landing}/{name}"
 
 
 def waiting_files(spark: SparkSession, data_dir: str, landing: str | None = None) -> list[Delivery]:
     """The waiting deliveries as CSV files in a landing folder, in the order of their ids."""
     headers, records = waiting_tables(spark, data_dir)
-    listed = headers.orderBy("delivery_id").collect()
-    landing = landing or scratch_folder(spark, "landing")
+    listed, landing = sorted(headers.collect()), landing or scratch_folder(spark, "landing")
     names = {file.delivery_id: f"delivery-{file.delivery_id}.csv" for file in listed}
-    write_records({file.delivery_id: file.header_line for file in listed if file.header_line is not None}, records, landing, names)
+    write_records({file.delivery_id: file.header_line for file in listed}, records, landing, names)
     return [
         Delivery(f"{landing}/{names[file.delivery_id]}", file.ingestion_id, file.fetched_at, file.source_file)
         for file in listed

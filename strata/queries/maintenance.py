@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import maintenance
 from strata.plans.layers import Lineage
-from strata.plans.loading import load_history
 from strata.queries import inputs, sql
 from strata.schemas import DELIVERED, KEY
 from strata.session import scratch_folder
+from strata.sources.history import read_backup
 
 REPAIR = Lineage("repair-1", "repair")
 ROLLBACK = Lineage("rollback-1", "rollback")
@@ -77,11 +77,10 @@ RAW_BACKUP_EXPORT_SQL = f"""SELECT * REPLACE ({sql.listed(DELIVERED, '''nullif("
 
 
 def raw_backup_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back the raw history up as CSV, restore it into a new store and return that store's RAW."""
-    backup, restored = scratch_folder(spark, "backup"), inputs.sandbox(spark, data_dir)
+    """Back the raw history up as CSV and return the rows that a restore reads from that backup."""
+    backup = scratch_folder(spark, "backup")
     maintenance.export_raw(inputs.sandbox(spark, data_dir, "variant_raw"), backup)
-    load_history(restored, backup)
-    return restored.raw.read()
+    return read_backup(spark, backup)
 
 
 STORE_CONSOLIDATION_SQL = f"""

@@ -12,7 +12,7 @@ from strata.plans.weekly import run_backlog, run_weekly
 from strata.queries import inputs, sql
 from strata.queries.inputs import NEXT_RUN, NEXT_RUN_AT
 from strata.reports.runs import DUE_HOUR, audit_runs
-from strata.schemas import LONG, TIME, schema_of
+from strata.schemas import LONG, RAW_WITH_LINEAGE, schema_of
 from strata.session import in_parallel, local_table
 from strata.sources.store import Store
 
@@ -27,7 +27,7 @@ def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """FINAL after the weekly job has run on this week's file."""
     store = inputs.sandbox(spark, data_dir, "variant_raw", "variant_int")
     run_weekly(store, inputs.weekly_file(spark, data_dir), run_at=NEXT_RUN_AT, **NEXT_RUN._asdict())
-    if not store.final.snapshot().folders:
+    if not store.final.snapshot().has_data:
         # A failed run leaves FINAL as it was. The export has no FINAL, so it is derived from INT.
         rebuild_final(store)
     return store.final.read()
@@ -136,7 +136,7 @@ OVERLAPPING_RUNS_SQL = f"""
 WITH {sql.WAITING_FILES}
 SELECT ingestion_id, if(isodow(fetched_at) = 1 AND hour(fetched_at) = {DUE_HOUR}, 'scheduled', 'manual') AS runner,
     1::BIGINT AS log_rows, if(fault IS NULL, row_count, 0) AS logged_rows,
-    (sum(logged_rows) OVER (PARTITION BY fetched_at))::BIGINT AS stored_rows, 0::BIGINT AS lost_keys
+    logged_rows AS stored_rows, 0::BIGINT AS lost_keys
 FROM verdicts
 """
 
@@ -145,7 +145,7 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled and the manually fetched files on one store at the same time, and audit it.
 
     One row per file: its `runner`, its `log_rows` (must be 1), the rows that it logged and those that
-    RAW gained at its copy time (must agree), and its `lost_keys`: keys of a successful run that are
+    RAW really gained from it (must agree), and its `lost_keys`: keys of a successful run that are
     missing from FINAL or older there (must be 0).
     """
     store = inputs.sandbox(spark, data_dir, "variant_raw", "variant_int")
@@ -156,6 +156,6 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         queues["scheduled" if is_scheduled else "manual"].append(file)
     in_parallel(spark, *(partial(run_backlog, Store(spark, store.root), queue) for queue in queues.values()))
 
-    listed = [(file.ingestion_id, runner, file.fetched_at) for runner, queue in queues.items() for file in queue]
-    runs = local_table(spark, listed, schema_of("ingestion_id", "runner", fecha_copia=TIME))
-    return audit_runs(runs, store.raw.read_added(before), store.final.read(), store.logs.read())
+    listed = [(file.ingestion_id, runner) for runner, queue in queues.items() for file in queue]
+    runs = local_table(spark, listed, schema_of("ingestion_id", "runner"))
+    return audit_runs(runs, store.raw.read_added(before, RAW_WITH_LINEAGE), store.final.read(), store.logs.read())

@@ -39,7 +39,7 @@ def with_loading_run(calls: DataFrame, logs: DataFrame) -> DataFrame:
     claimed = F.expr(f"_second DIV {MAX_RUN_SECONDS} = _hour AND _second BETWEEN _since AND _until")
     return (
         calls.withColumn("_second", whole_seconds(COPY_TIME))
-        .join(broadcast_if_small(claims, 2 * logs.count()), claimed, "left")
+        .join(broadcast_if_small(claims, counted_as=logs), claimed, "left")
         .drop("_second", "_hour", "_since", "_until")
     )
 
@@ -76,17 +76,17 @@ def traced_lineage(final: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def audit_runs(runs: DataFrame, appended: DataFrame, final: DataFrame, logs: DataFrame) -> DataFrame:
-    """Check what `runs` (`ingestion_id` and copy time) left behind, given the rows RAW gained from them.
+    """Check what some `runs` left behind, given the rows that RAW gained; both have an `ingestion_id`.
 
     Adds each run's `log_rows`, its `logged_rows` and `stored_rows`, and, if it succeeded, the
     `lost_keys` that FINAL lacks or holds in an older version.
     """
     current = final.select(*KEY, F.col(COPY_TIME).alias("current"))
     stored = (
-        appended.groupBy(*KEY, COPY_TIME)
+        appended.groupBy(*KEY, COPY_TIME, "ingestion_id")
         .count()
         .join(current, list(KEY), "left")
-        .groupBy(COPY_TIME)
+        .groupBy("ingestion_id")
         .agg(F.sum("count").alias("stored_rows"), F.expr(f"count_if((current >= {COPY_TIME}) IS NOT TRUE) AS behind"))
     )
     logged = logs.groupBy("ingestion_id").agg(
@@ -96,9 +96,9 @@ def audit_runs(runs: DataFrame, appended: DataFrame, final: DataFrame, logs: Dat
     )
     return (
         runs.join(logged, "ingestion_id", "left")
-        .join(stored, COPY_TIME, "left")
+        .join(stored, "ingestion_id", "left")
         .withColumn("lost_keys", F.expr("if(succeeded, behind, 0)"))
-        .drop(COPY_TIME, "succeeded", "behind")
+        .drop("succeeded", "behind")
         .fillna(0)
     )
 

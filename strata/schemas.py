@@ -74,6 +74,8 @@ LOGS = schema_of(
     status=TEXT,
     error=TEXT,
 )
+# The files that a weekly load adds to RAW also say which run brought each row.
+RAW_WITH_LINEAGE = extended(RAW, ingestion_id=TEXT, source_file=TEXT)
 BAD_ROWS = extended(RAW, bad_columns=TEXT)
 REJECTED_RECORDS = schema_of(
     delivery_id=LONG,

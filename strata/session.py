@@ -8,7 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,17 +62,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`checkpoint`, and aggregates over all its rows that are computed in the same pass."""
     observation = Observation()
     saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return saved, Row(**observation.get)
-
-
-def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`checkpoint`, and the number of its rows."""
-    saved, measured = checkpoint_and_measure(rows, row_count=F.count("*"))
-    return saved, measured.row_count
+    return saved, observation.get
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,10 +1,9 @@
 """CSV files as tables of whole records.
 
 A quoted field may hold line feeds, and Spark's CSV reader then gives a whole file to one task.
-Here a file is read in blocks of lines like any text, and only the few records that span lines are
-shuffled to be put together.
+Here a file is read in blocks of lines like any text, and its lines are put together afterwards.
 
-Such a record begins and ends on a *mark*, a line with an odd number of quotes:
+A record that spans lines begins and ends on a *mark*, a line with an odd number of quotes:
 
     chr1,7,"first      a mark that opens a field
     second             inside the field
@@ -12,37 +11,56 @@ Such a record begins and ends on a *mark*, a line with an odd number of quotes:
 
 A mark that could not open a field, like the last one above or one with a stray quote, is a *stop*:
 whatever came before, no field is open after it. So a line starts inside a field just if an odd
-number of marks lie between the last stop and it. Each task counts the marks of its own blocks, and
-one row of offsets per block turns those counts into counts from the start of the file.
+number of marks lie between the last stop and it. A count of the marks in each block tells how
+every block starts. Each task then joins its own lines, and only records that a block's end cuts
+in two are shuffled.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.csv import BYTE_ORDER_MARK, has_odd_quotes, join_fields, leaves_field_open
-from strata.operators.skew import broadcast_if_small
-from strata.schemas import LONG, TEXT, extended, schema_of
-from strata.session import checkpoint, checkpoint_and_count, local_table
+from strata.schemas import FLAG, LONG, TEXT, schema_of
+from strata.session import checkpoint, local_table
 from strata.sources.lines import read_lines, read_start, write_files
 
 # A header is looked for in this many bytes, and then in this many. A file with a longer one is refused.
 USUAL_HEADER_BYTES, MAX_HEADER_BYTES = 2**10, 2**20
 
 _FIELD = r'(?:"(?:[^"]|"")*+")?[^,\n]*'
-_FIRST_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*")
-_BLOCK = ["file_id", "block"]
+_FIRST_RECORD = re.compile(rf"{BYTE_ORDER_MARK}?{_FIELD}(?:,{_FIELD})*")
+_PIECES = schema_of(file_id=LONG, record_id=LONG, crlf=FLAG, is_cut=FLAG, line_no=LONG, text=TEXT)
+
+
+class _Block(NamedTuple):
+    """What a task must know about the rest of the file to read one block.
+
+    `offset` turns `line` into the number of the line in its file. `open_at_start` and `open_at_end`
+    are the numbers of the lines that began the records which run across the block's ends, or 0.
+    """
+
+    first_line: int
+    offset: int
+    open_at_start: int
+    open_at_end: int
+    last_mark_of_file: int
+    crlf: bool
+    position: int
 
 
 def read_header(spark: SparkSession, path: str) -> str | None:
     """The first record of a file, None if the file is empty."""
     for length in (USUAL_HEADER_BYTES, MAX_HEADER_BYTES):
         start = read_start(spark, path, length)
-        text = start.decode(errors="replace").removeprefix(BYTE_ORDER_MARK)
+        text = start.decode(errors="replace")
         header = _FIRST_RECORD.match(text).group()
         if len(start) < length or (header != text and header.count('"') % 2 == 0):
             return header.removesuffix("\r") if text else None
@@ -55,104 +73,102 @@ def read_records(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     `record_id` is the number of the line on which the record starts. If a header ends in CRLF, so
     may the records. A quote that is never closed is plain text and does not swallow the file.
     """
-    lines = _with_openers(read_lines(spark, paths))
-    spanning = (
-        lines.where("opener IS NOT NULL")
-        .groupBy("file_id", "crlf", "opener")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') AS text"),
-        )
-    )
-    return (
-        lines.where("opener IS NULL")
-        .unionByName(spanning)
-        .where("line_no > 1")
-        .selectExpr(
-            "file_id",
-            "line_no AS record_id",
-            "if(crlf AND endswith(text, '\\r'), left(text, length(text) - 1), text) AS record_text",
+    marked = read_lines(spark, paths).withColumn("is_mark", has_odd_quotes("text"))
+    # How Spark cuts files into blocks depends on the executors it has, so the cut is fixed first.
+    lines = checkpoint(marked.withColumn("is_stop", F.col("is_mark") & ~leaves_field_open("text")))
+    files = groupby(_count_marks(lines), key=lambda counts: counts.file_id)
+    blocks = [block for _, counts in files for block in _follow_marks(list(counts))]
+
+    records = _join_lines(lines, blocks)
+    if cut := {str(block.position) for block in blocks if block.open_at_start or block.open_at_end}:
+        mended = (
+            _join_lines(lines.where(f"block IN ({', '.join(cut)})"), blocks)
+            .where("is_cut")
+            .groupBy("file_id", "record_id", "crlf")
+            .agg(F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') AS text"))
         )
+        records = records.where("NOT is_cut").unionByName(mended, allowMissingColumns=True)
+    text = "if(crlf AND endswith(text, '\\r'), left(text, length(text) - 1), text)"
+    return records.where("record_id > 1").selectExpr("file_id", "record_id", f"{text} AS record_text")
+
+
+def _count_marks(lines: DataFrame) -> list[Row]:
+    """A few numbers for each block, in the order of the files and their blocks."""
+    counts = lines.groupBy("file_id", "block").agg(
+        F.expr("min(line) AS first_line"),
+        F.expr("count(*) AS line_count"),
+        F.expr("min_by(endswith(text, '\\r'), line) AS crlf"),
+        F.expr("max(if(is_mark, line, -1)) AS last_mark"),
+        F.expr("max(if(is_stop, line, -1)) AS last_stop"),
+        F.expr("collect_list(if(is_mark, line, NULL)) AS marks"),
     )
-
-
-def _with_openers(lines: DataFrame) -> DataFrame:
-    """Each line with its `line_no` in the file and its `opener`.
-
-    The opener is the number of the mark that began the line's record, and null for a record of one line.
-    """
-    marked = lines.withColumn("is_mark", has_odd_quotes("text"))
-    counted = checkpoint(_count_marks(marked.withColumn("is_stop", F.col("is_mark") & ~leaves_field_open("text"))))
-    offsets, blocks = checkpoint_and_count(_block_offsets(counted))
-    return (
-        counted.join(broadcast_if_small(offsets, blocks), _BLOCK)
-        .selectExpr(
-            "*",
-            "marks + mark_offset AS marks_before",
-            "if(stop > first_marks, stop + mark_offset, earlier_stop) AS last_stop",
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN (marks_before - last_stop) % 2 = 1 THEN marks_before
-                WHEN is_mark AND NOT is_stop THEN marks_before + 1 END AS opener""",
-        )
-        # Nothing closes a file's last mark, so it opens no record.
-        .selectExpr("file_id", "crlf", "text", "line + line_offset AS line_no", "nullif(opener, all_marks) AS opener")
-    )
-
-
-def _count_marks(lines: DataFrame) -> DataFrame:
-    """Add, within each partition, the `marks` before a line and the count at which the last `stop` was.
-
-    A window would do the same, but only after shuffling every line.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = stop = np.zeros(1, np.int64)
+    return sorted(counts.withColumn("marks", F.expr("size(filter(marks, mark -> mark > last_stop))")).collect())
+
+
+def _follow_marks(file: Sequence[Row]) -> Iterator[_Block]:
+    """Carry the line number and the open record from each block of a file to the next."""
+    last_mark = next((counts.last_mark for counts in reversed(file) if counts.last_mark >= 0), -1)
+    line_no, open_record = 1, 0
+    for counts in file:
+        offset, open_at_start = line_no - counts.first_line, open_record
+        if counts.last_mark >= 0:
+            marks_since_stop = counts.marks + (open_at_start > 0 and counts.last_stop < 0)
+            stays_open = marks_since_stop % 2 == 1 and counts.last_mark != last_mark
+            open_record = counts.last_mark + offset if stays_open else 0
+        yield _Block(counts.first_line, offset, open_at_start, open_record, last_mark, file[0].crlf, counts.block)
+        line_no += counts.line_count
+
+
+def _join_lines(lines: DataFrame, blocks: Sequence[_Block]) -> DataFrame:
+    """Join the lines of each record within its block. A window would do that only after a shuffle."""
+    known = np.array(sorted(blocks), [(name, np.int64) for name in _Block._fields])
+
+    def pieces_of(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
+        line, is_mark, is_stop = (np.asarray(batch[name]) for name in ("line", "is_mark", "is_stop"))
+        block = known[np.searchsorted(known["first_line"], line, "right") - 1]
+        begins_block = line == block["first_line"]
+        continues = begins_block & (block["open_at_start"] > 0)
+        follows_stop = np.roll(is_stop | (line == block["last_mark_of_file"]), 1)
+
+        count_from = np.maximum.accumulate(np.arange(len(line)) * (begins_block | follows_stop))
+        marks = np.cumsum(is_mark) - is_mark
+        inside_field = (continues[count_from] + marks - marks[count_from]) % 2 == 1
+
+        starts = np.flatnonzero(begins_block | ~inside_field)
+        block, line_no = block[starts], (line + block["offset"])[starts]
+        record_id = np.where(continues[starts], block["open_at_start"], line_no)
+        pieces = {
+            "file_id": batch["file_id"].take(starts),
+            "record_id": record_id,
+            "crlf": block["crlf"] > 0,
+            "is_cut": continues[starts] | (record_id == block["open_at_end"]),
+            "line_no": line_no,
+            "text": pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(line)), batch["text"]), "\n"),
+        }
+        return pa.record_batch(pieces), starts[-1]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A batch may end within a record, so the lines of its last piece wait for the next one.
+        waiting = []
         for batch in batches:
-            is_mark, is_stop = (batch[name].to_numpy(zero_copy_only=False) for name in ("is_mark", "is_stop"))
-            marks = np.cumsum(np.append(marks[-1], is_mark))
-            stop = np.maximum.accumulate(np.append(stop[-1], marks[1:] * is_stop))
-            yield batch.append_column("marks", pa.array(marks[:-1])).append_column("stop", pa.array(stop[:-1]))
-
-    return lines.mapInArrow(count, extended(lines.schema, marks=LONG, stop=LONG))
-
-
-def _block_offsets(lines: DataFrame) -> DataFrame:
-    """One row per block with what turns its lines' counts into counts from the start of the file."""
-    file = Window.partitionBy("file_id").orderBy("block")
-    earlier = file.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("min(line) AS first_line"),
-            F.expr("count_if(is_mark) AS mark_count"),
-            F.expr("min(marks) AS first_marks"),
-            F.expr("max(marks + 1) FILTER (WHERE is_stop) AS last_stop"),
-            F.expr("min_by(endswith(text, '\\r'), line) AS crlf"),
-        )
-        .withColumn("mark_offset", F.sum("mark_count").over(file) - F.expr("mark_count + first_marks"))
-        .select(
-            *_BLOCK,
-            "first_marks",
-            "mark_offset",
-            (F.sum("line_count").over(file) - F.expr("line_count + first_line - 1")).alias("line_offset"),
-            F.zeroifnull(F.max(F.expr("last_stop + mark_offset")).over(earlier)).alias("earlier_stop"),
-            F.sum("mark_count").over(whole_file).alias("all_marks"),
-            F.first("crlf").over(whole_file).alias("crlf"),
-        )
-    )
+            batch = pa.concat_batches([*waiting, batch])
+            pieces, last_start = pieces_of(batch)
+            waiting = [batch[last_start:]]
+            yield pieces[:-1]
+        if waiting:
+            yield pieces[-1:]
+
+    return lines.drop("block").mapInArrow(join, _PIECES)
 
 
-def write_records(headers: Mapping[int, str], records: DataFrame, root: str, names: Mapping[int, str]) -> None:
+def write_records(headers: Mapping[int, str | None], records: DataFrame, root: str, names: Mapping[int, str]) -> None:
     """Write each header line, followed by its records in `record_id` order, as a file.
 
     All three name a file by its `delivery_id`; `names` gives its path under `root`. A null record is
     an empty line, and a file without a header has zero bytes. Range partitioning spreads a large
     file over many tasks.
     """
+    headers = {number: header for number, header in headers.items() if header is not None}
     first = local_table(records.sparkSession, headers.items(), schema_of(file_no=LONG, text=TEXT))
     rest = records.where(F.col("delivery_id").isin(list(headers))).selectExpr(
         "delivery_id AS file_no", "record_id AS line", "coalesce(record_text, '') AS text"

@@ -1,7 +1,7 @@
 """Weekly files: what is known about each, how they are read together and how they are archived."""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from strata.errors import StoreError
 from strata.functions.times import as_utc, utc_now
-from strata.operators.validation import FAULT_MESSAGES, bind_records, file_verdicts
-from strata.schemas import CALL, COPY_TIME, LINEAGE, LONG, TEXT, TIME, schema_of
-from strata.session import checkpoint, local_table
+from strata.operators.validation import FAULT_MESSAGES
+from strata.schemas import FILE_HEADERS, FILE_RECORDS, LONG, TEXT, schema_of
+from strata.session import local_table
 from strata.sources.csv_files import read_header, read_records, write_records
 from strata.sources.files import FileSystem
 from strata.sources.lines import copy_files, with_file_numbers
@@ -20,8 +20,6 @@ from strata.sources.lines import copy_files, with_file_numbers
 # Faults of a file that has no content to archive or validate.
 EMPTY_FILE, UNREADABLE = "EMPTY_FILE", "UNREADABLE"
 
-_HEADERS = schema_of(delivery_id=LONG, ingestion_id=TEXT, source_file=TEXT, fetched_at=TIME, header_line=TEXT)
-_RECORDS = schema_of(delivery_id=LONG, record_id=LONG, record_text=TEXT)
 _ARCHIVED = schema_of(delivery_id=LONG, archive_path=TEXT, size_bytes=LONG)
 
 
@@ -86,45 +84,15 @@ def read_headers(
 def as_tables(spark: SparkSession, header_lines: Mapping[Delivery, str]) -> tuple[DataFrame, DataFrame]:
     """Files as the `headers` and `records` tables of validation, numbered in the given order."""
     listed = [
-        (number, delivery.ingestion_id, delivery.source_file, delivery.fetched_at, header)
+        (number, delivery.ingestion_id, delivery.fetched_at, delivery.source_file, header)
         for number, (delivery, header) in enumerate(header_lines.items())
     ]
-    headers = local_table(spark, listed, _HEADERS)
-    paths = [delivery.path for delivery in header_lines]
+    headers, paths = local_table(spark, listed, FILE_HEADERS), [delivery.path for delivery in header_lines]
     if not paths:
-        return headers, local_table(spark, [], _RECORDS)
+        return headers, local_table(spark, [], FILE_RECORDS)
     return headers, with_file_numbers(read_records(spark, paths), paths).withColumnRenamed("file_no", "delivery_id")
 
 
-@dataclass(frozen=True)
-class Intake:
-    """Files that have been read and validated, with a verdict for each."""
-
-    verdicts: dict[Delivery, Verdict]
-    _rows: DataFrame
-
-    @property
-    def accepted(self) -> list[Delivery]:
-        return [delivery for delivery, verdict in self.verdicts.items() if verdict.fault is None]
-
-    def rows(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        """The rows of some files as text, stamped with their copy time and lineage."""
-        ids = [delivery.ingestion_id for delivery in deliveries]
-        return self._rows.where(F.col("ingestion_id").isin(ids)).drop("delivery_id", "too_long")
-
-
-def read_and_validate(spark: SparkSession, header_lines: Mapping[Delivery, str]) -> Intake:
-    """Parse files once, each by its own header, so that the rows loaded are the rows validated."""
-    headers, records = as_tables(spark, header_lines)
-    bound = bind_records(headers, records).withColumnRenamed("fetched_at", COPY_TIME)
-    rows = checkpoint(bound.select(*CALL, *LINEAGE, "delivery_id", "too_long"))
-    found = {
-        row.delivery_id: Verdict(row.fault, row.error, row.row_count, row.bad_number)
-        for row in file_verdicts(headers, rows).collect()
-    }
-    return Intake({delivery: found[number] for number, delivery in enumerate(header_lines)}, rows)
-
-
 def archive_files(spark: SparkSession, archive: str, deliveries: Iterable[Delivery]) -> None:
     """Keep an untouched copy of each file. One that a stopped run already archived is left alone."""
     files, missing = FileSystem(spark, archive), {}
@@ -140,8 +108,7 @@ def archive_files(spark: SparkSession, archive: str, deliveries: Iterable[Delive
 
 def archive_records(archive: str, headers: DataFrame, records: DataFrame) -> DataFrame:
     """Archive files that are held as `headers` and `records` tables, and list what was written."""
-    spark = headers.sparkSession
-    listed = headers.where("header_line IS NOT NULL").collect()
+    spark, listed = headers.sparkSession, headers.where("header_line IS NOT NULL").collect()
     names = {file.delivery_id: archive_path(file.fetched_at, file.ingestion_id) for file in listed}
     write_records({file.delivery_id: file.header_line for file in listed}, records, archive, names)
 

@@ -44,8 +44,10 @@ class FileSystem:
         return len(self._matches(folder, pattern))
 
     def names(self, folder: str, pattern: str) -> list[str]:
-        """The sorted names in a folder that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matches(folder, pattern))
+        """The sorted paths, relative to a folder, that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in self._matches(folder, pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def read_bytes(self, path: str, length: int, offset: int = 0) -> bytes:
         with self._open(path) as reader:

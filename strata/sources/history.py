@@ -4,62 +4,67 @@ One header line, whose names do not matter, is followed by records that hold the
 position, with their own copy times. An empty field is null; `NA` and the like are plain text.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.errors import RefusedFileError
-from strata.functions.csv import split_fields, unquoted_sql
+from strata.functions.csv import field_value_sql, split_fields
 from strata.functions.text import has_text
 from strata.functions.times import parse_copy_time
-from strata.schemas import CALL, COPY_TIME
-from strata.session import checkpoint
+from strata.schemas import COPY_TIME, RAW
 from strata.sources.csv_files import read_records
+from strata.sources.files import literal_path
+
+_BACKUP_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a historical file, or of a folder of them. Keys and numbers are not checked.
 
-def bind_by_position(records: DataFrame) -> DataFrame:
-    """Records as RAW rows. `broken_at` is the `record_id` of one with a wrong width or unreadable time."""
-    is_broken = f"width != {len(CALL)} OR ({COPY_TIME} IS NULL AND time_text IS NOT NULL)"
+    After the RAW columns comes `broken_at`, the line of a record with a wrong number of fields or an
+    unreadable time. Whoever stores the rows takes `damage_measures` and calls `require_intact` first.
+    """
+    fields = (f"nullif({field_value_sql(f'get(fields, {at})')}, '') AS `{name}`" for at, name in enumerate(RAW.names))
+    is_broken = f"width != {len(RAW)} OR ({COPY_TIME} IS NULL AND time_text IS NOT NULL)"
     return (
-        records.where(has_text("record_text"))
+        read_records(spark, [path])
+        .where(has_text("record_text"))
         .withColumn("fields", split_fields(F.col("record_text")))
-        .selectExpr(
-            "record_id",
-            "size(fields) AS width",
-            *(f"get(fields, {slot}) AS `{name}`" for slot, name in enumerate(CALL)),
-        )
-        .withColumns({name: F.expr(f"nullif({unquoted_sql(f'`{name}`')}, '')") for name in CALL})
+        .selectExpr("record_id", "size(fields) AS width", *fields)
         .withColumnRenamed(COPY_TIME, "time_text")
         .withColumn(COPY_TIME, parse_copy_time(F.col("time_text")))
-        .select(*CALL, F.expr(f"if({is_broken}, record_id, NULL) AS broken_at"))
+        .select(*RAW.names, F.expr(f"if({is_broken}, record_id, NULL) AS broken_at"))
     )
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a historical file, or of a folder of them. Keys and numbers are not checked.
+def damage_measures() -> dict[str, Column]:
+    return {"broken_records": F.count("broken_at"), "first_broken": F.min("broken_at")}
 
-    Raises `RefusedFileError` if any record is broken.
-    """
-    rows = checkpoint(bind_by_position(read_records(spark, [path])))
-    count, first = rows.agg(F.count("broken_at"), F.min("broken_at")).first()
-    if count:
+
+def require_intact(path: str, measured: Mapping) -> None:
+    """Raise `RefusedFileError` if the `damage_measures` of a file show a broken record."""
+    if measured["broken_records"]:
         raise RefusedFileError(
-            f"{count} records of {path} lack {len(CALL)} fields or a readable time, one on line {first}"
+            f"{measured['broken_records']} records of {path} lack {len(RAW)} fields or a readable time,"
+            f" one on line {measured['first_broken']}"
         )
-    return rows.drop("broken_at")
 
 
-def write_history(rows: DataFrame, folder: str) -> None:
+def write_backup(rows: DataFrame, folder: str) -> None:
     """Write RAW rows to a new folder of UTF-8 CSV files, each with its own header line."""
-    rows.select(*CALL).write.option("timestampNTZFormat", _TIME_FORMAT).csv(
-        folder,
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        lineSep="\n",
-        encoding="UTF-8",
-        compression="none",
-    )
+    rows.select(*RAW.names).write.options(**_BACKUP_FORMAT).csv(folder, emptyValue="", compression="none")
+
+
+def read_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a backup. Each of its files is one task's share, so Spark's own reader will do."""
+    return spark.read.schema(RAW).options(**_BACKUP_FORMAT).csv(literal_path(folder), multiLine=True, mode="FAILFAST")

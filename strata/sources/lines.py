@@ -52,7 +52,7 @@ def with_file_numbers(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     uris = [(FileSystem(spark, path).uri(path), number) for number, path in enumerate(paths)]
     numbers = local_table(spark, uris, schema_of("uri", file_no=LONG)).selectExpr("xxhash64(uri) AS file_id", "file_no")
-    return rows.join(broadcast_if_small(numbers, len(paths)), "file_id").drop("file_id")
+    return rows.join(broadcast_if_small(numbers), "file_id").drop("file_id")
 
 
 def parts_of(spark: SparkSession, path: str) -> list[str]:

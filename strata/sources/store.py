@@ -1,5 +1,7 @@
 """A store: the tables and the file archive that belong together."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import SparkSession
 
 from strata import schemas
@@ -23,19 +25,24 @@ class Store:
         self.root = root = root.rstrip("/")
         self.archive = (archive or f"{root}/archive").rstrip("/")
 
-        self.raw = Table(spark, f"{root}/raw", schemas.RAW)
-        self.intermediate = Table(spark, f"{root}/int", schemas.INT)
-        self.final = Table(spark, f"{root}/final", schemas.FINAL)
-        self.logs = Table(spark, f"{root}/logs", schemas.LOGS, "fecha_proceso")
+        self.raw = Table(spark, root, "raw", schemas.RAW)
+        self.intermediate = Table(spark, root, "int", schemas.INT)
+        self.final = Table(spark, root, "final", schemas.FINAL)
+        self.logs = Table(spark, root, "logs", schemas.LOGS, time="fecha_proceso")
 
-        self.cold = Table(spark, f"{root}/cold", schemas.RAW)
-        self.compacted = Table(spark, f"{root}/compacted", schemas.COMPACTED, "last_copy")
-        self.bad_rows = Table(spark, f"{root}/bad_rows", schemas.BAD_ROWS)
-        self.rejected_records = Table(spark, f"{root}/rejected_records", schemas.REJECTED_RECORDS, "fetched_at")
+        self.cold = Table(spark, root, "cold", schemas.RAW)
+        self.compacted = Table(spark, root, "compacted", schemas.COMPACTED, time=None)
+        self.bad_rows = Table(spark, root, "bad_rows", schemas.BAD_ROWS)
+        self.rejected_records = Table(spark, root, "rejected_records", schemas.REJECTED_RECORDS, time="fetched_at")
 
     @property
     def layers(self) -> dict[str, Table]:
-        return {"raw": self.raw, "int": self.intermediate, "final": self.final, "logs": self.logs}
+        return {table.name: table for table in (self.raw, self.intermediate, self.final, self.logs)}
+
+    @property
+    def tables(self) -> dict[str, Table]:
+        others = (self.cold, self.compacted, self.bad_rows, self.rejected_records)
+        return self.layers | {table.name: table for table in others}
 
     def create(self) -> "Store":
         """Create the layers that are absent. Doing it again changes nothing."""
@@ -45,5 +52,20 @@ class Store:
 
     def require(self) -> None:
         """Raise unless the store exists, so that a mistyped path does not start a new one."""
-        if not FileSystem(self.spark, self.root).exists(self.root):
+        if self.raw.snapshot().version < 0:
             raise StoreError(MISSING_STORE)
+
+    def unused_folders(self, keep_versions: int = 4, min_age: timedelta = timedelta(days=7)) -> list[str]:
+        """The written folders that none of the latest versions of any table needs.
+
+        The store deletes nothing itself; this is the list for whoever reclaims its space. Folders
+        younger than `min_age` are left out, as a running job may be about to publish them.
+        """
+        used = set()
+        for table in self.tables.values():
+            latest = table.snapshot().version
+            for version in range(latest - max(keep_versions, 1), latest):
+                used.update(folder.split("/")[1] for folder in table.snapshot(version + 1).folders)
+        files, data = FileSystem(self.spark, self.root), f"{self.root}/data"
+        unused = (f"{data}/{name}" for name in files.names(data, "*") if name not in used)
+        return [folder for folder in unused if datetime.now(UTC) - files.modified_at(folder) >= min_age]

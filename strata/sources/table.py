@@ -3,21 +3,21 @@
 Plain Parquet has no transactions, and Spark cannot overwrite a folder that it is reading. So every
 write goes to a new folder and becomes visible when a snapshot that lists it is published:
 
-    data/<write>/day=2025-07-14/*.parquet
-    versions/0000000007/snapshot.json
+    <root>/data/<write>/day=2025-07-14/*.parquet
+    <root>/<table>/versions/0000000007/snapshot.json
 
-Publishing is one folder rename, which is atomic on HDFS, POSIX and object stores with real
-folders. A job that dies leaves only files that no snapshot lists. Nothing is ever overwritten or
-deleted, so running readers are safe and old versions stay readable.
+Publishing is one folder rename, which is atomic on HDFS, POSIX and object stores with real folders.
+A job that dies leaves only files that no snapshot lists. Files are never changed or deleted, so
+running readers are safe, old versions stay readable and tables under one root can share files.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, timedelta
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,49 +50,92 @@ def retry_on_conflict(attempt: Callable[[], T]) -> T:
 
 
 def _day_of(folder: str) -> date | None:
-    name = folder.rpartition("=")[2]
+    name = folder.rpartition("day=")[2]
     return None if name == _NULL_DAY else date.fromisoformat(name)
 
 
+class Step(NamedTuple):
+    """A piece of work that must reach a table only once, such as one batch of a stream."""
+
+    job: str
+    number: int = 0
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table; version -1 is a table that does not exist yet.
 
-    `folders` are the table's own daily folders, `linked` are Parquet paths that it reads in place,
-    and `tokens` name the work it already contains, so that a restarted job can skip that work.
+    `folders` are the table's daily folders, `linked` are outside Parquet paths that it reads in
+    place, and `progress` is the last step of each job that it contains.
     """
 
     version: int = -1
     folders: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
-    tokens: list[str] = field(default_factory=list)
+    progress: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def has_data(self) -> bool:
+        return bool(self.folders or self.linked)
+
+    def contains(self, step: Step) -> bool:
+        return self.progress.get(step.job, -1) >= step.number
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written and can be checked, but that no table shows yet.
+
+    `measured` holds `row_count` and any other aggregates that were taken over the whole write.
+    """
+
+    table: "Table"
+    schema: StructType
+    folders: list[str]
+    measured: dict
+
+    @property
+    def row_count(self) -> int:
+        return self.measured["row_count"]
+
+    def read(self) -> DataFrame:
+        return self.table.scan(self.folders, schema=self.schema)
+
+    def only(self, *parts: int) -> "Draft":
+        """The rows for which the `part` expression of the write had one of these values."""
+        names = {f"part={int(part)}" for part in parts}
+        return replace(self, folders=[path for path in self.folders if names & set(path.split("/"))], measured={})
+
+    def __add__(self, other: "Draft") -> "Draft":
+        return replace(self, folders=self.folders + other.folders, measured={})
 
 
 class Table:
-    """A table with a declared schema, stored by the date of its `time` column."""
+    """A table with a declared schema, stored by the date of its `time` column if it names one."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = COPY_TIME):
-        self.spark, self.path, self.schema, self.time = spark, path, schema, time
-        self._files = FileSystem(spark, path)
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType, time: str | None = COPY_TIME):
+        self.spark, self.root, self.name, self.schema, self.time = spark, root, name, schema, time
+        self._files = FileSystem(spark, root)
+        self._versions = f"{root}/{name}/versions"
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current snapshot, or an earlier one."""
         if version is None:
-            version = self._files.count(f"{self.path}/versions", "[0-9]*") - 1
+            version = self._files.count(self._versions, "[0-9]*") - 1
         if version < 0:
             return Snapshot()
-        stored = json.loads(self._files.read_text(f"{self._version_folder(version)}/snapshot.json"))
+        stored = json.loads(self._files.read_text(f"{self._versions}/{version:010d}/snapshot.json"))
         if stored["schema"] != self.schema.simpleString():
-            raise StoreError(f"{self.path} holds {stored['schema']}, not {self.schema.simpleString()}")
+            raise StoreError(f"Table {self.name} holds {stored['schema']}, not {self.schema.simpleString()}")
         return Snapshot(**stored["snapshot"])
 
     def read(self, snapshot: Snapshot | None = None, days: Days | None = None) -> DataFrame:
         """All rows, or those of some days. A table that does not exist is empty."""
         snapshot = snapshot or self.snapshot()
         if days is None:
-            return self._scan(snapshot.folders, snapshot.linked)
+            return self.scan(snapshot.folders, snapshot.linked)
         folders = [folder for folder in snapshot.folders if _day_of(folder) in days]
-        return self._scan(folders, snapshot.linked).where(self._falls_on(days))
+        return self.scan(folders, snapshot.linked).where(self._falls_on(days))
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from `start` up to but excluding `end`. Other days are not even listed."""
@@ -100,18 +143,57 @@ class Table:
         first, last = as_utc(start).date(), (as_utc(end) - timedelta.resolution).date()
         folders = [folder for folder in snapshot.folders if (day := _day_of(folder)) and first <= day <= last]
         time = F.col(self.time)
-        return self._scan(folders, snapshot.linked).where((time >= moment(start)) & (time < moment(end)))
+        return self.scan(folders, snapshot.linked).where((time >= moment(start)) & (time < moment(end)))
 
-    def read_added(self, since: Snapshot) -> DataFrame:
+    def read_added(self, since: Snapshot, schema: StructType | None = None) -> DataFrame:
         """The current rows that were written after an earlier snapshot."""
-        return self._scan(sorted(set(self.snapshot().folders).difference(since.folders)), [])
+        return self.scan(sorted(set(self.snapshot().folders).difference(since.folders)), schema=schema)
+
+    def scan(self, folders: Iterable[str], linked: Iterable[str] = (), schema: StructType | None = None) -> DataFrame:
+        """The rows in some folders and linked paths, with the declared columns or those of `schema`."""
+        paths, schema = [*(f"{self.root}/{folder}" for folder in folders), *linked], schema or self.schema
+        if not paths:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
 
     def count(self) -> int:
         return self.read().count()
 
-    def rows_per_day(self, rows: DataFrame) -> dict[date | None, int]:
-        """How `rows` fall on this table's days."""
-        return dict(rows.groupBy(date_of(self.time)).count().collect())
+    def days_of(self, rows: DataFrame) -> set[date | None]:
+        """The days of this table on which `rows` fall."""
+        return {day for (day,) in rows.select(date_of(self.time)).distinct().collect()}
+
+    def write(
+        self,
+        rows: DataFrame,
+        part: Column | None = None,
+        extra: Sequence[str] = (),
+        clustered: bool = False,
+        **measures: Column,
+    ) -> Draft:
+        """Write the declared columns of `rows`, and any `extra` ones, without publishing them.
+
+        `part`, a flag or a small number, keeps rows in separate folders so that they can be published
+        apart. `measures` are aggregates to take in the same pass. Rebalancing merges small days into
+        few tasks and splits large ones; `clustered` skips it for rows that come day by day already.
+        """
+        schema = StructType([*self.schema.fields, *(rows.schema[name] for name in extra)])
+        layout = {} if part is None else {"part": part.cast("int")}
+        if self.time:
+            layout["day"] = date_of(self.time)
+        rows = rows.withColumns(layout)
+        if layout and not clustered:
+            rows = rows.hint("rebalance", *layout)
+
+        # Measured in the stage that writes, where a task that runs twice still counts once.
+        folder, observation = f"data/{self.name}-{uuid.uuid4().hex}", Observation()
+        aggregates = (value.alias(name) for name, value in {"row_count": F.count("*"), **measures}.items())
+        columns = (f"cast(`{column.name}` AS {column.dataType.simpleString()})" for column in schema)
+        writer = rows.observe(observation, *aggregates).selectExpr(*columns, *layout).write
+        writer.partitionBy(*layout).parquet(f"{self.root}/{folder}")
+
+        pattern = "/".join([folder, *(f"{name}=*" for name in layout)])
+        return Draft(self, schema, self._files.names(self.root, pattern), observation.get)
 
     def create(self) -> None:
         """Create the table empty unless it exists."""
@@ -124,90 +206,64 @@ class Table:
 
     def link(self, path: str) -> None:
         """Add existing Parquet data to the table without copying or ever changing it."""
-        retry_on_conflict(lambda: self._publish(self.snapshot(), linked=[path]))
 
-    def append(
-        self, rows: DataFrame, tokens: Collection[str] = (), base: Snapshot | None = None, clustered: bool = False
-    ) -> int:
-        """Add rows and return their number.
+        def attempt() -> None:
+            base = self.snapshot()
+            self._publish(replace(base, linked=[*base.linked, path]))
 
-        Appends do not conflict with other writers, unless the rows were derived from a `base`.
-        `clustered` saves a shuffle for rows that come day by day already, as those of weekly files do.
-        """
-        folders, count = self._write(rows, clustered)
+        retry_on_conflict(attempt)
+
+    def append(self, rows: DataFrame | Draft, steps: Collection[Step] = (), base: Snapshot | None = None) -> Draft:
+        """Add rows. That conflicts with other writers only if the rows were derived from a `base`."""
+        draft = rows if isinstance(rows, Draft) else self.write(rows)
         if base is None:
-            retry_on_conflict(lambda: self._publish(self.snapshot(), folders, tokens=tokens))
+            retry_on_conflict(lambda: self._publish(self.snapshot(), draft.folders, steps))
         else:
-            self._publish(base, folders, tokens=tokens)
-        return count
+            self._publish(base, draft.folders, steps)
+        return draft
 
     def replace(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Draft,
         base: Snapshot | None = None,
         days: Days | None = None,
-        tokens: Collection[str] = (),
-    ) -> int:
-        """Put `rows` in place of the whole table, or of some days, and return the rows written.
+        steps: Collection[Step] = (),
+    ) -> Draft:
+        """Put `rows` in place of the whole table, or of some days.
 
         Raises `ConcurrentWriteError`, changing nothing, if the table has moved on since `base`.
+        Linked data has no daily folders, so what remains of it is copied into the table.
         """
         base = base or self.snapshot()
+        draft = rows if isinstance(rows, Draft) else self.write(rows)
         kept = [] if days is None else [folder for folder in base.folders if _day_of(folder) not in days]
         if days is not None and base.linked:
-            rows = rows.unionByName(self._scan([], base.linked).where(~self._falls_on(days)))
-        folders, count = self._write(rows)
-        self._publish(replace(base, folders=kept, linked=[]), folders, tokens=tokens)
-        return count
+            kept += self.write(self.scan([], base.linked).where(~self._falls_on(days))).folders
+        self._publish(replace(base, folders=kept, linked=[]), draft.folders, steps)
+        return draft
 
     def drop_days(self, days: Days, base: Snapshot | None = None) -> None:
         """Take some days out of the table. The files of other days are not touched."""
-        self.replace(self._scan([], []), base, days)
+        self.replace(Draft(self, self.schema, [], {}), base, days)
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self.path}/versions/{version:010d}"
+    def restore(self, version: int) -> None:
+        """Make the rows of an earlier version current again. No data is read or written."""
+        earlier = self.snapshot(version)
+        self._publish(replace(self.snapshot(), folders=earlier.folders, linked=earlier.linked))
 
     def _falls_on(self, days: Days) -> Column:
-        listed = date_of(self.time).isin([day for day in days if day is not None])
-        return F.when(F.isnull(self.time), None in days).otherwise(listed)
+        listed = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
+        return F.expr(f"if({self.time} IS NULL, {None in days}, (date({self.time}) IN ({listed})) IS TRUE)")
 
-    def _scan(self, folders: Iterable[str], linked: Iterable[str]) -> DataFrame:
-        paths = [*(f"{self.path}/{folder}" for folder in folders), *linked]
-        if not paths:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(literal_path, paths))
-
-    def _write(self, rows: DataFrame, clustered: bool = False) -> tuple[list[str], int]:
-        """Write to a new folder. Rebalancing merges small days into few tasks and splits large ones."""
-        folder, written = f"data/{uuid.uuid4().hex}", Observation()
-        declared = rows.selectExpr(*(f"`{name}`" for name in self.schema.names)).to(self.schema)
-        dated = declared.withColumn("day", date_of(self.time))
-        (
-            (dated if clustered else dated.hint("rebalance", "day"))
-            .observe(written, F.count(F.lit(1)).alias("rows"))
-            .write.partitionBy("day")
-            .parquet(f"{self.path}/{folder}")
-        )
-        days = self._files.names(f"{self.path}/{folder}", "day=*")
-        return [f"{folder}/{day}" for day in days], written.get["rows"]
-
-    def _publish(
-        self,
-        base: Snapshot,
-        folders: Iterable[str] = (),
-        linked: Iterable[str] = (),
-        tokens: Collection[str] = (),
-    ) -> None:
+    def _publish(self, base: Snapshot, folders: Iterable[str] = (), steps: Collection[Step] = ()) -> None:
         """Make `base` and the additions the next version. Of two racing writers only one gets it."""
-        if repeated := set(tokens).intersection(base.tokens):
-            raise StoreError(f"{self.path} already contains {sorted(repeated)}")
-        snapshot = Snapshot(
-            base.version + 1, [*base.folders, *folders], [*base.linked, *linked], [*base.tokens, *tokens]
-        )
+        if repeated := [step for step in steps if base.contains(step)]:
+            raise StoreError(f"Table {self.name} already contains {repeated}")
+        snapshot = Snapshot(base.version + 1, [*base.folders, *folders], base.linked, base.progress | dict(steps))
         writer = uuid.uuid4().hex
         text = json.dumps({"writer": writer, "schema": self.schema.simpleString(), "snapshot": asdict(snapshot)})
-        draft, target = f"{self.path}/drafts/{writer}", self._version_folder(snapshot.version)
-        self._files.write_text(f"{draft}/snapshot.json", text)
-        self._files.try_move(draft, target)
+        pending, target = f"{self._versions}/_{writer}", f"{self._versions}/{snapshot.version:010d}"
+        self._files.write_text(f"{pending}/snapshot.json", text)
+        self._files.try_move(pending, target)
         if self._files.read_text(f"{target}/snapshot.json") != text:
-            raise ConcurrentWriteError(f"Another writer made version {snapshot.version} of {self.path}")
+            raise ConcurrentWriteError(f"Another writer made version {snapshot.version} of table {self.name}")

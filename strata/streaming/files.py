@@ -11,6 +11,7 @@ and a bad number becomes null so that no file can stall the stream.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from hashlib import sha256
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.numbers import typed
 from strata.operators.dedup import newest_per_key, ranked
-from strata.operators.merge import upsert
 from strata.plans.audit import RunReport, append_logs
-from strata.plans.layers import apply_changes, rebuild_final
+from strata.plans.layers import merge_into_layers
+from strata.plans.loading import Intake
 from strata.plans.weekly import count_new_keys, new_runs, receive, report_success
 from strata.schemas import LINEAGE, PAYLOAD, TIME, schema_of
-from strata.sources.deliveries import Delivery, Intake
+from strata.sources.deliveries import Delivery
 from strata.sources.files import FileSystem, literal_path
 from strata.sources.store import Store
+from strata.sources.table import Step
 from strata.streaming import runner
 
 _RECEIPT = schema_of("path", *LINEAGE, fetched_at=TIME)
@@ -34,7 +36,8 @@ _RECEIPT = schema_of("path", *LINEAGE, fetched_at=TIME)
 def announce(spark: SparkSession, landing: str, delivery: Delivery) -> None:
     """Tell the stream that a file is complete."""
     files, name = FileSystem(spark, landing), f"receipt-{quote(delivery.ingestion_id, safe='')}.json"
-    files.write_text(f"{landing}/_{name}", json.dumps(asdict(delivery) | {"fetched_at": delivery.fetched_at.isoformat()}))
+    receipt = asdict(delivery) | {"fetched_at": delivery.fetched_at.isoformat()}
+    files.write_text(f"{landing}/_{name}", json.dumps(receipt))
     files.move(f"{landing}/_{name}", f"{landing}/{name}")
 
 
@@ -47,10 +50,10 @@ def watch(store: Store, landing: str, every: str | None = None, files_per_batch:
         .json(f"{literal_path(landing)}/receipt-*.json")
     )
 
-    def write(batch: DataFrame, token: str) -> None:
-        ingest(store, [Delivery(**row.asDict()) for row in batch.collect()])
+    def write(batch: DataFrame, _: Step) -> None:
+        ingest(store, [Delivery(**receipt.asDict()) for receipt in batch.collect()])
 
-    return runner.start(receipts, write, f"{store.root}/checkpoints/{quote(landing, safe='')[-200:]}", every)
+    return runner.start(receipts, write, f"{store.root}/checkpoints/{sha256(landing.encode()).hexdigest()}", every)
 
 
 def ingest(store: Store, deliveries: Sequence[Delivery]) -> list[RunReport]:
@@ -59,27 +62,27 @@ def ingest(store: Store, deliveries: Sequence[Delivery]) -> list[RunReport]:
     Every step is safe to repeat: RAW and LOGS remember the ids they hold, and the merge keeps the
     newer row. So a failure is raised, and the same call finishes the work after a restart.
     """
-    logged = set(store.logs.snapshot().tokens)
-    by_id = {delivery.ingestion_id: delivery for delivery in deliveries if delivery.ingestion_id not in logged}
-    runs = new_runs(by_id[ingestion_id] for ingestion_id in sorted(by_id))
+    logged = store.logs.snapshot()
+    by_step = {Step(delivery.ingestion_id): delivery for delivery in deliveries}
+    steps = sorted(step for step in by_step if not logged.contains(step))
+    runs = new_runs(by_step[step] for step in steps)
     if runs:
         intake = receive(store, runs)
         if intake.accepted:
             _load_and_merge(store, intake, [runs[delivery] for delivery in intake.accepted])
-        append_logs(store, runs.values(), tokens=list(by_id))
+        append_logs(store, runs.values(), steps)
     return list(runs.values())
 
 
 def _load_and_merge(store: Store, intake: Intake, runs: Sequence[RunReport]) -> None:
-    appended = set(store.raw.snapshot().tokens)
-    if missing := [delivery for delivery in intake.accepted if delivery.ingestion_id not in appended]:
-        store.raw.append(intake.rows(missing), [delivery.ingestion_id for delivery in missing], clustered=True)
+    appended = store.raw.snapshot()
+    if missing := [delivery for delivery in intake.accepted if not appended.contains(Step(delivery.ingestion_id))]:
+        store.raw.append(intake.rows(missing), [Step(delivery.ingestion_id) for delivery in missing])
     for run in runs:
         run.raw_rows = intake.verdicts[run.delivery].row_count
 
-    new_keys = count_new_keys(intake, intake.accepted, [store.final.read()]) if len(runs) > 1 else [0]
-    source = newest_per_key(typed(intake.rows(intake.accepted)))
+    new_keys = count_new_keys(intake, intake.accepted, [store.final])
+    source = newest_per_key(typed(intake.rows(intake.accepted).read()).select(*store.intermediate.schema.names))
     is_newer = ranked(PAYLOAD + LINEAGE, alias="new") < ranked(PAYLOAD + LINEAGE, alias="old")
-    apply_changes(store.intermediate, source, lambda stored: upsert(stored, source, only_if=is_newer))
-    final_rows = rebuild_final(store)
+    final_rows = merge_into_layers(store, lambda: source, only_if=is_newer)
     report_success(runs, new_keys, store.raw.count(), final_rows)

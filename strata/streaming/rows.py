@@ -3,6 +3,10 @@
 Backfills send rows that are years old and clocks send some from the future, so nothing here uses a
 watermark. The result does not depend on the order of rows or on how they are cut into batches.
 
+Without a watermark, state is never dropped. Spark's state store therefore holds only what stays
+small, the weekly counts and the failed runs. Where the state would grow with the calls, the output
+table itself is the state, and a batch reads just the days of it that matter.
+
 Each job keeps its tables and its checkpoint together in one `folder`. Starting it again with the
 same folder resumes it.
 """
@@ -13,15 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.calls import has_passed
 from strata.functions.keys import is_keyless
-from strata.functions.numbers import bad_columns, typed
+from strata.functions.numbers import bad_columns, cast_numbers, typed
 from strata.functions.times import week_start
 from strata.operators.dedup import ranked, unranked
-from strata.operators.multiset import stacked
-from strata.operators.skew import join_null_safe
+from strata.operators.multiset import stacked, unseen
 from strata.plans.layers import apply_changes
 from strata.reports.runs import failure_alerts
 from strata.schemas import BAD_ROWS, CALL, COPY_TIME, KEY, LONG, TEXT, TIME, TYPED, extended, schema_of
-from strata.sources.table import Table
+from strata.session import checkpoint, in_parallel
+from strata.sources.table import Days, Step, Table
 from strata.streaming import runner
 
 
@@ -29,14 +33,13 @@ class NewestCalls:
     """The newest typed row of every key, and how many rows the key has had."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/calls", extended(TYPED, rows_seen=LONG))
+        self.table = Table(spark, folder, "calls", extended(TYPED, rows_seen=LONG))
         self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, raw_rows: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.start(typed(raw_rows).withColumn("rows_seen", F.lit(1)), self._write, self.checkpoint, every)
 
-    def _write(self, batch: DataFrame, token: str) -> None:
-        # The table itself is the state, so the calls are not kept a second time in a state store.
+    def _write(self, batch: DataFrame, step: Step) -> None:
         def combine(stored: DataFrame) -> DataFrame:
             return (
                 stored.unionByName(batch)
@@ -45,7 +48,7 @@ class NewestCalls:
                 .select(*unranked("newest", CALL), "rows_seen")
             )
 
-        apply_changes(self.table, batch.select(*KEY).distinct(), combine, token=token)
+        apply_changes(self.table, batch, combine, step)
 
 
 class CastRouter:
@@ -55,40 +58,43 @@ class CastRouter:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.typed = Table(spark, f"{folder}/typed", extended(TYPED, pos_text=TEXT, qual_text=TEXT))
-        self.quarantine = Table(spark, f"{folder}/quarantine", BAD_ROWS)
+        self.typed = Table(spark, folder, "typed", extended(TYPED, pos_text=TEXT, qual_text=TEXT))
+        self.quarantine = Table(spark, folder, "quarantine", BAD_ROWS)
         self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, raw_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        # The state holds a 32-byte digest per distinct row, however long the row is.
-        as_text = F.to_json(F.array(*(F.col(name).cast("string") for name in CALL)))
-        unseen = raw_rows.withColumn("digest", F.unhex(F.sha2(as_text, 256))).dropDuplicates(["digest"])
-        routed = unseen.select(*CALL, bad_columns().alias("bad_columns"))
-        return runner.start_stateful(routed, self._write, self.checkpoint, every)
-
-    def _write(self, batch: DataFrame, token: str) -> None:
-        good = batch.where("bad_columns IS NULL").selectExpr("*", "pos AS pos_text", "qual AS qual_text")
-        runner.append_once(self.typed, typed(good), token)
-        runner.append_once(self.quarantine, batch.where("bad_columns IS NOT NULL"), token)
-
-    def routed_rows(self) -> DataFrame:
+        return runner.start(raw_rows, self._write, self.checkpoint, every)
+
+    def routed_rows(self, days: Days | None = None) -> DataFrame:
         """The rows of both tables as they arrived, with their `route` and `bad_columns`."""
-        good = self.typed.read().withColumns({"pos": F.col("pos_text"), "qual": F.col("qual_text")})
-        routes = {"typed": good, "quarantine": self.quarantine.read()}
+        good = self.typed.read(days=days).withColumns({"pos": F.col("pos_text"), "qual": F.col("qual_text")})
+        routes = {"typed": good, "quarantine": self.quarantine.read(days=days)}
         return stacked(rows.withColumn("route", F.lit(route)) for route, rows in routes.items()).select(
             *CALL, "route", "bad_columns"
         )
 
+    def _write(self, batch: DataFrame, _: Step) -> None:
+        # A repeat has the same copy time, so it can only be stored under a day of this batch.
+        # A batch that comes again after a stop is all repeats, which makes it safe to write twice.
+        stored = self.routed_rows(self.typed.days_of(batch)).select(*CALL)
+        new = checkpoint(unseen(batch, stored).withColumn("bad_columns", bad_columns()))
+        good = new.where("bad_columns IS NULL").selectExpr("*", "pos AS pos_text", "qual AS qual_text")
+        in_parallel(
+            batch.sparkSession,
+            lambda: self.typed.append(cast_numbers(good)),
+            lambda: self.quarantine.append(new.where("bad_columns IS NOT NULL")),
+        )
+
 
 class WeeklyQuality:
     """Volume and completeness of the dated rows, by week and sending site."""
 
     GROUP = ("week_start", "origen")
+    COUNTS = ("row_count", "keyless_rows", "null_qual_rows", "pass_rows")
 
     def __init__(self, spark: SparkSession, folder: str):
-        counts = dict.fromkeys(["row_count", "keyless_rows", "null_qual_rows", "pass_rows"], LONG)
-        schema = schema_of(week_start=TIME, origen=TEXT, **counts)
-        self.table = Table(spark, f"{folder}/counts", schema, "week_start")
+        schema = schema_of(week_start=TIME, origen=TEXT, **dict.fromkeys(self.COUNTS, LONG))
+        self.table = Table(spark, folder, "counts", schema, time=None)
         self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, raw_rows: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -103,13 +109,12 @@ class WeeklyQuality:
                 F.count_if(has_passed()).alias("pass_rows"),
             )
         )
-        return runner.start_stateful(counts, self._write, self.checkpoint, every)
-
-    def _write(self, updated: DataFrame, token: str) -> None:
-        def combine(stored: DataFrame) -> DataFrame:
-            return join_null_safe(stored, updated, self.GROUP, "left_anti").unionByName(updated)
+        return runner.start(counts, self._write, self.checkpoint, every)
 
-        apply_changes(self.table, updated, combine, self.GROUP, token)
+    def _write(self, updated: DataFrame, _: Step) -> None:
+        # A batch brings new totals, which only ever grow, so the greater of two is the current one.
+        totals = (F.max(name).alias(name) for name in self.COUNTS)
+        self.table.replace(self.table.read().unionByName(updated).groupBy(*self.GROUP).agg(*totals))
 
 
 class ErrorAlerts:
@@ -117,11 +122,14 @@ class ErrorAlerts:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = schema_of(ingestion_id=TEXT, fecha_proceso=TIME, filas_raw=LONG, error=TEXT, stage=TEXT)
-        self.table = Table(spark, f"{folder}/alerts", schema, "fecha_proceso")
+        self.table = Table(spark, folder, "alerts", schema, time=None)
         self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, log_rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        return runner.start_stateful(failure_alerts(log_rows), self._write, self.checkpoint, every)
+        return runner.start(failure_alerts(log_rows), self._write, self.checkpoint, every)
 
-    def _write(self, alerts: DataFrame, token: str) -> None:
-        runner.append_once(self.table, alerts, token)
+    def _write(self, alerts: DataFrame, step: Step) -> None:
+        # A batch that the table has already must still be computed, or Spark would not store its state.
+        draft = self.table.write(alerts)
+        if draft.row_count and not self.table.snapshot().contains(step):
+            self.table.append(draft, [step])

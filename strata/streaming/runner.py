@@ -1,19 +1,15 @@
 """Starting a stream whose batches are written to tables exactly once."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.sources.files import FileSystem, literal_path
-from strata.sources.table import Table
+from strata.sources.table import Step
 
-BatchWriter = Callable[[DataFrame, str], None]
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BatchWriter = Callable[[DataFrame, Step], None]
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = 2**40) -> DataFrame:
@@ -25,44 +21,14 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, batch_byt
 
 
 def start(stream: DataFrame, write: BatchWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Call `write(batch, token)` for each batch: `every` so often, or until the input is used up.
+    """Call `write(batch, step)` for each batch: `every` so often, or until the input is used up.
 
-    After a stop Spark hands the unfinished batch out again, with the same token. A table that
-    stores the token with the rows can then tell that it has them already.
+    After a stop Spark hands the unfinished batch out again, as the same step. A table that stores
+    the step with the rows can then tell that it has them already.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}:{batch_id}")
+        write(batch, Step(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-def start_stateful(stream: DataFrame, write: BatchWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """`start` for a stream that aggregates or deduplicates.
-
-    No row is ever too late, so state is never dropped. It is kept in RocksDB and not on the heap,
-    unless the session has chosen a state store itself.
-    """
-
-    def write_cached(batch: DataFrame, token: str) -> None:
-        batch.persist()
-        try:
-            # Counting makes every partition commit its state, even if the write is then skipped.
-            if batch.count():
-                write(batch, token)
-        finally:
-            batch.unpersist()
-
-    settings = stream.sparkSession.conf
-    with ExitStack() as restore:
-        if not settings.get(_STATE_STORE_SETTING, None):
-            settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-            restore.callback(settings.unset, _STATE_STORE_SETTING)
-        return start(stream, write_cached, checkpoint, every)
-
-
-def append_once(table: Table, rows: DataFrame, token: str) -> None:
-    if token not in table.snapshot().tokens:
-        table.append(rows, [token])
