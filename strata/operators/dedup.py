@@ -40,6 +40,8 @@ def newest_per_key(
     ties = [name for name in rows.columns if name not in (*keys, time)]
     while keep is not None and ties and ties[-1] not in keep:
         ties.pop()
+    if not ties:
+        return rows.groupBy(*keys).agg(F.max(time).alias(time))
     newest = first_per_group(rows, keys, *newest_first(ties, time))
     return newest if keep is None else newest.select(*keys, time, *keep)
 

@@ -10,8 +10,7 @@ from strata.functions.keys import names_where
 from strata.functions.numbers import typed
 from strata.functions.times import date_of, moment, whole_seconds
 from strata.operators.dedup import first_per_group, newest_per_key, ranked
-from strata.operators.multiset import stacked
-from strata.operators.skew import find_hot_keys, join_null_safe
+from strata.operators.skew import join_null_safe, per_key
 from strata.schemas import COPY_TIME, KEY, PAYLOAD
 
 # The history of a hot key is worked through in periods of this length.
@@ -48,6 +47,13 @@ def _payload_changes(timeline: WindowSpec) -> Column:
     return (~F.col("payload").eqNullSafe(F.lag("payload").over(timeline))).cast("int")
 
 
+def _loads(calls: DataFrame) -> DataFrame:
+    """The winning `payload` of each key at each of its copy times."""
+    return first_per_group(calls, [*KEY, COPY_TIME], *map(F.asc_nulls_last, PAYLOAD)).select(
+        *KEY, F.col(COPY_TIME).alias("valid_from"), F.struct(*PAYLOAD).alias("payload")
+    )
+
+
 def _versions(loads: DataFrame, partition: Sequence[str]) -> DataFrame:
     """Fold consecutive equal payloads, given one row per partition and `valid_from`."""
     timeline = Window.partitionBy(*partition).orderBy("valid_from")
@@ -89,7 +95,8 @@ def _versions_of_hot_keys(loads: DataFrame) -> DataFrame:
     )
     offsets = edges.where("version_no = 1").select(*period, "overall_no")
     inner = join_null_safe(local.where(~is_edge), offsets, period)
-    return stacked([stitched, inner.withColumn("version_no", F.expr("version_no + overall_no - 1"))])
+    renumbered = inner.withColumn("version_no", F.expr("version_no + overall_no - 1"))
+    return stitched.unionByName(renumbered.select(*stitched.columns))
 
 
 def key_versions(raw: DataFrame) -> DataFrame:
@@ -97,15 +104,13 @@ def key_versions(raw: DataFrame) -> DataFrame:
 
     A load that repeats the current payload only raises `load_count`. Rows without a time are ignored.
     """
-    dated = raw.where(F.isnotnull(COPY_TIME))
-    loads = first_per_group(typed(dated), [*KEY, COPY_TIME], *map(F.asc_nulls_last, PAYLOAD)).select(
-        *KEY, F.col(COPY_TIME).alias("valid_from"), F.struct(*PAYLOAD).alias("payload")
+    # Partitioning by key first lets one shuffle and one sort serve all the windows.
+    versions = per_key(
+        typed(raw.where(F.isnotnull(COPY_TIME))),
+        KEY,
+        usual=lambda calls: _versions(_loads(calls.repartition(*KEY)), KEY),
+        hot=lambda calls: _versions_of_hot_keys(_loads(calls)),
     )
-    hot = find_hot_keys(dated, KEY)
-    if hot is None:
-        versions = _versions(loads, KEY)
-    else:
-        versions = stacked([_versions(loads.where(~hot), KEY), _versions_of_hot_keys(loads.where(hot))])
     return versions.select(*KEY, "version_no", "payload.*", "valid_from", "valid_to", "load_count")
 
 

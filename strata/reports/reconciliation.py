@@ -10,7 +10,7 @@ from strata.functions.keys import is_complete, names_where
 from strata.functions.numbers import typed
 from strata.operators.dedup import newest_first, newest_per_key, ranked
 from strata.operators.multiset import stacked
-from strata.operators.skew import find_hot_keys, join_null_safe, lookup_join, repeat_rows
+from strata.operators.skew import join_null_safe, lookup_join, per_key, repeat_rows
 from strata.schemas import CALL, COPY_TIME, KEY, PAYLOAD
 
 
@@ -80,11 +80,7 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
     `copy`: same time and payload. `tie`: same time only. `resent`: same payload only.
     `superseded`: neither.
     """
-    calls, hot = typed(raw), find_hot_keys(raw, KEY)
-    if hot is None:
-        losers = _losers(calls)
-    else:
-        losers = _losers(calls.where(~hot)).unionByName(_losers_of_hot_keys(calls.where(hot)))
+    losers = per_key(typed(raw), KEY, usual=_losers, hot=_losers_of_hot_keys)
     same_payload = " AND ".join(f"`{name}` <=> winner.{name}" for name in PAYLOAD)
     reason = f"if({COPY_TIME} <=> winner.{COPY_TIME}, if(same, 'copy', 'tie'), if(same, 'resent', 'superseded'))"
     return losers.withColumn("same", F.expr(same_payload)).select(
@@ -92,14 +88,25 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def contradicting_ties(raw: DataFrame) -> DataFrame:
-    """The keys whose latest copy time holds different payloads, and the columns in which they differ."""
+def _ties(raw: DataFrame) -> DataFrame:
+    """The rows at each key's latest copy time, if there are several."""
+    key = Window.partitionBy(*KEY)
+    latest = raw.withColumn("rank", F.rank().over(key.orderBy(F.desc_nulls_last(COPY_TIME)))).where("rank = 1")
+    return latest.withColumn("rivals", F.count("*").over(key)).where("rivals > 1")
+
+
+def _ties_of_hot_keys(raw: DataFrame) -> DataFrame:
+    latest = raw.groupBy(*KEY).agg(F.max(COPY_TIME).alias(COPY_TIME))
+    return join_null_safe(raw, F.broadcast(latest), latest.columns, "left_semi")
+
+
+def _contradictions(ties: DataFrame) -> DataFrame:
     differs = {
         name: F.expr(f"min(`{name}`) != max(`{name}`) OR count(`{name}`) BETWEEN 1 AND count(*) - 1")
         for name in PAYLOAD
     }
-    loads = (
-        typed(raw)
+    return (
+        typed(ties)
         .groupBy(*CALL)
         .agg(F.count("*").alias("copies"))
         .groupBy(*KEY, COPY_TIME)
@@ -108,5 +115,15 @@ def contradicting_ties(raw: DataFrame) -> DataFrame:
             F.count("*").alias("payloads"),
             names_where(differs).alias("differing_columns"),
         )
+        .where("payloads > 1")
+    )
+
+
+def contradicting_ties(raw: DataFrame) -> DataFrame:
+    """The keys whose latest copy time holds different payloads, and the columns in which they differ."""
+    return per_key(
+        raw,
+        KEY,
+        usual=lambda rows: _contradictions(_ties(rows)),
+        hot=lambda rows: _contradictions(_ties_of_hot_keys(rows)),
     )
-    return newest_per_key(loads).where("payloads > 1")
