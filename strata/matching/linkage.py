@@ -2,28 +2,27 @@
 
 A key is *mistyped* if another one reads the same once case, padding, Unicode form and the cuts
 between the fields are ignored, and that other one is made of commoner values. A field is *missing*
-if it is null, blank or a null marker; sound rows that agree in other columns then vote on it.
+if it is null, blank or a null marker; sound keys whose rows agree in other columns then vote on it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.calls import place
-from strata.functions.keys import has_named_id, is_complete, names_where
+from strata.functions.calls import genotype, place
+from strata.functions.keys import has_named_id, is_complete, key_hash, names_where
 from strata.functions.numbers import typed
 from strata.functions.text import folded, has_text, is_null_marker
 from strata.operators.dedup import first_per_group
-from strata.operators.multiset import stacked
-from strata.operators.skew import broadcast_if_small, lookup_join
+from strata.operators.skew import lookup_join, with_group_total
 from strata.schemas import KEY, PAYLOAD
-from strata.session import checkpoint
+from strata.session import checkpoint, in_parallel
 
 # What may vote on a missing field, strongest first: a name, the field, and the columns that must agree.
 EVIDENCE = (
     ("same_sample_and_place", "id", ("muestra", "place")),
     ("same_place", "id", ("place",)),
     ("same_measurement", "muestra", ("id", "qual", "info", "valor")),
-    ("same_variant_and_site", "muestra", ("variant", "resultado", "origen")),
+    ("same_genotype_and_site", "muestra", ("variant", "resultado", "genotype", "origen")),
     ("same_variant_and_sample", "resultado", ("id", "muestra")),
     ("same_variant", "resultado", ("variant",)),
 )
@@ -33,8 +32,12 @@ def _missing_fields() -> Column:
     return names_where({name: ~has_text(name) | is_null_marker(name) for name in KEY})
 
 
-def _ballots(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per piece of evidence that a row has: its `rule`, its `block` and the row's `value`."""
+def _distinct_calls(calls: DataFrame, *kept: str) -> DataFrame:
+    return typed(calls).groupBy(*KEY, *PAYLOAD, *kept).agg(F.count("*").alias("row_count"))
+
+
+def _ballots(calls: DataFrame, *kept: Column | str) -> DataFrame:
+    """One row per piece of evidence that a call has: its `rule`, its `block` and the call's `value`."""
     ballots = (
         F.struct(
             F.lit(rule).alias("rule"),
@@ -44,31 +47,31 @@ def _ballots(rows: DataFrame, *kept: str) -> DataFrame:
         )
         for rule, (_, field, columns) in enumerate(EVIDENCE)
     )
-    described = rows.withColumns({"place": place(), "variant": F.when(has_named_id(), F.col("id"))})
-    return described.select(*kept, F.inline(F.array(*ballots)))
+    parts = {"place": place(), "variant": F.when(has_named_id(), F.col("id")), "genotype": genotype()}
+    return calls.withColumns(parts).select(*kept, F.inline(F.array(*ballots)))
 
 
-def _fill_missing(broken: DataFrame, sound: DataFrame, min_confidence: float) -> DataFrame:
-    """Each block is cut to its leading value before the join, so rows are never paired."""
-    asked = _ballots(broken, *broken.columns).withColumn("block", F.expr("if(field = missing, block, NULL)"))
-    blocks = broadcast_if_small(asked.select("block").distinct(), counted_as=broken)
+def _with_missing_fields(broken: DataFrame, sound: DataFrame, min_confidence: float) -> DataFrame:
+    """Each block is cut to its leading value before it meets the broken calls, so rows are never paired."""
+    asked = _ballots(broken, "*").withColumn("block", F.expr("if(field = missing, block, NULL)"))
+    blocks = checkpoint(asked.select("block").dropna().distinct())
     winners = (
-        _ballots(sound)
-        .where("block IS NOT NULL")
-        .join(blocks, "block", "left_semi")
+        lookup_join(_ballots(typed(sound), key_hash().alias("voter")).dropna(), blocks, ["block"], often_small=True)
         .groupBy("block", "value")
-        .count()
+        .agg(F.count_distinct("voter").alias("votes"))
         .groupBy("block")
         .agg(
-            F.expr("min(struct(-count, value)).value AS winner"),
-            F.expr("max(count) / (sum(count) + 1) AS confidence"),
+            F.expr("min(struct(-votes, value)).value AS winner"),
+            F.expr("max(votes) / (sum(votes) + 1) AS confidence"),
         )
         .where(F.col("confidence") >= min_confidence)
     )
-    answered = lookup_join(asked, winners, ["block"], "left")
+    answered = lookup_join(asked, checkpoint(winners), ["block"], "left", often_small=True)
     found = F.isnotnull("winner")
     return first_per_group(answered, broken.columns, F.isnull("winner"), "rule").select(
-        *broken.columns,
+        *KEY,
+        *PAYLOAD,
+        "row_count",
         F.concat(F.lit("missing:"), "missing").alias("defect"),
         *(F.when(found, F.expr(f"if(missing = '{name}', winner, {name})")).alias(f"matched_{name}") for name in KEY),
         F.when(found, F.get(F.lit([name for name, _, _ in EVIDENCE]), "rule")).alias("evidence"),
@@ -77,40 +80,54 @@ def _fill_missing(broken: DataFrame, sound: DataFrame, min_confidence: float) ->
 
 
 def _mistyped_keys(sound: DataFrame) -> DataFrame:
-    """The keys that lose to a likelier spelling, with that spelling and its share of the likelihood."""
-    keys = sound.groupBy(*KEY).agg(F.sum("row_count").alias("key_rows"))
-    same_reading = Window.partitionBy("reading")
-    rivals = checkpoint(
-        keys.withColumn("reading", F.concat(*map(F.trim, KEY)))
+    """The keys that lose to a likelier spelling, with that spelling and its share of the likelihood.
+
+    Of equally likely spellings the shortest wins, and then the one in lower case.
+    """
+    keys = checkpoint(
+        sound.groupBy(*KEY)
+        .agg(F.count("*").alias("key_rows"))
+        .withColumn("reading", F.concat(*map(F.trim, KEY)))
         .withColumn("reading", folded("reading"))
-        .withColumn("spellings", F.count("*").over(same_reading))
+    )
+    fields = F.posexplode(F.array(*KEY)).alias("field", "value")
+    rivals = checkpoint(
+        with_group_total(keys, ["reading"], "spellings", F.count("*"))
         .where("spellings > 1")
-        .select("reading", "key_rows", F.struct(*KEY).alias("key"), F.posexplode(F.array(*KEY)).alias("field", "value"))
+        .select("reading", "key_rows", F.struct(*KEY).alias("key"), fields)
     )
-    usage = keys.select(F.posexplode(F.array(*KEY)).alias("field", "value")).groupBy("field", "value").count()
-    likeliest_first = same_reading.orderBy(F.desc("likelihood"), "key")
+    disputed = rivals.select("field", "value").distinct()
+    uses = lookup_join(keys.select(fields), disputed, disputed.columns, often_small=True)
+    same_reading = Window.partitionBy("reading")
+    length = F.length(F.concat(*(f"key.{name}" for name in KEY)))
     return (
-        lookup_join(rivals, usage, ["field", "value"])
+        lookup_join(rivals, uses.groupBy(*disputed.columns).count(), disputed.columns)
         .groupBy("reading", "key", "key_rows")
         .agg((F.product("count") * F.col("key_rows")).alias("likelihood"))
-        .withColumn("best", F.first("key").over(likeliest_first))
+        .withColumn("best", F.first("key").over(same_reading.orderBy(F.desc("likelihood"), length, F.desc("key"))))
         .withColumn("confidence", F.max("likelihood").over(same_reading) / F.sum("likelihood").over(same_reading))
         .where("key != best")
         .select("key.*", *(F.col(f"best.{name}").alias(f"matched_{name}") for name in KEY), "confidence")
     )
 
 
+def _with_mistyped_keys(sound: DataFrame) -> DataFrame:
+    mistyped = checkpoint(_mistyped_keys(sound))
+    calls = _distinct_calls(lookup_join(sound, mistyped, KEY, often_small=True), *mistyped.drop(*KEY).columns)
+    return calls.selectExpr("*", "'mistyped' AS defect", "'same_reading' AS evidence")
+
+
 def link_broken_keys(raw: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     """Every distinct typed call with a damaged key, and the key that it most likely belongs to.
 
     The `matched_` columns, `evidence` and `confidence` are null if several fields are missing or
     no vote reaches `min_confidence`, which is the leading value's share with one vote against it.
     """
-    calls = checkpoint(
-        typed(raw).groupBy(*KEY, *PAYLOAD).agg(F.count("*").alias("row_count")).withColumn("missing", _missing_fields())
-    )
-    sound, broken = calls.where("missing = ''"), calls.where("missing != ''")
-    mistyped = lookup_join(sound, checkpoint(_mistyped_keys(sound)), KEY).selectExpr(
-        "*", "'mistyped' AS defect", "'same_reading' AS evidence"
+    calls = raw.withColumn("missing", _missing_fields())
+    sound, broken = calls.where("missing = ''"), _distinct_calls(calls.where("missing != ''"), "missing")
+    completed, respelled = in_parallel(
+        raw.sparkSession,
+        lambda: _with_missing_fields(checkpoint(broken), sound, min_confidence),
+        lambda: _with_mistyped_keys(sound),
     )
-    return stacked([_fill_missing(broken, sound, min_confidence), mistyped]).drop("missing")
+    return completed.unionByName(respelled)

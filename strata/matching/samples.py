@@ -82,7 +82,8 @@ def _bucket_mates(entries: DataFrame) -> DataFrame:
     own, every = f"pmod(hash(muestra), {tiles})", f"explode(sequence(0, {tiles} - 1))"
     first = entries.selectExpr("bucket", f"{own} AS x", f"{every} AS y", "muestra AS muestra_a", "size AS size_a")
     second = entries.selectExpr("bucket", f"{every} AS x", f"{own} AS y", "muestra AS muestra_b", "size AS size_b")
-    return first.join(second.hint("merge"), ["bucket", "x", "y"]).where("muestra_a < muestra_b").drop("bucket", "x", "y")
+    tile = ["bucket", "x", "y"]
+    return first.join(second.hint("merge"), tile).where("muestra_a < muestra_b").drop(*tile)
 
 
 def _candidates(members: DataFrame, leaders: DataFrame, hot: Column | None, threshold: Fraction) -> DataFrame:

@@ -66,16 +66,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    often_small: bool = False,
 ) -> DataFrame:
     """Inner or left join to a table of any size that has one row per key.
 
-    Rows of hot keys stay where they are and meet their few lookup rows by broadcast.
+    Rows of hot keys stay where they are and meet their few lookup rows by broadcast. A lookup that
+    is `often_small` has its size checked first, and is broadcast whole if it is small.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         return join_null_safe(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
 
+    if often_small and is_small(lookup):
+        return join(rows, F.broadcast(lookup))
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return join(rows, lookup)
@@ -105,14 +113,18 @@ def every_salt(hot: Column | None) -> Column:
     return F.explode(F.sequence(F.lit(0), last))
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a table has at most `MAX_BROADCAST_ROWS` rows. A large one is not read to its end."""
+    return len(lookup.select().take(MAX_BROADCAST_ROWS + 1)) <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(lookup: DataFrame, counted_as: DataFrame | None = None) -> DataFrame:
     """Mark a narrow table for broadcast after checking its size.
 
     `counted_as` is a table of the same order of size that is cheaper to count. A larger table is
     left to a shuffle join, whose oversized partitions adaptive execution splits.
     """
-    rows = (lookup if counted_as is None else counted_as).select().take(MAX_BROADCAST_ROWS + 1)
-    return F.broadcast(lookup) if len(rows) <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if is_small(lookup if counted_as is None else counted_as) else lookup
 
 
 def repeat_rows(counted: DataFrame, count: str) -> DataFrame:

@@ -35,6 +35,10 @@ class RunReport:
     def ingestion_id(self) -> str:
         return self.delivery.ingestion_id
 
+    def summary(self) -> dict[str, object]:
+        names = ("status", "ingestion_id", "raw_rows", "final_rows", "row_removed", "duration_seconds", "error")
+        return {name: getattr(self, name) for name in names}
+
     def succeed(self, raw_total: int, final_rows: int) -> None:
         self.status, self.final_rows, self.row_removed = SUCCESS, final_rows, raw_total - final_rows
 

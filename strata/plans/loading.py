@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.errors import RefusedFileError
 from strata.functions.times import date_of
 from strata.operators.multiset import surplus
 from strata.operators.validation import LOADED, bind_records, file_verdicts, record_outcome
@@ -18,7 +19,7 @@ from strata.session import checkpoint, checkpoint_and_measure, in_parallel
 from strata.sources.deliveries import Delivery, Verdict, as_tables, read_headers
 from strata.sources.history import damage_measures, read_history, require_intact
 from strata.sources.store import Store
-from strata.sources.table import Draft, retry_on_conflict
+from strata.sources.table import Draft, Step, retry_on_conflict
 
 
 @dataclass(frozen=True)
@@ -67,27 +68,27 @@ def load_files(store: Store, deliveries: Iterable[Delivery]) -> dict[Delivery, V
 
 
 def load_good_records(store: Store, headers: DataFrame, records: DataFrame) -> DataFrame:
-    """Judge records one by one instead of refusing whole files, and return each one's outcome.
+    """Check records one by one instead of refusing whole files, and return each one's outcome.
 
     Good records go to RAW. The others go to `store.rejected_records` with their original text.
     The inputs are those of `strata.operators.validation`; `as_tables` makes them from files.
     """
     store.require()
     loaded = F.col("outcome") == LOADED
-    judged = checkpoint(
+    checked = checkpoint(
         bind_records(headers, records)
         .withColumn("outcome", record_outcome())
         .withColumn("record_text", F.when(~loaded, F.col("record_text")))
     )
-    good = judged.where(loaded).withColumnRenamed("fetched_at", COPY_TIME)
+    good = checked.where(loaded).withColumnRenamed("fetched_at", COPY_TIME)
     rejected, accepted = in_parallel(
         store.spark,
-        lambda: store.rejected_records.write(judged.where(~loaded)),
+        lambda: store.rejected_records.write(checked.where(~loaded)),
         lambda: store.raw.write(good, extra=LINEAGE, clustered=True),
     )
     store.rejected_records.append(rejected)
     store.raw.append(accepted)
-    return judged.select("record_id", "delivery_id", "outcome")
+    return checked.select("record_id", "delivery_id", "outcome")
 
 
 def load_history(store: Store, path: str) -> int:
@@ -120,3 +121,25 @@ def resume_history(store: Store, path: str) -> ResumedLoad:
 
     loaded = retry_on_conflict(attempt)
     return ResumedLoad(loaded, skipped=measured["row_count"] - loaded)
+
+
+def replay_archive(store: Store, logs: DataFrame) -> int:
+    """Load the archived file of every logged run that appended rows, and return the rows loaded.
+
+    This recovers the weekly part of a lost RAW, with copy times exact to the second. Nothing is loaded
+    unless every file gives the row count that its run logged. A run is never replayed twice.
+    """
+    store.require()
+    replayed = store.raw.snapshot()
+    logged_rows = {
+        Delivery(run.ruta_gcs, run.ingestion_id, run.fecha_proceso, run.archivo): run.filas_raw
+        for run in logs.where("filas_raw > 0").drop("error").distinct().collect()
+        if not replayed.contains(Step(run.ingestion_id))
+    }
+    headers, refused = read_headers(store.spark, logged_rows)
+    intake = read_and_validate(store, headers)
+    for delivery, verdict in (refused | intake.verdicts).items():
+        if verdict.fault or verdict.row_count != logged_rows[delivery]:
+            raise RefusedFileError(f"{delivery.path} does not give the {logged_rows[delivery]} rows that were logged")
+    store.raw.append(intake.draft, [Step(delivery.ingestion_id) for delivery in logged_rows])
+    return intake.draft.row_count

@@ -78,8 +78,9 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCHEDULE_COMPLIANCE_SQL = """
-WITH runs AS (SELECT DISTINCT *, date_trunc('week', fecha_proceso - INTERVAL 5 HOUR) + INTERVAL 5 HOUR AS due_at FROM run_logs),
-    weeks AS (SELECT unnest(generate_series(min(due_at), max(due_at), INTERVAL 7 DAY)) AS due_at FROM runs)
+WITH runs AS (
+    SELECT DISTINCT *, date_trunc('week', fecha_proceso - INTERVAL 5 HOUR) + INTERVAL 5 HOUR AS due_at FROM run_logs
+), weeks AS (SELECT unnest(generate_series(min(due_at), max(due_at), INTERVAL 7 DAY)) AS due_at FROM runs)
 SELECT due_at, count(status) AS run_count, count(*) FILTER (status = 'SUCCESS') AS success_count,
     CASE WHEN run_count = 0 THEN 'missed' WHEN success_count = 0 THEN 'failed' ELSE 'ok' END AS verdict,
     date_diff('second', due_at, min(fecha_proceso) FILTER (status = 'SUCCESS')) AS delay_seconds

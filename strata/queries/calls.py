@@ -36,8 +36,8 @@ SELECT id, muestra, len(results) AS result_count,
     results[2].resultado AS previous_result, results[2].copied_at AS previous_copy
 FROM (
     SELECT id, muestra, list(struct_pack(resultado, copied_at) ORDER BY copied_at DESC NULLS LAST, resultado) AS results
-    FROM (SELECT {sql.KEYS}, max(fecha_copia) AS copied_at FROM variant_int WHERE {sql.NAMED} AND {sql.COMPLETE} GROUP BY ALL)
-    GROUP BY ALL
+    FROM (SELECT {sql.KEYS}, max(fecha_copia) AS copied_at FROM variant_int GROUP BY ALL)
+    WHERE {sql.NAMED} AND {sql.COMPLETE} GROUP BY ALL
 ) WHERE result_count > 1
 """
 
@@ -65,24 +65,54 @@ def call_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.attributes(inputs.final(spark, data_dir, keep=["info", "format", "valor"]))
 
 
-_GENOTYPES_SQL = f"""(
-    SELECT *, coalesce(len([a FOR a IN alleles IF regexp_full_match(a, '[0-9]+')]), 0) AS called,
-        coalesce(len([a FOR a IN alleles IF regexp_full_match(a, '[0-9]+') AND trim(a, '0') <> '']), 0) AS alternative
-    FROM (
-        SELECT id, muestra, regexp_split_to_array(split(valor, ':')[1], '[/|]') AS alleles
-        FROM {sql.FINAL} WHERE {sql.NAMED} AND muestra IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY id, muestra ORDER BY fecha_copia DESC NULLS LAST, resultado NULLS LAST) = 1
-    )
-)"""
+def _with_alleles_sql(rows: str) -> str:
+    return f"""(
+        SELECT *, coalesce(len([a FOR a IN alleles IF regexp_full_match(a, '[0-9]+')]), 0) AS called,
+            coalesce(len([a FOR a IN alleles IF regexp_full_match(trim(a, '0'), '[0-9]+')]), 0) AS alternative
+        FROM (SELECT *, regexp_split_to_array(split(valor, ':')[1], '[/|]') AS alleles FROM {rows}))"""
+
 
 ALLELE_FREQUENCIES_SQL = f"""
+WITH latest AS (
+    FROM {sql.FINAL} WHERE {sql.NAMED} AND muestra IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, muestra ORDER BY fecha_copia DESC NULLS LAST, resultado NULLS LAST) = 1
+)
 SELECT id, count(*) AS sample_count, count(*) FILTER (alternative > 0) AS carrier_count,
     sum(called)::BIGINT AS called_alleles, sum(alternative)::BIGINT AS alt_alleles,
     alt_alleles / nullif(called_alleles, 0) AS alt_frequency
-FROM {_GENOTYPES_SQL} GROUP BY id
+FROM {_with_alleles_sql("latest")} GROUP BY id
 """
 
 
 def allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers and allele frequency of each named variant, counting each sample once."""
     return calls.variant_frequencies(inputs.table(spark, data_dir, "variant_int"))
+
+
+RECLASSIFICATION_FLOWS_SQL = f"""
+SELECT previous_result, current_result, count(*) AS call_count, count(DISTINCT muestra) AS sample_count,
+    count(DISTINCT id) AS variant_count, max(current_copy) AS last_copy
+FROM ({RESULT_CONFLICTS_SQL}) GROUP BY ALL
+"""
+
+
+def reclassification_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls moved from each classification to each other one."""
+    return calls.reclassifications(inputs.table(spark, data_dir, "variant_int"))
+
+
+SAMPLE_GENOTYPE_CHECKS_SQL = f"""
+SELECT muestra, count(*) AS call_count, avg((called > 0)::INT) AS call_rate,
+    count(*) FILTER (alternative BETWEEN 1 AND called - 1) AS heterozygous,
+    count(*) FILTER (called > 0 AND alternative = called) AS homozygous,
+    count(*) FILTER (alternative > 0 AND regexp_full_match("ref" || '>' || alt, 'A>G|G>A|C>T|T>C')) AS transitions,
+    count(*) FILTER (alternative > 0 AND regexp_full_match("ref" || '>' || alt, '[AG]>[CT]|[CT]>[AG]'))
+        AS transversions,
+    heterozygous / nullif(homozygous, 0) AS het_hom_ratio, transitions / nullif(transversions, 0) AS ti_tv_ratio
+FROM {_with_alleles_sql(sql.FINAL)} GROUP BY muestra
+"""
+
+
+def sample_genotype_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call rate, zygosity and transition ratio of each sample, which give away poor or mixed samples."""
+    return calls.genotype_checks(inputs.final(spark, data_dir, keep=["ref", "alt", "valor"]))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.queries import inputs, sql
 from strata.reports import controls
+from strata.schemas import KEY
 
 _LAYERS_SQL = f"""(
     SELECT 'raw' AS layer, {sql.KEYS}, fecha_copia FROM variant_raw
@@ -41,7 +42,9 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.per_layer(controls.repeated_keys, _layers(spark, data_dir))
 
 
-LATEST_RUNS_SQL = "SELECT * EXCLUDE (ruta_gcs, archivo) FROM run_logs ORDER BY fecha_proceso DESC, ingestion_id LIMIT 10"
+LATEST_RUNS_SQL = """
+SELECT * EXCLUDE (ruta_gcs, archivo) FROM run_logs ORDER BY fecha_proceso DESC, ingestion_id LIMIT 10
+"""
 
 
 def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +74,26 @@ QUALIFY key_text IS NULL OR sharing_keys > 1
 def control_gap_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that make `unique_keys` of the control totals fall short of FINAL's row count."""
     return controls.uncounted_keys(inputs.table(spark, data_dir, "variant_int"))
+
+
+STORE_INTEGRITY_SQL = f"""
+WITH r AS (SELECT {sql.KEYS}, max(fecha_copia) AS latest, bool_or({sql.BAD}) AS bad FROM variant_raw GROUP BY ALL),
+    i AS (SELECT {sql.KEYS}, max(fecha_copia) AS latest, count(*) AS copies FROM variant_int GROUP BY ALL),
+    shared AS (SELECT r.latest AS in_raw, i.latest AS in_int FROM r JOIN i ON {sql.same(KEY, "r", "i")})
+FROM (VALUES
+    ('bad_number_in_raw', 'error', (SELECT count(*) FROM r WHERE bad)),
+    ('repeated_in_final', 'error', 0),
+    ('final_differs_from_int', 'error', 0),
+    ('never_merged', 'error', (SELECT count(*) FROM r) - (SELECT count(*) FROM shared)),
+    ('int_behind_raw', 'error', (SELECT count(*) FROM shared WHERE in_raw > coalesce(in_int, '-infinity'))),
+    ('int_ahead_of_raw', 'notice', (SELECT count(*) FROM shared WHERE in_int > coalesce(in_raw, '-infinity'))),
+    ('absent_from_raw', 'notice', (SELECT count(*) FROM i) - (SELECT count(*) FROM shared)),
+    ('repeated_in_int', 'notice', (SELECT count(*) FROM i WHERE copies > 1 AND {sql.COMPLETE})),
+    ('inserted_by_every_merge', 'notice', (SELECT count(*) FROM r WHERE NOT ({sql.COMPLETE})))
+) checks(check_name, severity, found)
+"""
+
+
+def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether RAW, INT and FINAL agree: for each way in which they might not, the keys concerned."""
+    return controls.integrity(*_layers(spark, data_dir).values())

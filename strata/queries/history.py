@@ -46,9 +46,7 @@ def final_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FINAL_SNAPSHOT_DIFF_SQL = f"""
 SELECT {sql.listed(KEY, "b.{0}")}, if(a.fecha_copia IS NULL, 'added', 'changed') AS change_type,
-    CASE WHEN a.fecha_copia IS NOT NULL THEN
-        concat_ws(',', {sql.listed(PAYLOAD, '''CASE WHEN a."{0}" IS DISTINCT FROM b."{0}" THEN '{0}' END''')})
-    END AS changed_columns,
+    CASE WHEN a.fecha_copia IS NOT NULL THEN {sql.changed_columns("a", "b")} END AS changed_columns,
     a.fecha_copia AS old_time, b.fecha_copia AS new_time
 FROM {_as_of_sql(YEAR_END)} b LEFT JOIN {_as_of_sql(MIDYEAR)} a ON {sql.same(KEY, "a", "b")}
 WHERE a.fecha_copia IS NULL OR NOT {sql.same(PAYLOAD, "a", "b")}
@@ -79,3 +77,20 @@ FROM dates WINDOW so_far AS (ORDER BY copy_date NULLS FIRST)
 def load_growth_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every load date, the rows, keys and removed duplicates so far."""
     return history.growth(inputs.table(spark, data_dir, "variant_raw"))
+
+
+SITE_SILENCES_SQL = """
+WITH sent AS (
+    SELECT DISTINCT origen, date_trunc('week', fecha_copia)::DATE AS week FROM variant_raw
+    WHERE origen IS NOT NULL AND fecha_copia IS NOT NULL
+), steps AS (
+    SELECT origen, week AS last_week, lead(week) OVER (PARTITION BY origen ORDER BY week) AS resumed_week FROM sent
+)
+SELECT steps.*, count(DISTINCT week) AS missed_weeks
+FROM steps JOIN sent ON week > last_week AND week < coalesce(resumed_week, 'infinity') GROUP BY ALL
+"""
+
+
+def site_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a sending site was absent from the loads."""
+    return history.silences(inputs.table(spark, data_dir, "variant_raw"))

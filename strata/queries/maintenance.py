@@ -29,7 +29,8 @@ def raw_repair_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_ROLLBACK_SQL = f"""
 WITH withdrawn AS (
-    SELECT {sql.KEYS}, count(*) AS withdrawn_rows FROM variant_raw WHERE fecha_copia::DATE = '{WITHDRAWN_DAY}' GROUP BY ALL
+    SELECT {sql.KEYS}, count(*) AS withdrawn_rows
+    FROM variant_raw WHERE fecha_copia::DATE = '{WITHDRAWN_DAY}' GROUP BY ALL
 ), rest AS (SELECT *, true AS remains FROM {sql.TYPED_RAW} WHERE fecha_copia::DATE IS DISTINCT FROM '{WITHDRAWN_DAY}')
 SELECT r.* EXCLUDE (remains) REPLACE ({sql.listed(KEY, "w.{0} AS {0}")}),
     CASE WHEN remains IS NULL THEN 'deleted' WHEN fecha_copia::DATE > '{WITHDRAWN_DAY}' THEN 'unaffected'
@@ -73,7 +74,9 @@ def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.compacted.read()
 
 
-RAW_BACKUP_EXPORT_SQL = f"""SELECT * REPLACE ({sql.listed(DELIVERED, '''nullif("{0}", '') AS "{0}" ''')}) FROM variant_raw"""
+RAW_BACKUP_EXPORT_SQL = f"""
+SELECT * REPLACE ({sql.listed(DELIVERED, '''nullif("{0}", '') AS "{0}" ''')}) FROM variant_raw
+"""
 
 
 def raw_backup_export(spark: SparkSession, data_dir: str) -> DataFrame:

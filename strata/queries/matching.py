@@ -26,7 +26,8 @@ def similar_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VARIANT_ALIAS_GROUPS_SQL = f"""
 WITH RECURSIVE sightings AS (
-    SELECT DISTINCT id, regexp_replace(chrom, '^chr', '') AS chrom, pos, "ref", alt FROM {sql.TYPED_RAW} WHERE {sql.NAMED}
+    SELECT DISTINCT id, regexp_replace(chrom, '^chr', '') AS chrom, pos, "ref", alt
+    FROM {sql.TYPED_RAW} WHERE {sql.NAMED}
 ), links AS (
     SELECT DISTINCT a.id AS near, b.id AS far FROM sightings a JOIN sightings b USING (chrom, pos, "ref", alt)
 ), reached(id, other) AS (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.queries import inputs, sql
+from strata.queries.inputs import NEXT_RUN_AT
 from strata.reports import reconciliation
 from strata.schemas import COPY_TIME, KEY, PAYLOAD
 
@@ -62,7 +63,8 @@ def removed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIE_CONFLICTS_SQL = f"""
 SELECT {sql.KEYS}, fecha_copia, count(*) AS tied_rows, count(DISTINCT ({sql.PAYLOADS})) AS payloads,
-    concat_ws(',', {sql.listed(PAYLOAD, '''CASE WHEN count(DISTINCT ["{0}"]) > 1 THEN '{0}' END''')}) AS differing_columns
+    concat_ws(',', {sql.listed(PAYLOAD, '''CASE WHEN count(DISTINCT ["{0}"]) > 1 THEN '{0}' END''')})
+        AS differing_columns
 FROM (FROM {sql.TYPED_RAW} QUALIFY rank() OVER (PARTITION BY {sql.KEYS} ORDER BY fecha_copia DESC NULLS LAST) = 1)
 GROUP BY {sql.KEYS}, fecha_copia HAVING payloads > 1
 """
@@ -71,3 +73,15 @@ GROUP BY {sql.KEYS}, fecha_copia HAVING payloads > 1
 def tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose latest load holds contradicting rows."""
     return reconciliation.contradicting_ties(inputs.table(spark, data_dir, "variant_raw"))
+
+
+BATCH_PREVIEW_SQL = f"""
+WITH batch AS (SELECT *, TIMESTAMP '{NEXT_RUN_AT}' AS fecha_copia FROM {sql.BATCH} WHERE {sql.COMPLETE})
+FROM {sql.differences(sql.FINAL, sql.newest(sql.typed("batch")))} WHERE change_type <> 'removed'
+"""
+
+
+def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before it is loaded: which complete keys of this week's file are new to FINAL, changed or only resent."""
+    batch = inputs.table(spark, data_dir, "weekly_batch")
+    return reconciliation.batch_against_final(batch, NEXT_RUN_AT, inputs.final(spark, data_dir, keep=PAYLOAD))

@@ -11,8 +11,9 @@ from strata.plans.loading import load_history
 from strata.plans.weekly import run_backlog, run_weekly
 from strata.queries import inputs, sql
 from strata.queries.inputs import NEXT_RUN, NEXT_RUN_AT
+from strata.reports.history import differences
 from strata.reports.runs import DUE_HOUR, audit_runs
-from strata.schemas import LONG, RAW_WITH_LINEAGE, schema_of
+from strata.schemas import LONG, PAYLOAD, RAW_WITH_LINEAGE, schema_of
 from strata.session import in_parallel, local_table
 from strata.sources.store import Store
 
@@ -33,6 +34,14 @@ def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.final.read()
 
 
+WEEKLY_RUN_CHANGES_SQL = f"FROM {sql.differences(sql.FINAL, f'({WEEKLY_RUN_SQL})')}"
+
+
+def weekly_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What this week's run adds to FINAL or changes there, for consumers that keep a copy of their own."""
+    return differences(inputs.final(spark, data_dir, keep=PAYLOAD), weekly_run(spark, data_dir))
+
+
 FIRST_DEPLOYMENT_SQL = f"""
 WITH {sql.HISTORY_FILE}, raw AS (FROM history UNION ALL FROM {sql.APPENDED_BATCH})
 FROM {sql.merge_source("raw", *NEXT_RUN, f"{sql.BATCH_IS_ACCEPTED} AND {sql.all_numbers_good('raw')}")}
@@ -102,7 +111,8 @@ SELECT 'run-' || run AS ingestion_id, if(succeeds, 'SUCCESS', 'ERROR') AS status
     (SELECT count(*) FROM variant_int) + if(succeeds,
         (SELECT count(*) FROM (FROM raw_keys WHERE {sql.COMPLETE} EXCEPT FROM int_keys))
         + (run - 1) * (SELECT count(*) FROM raw_keys WHERE NOT ({sql.COMPLETE})), 0) AS int_rows,
-    if(succeeds, (SELECT count(*) FROM (FROM raw_keys UNION FROM int_keys)), (SELECT count(*) FROM int_keys)) AS final_rows
+    if(succeeds, (SELECT count(*) FROM (FROM raw_keys UNION FROM int_keys)), (SELECT count(*) FROM int_keys))
+        AS final_rows
 FROM runs
 """
 

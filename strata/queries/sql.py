@@ -52,6 +52,24 @@ def merged(source: str, only_if: str = "true") -> str:
         UNION ALL FROM s WHERE NOT EXISTS (FROM variant_int t WHERE {matches}))"""
 
 
+def changed_columns(left: str, right: str) -> str:
+    template = f"""CASE WHEN {left}."{{0}}" IS DISTINCT FROM {right}."{{0}}" THEN '{{0}}' END"""
+    return f"concat_ws(',', {listed(PAYLOAD, template)})"
+
+
+def differences(old: str, new: str) -> str:
+    """The keys that differ between two tables with one row per key."""
+    return f"""(
+        SELECT {listed(KEY, "coalesce(a.{0}, b.{0}) AS {0}")},
+            CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'removed'
+                WHEN {same(PAYLOAD, "a", "b")} THEN 'resent' ELSE 'changed' END AS change_type,
+            CASE WHEN change_type = 'changed' THEN {changed_columns("a", "b")} END AS changed_columns,
+            a.fecha_copia AS old_time, b.fecha_copia AS new_time
+        FROM (SELECT *, true AS in_old FROM {old}) a
+        FULL JOIN (SELECT *, true AS in_new FROM {new}) b ON {same(KEY, "a", "b")}
+        WHERE change_type <> 'resent' OR old_time IS DISTINCT FROM new_time)"""
+
+
 def fields(record: str) -> str:
     """The unquoted fields of a CSV record as a list."""
     return f"""[CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
@@ -107,8 +125,10 @@ accepted_rows AS (FROM file_rows WHERE delivery_id IN (SELECT delivery_id FROM v
 # Common table expressions that end in `history`: the rows of the historical file, none if one is broken.
 HISTORY_FILE = rf"""
 history_text AS (
-    SELECT len(cells) AS width, {", ".join(f'''nullif(cells[{at}], '') AS "{name}" ''' for at, name in enumerate(CALL, 1))}
-    FROM (SELECT {fields("record_text")} AS cells FROM backfill_records WHERE NOT is_header AND trim(record_text, ' ') <> '')
+    SELECT len(cells) AS width,
+        {", ".join(f'''nullif(cells[{at}], '') AS "{name}" ''' for at, name in enumerate(CALL, 1))}
+    FROM (SELECT *, {fields("record_text")} AS cells FROM backfill_records)
+    WHERE NOT is_header AND trim(record_text, ' ') <> ''
 ),
 history_parsed AS (
     SELECT *, TRY_CAST(parts.wall_time AS TIMESTAMP) - to_minutes(coalesce(

@@ -12,6 +12,8 @@ from strata.schemas import COPY_TIME, KEY, PAYLOAD
 
 # A call, whatever its classification.
 VARIANT_IN_SAMPLE = ("id", "muestra")
+# Changes of one base into the other of its chemical kind; all other single-base changes are transversions.
+TRANSITIONS = ("AG", "GA", "CT", "TC")
 
 
 def samples(final: DataFrame) -> DataFrame:
@@ -110,3 +112,43 @@ def variant_frequencies(calls: DataFrame) -> DataFrame:
         )
         .withColumn("alt_frequency", F.try_divide("alt_alleles", "called_alleles"))
     )
+
+
+def reclassifications(calls: DataFrame) -> DataFrame:
+    """How many calls moved from each classification to each other one, and in how many samples and variants."""
+    return (
+        conflicting_classifications(calls)
+        .groupBy("previous_result", "current_result")
+        .agg(
+            F.count("*").alias("call_count"),
+            F.count_distinct("muestra").alias("sample_count"),
+            F.count_distinct("id").alias("variant_count"),
+            F.max("current_copy").alias("last_copy"),
+        )
+    )
+
+
+def genotype_checks(final: DataFrame) -> DataFrame:
+    """The usual signs of a poor or contaminated sample.
+
+    `call_rate` is the share of calls with a genotype. Contamination raises `het_hom_ratio`, the
+    heterozygous calls per homozygous alternative one. False calls lower `ti_tv_ratio`, the transitions
+    per transversion among the single-base changes that the sample carries.
+    """
+    bases = "IN ('A', 'C', 'G', 'T')"
+    carries_substitution = f"alternative > 0 AND ref {bases} AND alt {bases} AND ref != alt"
+    return (
+        final.withColumns({"called": called_alleles(), "alternative": alternative_alleles()})
+        .withColumn("is_transition", F.expr(f"if({carries_substitution}, ref || alt IN {TRANSITIONS}, NULL)"))
+        .groupBy("muestra")
+        .agg(
+            F.expr("count(*) AS call_count"),
+            F.expr("count_if(called > 0) / count(*) AS call_rate"),
+            F.expr("count_if(alternative > 0 AND alternative < called) AS heterozygous"),
+            F.expr("count_if(alternative > 0 AND alternative = called) AS homozygous"),
+            F.expr("count_if(is_transition) AS transitions"),
+            F.expr("count_if(NOT is_transition) AS transversions"),
+        )
+        .withColumn("het_hom_ratio", F.try_divide("heterozygous", "homozygous"))
+        .withColumn("ti_tv_ratio", F.try_divide("transitions", "transversions"))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import is_complete, key_hash
+from strata.functions.numbers import bad_columns
 from strata.functions.times import date_of
 from strata.operators.multiset import stacked
 from strata.schemas import COPY_TIME, KEY
@@ -14,6 +15,20 @@ from strata.sources.table import Table
 
 T = TypeVar("T")
 
+# What can be wrong with a key, in terms of its rows and its latest copy time in each layer.
+# A successful run leaves no errors. Notices are the traces of hand edits, trimming and backfills.
+INTEGRITY_CHECKS = {
+    "bad_number_in_raw": ("error", "has_bad_number"),
+    "repeated_in_final": ("error", "final_rows > 1"),
+    "final_differs_from_int": ("error", "(final_rows > 0) != (int_rows > 0) OR NOT final_time <=> int_time"),
+    "never_merged": ("error", "raw_rows > 0 AND int_rows = 0"),
+    "int_behind_raw": ("error", "int_rows > 0 AND NOT int_time <=> greatest(raw_time, int_time)"),
+    "int_ahead_of_raw": ("notice", "raw_rows > 0 AND NOT raw_time <=> greatest(raw_time, int_time)"),
+    "absent_from_raw": ("notice", "int_rows > 0 AND raw_rows = 0"),
+    "repeated_in_int": ("notice", "complete AND int_rows > 1"),
+    "inserted_by_every_merge": ("notice", "raw_rows > 0 AND NOT complete"),
+}
+
 
 def per_layer(report: Callable[[T], DataFrame], layers: Mapping[str, T]) -> DataFrame:
     """The same report on several layers, with the layer's name as first column."""
@@ -70,3 +85,25 @@ def removal_counts(raw: DataFrame, final: DataFrame) -> DataFrame:
 def rows_per_day(table: Table) -> DataFrame:
     """How many rows each stored day of a table holds."""
     return table.read().groupBy(date_of(table.time).alias("partition_date")).agg(F.count("*").alias("row_count"))
+
+
+def integrity(raw: DataFrame, intermediate: DataFrame, final: DataFrame) -> DataFrame:
+    """One row per check of `INTEGRITY_CHECKS`, with the keys that it `found`. One shuffle serves them all."""
+    rows = stacked(
+        [
+            raw.select(*KEY, COPY_TIME, F.lit("raw").alias("layer"), F.isnotnull(bad_columns()).alias("is_bad")),
+            intermediate.select(*KEY, COPY_TIME, F.lit("int").alias("layer")),
+            final.select(*KEY, COPY_TIME, F.lit("final").alias("layer")),
+        ]
+    )
+    keys = rows.groupBy(*KEY).agg(
+        F.bool_or("is_bad").alias("has_bad_number"),
+        *(F.expr(f"count_if(layer = '{name}') AS {name}_rows") for name in ("raw", "int", "final")),
+        *(F.expr(f"max(if(layer = '{name}', {COPY_TIME}, NULL)) AS {name}_time") for name in ("raw", "int", "final")),
+    )
+    findings = ", ".join(
+        f"struct('{name}' AS check_name, '{severity}' AS severity, count_if({condition}) AS found)"
+        for name, (severity, condition) in INTEGRITY_CHECKS.items()
+    )
+    report = keys.withColumn("complete", is_complete()).selectExpr(f"array({findings}) AS findings")
+    return report.select(F.inline("findings"))

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from strata.operators.multiset import stacked
 from strata.operators.skew import broadcast_if_small
 from strata.operators.validation import bind_records, file_verdicts
-from strata.schemas import DELIVERED, KEY
-from strata.session import checkpoint
+from strata.schemas import DELIVERED, KEY, LONG, schema_of
+from strata.session import checkpoint, local_table
 
+_WORD_BITS = 64
 
-def _memberships(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """For each set of files, the distinct values of `columns` that are in exactly those files."""
-    files = F.sort_array(F.collect_set(F.struct("fetched_at", "delivery_id")))
-    return rows.groupBy(*columns).agg(files.alias("files")).groupBy("files").agg(F.count("*").alias(name))
+
+def _memberships(rows: DataFrame, columns: Sequence[str], file_count: int, name: str) -> DataFrame:
+    """For each set of files, as a bit mask, the distinct values of `columns` that are in exactly those files."""
+    words = (
+        f"bit_or(if(turn DIV {_WORD_BITS} = {word}, shiftleft(1L, int(turn % {_WORD_BITS})), 0))"
+        for word in range(file_count // _WORD_BITS + 1)
+    )
+    masks = rows.groupBy(*columns).agg(F.array(*map(F.expr, words)).alias("mask"))
+    return masks.groupBy("mask").agg(F.count("*").alias(name))
 
 
 def overlaps(headers: DataFrame, records: DataFrame) -> DataFrame:
@@ -24,22 +30,27 @@ def overlaps(headers: DataFrame, records: DataFrame) -> DataFrame:
     Rows are never paired. They are counted by the set of files that hold them, and only those
     counts are spread over the pairs of files.
     """
-    bound = checkpoint(bind_records(headers, records).select("delivery_id", "fetched_at", "too_long", *DELIVERED))
-    accepted = file_verdicts(headers, bound).where("fault IS NULL").select("delivery_id")
-    rows = bound.join(broadcast_if_small(accepted, counted_as=headers), "delivery_id", "left_semi")
+    bound = checkpoint(bind_records(headers, records).select("delivery_id", "too_long", *DELIVERED))
+    accepted = file_verdicts(headers, bound).where("fault IS NULL").join(headers, "delivery_id")
+    in_order = [file.delivery_id for file in sorted(accepted.select("fetched_at", "delivery_id").collect())]
+    turns = local_table(headers.sparkSession, enumerate(in_order), schema_of(turn=LONG, delivery_id=LONG))
+    rows, count = bound.join(broadcast_if_small(turns), "delivery_id"), len(in_order)
+
+    holders = f"filter(sequence(0, {count}), turn -> bit_get(mask[int(turn / {_WORD_BITS})], turn % {_WORD_BITS}) = 1)"
     # A file is paired with itself too, which gives its number of distinct rows.
     shared = checkpoint(
-        stacked([_memberships(rows, KEY, "keys"), _memberships(rows, DELIVERED, "rows")])
-        .selectExpr("*", "posexplode(files.delivery_id) AS (position, earlier_id)")
-        .withColumn("later_id", F.expr("explode(slice(files.delivery_id, position + 1, size(files)))"))
-        .groupBy("earlier_id", "later_id")
+        stacked([_memberships(rows, KEY, count, "keys"), _memberships(rows, DELIVERED, count, "rows")])
+        .withColumn("holders", F.expr(holders))
+        .selectExpr("*", "posexplode(holders) AS (position, earlier)")
+        .withColumn("later", F.expr("explode(slice(holders, position + 1, size(holders)))"))
+        .groupBy("earlier", "later")
         .agg(F.sum("keys").alias("shared_keys"), F.expr("coalesce(sum(rows), 0) AS shared_rows"))
     )
-    sizes = shared.where("earlier_id = later_id")
+    files = shared.where("earlier = later").selectExpr("earlier AS turn", "shared_rows AS size").join(turns, "turn")
     return (
-        shared.where("earlier_id != later_id")
-        .join(sizes.selectExpr("earlier_id", "shared_rows AS earlier_rows"), "earlier_id")
-        .join(sizes.selectExpr("later_id", "shared_rows AS later_rows"), "later_id")
+        shared.where("earlier != later")
+        .join(files.toDF("earlier", "earlier_rows", "earlier_id"), "earlier")
+        .join(files.toDF("later", "later_rows", "later_id"), "later")
         .selectExpr(
             "earlier_id",
             "later_id",

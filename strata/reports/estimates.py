@@ -57,6 +57,7 @@ def hot_values(raw: DataFrame, share: float = 0.0015) -> DataFrame:
     }
     # Every value that can reach the share, and the null that stands for incomplete ones.
     listed = int(2 / share) + 1
+    merged = f"approx_top_k_estimate(approx_top_k_combine(by_{{0}}, {FREQUENCY_COUNTERS}), {listed}) AS {{0}}"
     return (
         raw.select(_merge_group(), *(item.alias(name) for name, item in items.items()))
         .groupBy("merge_group")
@@ -64,13 +65,7 @@ def hot_values(raw: DataFrame, share: float = 0.0015) -> DataFrame:
             F.count("*").alias("total"),
             *(F.expr(f"approx_top_k_accumulate({name}, {FREQUENCY_COUNTERS}) AS {name}") for name in items),
         )
-        .agg(
-            F.sum("total").alias("total"),
-            *(
-                F.expr(f"approx_top_k_estimate(approx_top_k_combine(by_{grain}, {FREQUENCY_COUNTERS}), {listed})").alias(grain)
-                for grain in HOT_VALUE_GRAINS
-            ),
-        )
+        .agg(F.sum("total").alias("total"), *(F.expr(merged.format(grain)) for grain in HOT_VALUE_GRAINS))
         .unpivot("total", list(HOT_VALUE_GRAINS), "grain", "top")
         .select("total", "grain", F.inline("top"))
         .where(F.isnotnull("item") & (F.col("count") >= F.col("total") * share))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from strata.functions.keys import names_where
 from strata.functions.numbers import typed
-from strata.functions.times import date_of, moment, whole_seconds
+from strata.functions.times import date_of, moment, week_start, whole_seconds
 from strata.operators.dedup import first_per_group, newest_per_key, ranked
+from strata.operators.multiset import stacked
 from strata.operators.skew import join_null_safe, per_key
 from strata.schemas import COPY_TIME, KEY, PAYLOAD
+from strata.session import checkpoint
 
 # The history of a hot key is worked through in periods of this length.
 PERIOD_SECONDS = 3_600
@@ -22,10 +24,13 @@ def as_of(raw: DataFrame, time: datetime) -> DataFrame:
     return newest_per_key(typed(raw.where(F.col(COPY_TIME) <= moment(time))))
 
 
+def _changed_columns() -> Column:
+    return names_where({name: F.expr(f"NOT old.{name} <=> new.{name}") for name in PAYLOAD})
+
+
 def changes_between(raw: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
     """The keys that were `added`, or whose payload `changed`, from one moment to another."""
     is_old = F.col(COPY_TIME) <= moment(earlier)
-    changed = names_where({name: F.expr(f"NOT old.{name} <=> new.{name}") for name in PAYLOAD})
     return (
         typed(raw.where(F.col(COPY_TIME) <= moment(later)))
         .select(*KEY, is_old.alias("is_old"), ranked().alias("row"))
@@ -35,7 +40,7 @@ def changes_between(raw: DataFrame, earlier: datetime, later: datetime) -> DataF
         .select(
             *KEY,
             F.expr("if(old IS NULL, 'added', 'changed') AS change_type"),
-            F.when(F.isnotnull("old"), changed).alias("changed_columns"),
+            F.when(F.isnotnull("old"), _changed_columns()).alias("changed_columns"),
             F.col(f"old.{COPY_TIME}").alias("old_time"),
             F.col(f"new.{COPY_TIME}").alias("new_time"),
         )
@@ -133,3 +138,52 @@ def growth(raw: DataFrame) -> DataFrame:
         .withColumns({"raw_total": F.sum("loaded_rows").over(by_date), "final_count": F.sum("new_keys").over(by_date)})
         .withColumn("row_removed", F.expr("raw_total - final_count"))
     )
+
+
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys that differ between two tables with one row per key, such as two versions of FINAL.
+
+    A key is `added`, `removed`, `changed` in its payload, or `resent` if only its copy time moved.
+    Lineage does not count, since every merge overwrites it.
+    """
+    change_type = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+        WHEN changed_columns != '' THEN 'changed' ELSE 'resent' END"""
+    version = F.struct(*PAYLOAD, COPY_TIME)
+    return (
+        stacked([old.select(*KEY, version.alias("old")), new.select(*KEY, version.alias("new"))])
+        .groupBy(*KEY)
+        .agg(F.any_value("old", True).alias("old"), F.any_value("new", True).alias("new"))
+        .where("NOT old <=> new")
+        .withColumn("changed_columns", _changed_columns())
+        .withColumn("change_type", F.expr(change_type))
+        .selectExpr(
+            *KEY,
+            "change_type",
+            "if(change_type = 'changed', changed_columns, NULL) AS changed_columns",
+            f"old.{COPY_TIME} AS old_time",
+            f"new.{COPY_TIME} AS new_time",
+        )
+    )
+
+
+def silences(raw: DataFrame) -> DataFrame:
+    """Each stretch in which a site that had sent calls before was absent from the loads.
+
+    Only weeks in which some site sent calls count as `missed_weeks`, so a failed run is not held
+    against the sites. `resumed_week` is null while a site is still silent. The windows hold at most
+    one row per week.
+    """
+    dated = raw.where(F.isnotnull(COPY_TIME) & F.isnotnull("origen"))
+    sent = checkpoint(dated.select("origen", week_start(F.col(COPY_TIME)).cast("date").alias("week")).distinct())
+    later_weeks = F.row_number().over(Window.orderBy(F.desc("week"))).cast("bigint") - 1
+    site = Window.partitionBy("origen").orderBy("week")
+    return (
+        sent.join(sent.select("week").distinct().withColumn("later_weeks", later_weeks), "week")
+        .select(
+            "origen",
+            F.col("week").alias("last_week"),
+            F.lead("week").over(site).alias("resumed_week"),
+            (F.col("later_weeks") - F.lead("later_weeks", 1, -1).over(site) - 1).alias("missed_weeks"),
+        )
+        .where("missed_weeks > 0")
+    )

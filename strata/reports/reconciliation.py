@@ -3,14 +3,19 @@
 Bad numbers count as null here, so the reports also work on a store whose merges fail.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import is_complete, names_where
 from strata.functions.numbers import typed
+from strata.functions.text import without_null_markers
+from strata.functions.times import moment
 from strata.operators.dedup import newest_first, newest_per_key, ranked
 from strata.operators.multiset import stacked
 from strata.operators.skew import join_null_safe, lookup_join, per_key, repeat_rows
+from strata.reports.history import differences
 from strata.schemas import CALL, COPY_TIME, KEY, PAYLOAD
 
 
@@ -127,3 +132,9 @@ def contradicting_ties(raw: DataFrame) -> DataFrame:
         usual=lambda rows: _contradictions(_ties(rows)),
         hot=lambda rows: _contradictions(_ties_of_hot_keys(rows)),
     )
+
+
+def batch_against_final(batch: DataFrame, copied_at: datetime, final: DataFrame) -> DataFrame:
+    """The complete keys of an unloaded batch of text cells that are `added`, `changed` or `resent`."""
+    calls = without_null_markers(batch).where(is_complete()).withColumn(COPY_TIME, moment(copied_at))
+    return differences(final, newest_per_key(typed(calls.select(*CALL)))).where("change_type != 'removed'")

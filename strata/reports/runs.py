@@ -152,11 +152,12 @@ def weekly_attendance(logs: DataFrame, due_hour: int = DUE_HOUR) -> DataFrame:
         F.expr(f"count(DISTINCT ingestion_id) FILTER (WHERE status = '{SUCCESS}') AS success_count"),
         F.expr(f"min(fecha_proceso) FILTER (WHERE status = '{SUCCESS}') AS succeeded_at"),
     )
+    verdict = "CASE WHEN run_count = 0 THEN 'missed' WHEN success_count = 0 THEN 'failed' ELSE 'ok' END"
     return (
         calendar.select((F.col("monday").cast("timestamp_ntz") + offset).alias("due_at"))
         .join(weeks, "due_at", "left")
         .fillna(0, ["run_count", "success_count"])
-        .withColumn("verdict", F.expr("CASE WHEN run_count = 0 THEN 'missed' WHEN success_count = 0 THEN 'failed' ELSE 'ok' END"))
+        .withColumn("verdict", F.expr(verdict))
         .withColumn("delay_seconds", seconds_between("due_at", "succeeded_at"))
         .drop("succeeded_at")
     )

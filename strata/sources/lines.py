@@ -97,16 +97,18 @@ def copy_files(spark: SparkSession, root: str, sources: Mapping[str, str]) -> No
     Beyond `MAX_DIRECT_COPY_BYTES`, tasks copy the files block by block, without a shuffle.
     """
     files, paths = FileSystem(spark, root), list(sources.values())
-    all_small = sum(FileSystem(spark, path).size(path) for path in paths) <= MAX_DIRECT_COPY_BYTES
+    sizes = [FileSystem(spark, path).size(path) for path in paths]
     with files.staging_folder(root) as staging:
-        if not all_small:
+        if sum(sizes) > MAX_DIRECT_COPY_BYTES:
             _write_blocks(with_file_numbers(read_lines(spark, paths), paths), staging)
         for file_no, (name, path) in enumerate(sources.items()):
             whole = f"{staging}/whole-{file_no}"
-            if all_small:
-                files.concatenate(parts_of(spark, path), whole)
+            if blocks := _written_blocks(files, staging, file_no):
+                _gather_parts(files, _with_ends_of(spark, path, blocks), whole)
             else:
-                _gather_parts(files, _with_ends_of(spark, path, _written_blocks(files, staging, file_no)), whole)
+                files.concatenate(parts_of(spark, path), whole)
+            if files.size(whole) != sizes[file_no]:
+                raise OSError(f"The copy of {path} does not have its {sizes[file_no]} bytes")
             files.move(whole, f"{root}/{name}")
 
 
@@ -123,8 +125,8 @@ def _write_blocks(lines: DataFrame, folder: str) -> None:
 def _written_blocks(files: FileSystem, folder: str, file_no: int) -> list[str]:
     """The paths that `_write_blocks` wrote for one file, in order."""
     file = f"{folder}/file_no={file_no}"
-    blocks = sorted(files.names(file, "block=*"), key=lambda block: int(block.removeprefix("block=")))
-    return [f"{file}/{block}/{name}" for block in blocks for name in files.names(f"{file}/{block}", "part-*")]
+    names = files.names(file, "block=*/part-*")
+    return [f"{file}/{name}" for name in sorted(names, key=lambda name: int(name.split("/")[0].removeprefix("block=")))]
 
 
 def _gather_parts(files: FileSystem, parts: Sequence[str], folder: str) -> None:

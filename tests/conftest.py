@@ -19,7 +19,8 @@ SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    session = build_session("local[*]", SETTINGS | warehouse)
+    # A task may fail once, as on a cluster.
+    session = build_session("local[*,2]", SETTINGS | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

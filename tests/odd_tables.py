@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,12 +19,12 @@ from strata.schemas import CALL, DELIVERED, KEY
 VALUES = {
     "chrom": ["chr1", "chr1", "1", "chrchr1", "", None],
     "pos": ["7", "007", "+7", "10", " 9\t", "-9223372036854775808", None],
-    "id": ["a", "a", "ab", "A", " a", "b", "c", ".", ".", "", "  ", "NA", "caf\xe9", "CAFÉ", None],
+    "id": ["a", "a", "ab", "A", " a", "b", "c", ".", ".", "", "  ", "NA", "caf\xe9", "CAFE\u0301", None],
     "ref": ["A", "A", "A", "C", None],
-    "alt": ["G", "G", "T", "G,T", "\U0001f9ec", "Ａ", None],
+    "alt": ["G", "G", "T", "G,T", "\U0001f9ec", "\uff21", None],
     "qual": ["30", "30.0", "3e1", "9", ".5", "5.", "-0.5", "-Inf", "+infinity", "nAn", " 1E2\n", None],
     "filter": ["PASS", "PASS", "pass", "q10;s50", ".", "", None],
-    "info": ["DP=3;MQ=60", "DP=3;;DB;X=a=b;Y=;=z", 'N="a,\n\n""b"\\', "x\r\ny", '"', "﻿;", " ", "null", None],
+    "info": ["DP=3;MQ=60", "DP=3;;DB;X=a=b;Y=;=z", 'N="a,\n\n""b"\\', "x\r\ny", '"', "\ufeff;", " ", "null", None],
     "format": ["GT", "GT:DP", "GT::GQ", "", None],
     "muestra": ["bc", "bc", "c", "BC ", "s2", "", " ", None],
     "valor": ["0/1", "1|1:20", "./1:3:4:5", "00/0", "0/10|x", "./.", "", ":1", None],
@@ -31,7 +32,7 @@ VALUES = {
     "resultado": ["x", "x", "x", "y", "z", "", None],
 }
 BAD_NUMBERS = {
-    "pos": ["", ".", "1.5", "15.0", "1e5", "9223372036854775808", "١", "1 2", "NA", "1L", "\x011"],
+    "pos": ["", ".", "1.5", "15.0", "1e5", "9223372036854775808", "\u0661", "1 2", "NA", "1L", "\x011"],
     "qual": ["", ".", "12,5", "1d", "0x1p3", "+nan", "1_0", "e5", "\xa01", "NA", "1,2,3"],
 }
 TIMES = [
@@ -77,7 +78,7 @@ def _merged(rng, row):
 
 def _record(rng, fields):
     def quoted(text):
-        needs_quotes = any(special in text for special in '",\r\n﻿') or rng.random() < 0.1
+        needs_quotes = any(special in text for special in '",\r\n\ufeff') or rng.random() < 0.1
         return '"{}"'.format(text.replace('"', '""')) if needs_quotes else text
 
     return ",".join(quoted(field or "") for field in fields)
@@ -97,7 +98,7 @@ def _files(rng):
     return [
         twice,
         (None, ["lost,record"]),
-        ("﻿" + upper[0], upper[1]),
+        ("\ufeff" + upper[0], upper[1]),
         file(keys_first, extra=["short,record,x"]),
         file([*DELIVERED, "ID"]),
         file(extra=["a,1,b,c,d,2,e,f,g,h,i,j,k,"]),
@@ -185,5 +186,14 @@ def odd_rows(faulty=False, seed=1):
 def write_export(folder: Path, tables) -> str:
     """Write an export; a table that `tables` does not name is empty."""
     for name, schema in TABLES.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
+        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=5_000)
     return str(folder)
+
+
+def run_sql(statement: str, export: str) -> pa.Table:
+    """What DuckDB computes from the tables of an export."""
+    with duckdb.connect() as database:
+        for name in TABLES:
+            database.read_parquet(f"{export}/{name}.parquet").create_view(name)
+        return database.sql(statement).to_arrow_table()

@@ -1,6 +1,81 @@
-"""Builders of small inputs and comparisons of results."""
+"""Builders of small inputs and comparisons of results. The calls are made up for the tests."""
 
-from collections import Counter
+import csv
+import math
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from pathlib import Path
+
+from strata import schemas
+from strata.schemas import COPY_TIME, DELIVERED, KEY
+from strata.session import local_table
+
+USUAL_CALL = {
+    "chrom": "chr1",
+    "pos": "100",
+    "ref": "A",
+    "alt": "G",
+    "qual": "30",
+    "filter": "PASS",
+    "info": "DP=20;MQ=60",
+    "format": "GT",
+    "muestra": "s1",
+    "valor": "0/1",
+    "origen": "north",
+    "resultado": "benign",
+}
+
+
+def monday(week):
+    """The time of the scheduled run in a week of 2026."""
+    return datetime(2026, 1, 5, 5) + timedelta(weeks=week)
+
+
+def call(variant, week=0, **changes):
+    """A RAW row. `week` may be None for a row without a copy time."""
+    return USUAL_CALL | {"id": variant, COPY_TIME: None if week is None else monday(week)} | changes
+
+
+def merged_call(variant, week=0, **changes):
+    """An INT row."""
+    return call(variant, week, pos=100, qual=30.0, ingestion_id="old", source_file="old.csv") | changes
+
+
+def frame(spark, rows, schema=schemas.RAW):
+    return local_table(spark, [[row[name] for name in schema.names] for row in rows], schema)
+
+
+def write_csv(path: Path, rows, columns=DELIVERED) -> str:
+    """A CSV file of `rows` under a header of `columns`, which may be in any case."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([columns, *([row[c.lower()] for c in columns] for row in rows)])
+    return str(path)
+
+
+def content_of(path) -> bytes:
+    """The bytes of a file, or of a file that is stored as a folder of parts."""
+    path = Path(path)
+    return b"".join(part.read_bytes() for part in (sorted(path.glob("*.part")) if path.is_dir() else [path]))
+
+
+def session_with(spark, settings):
+    """A session on the same cluster with some settings of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def records(rows):
+    """The rows of a DataFrame or table as dicts."""
+    return (rows.read() if hasattr(type(rows), "read") else rows).toArrow().to_pylist()
+
+
+def values(rows, *names):
+    """Some columns of a DataFrame or table as a list of tuples, sorted with nulls last."""
+    picked = [tuple(row[name] for name in names) for row in records(rows)]
+    return sorted(picked, key=lambda row: [(value is None, value) for value in row])
 
 
 def as_multiset(rows):
@@ -9,4 +84,27 @@ def as_multiset(rows):
     def comparable(value):
         return ("double", f"{value + 0.0:.9g}") if isinstance(value, float) else value
 
-    return Counter(tuple(map(comparable, row.values() if isinstance(row, dict) else row)) for row in rows)
+    def cells(row):
+        return [row[name] for name in sorted(row)] if isinstance(row, dict) else row
+
+    return Counter(tuple(map(comparable, cells(row))) for row in rows)
+
+
+def key_of(row):
+    return tuple(row[name] for name in KEY)
+
+
+def grouped(rows, key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def newest_by_brute_force(rows, schema=schemas.INT):
+    def rank(row):
+        age = row[COPY_TIME] and datetime.max - row[COPY_TIME]
+        cells = [age, *(row[name] for name in schema.names if name != COPY_TIME)]
+        return [(2,) if c is None else (1,) if isinstance(c, float) and math.isnan(c) else (0, c) for c in cells]
+
+    return [min(group, key=rank) for group in grouped(rows, key_of).values()]

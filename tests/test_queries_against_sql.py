@@ -1,27 +1,26 @@
 """Every query that has an SQL statement returns what DuckDB computes from that statement."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
-import strata.queries
+from strata.queries.catalog import all_queries, sql_of
 from strata.queries.inputs import TABLES
-from tests.odd_tables import odd_rows, write_export
-from tests.support import as_multiset
+from tests.odd_tables import odd_rows, run_sql, write_export
+from tests.support import as_multiset, session_with
 
+QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
-def _queries_with_sql():
-    for listed in pkgutil.iter_modules(strata.queries.__path__):
-        members = vars(importlib.import_module(f"strata.queries.{listed.name}"))
-        for name, query in members.items():
-            if callable(query) and not name.startswith("_") and f"{name.upper()}_SQL" in members:
-                yield name, (query, members[f"{name.upper()}_SQL"])
-
-
-QUERIES = dict(_queries_with_sql())
+# The odd rows take the paths meant for large inputs: most keys count as hot, files are cut into many
+# blocks and nothing is broadcast unasked. The faulty rows run with Spark's defaults turned around.
+SETTINGS = {
+    "odd": {
+        "spark.strata.hotKeyRows": "3",
+        "spark.sql.files.maxPartitionBytes": "50000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    },
+    "faulty": {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"},
+}
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +35,7 @@ def results(request, spark, exports):
     """The result of each selected case. Small queries leave most cores idle, so several run at once."""
 
     def run(name, export):
-        return QUERIES[name][0](spark, exports[export]).toArrow()
+        return QUERIES[name](session_with(spark, SETTINGS.get(export, {})), exports[export]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -47,9 +46,6 @@ def results(request, spark, exports):
 @pytest.mark.parametrize("export", ["given", "odd", "faulty", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_equals_its_sql(name, export, exports, results):
-    with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{exports[export]}/{table}.parquet").create_view(table)
-        expected = database.sql(QUERIES[name][1]).to_arrow_table()
+    expected = run_sql(sql_of(QUERIES[name]), exports[export])
     found = results[name, export].result().select(expected.column_names)
     assert as_multiset(found.to_pylist()) == as_multiset(expected.to_pylist())
