@@ -106,8 +106,8 @@ def merge_into_layers(
         rows = upsert(store.intermediate.read(bases[0]), source, only_if=only_if)
         merged = store.intermediate.write(rows, part=F.col(IS_UNIQUE), unique_rows=F.count_if(IS_UNIQUE))
         winners = store.final.write(newest_per_key(merged.only(False).read()))
-        _publish_layers(store, merged, merged.only(True) + winners, bases)
-        return merged.measured["unique_rows"] + winners.row_count
+        final_rows = merged.measured["unique_rows"] + winners.row_count
+        return _publish_layers(store, bases, merged, merged.only(True) + winners, final_rows)
 
     return retry_on_conflict(attempt)
 
@@ -127,17 +127,19 @@ def refresh_from_raw(store: Store, lineage: Lineage, lenient: bool = False) -> i
 
 def _publish_as_both(store: Store, unique_calls: DataFrame, bases: tuple[Snapshot, Snapshot]) -> int:
     draft = store.intermediate.write(unique_calls)
-    _publish_layers(store, draft, draft, bases)
-    return draft.row_count
+    return _publish_layers(store, bases, draft, draft, draft.row_count)
 
 
-def _publish_layers(store: Store, intermediate: Draft, final: Draft, bases: tuple[Snapshot, Snapshot]) -> None:
+def _publish_layers(
+    store: Store, bases: tuple[Snapshot, Snapshot], intermediate: Draft, final: Draft, final_rows: int
+) -> int:
     store.intermediate.replace(intermediate, bases[0])
     try:
         store.final.replace(final, bases[1])
     except ConcurrentWriteError:
         # The merge has taken effect and must not be repeated.
-        rebuild_final(store)
+        return rebuild_final(store)
+    return final_rows
 
 
 def apply_changes(

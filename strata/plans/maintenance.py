@@ -1,8 +1,8 @@
 """Jobs that repair, trim, copy or combine the raw history.
 
-Rows that leave RAW are published in their new table first, so a crash can never lose them, and a
-second try on the same RAW does not add them twice. Only the days concerned are rewritten. If a
-run appends to RAW meanwhile, the job raises `ConcurrentWriteError` and leaves RAW as it is.
+Rows that leave RAW are published in their new table first, so a crash can never lose them, and the
+next try takes back what a crashed one left there. Only the days concerned are rewritten. If a run
+appends to RAW meanwhile, the job raises `ConcurrentWriteError` and leaves both tables as they were.
 """
 
 from datetime import date, datetime
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.errors import ConcurrentWriteError, StoreError
 from strata.functions.numbers import bad_columns, typed
-from strata.functions.times import as_utc, date_of, moment
+from strata.functions.times import date_of, moment
 from strata.operators.dedup import ranked, unranked
 from strata.operators.skew import join_null_safe, lookup_join, repeat_rows
 from strata.plans.layers import Lineage, merge_and_rebuild, refresh_from_raw, with_lineage
@@ -23,19 +23,18 @@ from strata.sources.store import Store
 from strata.sources.table import Days, Draft, Snapshot, Step, Table
 
 
-def _move_out(
-    raw: Table, base: Snapshot, days: Days, rows: DataFrame, leaves: Column, target: Table, reason: str
-) -> Draft:
+def _move_out(raw: Table, base: Snapshot, days: Days, rows: DataFrame, leaves: Column, target: Table) -> Draft:
     """Rewrite some days of RAW from their `rows` in one pass; those for which `leaves` holds go to `target`."""
     draft = target.write(rows, part=leaves, moved_rows=F.count_if(leaves))
-    before, step = target.snapshot(), Step(reason, base.version)
-    if not before.contains(step):
-        target.append(draft.only(True), [step], before)
+    unfinished = [move for move in target.snapshot().progress if not base.contains(Step(move))]
+    target.append(draft.only(True), [Step(draft.name)])
     try:
-        raw.replace(draft.only(False), base, days)
+        raw.replace(draft.only(False), base, days, [Step(draft.name)])
     except ConcurrentWriteError:
-        target.restore(before.version)
+        target.retract([draft.name])
         raise
+    # RAW has now left the versions that those moves started from, so none of them can still finish.
+    target.retract(unfinished)
     return draft
 
 
@@ -46,7 +45,7 @@ def quarantine_bad_numbers(store: Store) -> int:
     if not days:
         return 0
     rows = store.raw.read(base, days).withColumn("bad_columns", bad_columns())
-    draft = _move_out(store.raw, base, days, rows, F.isnotnull("bad_columns"), store.bad_rows, "bad numbers")
+    draft = _move_out(store.raw, base, days, rows, F.isnotnull("bad_columns"), store.bad_rows)
     return draft.measured["moved_rows"]
 
 
@@ -84,8 +83,8 @@ def expire_superseded(store: Store, before: datetime) -> DataFrame:
     days = store.raw.days_of(raw.where(time < moment(before)))
     latest = raw.groupBy(*KEY).agg(F.max(time).alias("latest"))
     old = lookup_join(store.raw.read(base, days), latest, KEY, null_safe=True)
-    is_expired, reason = time < F.least("latest", moment(before)), f"superseded before {as_utc(before)}"
-    expired = _move_out(store.raw, base, days, old, is_expired, store.cold, reason).only(True).read()
+    is_expired = time < F.least("latest", moment(before))
+    expired = _move_out(store.raw, base, days, old, is_expired, store.cold).only(True).read()
     return (
         store.raw.read()
         .select(time, F.lit(True).alias("kept"))

@@ -52,22 +52,20 @@ def hot_values(raw: DataFrame, share: float = 0.0015) -> DataFrame:
     if not 0.001 <= share <= 1:
         raise ValueError("share must lie between 0.001 and 1")
     items = {
-        f"by_{grain}": F.when(is_complete(columns), F.to_json(F.struct(*columns)))
+        grain: F.when(is_complete(columns), F.to_json(F.struct(*columns)))
         for grain, columns in HOT_VALUE_GRAINS.items()
     }
+    sketches = (F.expr(f"approx_top_k_accumulate({grain}, {FREQUENCY_COUNTERS}) AS {grain}") for grain in items)
     # Every value that can reach the share, and the null that stands for incomplete ones.
     listed = int(2 / share) + 1
-    merged = f"approx_top_k_estimate(approx_top_k_combine(by_{{0}}, {FREQUENCY_COUNTERS}), {listed}) AS {{0}}"
     return (
-        raw.select(_merge_group(), *(item.alias(name) for name, item in items.items()))
+        raw.select(_merge_group(), *(item.alias(grain) for grain, item in items.items()))
         .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("total"),
-            *(F.expr(f"approx_top_k_accumulate({name}, {FREQUENCY_COUNTERS}) AS {name}") for name in items),
-        )
-        .agg(F.sum("total").alias("total"), *(F.expr(merged.format(grain)) for grain in HOT_VALUE_GRAINS))
-        .unpivot("total", list(HOT_VALUE_GRAINS), "grain", "top")
-        .select("total", "grain", F.inline("top"))
+        .agg(F.count("*").alias("total"), *sketches)
+        .unpivot("total", list(items), "grain", "sketch")
+        .groupBy("grain")
+        .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {FREQUENCY_COUNTERS}) AS sketch"))
+        .selectExpr("total", "grain", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(F.isnotnull("item") & (F.col("count") >= F.col("total") * share))
         .withColumn("value", F.from_json("item", ", ".join(f"{name} string" for name in KEY)))
         .select("grain", "value.*", F.col("count").alias("estimated_rows"))

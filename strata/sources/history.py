@@ -20,6 +20,8 @@ from strata.sources.files import literal_path
 _BACKUP_FORMAT = {
     "header": True,
     "escape": '"',
+    # By default this is the NUL character, which the reader would then drop from fields with quotes.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from strata import schemas
 from strata.errors import StoreError
 from strata.sources.files import FileSystem
-from strata.sources.table import Table
+from strata.sources.table import Table, write_of
 
 # The message that a run reports if its store was never created.
 MISSING_STORE = "El Dataset no existe."
@@ -65,7 +65,7 @@ class Store:
         for table in self.tables.values():
             latest = table.snapshot().version
             for version in range(latest - max(keep_versions, 1), latest):
-                used.update(folder.split("/")[1] for folder in table.snapshot(version + 1).folders)
+                used.update(map(write_of, table.snapshot(version + 1).folders))
         files, data = FileSystem(self.spark, self.root), f"{self.root}/data"
         unused = (f"{data}/{name}" for name in files.names(data, "*") if name not in used)
         return [folder for folder in unused if datetime.now(UTC) - files.modified_at(folder) >= min_age]

@@ -54,6 +54,11 @@ def _day_of(folder: str) -> date | None:
     return None if name == _NULL_DAY else date.fromisoformat(name)
 
 
+def write_of(folder: str) -> str:
+    """The name of the write that made a folder."""
+    return folder.split("/")[1]
+
+
 class Step(NamedTuple):
     """A piece of work that must reach a table only once, such as one batch of a stream."""
 
@@ -90,6 +95,7 @@ class Draft:
     """
 
     table: "Table"
+    name: str
     schema: StructType
     folders: list[str]
     measured: dict
@@ -186,14 +192,14 @@ class Table:
             rows = rows.hint("rebalance", *layout)
 
         # Measured in the stage that writes, where a task that runs twice still counts once.
-        folder, observation = f"data/{self.name}-{uuid.uuid4().hex}", Observation()
+        write, observation = f"{self.name}-{uuid.uuid4().hex}", Observation()
         aggregates = (value.alias(name) for name, value in {"row_count": F.count("*"), **measures}.items())
         columns = (f"cast(`{column.name}` AS {column.dataType.simpleString()})" for column in schema)
         writer = rows.observe(observation, *aggregates).selectExpr(*columns, *layout).write
-        writer.partitionBy(*layout).parquet(f"{self.root}/{folder}")
+        writer.partitionBy(*layout).parquet(f"{self.root}/data/{write}")
 
-        pattern = "/".join([folder, *(f"{name}=*" for name in layout)])
-        return Draft(self, schema, self._files.names(self.root, pattern), observation.get)
+        pattern = "/".join(["data", write, *(f"{name}=*" for name in layout)])
+        return Draft(self, write, schema, self._files.names(self.root, pattern), observation.get)
 
     def create(self) -> None:
         """Create the table empty unless it exists."""
@@ -244,7 +250,17 @@ class Table:
 
     def drop_days(self, days: Days, base: Snapshot | None = None) -> None:
         """Take some days out of the table. The files of other days are not touched."""
-        self.replace(Draft(self, self.schema, [], {}), base, days)
+        self.replace(Draft(self, "nothing", self.schema, [], {}), base, days)
+
+    def retract(self, writes: Collection[str]) -> None:
+        """Take out whatever the table holds of some writes, given their names."""
+
+        def attempt() -> None:
+            base = self.snapshot()
+            if (kept := [folder for folder in base.folders if write_of(folder) not in writes]) != base.folders:
+                self._publish(replace(base, folders=kept))
+
+        retry_on_conflict(attempt)
 
     def restore(self, version: int) -> None:
         """Make the rows of an earlier version current again. No data is read or written."""

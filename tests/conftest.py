@@ -3,6 +3,7 @@ import os
 import pytest
 
 from strata import Store, build_session
+from strata.session import CHECKPOINT_SETTING
 
 # Small inputs are bound by planning and compilation. The time zone is not UTC on purpose:
 # no result may depend on it.
@@ -18,9 +19,9 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    folders = {name: str(tmp_path_factory.mktemp("spark")) for name in ("spark.sql.warehouse.dir", CHECKPOINT_SETTING)}
     # A task may fail once, as on a cluster.
-    session = build_session("local[*,2]", SETTINGS | warehouse)
+    session = build_session("local[*,2]", SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -22,7 +22,8 @@ def export(request, tmp_path_factory, data_root):
         return f"{data_root}/sf0.01"
     tables, rng = odd_rows(faulty=True), random.Random(1)
     tables["variant_raw"] += [
-        call(f"v{int(rng.paretovariate(0.1))}", rng.randrange(20), qual=str(rng.expovariate(0.01))) for _ in range(60_000)
+        call(f"v{int(rng.paretovariate(0.1))}", rng.randrange(20), qual=str(rng.expovariate(0.01)))
+        for _ in range(60_000)
     ]
     return write_export(tmp_path_factory.mktemp("export"), tables if request.param == "odd" else {})
 

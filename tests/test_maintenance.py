@@ -22,7 +22,8 @@ def test_a_batch_merge_rewrites_only_the_days_of_its_keys(spark, store):
     (untouched,) = store.intermediate.read(days=[monday(1).date()]).inputFiles()
     for _ in range(2):
         layers.merge_batch(store, frame(spark, [call("a"), call("c"), call("d")], schemas.BATCH), monday(2), RUN)
-        assert values(store.intermediate, "id", "ingestion_id") == [("a", "new"), ("b", "old"), ("c", "old"), ("d", "new")]
+        lineage = values(store.intermediate, "id", "ingestion_id")
+        assert lineage == [("a", "new"), ("b", "old"), ("c", "old"), ("d", "new")]
     assert untouched in store.intermediate.read().inputFiles()
 
 

@@ -89,9 +89,9 @@ def test_unusual_loads_are_flagged_with_their_reason(spark):
 
     loads = [load(week, size=rng.uniform(0.8, 1.2)) for week in range(20)]
     loads += [load(20, size=8), load(21, quality=150), load(22, variants=100), load(23, keyless_share=0.02)]
-    blank = dict.fromkeys(schemas.LOGS.names)
+    blank, duration = dict.fromkeys(schemas.LOGS.names), timedelta(minutes=1)
     logs = [
-        blank | {"fecha_proceso": monday(week) + timedelta(minutes=1), "ingestion_id": str(week), "filas_raw": len(rows)}
+        blank | {"fecha_proceso": monday(week) + duration, "ingestion_id": str(week), "filas_raw": len(rows)}
         for week, rows in enumerate(loads)
     ]
     scores = unusual_loads(frame(spark, [row for rows in loads for row in rows]), frame(spark, logs, schemas.LOGS))

@@ -54,7 +54,9 @@ def test_one_shuffle_is_enough(large, export, plan_of, name):
     assert plan_of(QUERIES[name](large, export)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["control_totals", "duplicate_keys", "run_metrics", "sample_summary", "store_integrity"])
+@pytest.mark.parametrize(
+    "name", ["control_totals", "duplicate_keys", "run_metrics", "sample_summary", "store_integrity"]
+)
 def test_the_long_column_is_read_only_if_it_matters(large, export, plan_of, name):
     assert not re.search("ReadSchema: .*info:", plan_of(QUERIES[name](large, export), "formatted"))
 
@@ -64,12 +66,17 @@ def test_a_time_limit_reaches_the_scan(large, export, plan_of):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(fecha_copia", plan)
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
-    assert Path(scratch_folder(session_with(spark, {CHECKPOINT_SETTING: str(tmp_path)}), "x")).parent == tmp_path
+def test_scratch_space_lies_in_the_shared_folder(spark):
+    assert Path(scratch_folder(spark, "x")).parent == Path(spark.conf.get(CHECKPOINT_SETTING))
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+def test_only_a_local_session_falls_back_on_a_local_folder(spark, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert [str(Path(scratch_folder(spark, "x")).parent)] == chosen
+
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(StoreError, match=CHECKPOINT_SETTING):
         scratch_folder(spark, "x")

@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from strata.queries.catalog import all_queries, sql_of
-from strata.queries.inputs import TABLES
 from tests.odd_tables import odd_rows, run_sql, write_export
 from tests.support import as_multiset, session_with
 

@@ -47,7 +47,7 @@ def crash_after_publishing(monkeypatch, table_name, start):
     ],
     ids=["newest", "routing", "quality", "alerts"],
 )
-def test_row_streams_resume_without_loss_or_repeats(spark, tmp_path, monkeypatch, export, job_type, source, crash_at, sql):
+def test_row_streams_resume_after_a_crash(spark, tmp_path, monkeypatch, export, job_type, source, crash_at, sql):
     rows, schema = random.Random(1).sample(ODD[source], len(ODD[source])), inputs.TABLES[source]
     incoming, job = str(tmp_path / "incoming"), job_type(spark, str(tmp_path / "job"))
 

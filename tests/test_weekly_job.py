@@ -171,7 +171,8 @@ def test_a_failure_while_writing_final_leaves_int_unchanged(spark, store, delive
     store.intermediate.append(frame(spark, [merged_call("z")], schemas.INT))
     monkeypatch.setattr(store.final, "write", fail)
     assert run(store, deliver(1, [call("a")])) == ("ERROR", 1, 0, 0)
-    assert (values(store.intermediate, "id"), values(store.logs, "error")) == ([("z",)], [("made up: the disk is full",)])
+    assert values(store.intermediate, "id") == [("z",)]
+    assert values(store.logs, "error") == [("made up: the disk is full",)]
 
 
 def test_a_failure_to_log_only_warns(store, deliver, monkeypatch, caplog):
