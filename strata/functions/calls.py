@@ -46,7 +46,7 @@ def alternative_alleles() -> Column:
 
 def info_value(name: str) -> Column:
     """The value of the first `info` entry called `name`, null or empty if there is none."""
-    return F.regexp_extract("info", rf"(?:\A|;){name}=([^;]*)", 1)
+    return F.regexp_extract("info", rf"{name}=(?<![^;]{name}=)([^;]*)", 1)
 
 
 def sample_value(name: str) -> Column:

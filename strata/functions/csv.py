@@ -30,12 +30,8 @@ def field_value_sql(field: str) -> str:
 
 
 def join_fields(names: Iterable[str]) -> Column:
-    """Text columns as one record, quoted where needed, with null as an empty field."""
-    fields = (
-        f"""if(`{name}` RLIKE '[",\\r\\n{BYTE_ORDER_MARK}]',"""
-        f""" concat('"', replace(`{name}`, '"', '""'), '"'), coalesce(`{name}`, ''))"""
-        for name in names
-    )
+    """Text columns as one record of quoted fields, with null as an empty field."""
+    fields = (f"""coalesce('"' || replace(`{name}`, '"', '""') || '"', '')""" for name in names)
     return F.concat_ws(",", *map(F.expr, fields))
 
 

@@ -7,6 +7,8 @@ that no site should send (`1d`, `0x1p3`, control characters), so a pattern guard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.keys import names_where
+
 # Type and accepted spellings of each numeric column; ASCII white space around a value is ignored.
 NUMBER_FORMATS = {
     "pos": ("bigint", r"[+-]?[0-9]++"),
@@ -14,31 +16,34 @@ NUMBER_FORMATS = {
 }
 
 
+def _is_spelled_right(name: str) -> Column:
+    return F.col(name).rlike(rf"(?i)\A\s*+(?:{NUMBER_FORMATS[name][1]})\s*+\z")
+
+
 def as_number(name: str) -> Column:
     """Column `pos` or `qual` as a number, null if it is null or bad."""
-    number_type, spelling = NUMBER_FORMATS[name]
-    text = F.col(name)
-    return F.when(text.rlike(rf"(?i)\A\s*+(?:{spelling})\s*+\z"), text.try_cast(number_type))
+    return F.when(_is_spelled_right(name), F.col(name).try_cast(NUMBER_FORMATS[name][0]))
 
 
 def is_bad_number(name: str) -> Column:
-    return F.isnotnull(name) & F.isnull(as_number(name))
+    # A double cannot overflow, so its spelling decides and the costly cast is saved.
+    is_good = _is_spelled_right(name) if NUMBER_FORMATS[name][0] == "double" else F.isnotnull(as_number(name))
+    return F.isnotnull(name) & ~is_good
+
+
+def has_bad_number() -> Column:
+    return is_bad_number("pos") | is_bad_number("qual")
 
 
 def bad_columns() -> Column:
     """`pos`, `qual` or `pos,qual` for a row with bad numbers, else null."""
-    names = F.concat_ws(",", *(F.when(is_bad_number(name), name) for name in NUMBER_FORMATS))
-    return F.nullif(names, F.lit(""))
+    return F.when(has_bad_number(), names_where({name: is_bad_number(name) for name in NUMBER_FORMATS}))
 
 
 def bad_number_message() -> Column:
     """An error message that names a row's first bad number, null if it has none."""
-    return F.coalesce(
-        *(
-            F.when(is_bad_number(name), F.format_string(f"Bad number in {name}: '%s'", name))
-            for name in NUMBER_FORMATS
-        )
-    )
+    messages = {name: F.format_string(f"Bad number in {name}: '%s'", name) for name in NUMBER_FORMATS}
+    return F.coalesce(*(F.when(is_bad_number(name), message) for name, message in messages.items()))
 
 
 def is_finite(number: Column) -> Column:
@@ -53,6 +58,4 @@ def typed(calls: DataFrame) -> DataFrame:
 
 def cast_numbers(calls: DataFrame) -> DataFrame:
     """A cheaper `typed` for calls that are known to hold no bad number."""
-    return calls.withColumns(
-        {name: F.col(name).cast(number_type) for name, (number_type, _) in NUMBER_FORMATS.items()}
-    )
+    return calls.withColumns({name: F.col(name).cast(kind) for name, (kind, _) in NUMBER_FORMATS.items()})

@@ -47,7 +47,7 @@ def _finite_qual() -> Column:
 
 def _measurements() -> dict[str, Column]:
     def number(text: Column) -> Column:
-        return F.regexp_extract(text, r"\A[0-9]{1,18}(?:\.[0-9]++)?\z", 0).try_cast("double")
+        return F.nullif(F.regexp_extract(text, r"\A[0-9]{1,18}(?:\.[0-9]++)?\z", 0), F.lit("")).cast("double")
 
     return {
         "depth": F.coalesce(number(info_value("DP")), number(sample_value("DP"))),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.calls import has_passed
 from strata.functions.keys import is_keyless, key_hash
-from strata.functions.numbers import as_number, bad_columns, is_finite
+from strata.functions.numbers import as_number, has_bad_number, is_finite
 from strata.functions.times import date_of
 from strata.reports.runs import with_loading_run
 from strata.schemas import PAYLOAD
@@ -42,7 +42,7 @@ def load_measures(raw: DataFrame, logs: DataFrame) -> DataFrame:
         F.greatest(1 - distinct_keys / F.count("*"), F.lit(0.0)).alias("duplicate_share"),
         F.expr(f"avg({null_cells}) / {len(PAYLOAD)}").alias("null_share"),
         (F.count_if(is_keyless()) / F.count("*")).alias("keyless_share"),
-        (F.count(bad_columns()) / F.count("*")).alias("bad_number_share"),
+        (F.count_if(has_bad_number()) / F.count("*")).alias("bad_number_share"),
         (F.count_if(has_passed()) / F.count("*")).alias("pass_share"),
         F.percentile_approx(F.when(is_finite(qual), qual), 0.5, 1_000).alias("median_qual"),
     )

@@ -10,8 +10,9 @@ from strata.operators.skew import find_hot_keys
 from strata.schemas import KEY
 from strata.session import checkpoint
 
-# A column of `upsert`'s result. Where it is true, no other row of the result has the row's key.
-IS_UNIQUE = "is_unique"
+# Two flags that follow the target's columns in the result of `upsert`. The first says that a row has the
+# source's values. Where the second is true, no other row of the result has the same key.
+FROM_SOURCE, IS_UNIQUE = MERGE_FLAGS = ("from_source", "is_unique")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY, only_if: Column | None = None) -> DataFrame:
@@ -22,8 +23,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY, only
     - Other source rows are inserted and other target rows stay.
     - A key that holds a null matches nothing, so its source row is inserted by every merge.
 
-    `IS_UNIQUE` follows the target's columns; it needs no shuffle beyond that of the join. Target rows
-    of hot keys are not shuffled at all, as their few source rows are broadcast to them.
+    Each side is shuffled once. Target rows of hot keys are not shuffled at all, as their few source
+    rows are broadcast to them.
     """
 
     def merge(old: DataFrame, new: DataFrame, how: str, repeated: Column) -> DataFrame:
@@ -37,7 +38,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY, only
             .alias("old")
             .join(new.withColumn("_in_source", F.lit(True)).alias("new"), same_key, how)
             .withColumn("_take_new", take_new)
-            .selectExpr(*values, f"_repeated IS NOT TRUE AS {IS_UNIQUE}")
+            .selectExpr(*values, f"_take_new AS {FROM_SOURCE}", f"_repeated IS NOT TRUE AS {IS_UNIQUE}")
             .withColumn(IS_UNIQUE, F.col(IS_UNIQUE) & is_complete(keys))
         )
 
@@ -49,5 +50,5 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY, only
     return (
         merge(target.where(~hot), source.where(~hot), "full", repeated)
         .unionByName(merge(hot_target, F.broadcast(hot_source), "left", F.lit(True)))
-        .unionByName(inserted.withColumn(IS_UNIQUE, F.lit(False)))
+        .unionByName(inserted.withColumns({FROM_SOURCE: F.lit(True), IS_UNIQUE: F.lit(False)}))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.errors import BadNumberError, RefusedFileError
 from strata.functions.csv import BYTE_ORDER_MARK, field_value_sql, split_fields
-from strata.functions.numbers import NUMBER_FORMATS, bad_number_message, is_bad_number
+from strata.functions.numbers import NUMBER_FORMATS, bad_number_message, has_bad_number, is_bad_number
 from strata.functions.text import has_text, without_null_markers
 from strata.operators.skew import broadcast_if_small
 from strata.schemas import DELIVERED, KEY
@@ -74,7 +74,7 @@ def bind_records(headers: DataFrame, records: DataFrame) -> DataFrame:
 def _row_statistics() -> list[Column]:
     return [
         F.count("*").alias("row_count"),
-        F.min(bad_number_message()).alias("bad_number"),
+        F.bool_or(has_bad_number()).alias("has_bad_number"),
         *(F.expr(f"bool_or({name} IS NULL) AS lacks_{name}") for name in KEY),
     ]
 
@@ -89,8 +89,8 @@ def _row_faults() -> dict[str, Column]:
 def file_verdicts(headers: DataFrame, bound: DataFrame) -> DataFrame:
     """One verdict per file, given its records from `bind_records`.
 
-    `fault` and `error` are null for an accepted file. `bad_number` names a value that will fail
-    a strict merge, if there is one.
+    `fault` and `error` are null for an accepted file. `has_bad_number` tells that the file will
+    fail a strict merge.
     """
     statistics = bound.groupBy("delivery_id").agg(F.bool_or("too_long").alias("too_long"), *_row_statistics())
     fault = _first_that_applies(
@@ -106,10 +106,10 @@ def file_verdicts(headers: DataFrame, bound: DataFrame) -> DataFrame:
     return (
         _layouts(headers)
         .join(statistics, "delivery_id", "left")
-        .fillna({"row_count": 0})
+        .fillna({"row_count": 0, "has_bad_number": False})
         .withColumn("fault", fault)
         .withColumn("error", F.concat(message, detail))
-        .select("delivery_id", "fault", "missing_columns", "row_count", "error", "bad_number")
+        .select("delivery_id", "fault", "missing_columns", "row_count", "error", "has_bad_number")
     )
 
 
@@ -129,13 +129,12 @@ def require_valid_batch(batch: DataFrame) -> int:
     found = batch.agg(*_row_statistics()).withColumn("fault", _first_that_applies(_row_faults())).first()
     if found.fault:
         raise RefusedFileError(FAULT_MESSAGES[found.fault])
-    if found.bad_number:
-        raise BadNumberError(found.bad_number)
+    if found.has_bad_number:
+        require_good_numbers(batch)
     return found.row_count
 
 
 def require_good_numbers(calls: DataFrame) -> None:
     """Raise if any call holds a bad number. Only `pos` and `qual` are read."""
-    is_bad = is_bad_number("pos") | is_bad_number("qual")
-    if found := calls.where(is_bad).select(bad_number_message().alias("message")).orderBy("message").first():
+    if found := calls.where(has_bad_number()).select(bad_number_message().alias("message")).orderBy("message").first():
         raise BadNumberError(found.message)

@@ -4,11 +4,11 @@ Each step takes its target's snapshot before it reads its source, and starts ove
 changes meanwhile. So runs may overlap, and a table never goes back to an older source.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import ConcurrentWriteError
@@ -16,10 +16,10 @@ from strata.functions.keys import is_complete, key_hash
 from strata.functions.numbers import cast_numbers, typed
 from strata.functions.text import without_null_markers
 from strata.functions.times import date_of, moment
-from strata.operators.dedup import newest_per_key
-from strata.operators.merge import IS_UNIQUE, upsert
+from strata.operators.dedup import newest_per_key, ranked
+from strata.operators.merge import FROM_SOURCE, IS_UNIQUE, MERGE_FLAGS, upsert
 from strata.operators.validation import require_good_numbers, require_valid_batch
-from strata.schemas import CALL, COPY_TIME
+from strata.schemas import CALL, COPY_TIME, FLAG, INT, LINEAGE, PAYLOAD, extended
 from strata.sources.store import Store
 from strata.sources.table import Draft, Snapshot, Step, Table, retry_on_conflict
 
@@ -44,15 +44,17 @@ def with_lineage(calls: DataFrame, *runs: Lineage) -> DataFrame:
     return calls.select("*", F.inline(F.when(is_complete(), F.array(every_run[-1])).otherwise(F.array(*every_run))))
 
 
-def current_calls(raw: DataFrame, lenient: bool = False) -> DataFrame:
-    """The newest typed row of each key.
-
-    A bad number raises `BadNumberError`, even in a row that would lose. With `lenient` it becomes null.
-    """
+def typed_calls(raw: DataFrame, lenient: bool = False) -> DataFrame:
+    """RAW rows with their numbers typed. A bad one raises `BadNumberError`, or with `lenient` becomes null."""
     if lenient:
-        return newest_per_key(typed(raw))
+        return typed(raw)
     require_good_numbers(raw)
-    return newest_per_key(cast_numbers(raw))
+    return cast_numbers(raw)
+
+
+def current_calls(raw: DataFrame, lenient: bool = False) -> DataFrame:
+    """The newest typed row of each key. A bad number counts even in a row that would lose."""
+    return newest_per_key(typed_calls(raw, lenient))
 
 
 def merge_history(store: Store, lineage: Lineage, lenient: bool = False) -> int:
@@ -81,33 +83,32 @@ def rebuild_final(store: Store) -> int:
 
 
 def merge_and_rebuild(store: Store, *runs: Lineage, lenient: bool = False) -> int:
-    """`merge_history` for each of `runs` and then `rebuild_final`, for little more than the cost of one merge.
+    """Have the effect of `merge_history` for each of `runs` and then of `rebuild_final`; return FINAL's row count.
 
-    Returns FINAL's row count.
+    It takes one merge however many runs there are, and usually reads only the new part of RAW.
     """
-    return merge_into_layers(store, lambda: current_calls(store.raw.read(), lenient), runs)
 
+    def attempt() -> int:
+        layers, raw = _Layers(store), store.raw.snapshot()
+        target, winners = _merge_inputs(store, layers.intermediate, raw, lenient)
+        source, merged = with_lineage(winners, *runs), _MergedRaw(raw.folders, raw.linked, lenient)
+        if len(runs) == 1 and not layers.intermediate.has_data:
+            return layers.fill(source, merged)
+        return layers.replace(upsert(target, source), merged)
+
+    return retry_on_conflict(attempt)
 
-def merge_into_layers(
-    store: Store, read_source: Callable[[], DataFrame], runs: Sequence[Lineage] = (), only_if: Column | None = None
-) -> int:
-    """Upsert a source with one row per key into INT, replace FINAL and return FINAL's row count.
 
-    The source is stamped by `runs` if any are given. Nearly all keys have just one row in INT. Those
-    rows get folders of their own, which FINAL shares, so only the few others are deduplicated and
-    written a second time. Both tables are written in full before either changes.
-    """
+def merge_newer(store: Store, calls: DataFrame) -> int:
+    """Upsert typed calls with their own lineage where they are newer, replace FINAL and return its row count."""
+    source = newest_per_key(calls.select(*INT.names))
+    is_newer = ranked(PAYLOAD + LINEAGE, alias="new") < ranked(PAYLOAD + LINEAGE, alias="old")
 
     def attempt() -> int:
-        bases = store.intermediate.snapshot(), store.final.snapshot()
-        source = with_lineage(read_source(), *runs) if runs else read_source()
-        if not bases[0].has_data and len(runs) <= 1:
-            return _publish_as_both(store, source, bases)
-        rows = upsert(store.intermediate.read(bases[0]), source, only_if=only_if)
-        merged = store.intermediate.write(rows, part=F.col(IS_UNIQUE), unique_rows=F.count_if(IS_UNIQUE))
-        winners = store.final.write(newest_per_key(merged.only(False).read()))
-        final_rows = merged.measured["unique_rows"] + winners.row_count
-        return _publish_layers(store, bases, merged, merged.only(True) + winners, final_rows)
+        layers = _Layers(store)
+        if not layers.intermediate.has_data:
+            return layers.fill(source)
+        return layers.replace(upsert(store.intermediate.read(layers.intermediate), source, only_if=is_newer))
 
     return retry_on_conflict(attempt)
 
@@ -119,27 +120,74 @@ def refresh_from_raw(store: Store, lineage: Lineage, lenient: bool = False) -> i
     """
 
     def attempt() -> int:
-        bases = store.intermediate.snapshot(), store.final.snapshot()
-        return _publish_as_both(store, with_lineage(current_calls(store.raw.read(), lenient), lineage), bases)
+        layers, raw = _Layers(store), store.raw.snapshot()
+        source = with_lineage(current_calls(store.raw.read(raw), lenient), lineage)
+        return layers.fill(source, _MergedRaw(raw.folders, raw.linked, lenient))
 
     return retry_on_conflict(attempt)
 
 
-def _publish_as_both(store: Store, unique_calls: DataFrame, bases: tuple[Snapshot, Snapshot]) -> int:
-    draft = store.intermediate.write(unique_calls)
-    return _publish_layers(store, bases, draft, draft, draft.row_count)
+class _MergedRaw(NamedTuple):
+    """The notes on a version of INT that was made by merging all of a version of RAW."""
+
+    folders: list[str]
+    linked: list[str]
+    lenient: bool
 
+    def covers_start_of(self, raw: Snapshot, lenient: bool) -> bool:
+        """Whether RAW has only grown since, and nothing was let through that a merge must now refuse."""
+        return self.linked == raw.linked and set(self.folders) <= set(raw.folders) and (lenient or not self.lenient)
 
-def _publish_layers(
-    store: Store, bases: tuple[Snapshot, Snapshot], intermediate: Draft, final: Draft, final_rows: int
-) -> int:
-    store.intermediate.replace(intermediate, bases[0])
-    try:
-        store.final.replace(final, bases[1])
-    except ConcurrentWriteError:
-        # The merge has taken effect and must not be repeated.
-        return rebuild_final(store)
-    return final_rows
+
+def _merge_inputs(store: Store, intermediate: Snapshot, raw: Snapshot, lenient: bool) -> tuple[DataFrame, DataFrame]:
+    """The target of a merge, and RAW's newest row of each key as its source.
+
+    If INT is as the last merge left it and RAW has only grown since, the earlier winners are in INT
+    and just the new rows need to compete with them. An earlier winner that is alone with its key is
+    then left out of the target: to overwrite it and to insert it anew come to the same.
+    """
+    last = _MergedRaw(**intermediate.notes) if intermediate.notes else None
+    if last is None or not last.covers_start_of(raw, lenient):
+        return store.intermediate.read(intermediate), current_calls(store.raw.read(raw), lenient)
+
+    stored = store.intermediate.scan(intermediate.folders, schema=extended(INT, **dict.fromkeys(MERGE_FLAGS, FLAG)))
+    added = typed_calls(store.raw.scan(sorted(set(raw.folders).difference(last.folders))), lenient)
+    winners = newest_per_key(stored.where(FROM_SOURCE).select(*CALL).unionByName(added))
+    return stored.where(f"NOT ({FROM_SOURCE} AND {IS_UNIQUE})").drop(*MERGE_FLAGS), winners
+
+
+class _Layers:
+    """INT and FINAL as a job finds them, to be replaced together. Both are written before either changes."""
+
+    def __init__(self, store: Store):
+        self.store, self.intermediate, self.final = store, store.intermediate.snapshot(), store.final.snapshot()
+
+    def fill(self, source: DataFrame, merged: _MergedRaw | None = None) -> int:
+        """Make both tables the same files, which hold a source with one row per key."""
+        rows = source.withColumns({FROM_SOURCE: F.lit(True), IS_UNIQUE: is_complete()})
+        draft = self.store.intermediate.write(rows, extra=MERGE_FLAGS)
+        return self._publish(draft, draft, draft.row_count, merged)
+
+    def replace(self, upserted: DataFrame, merged: _MergedRaw | None = None) -> int:
+        """Store the result of `upsert` as INT, and its newest row per key as FINAL.
+
+        Nearly all keys have just one row. Those rows get folders of their own, which the two tables
+        share, so only the few others are deduplicated and written a second time.
+        """
+        is_unique = F.col(IS_UNIQUE)
+        draft = self.store.intermediate.write(upserted, is_unique, MERGE_FLAGS, unique_rows=F.count_if(is_unique))
+        winners = self.store.final.write(newest_per_key(draft.only(False).read().drop(*MERGE_FLAGS)))
+        final_rows = draft.measured["unique_rows"] + winners.row_count
+        return self._publish(draft, draft.only(True) + winners, final_rows, merged)
+
+    def _publish(self, intermediate: Draft, final: Draft, final_rows: int, merged: _MergedRaw | None) -> int:
+        self.store.intermediate.replace(intermediate, self.intermediate, notes=merged and merged._asdict())
+        try:
+            self.store.final.replace(final, self.final)
+        except ConcurrentWriteError:
+            # The merge has taken effect and must not be repeated.
+            return rebuild_final(self.store)
+        return final_rows
 
 
 def apply_changes(

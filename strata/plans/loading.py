@@ -51,7 +51,7 @@ def read_and_validate(store: Store, header_lines: Mapping[Delivery, str]) -> Int
     rows = bind_records(headers, records).withColumnRenamed("fetched_at", COPY_TIME)
     draft = store.raw.write(rows, F.col("delivery_id"), extra=[*LINEAGE, "delivery_id", "too_long"], clustered=True)
     found = {
-        row.delivery_id: Verdict(row.fault, row.error, row.row_count, row.bad_number)
+        row.delivery_id: Verdict(row.fault, row.error, row.row_count, row.has_bad_number)
         for row in file_verdicts(headers, draft.read()).collect()
     }
     return Intake({delivery: found[number] for number, delivery in enumerate(header_lines)}, draft)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import ConcurrentWriteError, StoreError
-from strata.functions.numbers import bad_columns, typed
+from strata.functions.numbers import bad_columns, has_bad_number, typed
 from strata.functions.times import date_of, moment
 from strata.operators.dedup import ranked, unranked
 from strata.operators.skew import join_null_safe, lookup_join, repeat_rows
@@ -41,7 +41,7 @@ def _move_out(raw: Table, base: Snapshot, days: Days, rows: DataFrame, leaves: C
 def quarantine_bad_numbers(store: Store) -> int:
     """Move the rows with a bad number from RAW to `store.bad_rows`, and return how many there were."""
     base = store.raw.snapshot()
-    days = store.raw.days_of(store.raw.read(base).where(F.isnotnull(bad_columns())))
+    days = store.raw.days_of(store.raw.read(base).where(has_bad_number()))
     if not days:
         return 0
     rows = store.raw.read(base, days).withColumn("bad_columns", bad_columns())

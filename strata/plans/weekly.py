@@ -1,7 +1,7 @@
 """The weekly job: archive, validate, append to RAW, merge into INT, rebuild FINAL and log.
 
 Each table changes atomically, but no transaction spans them. A run that fails after its append
-leaves its rows in RAW, and the next successful run merges them, because a merge reads all of RAW.
+leaves its rows in RAW, and the next successful run merges them, because a merge covers all of RAW.
 """
 
 import logging
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.errors import StoreError
 from strata.operators.multiset import stacked
+from strata.operators.validation import require_good_numbers
 from strata.plans.audit import RunReport, append_logs
 from strata.plans.layers import Lineage, merge_and_rebuild
 from strata.plans.loading import Intake, read_and_validate
@@ -60,14 +61,13 @@ def run_backlog(
         store.require()
         intake = receive(store, runs)
         accepted = [runs[delivery] for delivery in intake.accepted]
-        if clean := list(takewhile(lambda run: lenient or not intake.verdicts[run.delivery].bad_number, accepted)):
+        if clean := list(takewhile(lambda run: lenient or not intake.verdicts[run.delivery].has_bad_number, accepted)):
             with _failing(clean):
                 _load_and_merge(store, intake, clean, lenient, stop)
-        # Once a bad number is in RAW every merge fails, so there is no need to try.
+        # Once a bad number is in RAW every merge fails, so its error fails all remaining runs.
         if stalled := accepted[len(clean) :]:
             _append(store, intake, stalled)
-            for run in stalled:
-                run.fail(intake.verdicts[stalled[0].delivery].bad_number)
+            require_good_numbers(intake.rows([stalled[0].delivery]).read())
     try:
         append_logs(store, runs.values())
     except Exception as error:

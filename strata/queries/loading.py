@@ -60,7 +60,7 @@ FROM verdicts
 def delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each waiting file's verdict: accepted, or the first check that it fails."""
     headers, records = inputs.waiting_tables(spark, data_dir)
-    return file_verdicts(headers, bind_records(headers, records)).drop("bad_number")
+    return file_verdicts(headers, bind_records(headers, records)).drop("has_bad_number")
 
 
 DELIVERY_ARCHIVE_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import is_complete, key_hash
-from strata.functions.numbers import bad_columns
+from strata.functions.numbers import has_bad_number
 from strata.functions.times import date_of
 from strata.operators.multiset import stacked
 from strata.schemas import COPY_TIME, KEY
@@ -91,7 +91,7 @@ def integrity(raw: DataFrame, intermediate: DataFrame, final: DataFrame) -> Data
     """One row per check of `INTEGRITY_CHECKS`, with the keys that it `found`. One shuffle serves them all."""
     rows = stacked(
         [
-            raw.select(*KEY, COPY_TIME, F.lit("raw").alias("layer"), F.isnotnull(bad_columns()).alias("is_bad")),
+            raw.select(*KEY, COPY_TIME, F.lit("raw").alias("layer"), has_bad_number().alias("is_bad")),
             intermediate.select(*KEY, COPY_TIME, F.lit("int").alias("layer")),
             final.select(*KEY, COPY_TIME, F.lit("final").alias("layer")),
         ]

@@ -60,7 +60,7 @@ class Verdict:
     fault: str | None
     error: str | None
     row_count: int = 0
-    bad_number: str | None = None
+    has_bad_number: bool = False
 
 
 def read_headers(

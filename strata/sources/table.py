@@ -71,13 +71,15 @@ class Snapshot:
     """One version of a table; version -1 is a table that does not exist yet.
 
     `folders` are the table's daily folders, `linked` are outside Parquet paths that it reads in
-    place, and `progress` is the last step of each job that it contains.
+    place, and `progress` is the last step of each job that it contains. `notes` are what the writer
+    knew about this very version; the next one does not inherit them.
     """
 
     version: int = -1
     folders: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     @property
     def has_data(self) -> bool:
@@ -234,6 +236,7 @@ class Table:
         base: Snapshot | None = None,
         days: Days | None = None,
         steps: Collection[Step] = (),
+        notes: dict | None = None,
     ) -> Draft:
         """Put `rows` in place of the whole table, or of some days.
 
@@ -245,7 +248,7 @@ class Table:
         kept = [] if days is None else [folder for folder in base.folders if _day_of(folder) not in days]
         if days is not None and base.linked:
             kept += self.write(self.scan([], base.linked).where(~self._falls_on(days))).folders
-        self._publish(replace(base, folders=kept, linked=[]), draft.folders, steps)
+        self._publish(replace(base, folders=kept, linked=[]), draft.folders, steps, notes)
         return draft
 
     def drop_days(self, days: Days, base: Snapshot | None = None) -> None:
@@ -271,11 +274,14 @@ class Table:
         listed = ", ".join(f"DATE '{day}'" for day in days if day) or "NULL"
         return F.expr(f"if({self.time} IS NULL, {None in days}, (date({self.time}) IN ({listed})) IS TRUE)")
 
-    def _publish(self, base: Snapshot, folders: Iterable[str] = (), steps: Collection[Step] = ()) -> None:
+    def _publish(
+        self, base: Snapshot, folders: Iterable[str] = (), steps: Collection[Step] = (), notes: dict | None = None
+    ) -> None:
         """Make `base` and the additions the next version. Of two racing writers only one gets it."""
         if repeated := [step for step in steps if base.contains(step)]:
             raise StoreError(f"Table {self.name} already contains {repeated}")
-        snapshot = Snapshot(base.version + 1, [*base.folders, *folders], base.linked, base.progress | dict(steps))
+        progress = base.progress | dict(steps)
+        snapshot = Snapshot(base.version + 1, [*base.folders, *folders], base.linked, progress, notes or {})
         writer = uuid.uuid4().hex
         text = json.dumps({"writer": writer, "schema": self.schema.simpleString(), "snapshot": asdict(snapshot)})
         pending, target = f"{self._versions}/_{writer}", f"{self._versions}/{snapshot.version:010d}"

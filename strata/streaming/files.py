@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.numbers import typed
-from strata.operators.dedup import newest_per_key, ranked
 from strata.plans.audit import RunReport, append_logs
-from strata.plans.layers import merge_into_layers
+from strata.plans.layers import merge_newer
 from strata.plans.loading import Intake
 from strata.plans.weekly import count_new_keys, new_runs, receive, report_success
-from strata.schemas import LINEAGE, PAYLOAD, TIME, schema_of
+from strata.schemas import LINEAGE, TIME, schema_of
 from strata.sources.deliveries import Delivery
 from strata.sources.files import FileSystem, literal_path
 from strata.sources.store import Store
@@ -82,7 +81,5 @@ def _load_and_merge(store: Store, intake: Intake, runs: Sequence[RunReport]) ->
         run.raw_rows = intake.verdicts[run.delivery].row_count
 
     new_keys = count_new_keys(intake, intake.accepted, [store.final])
-    source = newest_per_key(typed(intake.rows(intake.accepted).read()).select(*store.intermediate.schema.names))
-    is_newer = ranked(PAYLOAD + LINEAGE, alias="new") < ranked(PAYLOAD + LINEAGE, alias="old")
-    final_rows = merge_into_layers(store, lambda: source, only_if=is_newer)
+    final_rows = merge_newer(store, typed(intake.rows(intake.accepted).read()))
     report_success(runs, new_keys, store.raw.count(), final_rows)

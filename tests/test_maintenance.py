@@ -1,11 +1,11 @@
-"""What the merges and maintenance jobs leave in the store's tables."""
+"""What the maintenance jobs leave in the store's tables."""
 
 import random
 from datetime import datetime
 
 import pytest
 
-from strata import BadNumberError, ConcurrentWriteError, Lineage, RefusedFileError, Store, StoreError, schemas
+from strata import ConcurrentWriteError, Lineage, Store, StoreError, schemas
 from strata.plans import layers, maintenance
 from strata.reports.controls import integrity
 from strata.schemas import COPY_TIME, DELIVERED
@@ -17,42 +17,6 @@ RUN = Lineage("new", "new.csv")
 MIDYEAR = datetime(2025, 7, 1)
 
 
-def test_a_batch_merge_rewrites_only_the_days_of_its_keys(spark, store):
-    store.intermediate.append(frame(spark, [merged_call("a"), merged_call("b", 1), merged_call("c", 9)], schemas.INT))
-    (untouched,) = store.intermediate.read(days=[monday(1).date()]).inputFiles()
-    for _ in range(2):
-        layers.merge_batch(store, frame(spark, [call("a"), call("c"), call("d")], schemas.BATCH), monday(2), RUN)
-        lineage = values(store.intermediate, "id", "ingestion_id")
-        assert lineage == [("a", "new"), ("b", "old"), ("c", "old"), ("d", "new")]
-    assert untouched in store.intermediate.read().inputFiles()
-
-
-@pytest.mark.parametrize(
-    ("batch", "error"),
-    [([], RefusedFileError), ([call("N/A")], RefusedFileError), ([call("a", pos="1e5")], BadNumberError)],
-)
-def test_an_invalid_batch_is_not_merged(spark, store, batch, error):
-    with pytest.raises(error):
-        layers.merge_batch(store, frame(spark, batch, schemas.BATCH), monday(2), RUN)
-    assert store.intermediate.snapshot().version == 0
-
-
-@pytest.mark.parametrize("job", [layers.merge_history, layers.merge_and_rebuild, layers.refresh_from_raw])
-def test_a_bad_number_in_a_losing_row_is_named_and_replaces_nothing(spark, store, job):
-    store.raw.append(frame(spark, [call("a", qual="12,5"), call("a", 1)]))
-    with pytest.raises(BadNumberError, match="qual: '12,5'"):
-        job(store, RUN)
-    assert store.intermediate.snapshot().version == store.final.snapshot().version == 0
-
-
-def test_a_refresh_does_not_read_the_damaged_tables(spark, store, tmp_path):
-    store.raw.append(frame(spark, [call("a")]))
-    for table in (store.intermediate, store.final):
-        table.link(str(tmp_path / "lost"))
-    assert layers.refresh_from_raw(store, RUN) == 1
-    assert records(store.intermediate) == records(store.final) == [merged_call("a", **RUN._asdict())]
-
-
 def test_a_repair_loses_no_row(spark, store):
     store.raw.append(frame(spark, ODD["stalled_raw"]))
     assert maintenance.repair_and_resume(store, RUN) == store.bad_rows.count() > 0

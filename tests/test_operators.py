@@ -12,7 +12,7 @@ from strata.operators import skew
 from strata.operators.bloom import screen_keys, write_key_filter
 from strata.operators.components import connected_components
 from strata.operators.dedup import newest_per_key, ranked, unranked
-from strata.operators.merge import IS_UNIQUE, upsert
+from strata.operators.merge import FROM_SOURCE, IS_UNIQUE, upsert
 from strata.operators.multiset import surplus, unseen
 from strata.schemas import KEY, LINEAGE, LONG, PAYLOAD, schema_of
 from strata.session import local_table
@@ -71,13 +71,14 @@ def test_upsert_equals_sql_merge(session, condition):
     merged = records(upsert(target, source, only_if=F.expr(condition)))
     copies = Counter(map(key_of, merged))
     assert {copies[key_of(row)] for row in merged if row.pop(IS_UNIQUE)} == {1}
+    assert as_multiset(row for row in merged if row.pop(FROM_SOURCE)).keys() <= as_multiset(records(source)).keys()
     assert as_multiset(merged) == as_multiset(expected)
 
 
 def test_upsert_lets_nulls_and_older_rows_overwrite(spark):
     target, source = [merged_call("a", 5)], [merged_call("a", 1, qual=None)]
     merged = upsert(frame(spark, target, schemas.INT), frame(spark, source, schemas.INT))
-    assert records(merged.drop(IS_UNIQUE)) == source
+    assert records(merged.drop(FROM_SOURCE, IS_UNIQUE)) == source
 
 
 def test_lookups_and_group_totals(session):

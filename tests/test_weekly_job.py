@@ -153,10 +153,10 @@ def test_a_run_that_is_overtaken_loses_and_doubles_nothing(spark, store, deliver
     store.raw.append(frame(spark, [call(None)]))
     table = store.layers[layer]
 
-    def let_another_run_pass(*arguments):
+    def let_another_run_pass(*arguments, **options):
         monkeypatch.undo()
         assert run(Store(spark, store.root), deliver(2, [call("b")])) == ("SUCCESS", 1, 3, 0)
-        return table.replace(*arguments)
+        return table.replace(*arguments, **options)
 
     monkeypatch.setattr(table, "replace", let_another_run_pass)
     assert run(store, deliver(1, [call("a")])) == ("SUCCESS", 1, 3, 0)
