@@ -1,12 +1,15 @@
 """Samples that hold nearly the same variants, and so were probably sent twice under two names.
 
 Common variants are shared by most samples, so joining samples on all their ids would pair everyone
-with everyone. Candidates are narrowed down in three steps and then checked exactly:
+with everyone. Candidates are narrowed down step by step and then checked exactly:
 
 1. Samples with equal sets of ids are represented by one of them, their *leader*.
 2. Two similar sets must share one of their rarest ids (prefix filtering; Chaudhuri, Ganti and
-   Kaushik, ICDE 2006). This misses nothing.
+   Kaushik, ICDE 2006).
 3. Where even such an id is shared by a crowd, MinHash bands propose the candidates among the crowd.
+   This is the only step that can miss a pair.
+4. Each id flips one bit of its sample's *signature*. Two sets differ in at least as many ids as their
+   signatures differ in bits (Sandes, Teodoro and Melo, Information Systems 88, 2020).
 """
 
 import math
@@ -16,24 +19,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import has_named_id
-from strata.operators.skew import every_salt, find_hot_keys, salt, with_group_total
-from strata.session import checkpoint
+from strata.operators.skew import broadcast_if_small, every_salt, find_hot_keys, salt, with_group_total
+from strata.session import checkpoint, checkpoint_and_measure
 
 # More samples than this on one id are a crowd.
 CROWD = 64
 # The chance that MinHash misses a pair that is only just similar enough.
 MISS_RATE = 0.002
-
-_FINGERPRINT = ("size", "fingerprint")
+SIGNATURE_WORDS = 2
 
 
 def _with_leaders(members: DataFrame, min_ids: int) -> DataFrame:
-    """Each large enough sample with its `size` and `leader`. Sets are compared by a 128-bit fingerprint."""
+    """Each large enough sample with its `leader` and its `summary`, which holds its size and signature.
+
+    Sets count as equal if their sizes, signatures and 64-bit fingerprints are.
+    """
+    words = (
+        f"bit_xor(if(pmod(hash(id), {SIGNATURE_WORDS}) = {word}, shiftleft(1L, hash(id, 1)), 0))"
+        for word in range(SIGNATURE_WORDS)
+    )
     sets = members.groupBy("muestra").agg(
-        F.count("*").alias("size"),
-        F.expr("struct(bit_xor(xxhash64(1, id)), bit_xor(xxhash64(2, id))) AS fingerprint"),
+        F.expr(f"struct(count(*) AS size, array({', '.join(words)}) AS signature) AS summary"),
+        F.expr("bit_xor(xxhash64(id)) AS fingerprint"),
     )
-    return with_group_total(sets.where(F.col("size") >= min_ids), _FINGERPRINT, "leader", F.min("muestra"))
+    large = checkpoint(sets.where(F.col("summary.size") >= min_ids))
+    return with_group_total(large, ["summary", "fingerprint"], "leader", F.min("muestra")).drop("fingerprint")
 
 
 def _rarest_ids(members: DataFrame, leaders: DataFrame, hot: Column | None, threshold: Fraction) -> DataFrame:
@@ -41,14 +51,14 @@ def _rarest_ids(members: DataFrame, leaders: DataFrame, hot: Column | None, thre
 
     A hot sample is not ranked but keeps all its ids, which can only add candidates.
     """
-    may_differ = F.expr(f"size * {(1 - threshold).numerator} DIV {(1 - threshold).denominator}")
+    may_differ = F.expr(f"summary.size * {(1 - threshold).numerator} DIV {(1 - threshold).denominator}")
     rank = F.row_number().over(Window.partitionBy("muestra", "salt").orderBy("holders", "id"))
     return (
         with_group_total(members, ["id"], "holders", F.count("*"))
-        .join(leaders, ["muestra", "salt"])
+        .join(leaders.hint("merge"), ["muestra", "salt"])
         .withColumn("is_rare", (rank <= may_differ + 1) | (F.lit(False) if hot is None else hot))
         .where("is_rare AND holders > 1")
-        .select(F.xxhash64("id").alias("bucket"), "muestra", "size")
+        .select(F.xxhash64("id").alias("bucket"), "muestra", "summary")
     )
 
 
@@ -62,12 +72,13 @@ def _band_buckets(members: DataFrame, pool: DataFrame, samples: int, threshold:
     bands = math.ceil(math.log(MISS_RATE) / math.log(1 - collides)) if collides < 1 else 1
     minima = ", ".join(f"min(xxhash64(seed, {row}))" for row in range(length))
     return (
-        members.join(pool.hint("merge"), ["muestra", "salt"])
+        members.join(pool.hint("merge"), ["muestra", "salt"], "left_semi")
         .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
         .withColumn("seed", F.xxhash64("id", "band"))
-        .groupBy("muestra", "size", "band")
+        .groupBy("muestra", "band")
         .agg(F.expr(f"xxhash64({minima}) AS bucket"))
-        .select("bucket", "muestra", "size")
+        .join(pool.where("salt = 0").hint("merge"), "muestra")
+        .select("bucket", "muestra", "summary")
     )
 
 
@@ -78,23 +89,48 @@ def _with_crowd(entries: DataFrame) -> DataFrame:
 
 def _bucket_mates(entries: DataFrame) -> DataFrame:
     """The samples that meet in a bucket. A large bucket is cut into tiles, which go to different tasks."""
-    tiles = f"int(ceil(crowd / {CROWD}))"
+    tiles, tile = f"int(ceil(crowd / {CROWD}))", ["bucket", "x", "y"]
     own, every = f"pmod(hash(muestra), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-    first = entries.selectExpr("bucket", f"{own} AS x", f"{every} AS y", "muestra AS muestra_a", "size AS size_a")
-    second = entries.selectExpr("bucket", f"{every} AS x", f"{own} AS y", "muestra AS muestra_b", "size AS size_b")
-    tile = ["bucket", "x", "y"]
+    first = entries.selectExpr("bucket", f"{own} AS x", f"{every} AS y", "muestra AS muestra_a", "summary AS a")
+    second = entries.selectExpr("bucket", f"{every} AS x", f"{own} AS y", "muestra AS muestra_b", "summary AS b")
     return first.join(second.hint("merge"), tile).where("muestra_a < muestra_b").drop(*tile)
 
 
 def _candidates(members: DataFrame, leaders: DataFrame, hot: Column | None, threshold: Fraction) -> DataFrame:
-    rarest = checkpoint(_with_crowd(checkpoint(_rarest_ids(members, leaders, hot, threshold))))
-    entries = rarest.where(F.col("crowd") <= CROWD)
-    crowded = rarest.where(F.col("crowd") > CROWD).select("muestra").distinct()
-    if samples := crowded.count():
-        bands = _band_buckets(members, leaders.join(crowded, "muestra"), samples, threshold)
-        entries = entries.unionByName(_with_crowd(checkpoint(bands)))
-    sizes_fit = f"least(size_a, size_b) * {threshold.denominator} >= greatest(size_a, size_b) * {threshold.numerator}"
-    return _bucket_mates(entries).where(sizes_fit).distinct()
+    """The pairs of leaders that may be similar, with the sum of their `sizes`."""
+    is_crowded = F.col("crowd") > CROWD
+    rarest, measured = checkpoint_and_measure(
+        _with_crowd(checkpoint(_rarest_ids(members, leaders, hot, threshold))),
+        crowded_samples=F.approx_count_distinct(F.when(is_crowded, F.col("muestra"))),
+    )
+    entries = rarest.where(~is_crowded)
+    if samples := measured["crowded_samples"]:
+        pool = leaders.join(rarest.where(is_crowded).select("muestra").distinct(), "muestra")
+        entries = entries.unionByName(_with_crowd(checkpoint(_band_buckets(members, pool, samples, threshold))))
+
+    differing = " + ".join(f"bit_count(a.signature[{word}] ^ b.signature[{word}])" for word in range(SIGNATURE_WORDS))
+    allowed = (1 - threshold) / (1 + threshold)
+    return (
+        _bucket_mates(entries)
+        .withColumn("sizes", F.expr("a.size + b.size"))
+        .where(f"greatest({differing}, abs(a.size - b.size)) * {allowed.denominator} <= sizes * {allowed.numerator}")
+        .select("muestra_a", "muestra_b", "sizes")
+        .distinct()
+    )
+
+
+def _verified(candidates: DataFrame, members: DataFrame, hot: Column | None, threshold: Fraction) -> DataFrame:
+    """The candidates that are similar enough, with the ids in both samples and in either."""
+    pairs = checkpoint(candidates.withColumnRenamed("muestra_a", "muestra").withColumn("salt", every_salt(hot)))
+    return (
+        members.hint("merge")
+        .join(broadcast_if_small(pairs), ["muestra", "salt"])
+        .join(members.selectExpr("muestra AS muestra_b", "id").hint("merge"), ["muestra_b", "id"])
+        .groupBy(F.col("muestra").alias("leader_a"), F.col("muestra_b").alias("leader_b"), "sizes")
+        .agg(F.count("*").alias("shared_ids"))
+        .withColumn("all_ids", F.expr("sizes - shared_ids"))
+        .where(f"shared_ids * {threshold.denominator} >= all_ids * {threshold.numerator}")
+    )
 
 
 def resent_samples(raw: DataFrame, min_ids: int = 10, min_similarity: float = 0.7) -> DataFrame:
@@ -106,26 +142,16 @@ def resent_samples(raw: DataFrame, min_ids: int = 10, min_similarity: float = 0.
     members = checkpoint(raw.where(has_named_id() & F.isnotnull("muestra")).select("muestra", "id").distinct())
     hot = find_hot_keys(members, ["muestra"])
     members = members.withColumn("salt", salt(hot, "id"))
-    samples = checkpoint(_with_leaders(members, min_ids).select("muestra", "size", "leader"))
-    leaders = samples.where("muestra = leader").select("muestra", "size", every_salt(hot).alias("salt"))
-
-    similar_leaders = (
-        _candidates(members, leaders, hot, threshold)
-        .withColumnRenamed("muestra_a", "muestra")
-        .withColumn("salt", every_salt(hot))
-        .join(members, ["muestra", "salt"])
-        .join(members.selectExpr("muestra AS muestra_b", "id"), ["muestra_b", "id"])
-        .groupBy(F.col("muestra").alias("leader_a"), F.col("muestra_b").alias("leader_b"), "size_a", "size_b")
-        .agg(F.count("*").alias("shared_ids"))
-        .withColumn("all_ids", F.expr("size_a + size_b - shared_ids"))
-        .where(f"shared_ids * {threshold.denominator} >= all_ids * {threshold.numerator}")
-    )
+    samples = checkpoint(_with_leaders(members, min_ids))
+    leaders = samples.where("muestra = leader").select("muestra", "summary", every_salt(hot).alias("salt"))
+
     similar = (
-        similar_leaders.join(samples.selectExpr("leader AS leader_a", "muestra AS a"), "leader_a")
+        _verified(_candidates(members, leaders, hot, threshold), members, hot, threshold)
+        .join(samples.selectExpr("leader AS leader_a", "muestra AS a"), "leader_a")
         .join(samples.selectExpr("leader AS leader_b", "muestra AS b"), "leader_b")
         .selectExpr("least(a, b) AS muestra_a", "greatest(a, b) AS muestra_b", "shared_ids", "all_ids")
     )
     equal = _bucket_mates(_with_crowd(samples.withColumnRenamed("leader", "bucket"))).selectExpr(
-        "muestra_a", "muestra_b", "size_a AS shared_ids", "size_a AS all_ids"
+        "muestra_a", "muestra_b", "a.size AS shared_ids", "a.size AS all_ids"
     )
     return similar.unionByName(equal).selectExpr("* EXCEPT (all_ids)", "shared_ids / all_ids AS similarity")

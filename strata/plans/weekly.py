@@ -80,8 +80,8 @@ def run_backlog(
 def new_runs(deliveries: Iterable[Delivery]) -> dict[Delivery, RunReport]:
     """A blank report per delivery, by time of fetching and then in the given order."""
     ordered = sorted(deliveries, key=lambda delivery: delivery.fetched_at)
-    if len({delivery.ingestion_id for delivery in ordered}) < len(ordered):
-        raise ValueError("Every delivery needs an ingestion_id of its own")
+    if len({delivery.archive_path for delivery in ordered}) < len(ordered):
+        raise ValueError("Deliveries of one day need different ingestion ids, which name their archived files")
     return {delivery: RunReport(delivery) for delivery in ordered}
 
 
