@@ -24,6 +24,8 @@ from strata.session import build_session
 from strata.sources.deliveries import Delivery
 from strata.sources.store import Store
 from strata.streaming import files
+from strata.streaming.rows import ErrorAlerts
+from strata.streaming.runner import log_stream
 
 
 def _print(**fields: object) -> None:
@@ -59,7 +61,10 @@ def run(store: Store, options: argparse.Namespace) -> bool:
     if options.id and len(options.paths) > 1:
         raise StoreError("--id names the run of one file")
     deliveries = [Delivery.of(path, options.id, options.at) for path in options.paths]
-    reports = weekly.run_backlog(store, deliveries, lenient=options.lenient)
+    if options.incremental:
+        reports = files.ingest(store, deliveries)
+    else:
+        reports = weekly.run_backlog(store, deliveries, lenient=options.lenient)
     for report in reports:
         _print(**report.summary())
     return any(report.status == ERROR for report in reports)
@@ -77,6 +82,14 @@ def watch(store: Store, options: argparse.Namespace) -> None:
     files.watch(store, options.landing, options.every).awaitTermination()
 
 
+def alerts(store: Store, options: argparse.Namespace) -> bool:
+    """Print the runs that have failed since the last time."""
+    job = ErrorAlerts(store.spark, f"{store.root}/alerts")
+    before = job.table.snapshot()
+    job.start(log_stream(store)).awaitTermination()
+    return bool(_print_rows(job.table.read_added(before)))
+
+
 def check(store: Store, options: argparse.Namespace) -> bool:
     """Print the totals of each layer and check that the layers agree."""
     rows = {table.name: table.read() for table in (store.raw, store.intermediate, store.final)}
@@ -161,11 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--id", help="the run's id; a new UUID by default")
     running.add_argument("--at", type=datetime.fromisoformat, help="the run's time; now by default")
     running.add_argument("--lenient", action="store_true", help="turn bad numbers into null")
+    running.add_argument("--incremental", action="store_true", help="as --lenient, but other keys keep their lineage")
     command(announce, "store", "landing", "path")
     watching = command(watch, "store", "landing")
     watching.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     for archiving in (running, watching):
         archiving.add_argument("--archive", help="where files are archived; in the store by default")
+    command(alerts, "store")
     command(check, "store")
     command(runs, "store").add_argument("--count", type=int, default=10)
     command(repair, "store")

@@ -1,8 +1,8 @@
 """Predicting a call's filter outcome and its quality from how it was measured.
 
-Both models are linear, so training is a few aggregations over the rows and scoring is a plain
-column expression. They learn only from calls copied before a cut-off and score all others, which
-leaves the newer calls as a fair test.
+Both models are linear, so scoring is a plain column expression. For training, all calls are counted
+into the cells of a fine grid over the features, so the iterations do not grow with the data. The
+models learn only from calls copied before a cut-off, which leaves the newer calls as a fair test.
 """
 
 import math
@@ -27,7 +27,7 @@ from strata.functions.calls import (
 from strata.functions.numbers import is_finite
 from strata.functions.times import moment
 from strata.schemas import COPY_TIME, KEY
-from strata.session import checkpoint
+from strata.session import checkpoint, checkpoint_and_measure
 
 # Usual read depth, mapping quality, genotype quality and call quality. Features are centred on them.
 TYPICAL = {"depth": 30, "mapping": 60, "genotype_quality": 90, "quality": 400}
@@ -39,6 +39,8 @@ ZYGOSITIES = {
     "all_alternative": "called > 0 AND alternative = called",
 }
 REGULARISATION = 1e-4
+# Grid cells per unit of a logarithm: values within about 6% of each other share a cell.
+GRID = 16
 
 
 def _finite_qual() -> Column:
@@ -84,17 +86,21 @@ def _score_held_out(
     alleles = {"called": called_alleles(), "alternative": alternative_alleles(), "partial": genotype().contains(".")}
     is_training = (label.isNotNull() & (F.col(COPY_TIME) < moment(cutoff))).eqNullSafe(True)
     features = _features(measurements)
-    rows = checkpoint(
+    rows, labels = checkpoint_and_measure(
         final.withColumns({**measurements, **alleles, "label": label, "is_training": is_training})
         .withColumns(features)
-        .select(*KEY, "qual", "label", "is_training", *features)
+        .select(*KEY, "qual", "label", "is_training", *features),
+        lowest=F.expr("min(if(is_training, label, NULL))"),
+        highest=F.expr("max(if(is_training, label, NULL))"),
     )
-    training, held_out = rows.where("is_training"), rows.where("NOT is_training")
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    held_out, lowest, highest = rows.where("NOT is_training"), labels["lowest"], labels["highest"]
     if lowest == highest:
         return held_out.withColumn("score", link(F.lit(0.0)) if lowest is None else F.lit(lowest))
 
-    model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(training))
+    on_grid = (F.expr(f"rint({name} * {GRID}) / {GRID} AS {name}") for name in [*features, "label"])
+    cells = checkpoint(rows.where("is_training").groupBy(*on_grid).count())
+    training = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
+    model = estimator.setWeightCol("count").fit(training)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
     score = link(sum(terms, F.lit(model.intercept)))
     return held_out.withColumn("score", F.least(F.greatest(score, F.lit(lowest)), F.lit(highest)))

@@ -127,7 +127,10 @@ def site_scorecard(raw: DataFrame) -> DataFrame:
 
 
 def spelling_variants(calls: DataFrame) -> DataFrame:
-    """Complete keys that differ only in case, padding or Unicode form, and so are not deduplicated."""
+    """Complete keys that differ only in case, padding or Unicode form, and so are not deduplicated.
+
+    Rows are folded into one per spelling first, so a window holds only the spellings of one key.
+    """
     folds = {f"folded_{name}": folded(name) for name in KEY}
     return (
         calls.where(is_complete())

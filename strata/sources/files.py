@@ -39,9 +39,10 @@ class FileSystem:
     def modified_at(self, path: str) -> datetime:
         return datetime.fromtimestamp(self._hadoop.getFileStatus(self._path(path)).getModificationTime() / 1000, UTC)
 
-    def count(self, folder: str, pattern: str) -> int:
-        """How many names in a folder match a glob pattern."""
-        return len(self._matches(folder, pattern))
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob pattern. Hadoop sorts the matches."""
+        matches = self._matches(folder, pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def names(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths, relative to a folder, that match a glob pattern."""

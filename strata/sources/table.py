@@ -36,6 +36,8 @@ T = TypeVar("T")
 Days = Collection[date | None]
 
 MAX_ATTEMPTS = 20
+# Enough that days seldom share one. Adaptive execution then merges or splits them into tasks by size.
+REBALANCE_BUCKETS = 512
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -126,10 +128,15 @@ class Table:
         self._files = FileSystem(spark, root)
         self._versions = f"{root}/{name}/versions"
 
+    @property
+    def every_write(self) -> str:
+        """A glob pattern for all the folders that were ever written for this table, published or not."""
+        return f"{literal_path(self.root)}/data/{self.name}-*"
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current snapshot, or an earlier one."""
         if version is None:
-            version = self._files.count(self._versions, "[0-9]*") - 1
+            version = int(self._files.last_name(self._versions, "[0-9]*") or -1)
         if version < 0:
             return Snapshot()
         stored = json.loads(self._files.read_text(f"{self._versions}/{version:010d}/snapshot.json"))
@@ -191,7 +198,7 @@ class Table:
             layout["day"] = date_of(self.time)
         rows = rows.withColumns(layout)
         if layout and not clustered:
-            rows = rows.hint("rebalance", *layout)
+            rows = rows.hint("rebalance", REBALANCE_BUCKETS, *layout)
 
         # Measured in the stage that writes, where a task that runs twice still counts once.
         write, observation = f"{self.name}-{uuid.uuid4().hex}", Observation()
@@ -213,7 +220,7 @@ class Table:
         retry_on_conflict(attempt)
 
     def link(self, path: str) -> None:
-        """Add existing Parquet data to the table without copying or ever changing it."""
+        """Add existing Parquet data to the table without copying it. Nobody may change it afterwards."""
 
         def attempt() -> None:
             base = self.snapshot()

@@ -61,6 +61,7 @@ def ingest(store: Store, deliveries: Sequence[Delivery]) -> list[RunReport]:
     Every step is safe to repeat: RAW and LOGS remember the ids they hold, and the merge keeps the
     newer row. So a failure is raised, and the same call finishes the work after a restart.
     """
+    store.require()
     logged = store.logs.snapshot()
     by_step = {Step(delivery.ingestion_id): delivery for delivery in deliveries}
     steps = sorted(step for step in by_step if not logged.contains(step))

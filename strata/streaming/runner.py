@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.sources.files import FileSystem, literal_path
+from strata.sources.store import Store
 from strata.sources.table import Step
 
 BatchWriter = Callable[[DataFrame, Step], None]
@@ -20,6 +21,12 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, batch_byt
     return reader.parquet(literal_path(path) if FileSystem(spark, path).is_folder(path) else f"{folder}/{{{name}}}")
 
 
+def log_stream(store: Store) -> DataFrame:
+    """The rows of a store's LOGS as runs write them."""
+    reader = store.spark.readStream.schema(store.logs.schema).option("recursiveFileLookup", True)
+    return reader.parquet(store.logs.every_write)
+
+
 def start(stream: DataFrame, write: BatchWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Call `write(batch, step)` for each batch: `every` so often, or until the input is used up.
 

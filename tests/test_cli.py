@@ -30,6 +30,9 @@ def test_a_store_is_set_up_stalled_repaired_and_checked(strata, tmp_path):
     assert strata("backfill", store, history) == (0, [{"loaded": 2}])
     status, (report,) = strata("run", store, weekly, "--id", "first", "--at", "2026-01-05T02:00:00-03:00")
     assert (status, report["status"], report["raw_rows"], report["error"]) == (1, "ERROR", 2, "Bad number in qual: '.'")
+    status, (alert,) = strata("alerts", store)
+    assert (status, alert["ingestion_id"], alert["stage"]) == (1, "first", "after_load")
+    assert strata("alerts", store) == (0, [])
     assert strata("check", store)[0] == 1
     assert strata("repair", store) == (0, [{"quarantined_rows": 1}])
 
