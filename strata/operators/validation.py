@@ -22,12 +22,15 @@ from strata.schemas import DELIVERED, KEY
 # The faults of a file in the order they are checked, each with the message that goes to LOGS.
 FAULT_MESSAGES = {
     "EMPTY_FILE": "El CSV está vacío",
+    "NOT_UTF8": "El CSV no está codificado en UTF-8",
     "MALFORMED": "CSV mal formado: columna repetida o registro con más campos que la cabecera",
     "MISSING_COLUMNS": "Columnas faltantes",
     "NO_ROWS": "CSV sin filas",
     **{f"EMPTY_{name.upper()}": f"Campo '{name}' contiene valores vacíos o NULL" for name in KEY},
 }
 LOADED = "LOADED"
+# The flags of `bind_records` that `file_verdicts` needs beside the cells.
+RECORD_FLAWS = ("not_utf8", "too_long")
 
 
 def _first_that_applies(checks: dict[str, Column]) -> Column:
@@ -54,7 +57,7 @@ def bind_records(headers: DataFrame, records: DataFrame) -> DataFrame:
     """Split the records that are not blank and bind their fields to the expected columns by name.
 
     Short records are padded with null, null markers become null and extra columns are dropped.
-    `bad_header` and `too_long` tell what is structurally wrong with a record.
+    `bad_header`, `not_utf8` and `too_long` tell what is structurally wrong with a record.
     """
     layouts = broadcast_if_small(_layouts(headers.where("header_line IS NOT NULL")), counted_as=headers)
     cells = (
@@ -64,6 +67,7 @@ def bind_records(headers: DataFrame, records: DataFrame) -> DataFrame:
         .selectExpr(
             "* EXCEPT (fields, slots, width, repeats_name, missing_columns)",
             "repeats_name OR missing_columns != '' AS bad_header",
+            "NOT is_valid_utf8(record_text) AS not_utf8",
             "array_size(fields) > width AS too_long",
             *(f"{field_value_sql(f'get(fields, get(slots, {at}))')} AS `{name}`" for at, name in enumerate(DELIVERED)),
         )
@@ -92,10 +96,12 @@ def file_verdicts(headers: DataFrame, bound: DataFrame) -> DataFrame:
     `fault` and `error` are null for an accepted file. `has_bad_number` tells that the file will
     fail a strict merge.
     """
-    statistics = bound.groupBy("delivery_id").agg(F.bool_or("too_long").alias("too_long"), *_row_statistics())
+    flaws = (F.bool_or(name).alias(name) for name in RECORD_FLAWS)
+    statistics = bound.groupBy("delivery_id").agg(*flaws, *_row_statistics())
     fault = _first_that_applies(
         {
             "EMPTY_FILE": F.isnull("width"),
+            "NOT_UTF8": F.col("not_utf8"),
             "MALFORMED": F.expr("repeats_name OR too_long"),
             "MISSING_COLUMNS": F.col("missing_columns") != "",
             **_row_faults(),
@@ -117,6 +123,7 @@ def record_outcome() -> Column:
     """Why a record from `bind_records` cannot be loaded on its own, or `LOADED`."""
     checks = {
         "BAD_HEADER": F.col("bad_header"),
+        "NOT_UTF8": F.col("not_utf8"),
         "TOO_MANY_FIELDS": F.col("too_long"),
         **{f"EMPTY_{name.upper()}": F.isnull(name) for name in KEY},
         **{f"BAD_{name.upper()}": is_bad_number(name) for name in NUMBER_FORMATS},

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.errors import RefusedFileError
 from strata.functions.times import date_of
 from strata.operators.multiset import surplus
-from strata.operators.validation import LOADED, bind_records, file_verdicts, record_outcome
+from strata.operators.validation import LOADED, RECORD_FLAWS, bind_records, file_verdicts, record_outcome
 from strata.schemas import CALL, COPY_TIME, LINEAGE
 from strata.session import checkpoint, checkpoint_and_measure, in_parallel
 from strata.sources.deliveries import Delivery, Verdict, as_tables, read_headers
@@ -49,7 +49,7 @@ def read_and_validate(store: Store, header_lines: Mapping[Delivery, str]) -> Int
     """Parse any number of files in one pass, each by its own header. RAW does not change yet."""
     headers, records = as_tables(store.spark, header_lines)
     rows = bind_records(headers, records).withColumnRenamed("fetched_at", COPY_TIME)
-    draft = store.raw.write(rows, F.col("delivery_id"), extra=[*LINEAGE, "delivery_id", "too_long"], clustered=True)
+    draft = store.raw.write(rows, F.col("delivery_id"), extra=[*LINEAGE, "delivery_id", *RECORD_FLAWS], clustered=True)
     found = {
         row.delivery_id: Verdict(row.fault, row.error, row.row_count, row.has_bad_number)
         for row in file_verdicts(headers, draft.read()).collect()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.multiset import stacked
 from strata.operators.skew import broadcast_if_small
-from strata.operators.validation import bind_records, file_verdicts
+from strata.operators.validation import RECORD_FLAWS, bind_records, file_verdicts
 from strata.schemas import DELIVERED, KEY, LONG, schema_of
 from strata.session import checkpoint, local_table
 
@@ -30,7 +30,7 @@ def overlaps(headers: DataFrame, records: DataFrame) -> DataFrame:
     Rows are never paired. They are counted by the set of files that hold them, and only those
     counts are spread over the pairs of files.
     """
-    bound = checkpoint(bind_records(headers, records).select("delivery_id", "too_long", *DELIVERED))
+    bound = checkpoint(bind_records(headers, records).select("delivery_id", *RECORD_FLAWS, *DELIVERED))
     accepted = file_verdicts(headers, bound).where("fault IS NULL").join(headers, "delivery_id")
     in_order = [file.delivery_id for file in sorted(accepted.select("fetched_at", "delivery_id").collect())]
     turns = local_table(headers.sparkSession, enumerate(in_order), schema_of(turn=LONG, delivery_id=LONG))

@@ -16,6 +16,7 @@ every block starts. Each task then joins its own lines, and only records that a
 in two are shuffled.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
@@ -34,6 +35,8 @@ from strata.sources.lines import read_lines, read_start, write_files
 
 # A header is looked for in this many bytes, and then in this many. A file with a longer one is refused.
 USUAL_HEADER_BYTES, MAX_HEADER_BYTES = 2**10, 2**20
+# A quote that would stay open across whole blocks of more than this many bytes is taken for a stray one.
+MAX_FIELD_BYTES = 64 * 2**20
 
 _FIELD = r'(?:"(?:[^"]|"")*+")?[^,\n]*'
 _FIRST_RECORD = re.compile(rf"{BYTE_ORDER_MARK}?{_FIELD}(?:,{_FIELD})*")
@@ -45,13 +48,14 @@ class _Block(NamedTuple):
 
     `offset` turns `line` into the number of the line in its file. `open_at_start` and `open_at_end`
     are the numbers of the lines that began the records which run across the block's ends, or 0.
+    `unclosed_mark` is the `line` of the block's last mark if no other follows within reach, else -1.
     """
 
     first_line: int
     offset: int
     open_at_start: int
     open_at_end: int
-    last_mark_of_file: int
+    unclosed_mark: int
     crlf: bool
     position: int
 
@@ -67,7 +71,7 @@ def read_header(spark: SparkSession, path: str) -> str | None:
     raise OSError(f"No header ends within the first {MAX_HEADER_BYTES} bytes of {path}")
 
 
-def read_records(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+def read_records(spark: SparkSession, paths: Iterable[str], max_field_bytes: int = MAX_FIELD_BYTES) -> DataFrame:
     """The records after each file's header: `file_id`, `record_id` and `record_text`.
 
     `record_id` is the number of the line on which the record starts. If a header ends in CRLF, so
@@ -77,7 +81,7 @@ def read_records(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     # How Spark cuts files into blocks depends on the executors it has, so the cut is fixed first.
     lines = checkpoint(marked.withColumn("is_stop", F.col("is_mark") & ~leaves_field_open("text")))
     files = groupby(_count_marks(lines), key=lambda counts: counts.file_id)
-    blocks = [block for _, counts in files for block in _follow_marks(list(counts))]
+    blocks = [block for _, counts in files for block in _follow_marks(list(counts), max_field_bytes)]
 
     records = _join_lines(lines, blocks)
     if cut := {str(block.position) for block in blocks if block.open_at_start or block.open_at_end}:
@@ -97,6 +101,7 @@ def _count_marks(lines: DataFrame) -> list[Row]:
     counts = lines.groupBy("file_id", "block").agg(
         F.expr("min(line) AS first_line"),
         F.expr("count(*) AS line_count"),
+        F.expr("sum(octet_length(text) + 1) AS size"),
         F.expr("min_by(endswith(text, '\\r'), line) AS crlf"),
         F.expr("max(if(is_mark, line, -1)) AS last_mark"),
         F.expr("max(if(is_stop, line, -1)) AS last_stop"),
@@ -105,17 +110,25 @@ def _count_marks(lines: DataFrame) -> list[Row]:
     return sorted(counts.withColumn("marks", F.expr("size(filter(marks, mark -> mark > last_stop))")).collect())
 
 
-def _follow_marks(file: Sequence[Row]) -> Iterator[_Block]:
+def _unclosed_marks(file: Sequence[Row], max_field_bytes: int) -> Iterator[int]:
+    gap = math.inf
+    for counts in reversed(file):
+        if counts.last_mark >= 0 and gap > max_field_bytes:
+            yield counts.last_mark
+        gap = 0 if counts.last_mark >= 0 else gap + counts.size
+
+
+def _follow_marks(file: Sequence[Row], max_field_bytes: int) -> Iterator[_Block]:
     """Carry the line number and the open record from each block of a file to the next."""
-    last_mark = next((counts.last_mark for counts in reversed(file) if counts.last_mark >= 0), -1)
+    unclosed_marks = set(_unclosed_marks(file, max_field_bytes))
     line_no, open_record = 1, 0
     for counts in file:
         offset, open_at_start = line_no - counts.first_line, open_record
+        unclosed = counts.last_mark if counts.last_mark in unclosed_marks else -1
         if counts.last_mark >= 0:
             marks_since_stop = counts.marks + (open_at_start > 0 and counts.last_stop < 0)
-            stays_open = marks_since_stop % 2 == 1 and counts.last_mark != last_mark
-            open_record = counts.last_mark + offset if stays_open else 0
-        yield _Block(counts.first_line, offset, open_at_start, open_record, last_mark, file[0].crlf, counts.block)
+            open_record = counts.last_mark + offset if marks_since_stop % 2 == 1 and unclosed < 0 else 0
+        yield _Block(counts.first_line, offset, open_at_start, open_record, unclosed, file[0].crlf, counts.block)
         line_no += counts.line_count
 
 
@@ -128,7 +141,7 @@ def _join_lines(lines: DataFrame, blocks: Sequence[_Block]) -> DataFrame:
         block = known[np.searchsorted(known["first_line"], line, "right") - 1]
         begins_block = line == block["first_line"]
         continues = begins_block & (block["open_at_start"] > 0)
-        follows_stop = np.roll(is_stop | (line == block["last_mark_of_file"]), 1)
+        follows_stop = np.roll(is_stop | (line == block["unclosed_mark"]), 1)
 
         count_from = np.maximum.accumulate(np.arange(len(line)) * (begins_block | follows_stop))
         marks = np.cumsum(is_mark) - is_mark

@@ -33,16 +33,17 @@ _BACKUP_FORMAT = {
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a historical file, or of a folder of them. Keys and numbers are not checked.
 
-    After the RAW columns comes `broken_at`, the line of a record with a wrong number of fields or an
-    unreadable time. Whoever stores the rows takes `damage_measures` and calls `require_intact` first.
+    After the RAW columns comes `broken_at`, the line of a record that is not UTF-8 or has a wrong number
+    of fields or an unreadable time. Whoever stores the rows takes `damage_measures` and calls
+    `require_intact` first.
     """
     fields = (f"nullif({field_value_sql(f'get(fields, {at})')}, '') AS `{name}`" for at, name in enumerate(RAW.names))
-    is_broken = f"width != {len(RAW)} OR ({COPY_TIME} IS NULL AND time_text IS NOT NULL)"
+    is_broken = f"NOT is_utf8 OR width != {len(RAW)} OR ({COPY_TIME} IS NULL AND time_text IS NOT NULL)"
     return (
         read_records(spark, [path])
         .where(has_text("record_text"))
         .withColumn("fields", split_fields(F.col("record_text")))
-        .selectExpr("record_id", "size(fields) AS width", *fields)
+        .selectExpr("record_id", "is_valid_utf8(record_text) AS is_utf8", "size(fields) AS width", *fields)
         .withColumnRenamed(COPY_TIME, "time_text")
         .withColumn(COPY_TIME, parse_copy_time(F.col("time_text")))
         .select(*RAW.names, F.expr(f"if({is_broken}, record_id, NULL) AS broken_at"))
@@ -57,7 +58,7 @@ def require_intact(path: str, measured: Mapping) -> None:
     """Raise `RefusedFileError` if the `damage_measures` of a file show a broken record."""
     if measured["broken_records"]:
         raise RefusedFileError(
-            f"{measured['broken_records']} records of {path} lack {len(RAW)} fields or a readable time,"
+            f"{measured['broken_records']} records of {path} lack {len(RAW)} UTF-8 fields or a readable time,"
             f" one on line {measured['first_broken']}"
         )
 

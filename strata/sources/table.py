@@ -96,6 +96,7 @@ class Draft:
     """Rows that are written and can be checked, but that no table shows yet.
 
     `measured` holds `row_count` and any other aggregates that were taken over the whole write.
+    A part of a draft, or a sum of two, has none.
     """
 
     table: "Table"

@@ -1,15 +1,19 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from strata import Store, build_session
 from strata.session import CHECKPOINT_SETTING
+from tests.query_cases import make_exports, run_case
 
 # Small inputs are bound by planning and compilation. The time zone is not UTC on purpose:
 # no result may depend on it.
 SETTINGS = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.session.timeZone": "America/Santiago",
@@ -32,6 +36,24 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def exports(tmp_path_factory, data_root):
+    return make_exports(tmp_path_factory, data_root)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, spark):
+    """A future for each selected comparison of a query with its SQL.
+
+    Small jobs leave most cores idle, so these are computed while the other tests run.
+    """
+    cases = [item.callspec.params for item in request.session.items if "exports" in item.fixturenames]
+    exports = request.getfixturevalue("exports") if cases else None
+    pool = ThreadPoolExecutor(3)
+    yield {(case["name"], case["export"]): pool.submit(run_case, spark, exports, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store")).create()

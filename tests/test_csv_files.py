@@ -57,6 +57,12 @@ def test_a_stray_or_unclosed_quote_harms_no_other_record(spark, tmp_path, block_
     assert read_back(in_blocks(spark, block_bytes), write_lines(tmp_path / "f.csv", ["h", *texts])) == [texts]
 
 
+def test_an_unclosed_quote_does_not_gather_a_record_without_bound(spark, tmp_path):
+    texts = ['"never closed,a', *(f"{number},b" for number in range(200)), '"c\nd",e']
+    found = read_records(in_blocks(spark, 100), [str(write_lines(tmp_path / "f.csv", ["h", *texts]))], 300)
+    assert [text for _, text in values(found, "record_id", "record_text")] == texts
+
+
 def test_crlf_is_a_line_end_only_if_the_header_has_it(spark, tmp_path):
     windows = write_lines(tmp_path / "windows.csv", ["a,b", "1,2", '"3\r\n4",5'], ending="\r\n")
     unix = write_lines(tmp_path / "unix.csv", ["a,b", "1,2\r"])

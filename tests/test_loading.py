@@ -52,6 +52,15 @@ def test_loading_files_reports_each_and_leaves_earlier_files_alone(spark, store,
     assert set(earlier) < set(store.raw.snapshot().folders)
 
 
+def test_files_in_another_encoding_are_refused(store, tmp_path):
+    path = Path(write_csv(tmp_path / "latin.csv", [call("a"), call("b", origen="Añil\n2")], CALL))
+    path.write_bytes(path.read_text("utf-8").encode("latin-1"))
+    (verdict,) = load_files(store, [Delivery.of(str(path))]).values()
+    with pytest.raises(RefusedFileError, match="line 3"):
+        load_history(store, str(path))
+    assert (verdict.fault, store.raw.snapshot().has_data) == ("NOT_UTF8", False)
+
+
 def test_rejected_records_keep_their_text_and_line(spark, store, tmp_path):
     path = write_csv(tmp_path / "mixed.csv", [call("a")])
     add_line(path, 'chr1,"1,5",b,,,,,,,s1,,,benign')

@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -70,13 +71,12 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "x")).parent == Path(spark.conf.get(CHECKPOINT_SETTING))
 
 
-def test_only_a_local_session_falls_back_on_a_local_folder(spark, monkeypatch):
-    chosen = []
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
-    assert [str(Path(scratch_folder(spark, "x")).parent)] == chosen
+def test_only_a_local_session_falls_back_on_a_local_folder():
+    unconfigured = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    unconfigured.sparkContext.master = "local[8]"
+    folder = str(Path(scratch_folder(unconfigured, "x")).parent)
+    unconfigured.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    unconfigured.sparkContext.master = "yarn"
     with pytest.raises(StoreError, match=CHECKPOINT_SETTING):
-        scratch_folder(spark, "x")
+        scratch_folder(unconfigured, "x")

@@ -1,50 +1,21 @@
 """Every query that has an SQL statement returns what DuckDB computes from that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from strata.queries.catalog import all_queries, sql_of
-from tests.odd_tables import odd_rows, run_sql, write_export
-from tests.support import as_multiset, session_with
-
-QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
-
-# The odd rows take the paths meant for large inputs: most keys count as hot, files are cut into many
-# blocks and nothing is broadcast unasked. The faulty rows run with Spark's defaults turned around.
-SETTINGS = {
-    "odd": {
-        "spark.strata.hotKeyRows": "3",
-        "spark.sql.files.maxPartitionBytes": "50000",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    },
-    "faulty": {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"},
-}
-
-
-@pytest.fixture(scope="module")
-def exports(tmp_path_factory, data_root):
-    built = {"odd": odd_rows(), "faulty": odd_rows(faulty=True, seed=2), "empty": {}}
-    folders = {name: write_export(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()}
-    return folders | {"given": f"{data_root}/sf0.001"}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, exports):
-    """The result of each selected case. Small queries leave most cores idle, so several run at once."""
-
-    def run(name, export):
-        return QUERIES[name](session_with(spark, SETTINGS.get(export, {})), exports[export]).toArrow()
+from tests.odd_tables import run_sql
+from tests.query_cases import SETTINGS_BY_EXPORT
+from tests.support import as_multiset
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["export"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+STATEMENTS = {name: sql_of(query) for name, query in all_queries().items() if sql_of(query)}
+# Columns that hold a scratch path or free text, which SQL cannot state.
+UNSTATED = {"backlog_runs": ["ruta_gcs", "error"]}
 
 
-@pytest.mark.parametrize("export", ["given", "odd", "faulty", "empty"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_sql(name, export, exports, results):
-    expected = run_sql(sql_of(QUERIES[name]), exports[export])
-    found = results[name, export].result().select(expected.column_names)
+@pytest.mark.parametrize("export", SETTINGS_BY_EXPORT)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql(name, export, exports, query_results):
+    expected = run_sql(STATEMENTS[name], exports[export])
+    found = query_results[name, export].result().drop_columns(UNSTATED.get(name, []))
+    assert found.column_names == expected.column_names
     assert as_multiset(found.to_pylist()) == as_multiset(expected.to_pylist())

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from strata.queries import inputs, streams
 from strata.queries.loading import RAW_LOAD_SQL
-from strata.sources.table import Table
 from strata.streaming.files import announce, watch
 from strata.streaming.rows import CastRouter, ErrorAlerts, NewestCalls, WeeklyQuality
 from strata.streaming.runner import parquet_stream
@@ -23,27 +22,26 @@ def export(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("export"), ODD)
 
 
-def crash_after_publishing(monkeypatch, table_name, start):
+def crash_after_publishing(monkeypatch, table, start):
     """Run a stream that dies just after a table has changed, before Spark has recorded the batch."""
-    publish = Table._publish
+    publish = table._publish
 
-    def publish_and_die(table, *arguments):
-        publish(table, *arguments)
-        if table.name == table_name:
-            raise OSError("made up: the job was killed")
+    def publish_and_die(*arguments):
+        publish(*arguments)
+        raise OSError("made up: the job was killed")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-        patch.setattr(Table, "_publish", publish_and_die)
+        patch.setattr(table, "_publish", publish_and_die)
         start().awaitTermination()
 
 
 @pytest.mark.parametrize(
     ("job_type", "source", "crash_at", "sql"),
     [
-        (NewestCalls, "variant_raw", "calls", streams.STREAM_FINAL_UPSERT_SQL),
+        (NewestCalls, "variant_raw", "table", streams.STREAM_FINAL_UPSERT_SQL),
         (CastRouter, "stalled_raw", "typed", streams.STREAM_CAST_ROUTING_SQL),
-        (WeeklyQuality, "variant_raw", "counts", streams.STREAM_WEEKLY_QUALITY_SQL),
-        (ErrorAlerts, "run_logs", "alerts", streams.STREAM_ERROR_ALERTS_SQL),
+        (WeeklyQuality, "variant_raw", "table", streams.STREAM_WEEKLY_QUALITY_SQL),
+        (ErrorAlerts, "run_logs", "table", streams.STREAM_ERROR_ALERTS_SQL),
     ],
     ids=["newest", "routing", "quality", "alerts"],
 )
@@ -56,7 +54,7 @@ def test_row_streams_resume_after_a_crash(spark, tmp_path, monkeypatch, export,
         return job.start(parquet_stream(spark, incoming, schema))
 
     start_with(rows[0::3]).awaitTermination()
-    crash_after_publishing(monkeypatch, crash_at, lambda: start_with(rows[1::3]))
+    crash_after_publishing(monkeypatch, getattr(job, crash_at), lambda: start_with(rows[1::3]))
     start_with(rows[2::3]).awaitTermination()
 
     result = job.routed_rows() if job_type is CastRouter else job.table
@@ -70,8 +68,8 @@ def test_files_are_ingested_exactly_once_across_crashes(spark, store, tmp_path,
 
     for file in files[:8]:
         announce(spark, landing, file)
-    for table_name in ("raw", "int", "logs"):
-        crash_after_publishing(monkeypatch, table_name, lambda: watch(store, landing))
+    for table in (store.raw, store.intermediate, store.logs):
+        crash_after_publishing(monkeypatch, table, lambda: watch(store, landing))
     for file in files[8:]:
         announce(spark, landing, file)
     watch(store, landing, files_per_batch=4).awaitTermination()
