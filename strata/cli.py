@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.errors import StoreError
@@ -207,6 +208,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if options.action not in (init, run, query):
             target.require()
         return int(bool(options.action(target, options)))
-    except StoreError as error:
+    except (StoreError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1

@@ -1,8 +1,9 @@
 """What a run reports about itself, and the LOGS table that keeps it."""
 
 import logging
+import time
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from strata.schemas import ERROR, LOGS, NOT_ARCHIVED, SUCCESS
 from strata.session import local_table
@@ -30,6 +31,7 @@ class RunReport:
     final_rows: int = 0
     row_removed: int = 0
     duration_seconds: float = 0.0
+    _started: float = field(default_factory=time.monotonic, init=False, repr=False)
 
     @property
     def ingestion_id(self) -> str:
@@ -40,12 +42,17 @@ class RunReport:
         return {name: getattr(self, name) for name in names}
 
     def succeed(self, raw_total: int, final_rows: int) -> None:
-        self.status, self.final_rows, self.row_removed = SUCCESS, final_rows, raw_total - final_rows
+        self.final_rows, self.row_removed = final_rows, raw_total - final_rows
+        self._end(SUCCESS)
 
     def fail(self, error: object) -> None:
-        self.status, self.error = ERROR, str(error)
+        self.error = str(error)
+        self._end(ERROR)
         log.warning("Run %s failed: %s", self.ingestion_id, self.error)
 
+    def _end(self, status: str) -> None:
+        self.status, self.duration_seconds = status, round(time.monotonic() - self._started, 2)
+
 
 def append_logs(store: Store, runs: Iterable[RunReport], steps: Collection[Step] = ()) -> None:
     """Append one LOGS row per run, dated like the rows that the run loaded."""

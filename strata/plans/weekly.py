@@ -5,7 +5,6 @@ leaves its rows in RAW, and the next successful run merges them, because a merge
 """
 
 import logging
-import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -55,7 +54,6 @@ def run_backlog(
     The tables and logs end up exactly as after one run per file. But the files are read and
     validated together, and the history is merged once instead of once per file.
     """
-    started = time.monotonic()
     runs = new_runs(deliveries)
     with _failing(runs.values()):
         store.require()
@@ -72,8 +70,6 @@ def run_backlog(
         append_logs(store, runs.values())
     except Exception as error:
         log.warning("Could not write to LOGS: %s", error)
-    for run in runs.values():
-        run.duration_seconds = round(time.monotonic() - started, 2)
     return list(runs.values())
 
 
