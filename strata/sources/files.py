@@ -59,10 +59,13 @@ class FileSystem:
         with self._open(path) as reader:
             return self._streams.toString(reader, "UTF-8")
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; an existing one is never overwritten."""
         with self._create(path) as writer:
-            writer.write(text.encode())
+            writer.write(content)
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
 
     def concatenate(self, sources: Iterable[str], target: str) -> None:
         """Write the bytes of some files, which may lie on other file systems, to a new file."""
