@@ -1,31 +1,21 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into whichever of itself and its neighbours has the smallest hash.
-That removes a constant share of the nodes even from a long chain, so the number of steps grows
-with the logarithm of the graph's size, not with its diameter.
+In each step every node merges into the first of itself and its neighbours, until no edge is left. Steps
+alternate between two orders. The order of the ids collapses a star or clique at once. A random order removes a
+constant share of the nodes even from a long chain, so the number of steps grows with the logarithm of the
+graph's size, not with its diameter.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.skew import lookup_join
-from strata.session import checkpoint
-
-# Once no more edges than this are left, one task joins them in memory.
-MAX_LOCAL_EDGES = 1_000_000
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+from strata.operators.skew import MAX_BROADCAST_ROWS, lookup_join
+from strata.session import checkpoint_and_count
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_parents(edges: DataFrame, step: int) -> DataFrame:
     def priority(node: str) -> str:
-        return f"struct(xxhash64({seed}, {node}) AS hash, {node} AS node)"
+        return f"struct({f'xxhash64({step}, {node})' if step % 2 else 0} AS hash, {node} AS node)"
 
     return (
         edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
@@ -34,40 +24,29 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup_join(edges, parents.withColumnRenamed("node", end), [end])
-        edges = edges.drop(end).withColumnRenamed("parent", end)
-    return _simple(edges)
+def _follow(rows: DataFrame, column: str, parents: DataFrame, nodes: int) -> DataFrame:
+    """Replace the nodes in a column by their parents, of which there are `nodes`. Other nodes stay."""
+    lookup = parents.selectExpr(f"node AS {column}", "parent AS _next")
+    if nodes <= MAX_BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(lookup), column, "left")
+    else:
+        joined = lookup_join(rows, lookup, [column], "left")
+    return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def _label_in_memory(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(root)})
+def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
+    return checkpoint_and_count(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    return edges.repartition(1).mapInArrow(label, edges.selectExpr("a AS node", "a AS label").schema)
 
-
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that an edge (`a`, `b`) links to another, its component's `smallest` node and `size`."""
-    edges, steps = _simple(edges), []
-    while edges.count() > max_local_edges:
-        steps.append(checkpoint(_choose_parents(edges, seed=len(steps))))
-        edges = _contract(edges, steps[-1])
-
-    labels = checkpoint(_label_in_memory(edges))
-    for parents in reversed(steps):
-        inherited = lookup_join(parents, labels.withColumnRenamed("node", "parent"), ["parent"], "left")
-        labels = checkpoint(inherited.selectExpr("node", "coalesce(label, parent) AS label"))
-
-    components = labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
-    return lookup_join(labels, components, ["label"]).drop("label")
+    (edges, remaining), steps = _simple(edges), []
+    while remaining or not steps:
+        steps.append(checkpoint_and_count(_choose_parents(edges, len(steps))))
+        edges, remaining = _simple(_follow(_follow(edges, "a", *steps[-1]), "b", *steps[-1]))
+
+    roots, nodes = steps.pop()
+    for parents, _ in reversed(steps):
+        roots, nodes = checkpoint_and_count(_follow(parents, "parent", roots, nodes))
+    components = roots.groupBy("parent").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    return lookup_join(roots, components, ["parent"]).drop("parent")

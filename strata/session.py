@@ -9,6 +9,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +69,12 @@ def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataF
     return saved, observation.get
 
 
+def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`checkpoint`, and the number of its rows."""
+    saved, measured = checkpoint_and_measure(rows, count=F.count("*"))
+    return saved, measured.get("count") or 0
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame whose size the planner knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -124,8 +124,7 @@ def test_only_small_tables_are_marked_for_broadcast(spark, capsys):
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
-@pytest.mark.parametrize("max_local_edges", [20, 10**6])
-def test_components_of_chains_stars_and_random_edges(spark, max_local_edges):
+def test_components_of_chains_stars_and_random_edges(spark):
     rng = random.Random(1)
     names = [f"n{number}" for number in rng.sample(range(400), 400)]
     edges = [(names[at], names[at + 1]) for at in range(199)] + [(names[200], name) for name in names[200:300]]
@@ -135,7 +134,7 @@ def test_components_of_chains_stars_and_random_edges(spark, max_local_edges):
         joined = component[a] | component[b]
         component |= dict.fromkeys(joined, joined)
 
-    found = connected_components(local_table(spark, edges, schema_of("a", "b")), max_local_edges)
+    found = connected_components(local_table(spark, edges, schema_of("a", "b")))
     expected = sorted((name, min(group), len(group)) for name, group in component.items() if len(group) > 1)
     assert values(found, "node", "smallest", "size") == expected
 
