@@ -6,6 +6,7 @@ prices finds the patterns that are worth more than the sequence they take. The w
 alone, not on the number of pieces.
 """
 
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 
@@ -13,10 +14,11 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
-# The program counts as solved once it is provably this close to its optimum.
-GAP = 1e-3
+# The program counts as solved once it is provably within this share, or half a sequence, of its optimum.
+GAP = 1e-6
 
-_TOLERANCE, _MAX_ROUNDS = 1e-7, 400
+# Every round leaves a feasible plan, and late rounds gain little.
+_TOLERANCE, _MAX_ROUNDS = 1e-7, 100
 
 
 def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
@@ -59,6 +61,19 @@ class _Master:
         self.prices[self.lengths] -= gain * scaled
         self.patterns[leaving] = pattern
 
+    def start_greedily(self) -> None:
+        """Combine the pieces that still have a sequence to themselves, longest first, while any two fit."""
+        for _ in self.lengths:
+            alone = sorted(pattern[0] for pattern in self.patterns if len(pattern) == 1)
+            if not alone or 2 * alone[0] > self.capacity:
+                return
+            pieces = [alone[bisect(alone, self.capacity - alone[0]) - 1]]
+            room = self.capacity - pieces[0]
+            while fitting := bisect(alone, room):
+                pieces.append(alone[fitting - 1])
+                room -= pieces[-1]
+            self.offer(tuple(pieces))
+
     def price(self) -> tuple[float, Iterator[Pattern]]:
         """The greatest price of any pattern, and for each length the dearest pattern with it, longest first."""
         best, longest = _knapsack(np.maximum(self.prices, 0))
@@ -77,12 +92,13 @@ class _Master:
 def solve_relaxation(histogram: np.ndarray, gap: float = GAP) -> dict[Pattern, float]:
     """Fractional uses of patterns that hold `histogram[n]` pieces of each length n, up to the capacity."""
     master = _Master(histogram)
+    master.start_greedily()
     bound = histogram @ np.arange(len(histogram)) / master.capacity
     for _ in range(_MAX_ROUNDS):
         dearest, patterns = master.price()
         # Farley's bound: scaled down by the dearest pattern, the prices are feasible for the dual program.
         bound = max(bound, master.uses.sum() / max(dearest, 1))
-        if master.uses.sum() <= bound * (1 + gap + _TOLERANCE):
+        if master.uses.sum() <= bound + max(gap * bound, 0.5):
             break
         for pattern in patterns:
             master.offer(pattern)
