@@ -107,6 +107,11 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def is_white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space, or one of tab, line feed, vertical tab, form feed and carriage return."""
+    return (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
+
+
 def find_words(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The starts and lengths of the runs of bytes that are `inside` a word, and their number in each text."""
     joined = np.zeros(len(inside) + 1, bool)
