@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import mark_contaminated
+from strata.llm.jaccard_join import near_duplicate_groups
 from strata.llm.licenses import scan_licenses
 from strata.llm.packing import pack_documents
+from strata.llm.parity_sketch import Similarity
 from strata.llm.pseudonyms import pseudonymize
+from strata.llm.quality import judge_quality
+from strata.llm.suffix_dedup import remove_repeats
 from strata.llm.token_files import read_tokens, write_tokens
 from strata.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from strata.session import scratch_folder
@@ -50,6 +54,17 @@ def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return remove_repeats(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token files, and read back each document's place, length and checksum."""
     folder = scratch_folder(spark, "tokens")
@@ -57,6 +72,11 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum(read_tokens(spark, folder))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the counting rules and lies in its language's band of perplexity."""
+    return judge_quality(table(spark, data_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and its closest one."""
     return mark_contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
@@ -78,6 +98,11 @@ def pseudonymous_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(table(spark, data_dir, "documents"), pseudonym_secret(spark))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where sharing 85% of their four-word shingles links two of them."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"), Similarity(words=4, threshold=0.85))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes."""
     return scan_licenses(table(spark, data_dir, "documents"))
