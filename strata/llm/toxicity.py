@@ -1,16 +1,19 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., AIES 2019).
 
-The model is a logistic regression on which words, word beginnings and word endings a text has. Its weights are
-sparse and never negative, so harmless text neither dilutes an insult nor adds up to one. Group names are common
-in toxic examples, and a plain fit would take them for insults. So each labelled sentence that names a group is
-paired with a copy that names another, and the loss grows with the squared difference of their logits.
+The model is a logistic regression on which words, word beginnings and word endings a text has once, twice or more.
+Its weights are sparse and never negative, so harmless text neither dilutes an insult nor adds up to one.
+
+Group names are common in toxic examples, and a plain fit would take them for insults. So each labelled sentence
+that names a group is paired with a copy that names another, and the loss grows with the squared difference of
+their logits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -24,7 +27,8 @@ THRESHOLD = 0.3
 # What is collected for the fit has at most the product of these two numbers of entries.
 MAX_EXAMPLES, MAX_FEATURES = 20_000, 2_048
 
-_PREFIX_BYTES, _SUFFIX_BYTES = (4, 5), 4
+# The low bits of a feature say whether it is the first, second or third occurrence of its term in a text.
+_PREFIX_BYTES, _SUFFIX_BYTES, _REPEATS = range(3, 9), 4, 0b11
 _SWAPS_PER_SENTENCE = 4
 _FIT_STEPS, _STEP_SIZE = 600, 0.15
 # Each unit of weight must save this much log loss, summed over the examples.
@@ -51,33 +55,37 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and hash of each occurrence of a feature. Words are runs of letters and digits, in lower case."""
+def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Kind by kind, the text and hash of each term. Words are runs of letters and digits, in lower case."""
     data, offsets = arrays.bytes_of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " "))
     inside = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     starts, lengths, counts = arrays.find_words(inside, offsets)
     words, owners = arrays.eight_bytes(data), arrays.owners_of(counts)
 
-    found = [(owners, arrays.hash_spans(words, starts, lengths))]
-    affixes = [(starts, size) for size in _PREFIX_BYTES] + [(starts + lengths - _SUFFIX_BYTES, _SUFFIX_BYTES)]
-    for kind, (at, size) in enumerate(affixes, 1):
-        longer = lengths > size
-        found.append((owners[longer], words[at[longer]] & arrays.BYTE_MASKS[size] | np.uint64(kind << 56)))
-    owners, hashes = map(np.concatenate, zip(*found, strict=True))
-    return owners, hashes.view(np.int64)
+    yield owners, arrays.hash_spans(words, starts, lengths).view(np.int64) & ~_REPEATS
+    heads, tails = words[starts], words[np.maximum(starts + lengths - _SUFFIX_BYTES, 0)]
+    for kind, (edges, size) in enumerate([*((heads, size) for size in _PREFIX_BYTES), (tails, _SUFFIX_BYTES)]):
+        longer = np.flatnonzero(lengths > size)
+        hashes = (edges.take(longer) & arrays.BYTE_MASKS[size]) * arrays.GOLDEN + np.uint64(kind << 8)
+        yield owners.take(longer), hashes.view(np.int64) & ~_REPEATS
 
 
-def _distinct_pairs(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(text << 32 | feature)
-    pairs = pairs[arrays.runs(pairs)[0]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _with_repeats(text: np.ndarray, term: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and feature, in order of text, that occurrences of `terms[term]` give."""
+    pairs, counts = np.unique(text << 32 | term, return_counts=True)
+    pairs = np.repeat(pairs, counts := np.minimum(counts, _REPEATS))
+    return pairs >> 32, terms[pairs & 0xFFFFFFFF] | arrays.ranges(0, counts)
 
 
 def _known_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of a `known` feature that it has, in order."""
-    text, hashes = _features(texts)
-    feature = arrays.positions_in(known, hashes)
-    return _distinct_pairs(text[feature >= 0], feature[feature >= 0])
+    """Each text with the number of each `known` feature that it has, in order of text."""
+    terms, found = np.unique(known & ~_REPEATS), []
+    for text, hashes in _terms(texts):
+        term = arrays.positions_in(terms, hashes)
+        found.append((text[term >= 0], term[term >= 0]))
+    text, features = _with_repeats(*np.concatenate(found, axis=1), terms)
+    number = arrays.positions_in(known, features)
+    return text[number >= 0], number[number >= 0]
 
 
 def _feature_lists(texts: pa.Array, known: np.ndarray) -> pa.Array:
@@ -86,13 +94,14 @@ def _feature_lists(texts: pa.Array, known: np.ndarray) -> pa.Array:
 
 
 def _count_features(batches: Batches) -> Batches:
-    for chunk in arrays.chunks(batches):
-        text, hashes = _features(chunk["text"])
-        encoded = pa.array(hashes).dictionary_encode()
-        text, feature = _distinct_pairs(text, encoded.indices.to_numpy())
-        toxic = feature[chunk["toxic"].to_numpy()[text] == 1]
-        counts = (np.bincount(having, minlength=len(encoded.dictionary)) for having in (feature, toxic))
-        yield pa.record_batch([encoded.dictionary, *counts], names=["feature", "texts", "toxic"])
+    """For each feature its texts, the toxic ones, and their votes. A short text says more about each of its features."""
+    for chunk in arrays.chunks(batches, arrays.CHUNK_BYTES // 2):
+        text, hashes = np.concatenate(list(_terms(chunk["text"])), axis=1)
+        text, features = _with_repeats(text, *pd.factorize(hashes))
+        (number, distinct), toxic = pd.factorize(features), chunk["toxic"].to_numpy()[text]
+        votes = toxic * 10**6 // np.sqrt(np.bincount(text))[text]
+        counts = (np.bincount(number, weights).astype(np.int64) for weights in (None, toxic, votes))
+        yield pa.record_batch([distinct, *counts], names=["feature", "texts", "toxic", "votes"])
 
 
 def _list_features(known: np.ndarray, batches: Batches) -> Batches:
@@ -120,13 +129,12 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     return materialize(texts_by_id(docs).join(F.broadcast(chosen.limit(max_examples)), "doc_id"), "examples")
 
 
-def _select_features(sample: DataFrame, share: float, max_features: int) -> np.ndarray:
-    """The features whose texts are most surprisingly toxic, given the `share` of toxic ones among all."""
-    counts = map_batches(sample, _count_features, "feature bigint, texts bigint, toxic bigint")
-    toxic, texts = F.sum("toxic"), F.sum("texts")
-    surprise = toxic * F.log((toxic + 1) / (texts * share + 1)) - (toxic - texts * share)
-    ranked = counts.groupBy("feature").agg(F.when(toxic > texts * share, surprise).alias("surprise")).dropna()
-    return ranked.orderBy(F.desc("surprise"), "feature").limit(max_features).toArrow()["feature"].to_numpy()
+def _select_features(sample: DataFrame, max_features: int) -> np.ndarray:
+    """The features that many toxic texts have, and few others."""
+    counts = map_batches(sample, _count_features, "feature bigint, texts bigint, toxic bigint, votes bigint")
+    merits = counts.groupBy("feature").agg(F.expr("sum(votes) * pow(sum(toxic) / (sum(texts) + 1), 4) AS merit"))
+    best = merits.where("merit > 0").orderBy(F.desc("merit"), "feature").limit(max_features)
+    return best.toArrow()["feature"].to_numpy()
 
 
 class _Incidence:
@@ -181,7 +189,7 @@ def train_toxicity(
     Null labels and labels of unknown documents are ignored. Without toxic examples, every score is near 0.
     """
     sample = _sample(docs, labels, max_examples)
-    known = _select_features(sample, sample.agg(F.avg("toxic")).first()[0] or 0.0, max_features)
+    known = _select_features(sample, max_features)
     examples = map_batches(sample, partial(_list_features, known), "doc_id bigint, toxic int, features array<int>")
     pairs = map_batches(
         sample, partial(_pair_sentences, known, IdentitySwap(identity_terms)), "original array<int>, swapped array<int>"
