@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) of each language's byte n-grams.
 
-Bytes need no word splitting and have no unknown symbol, and their n-grams are too common for a document to
-be scored by its own counts. Spark counts and estimates; the model is stored as sorted arrays of hashes.
+Bytes need no word splitting and have no unknown symbol, and the model grows far more slowly than the corpus.
+Spark counts and estimates; the model is stored as sorted arrays of hashes.
 
 A text is padded with n - 1 start bytes and one end byte, neither of which occurs in UTF-8. With a(g) the count
 of an n-gram of the highest order, or else the number of different bytes before it,
@@ -190,8 +190,8 @@ def _score(alphabet: Alphabet, hashes: np.ndarray, values: np.ndarray, chunk: pa
     probability = 1 / 256
     for endings, contexts in _needed_hashes(grams, alphabet.order):
         probability = look_up(endings, 0.0) + look_up(contexts, 1.0) * probability
-    log_loss = np.add.reduceat(-np.log(probability).take(gram), arrays.offsets_of(sizes)[:-1]) / sizes
-    return chunk.drop_columns("text").append_column("perplexity", pa.array(np.exp(log_loss)))
+    log_loss = np.add.reduceat(-np.log(probability).take(gram), arrays.offsets_of(sizes)[:-1])
+    return chunk.drop_columns("text").append_column("log_loss", pa.array(log_loss))
 
 
 def _score_with_all(alphabet: Alphabet, model: Broadcast, batches: Batches) -> Batches:
@@ -222,14 +222,14 @@ def _score_with_excerpts(alphabet: Alphabet, batches: Batches) -> Batches:
             yield _score(alphabet, hashes, values, _block_rows(batch, row))
 
 
-def perplexities(docs: DataFrame, model: LanguageModel, max_broadcast: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
-    """For each row: `doc_id`, `lang`, and the `perplexity` per byte of its whole text.
+def log_losses(docs: DataFrame, model: LanguageModel, max_broadcast: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
+    """For each row: `doc_id`, `lang`, and as `log_loss` the negative log probability of its whole text.
 
     A model too large to broadcast stays a table, and each block of texts is sent the entries that it needs
     (Brants et al., EMNLP 2007). The scores are the same. A null text or language counts as the empty one, a
-    language that the model lacks scores 256, and other columns are ignored.
+    language that the model lacks has equally likely bytes, and other columns are ignored.
     """
-    docs, schema = _language_texts(docs), "doc_id bigint, lang string, perplexity double"
+    docs, schema = _language_texts(docs), "doc_id bigint, lang string, log_loss double"
     if model.entries <= max_broadcast:
         table = model.table.toArrow().sort_by("range")
         whole = docs.sparkSession.sparkContext.broadcast([pc.list_flatten(table[n]).to_numpy() for n in (1, 2)])

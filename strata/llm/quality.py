@@ -1,6 +1,8 @@
 """Quality rules: counts of words, symbols and repetition, and a band of plausible perplexity for each language.
 
 Noise surprises a language model and boilerplate bores it, so a document is rejected on either side of the band.
+Perplexity is taken per word, with the end of the text as one more. Words that carry too much or too little
+then stand out even where junk is common enough for the model to have learnt it. It is held as a logarithm.
 """
 
 import math
@@ -14,18 +16,18 @@ from pyspark.sql.types import StructType
 
 from strata.llm import arrays
 from strata.llm.frames import Batches, map_batches, materialize, one_row_per_id, text_or_empty
-from strata.llm.kneser_ney import LanguageModel, perplexities, train_language_model
+from strata.llm.kneser_ney import LanguageModel, log_losses, train_language_model
 from strata.operators.skew import lookup_join
 from strata.session import local_table
 
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WORDS = 50, 50, 3
 SYMBOLS = b"#*$%&|<>"
 
-# A band reaches this many interquartile ranges of the log perplexity beyond the quartiles (Tukey's outer
-# fences), and at least this factor, so that a language of few or very alike documents loses none by chance.
-FENCE, MIN_FACTOR = 3.0, 1.1
+# A band reaches this many interquartile ranges beyond the quartiles (Tukey's outer fences), and at least this
+# factor of perplexity, so that a language of few or very alike documents loses none by chance.
+FENCE, MIN_FACTOR = 3.0, 2.0
 
-_LOG_STEP = 0.001
+_HISTOGRAM_DIGITS = 3
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -72,13 +74,22 @@ def _count(batches: Batches) -> Batches:
         yield pa.record_batch([chunk["doc_id"], *counts], names=["doc_id", *_COUNTS])
 
 
+def _cross_validated_losses(docs: DataFrame) -> DataFrame:
+    """Score each half of a language by the other half's counts, since a model finds even noise likely if it saw it."""
+
+    def halves(turn: int) -> DataFrame:
+        return docs.withColumn("lang", F.expr(f"((xxhash64(text) & 1) ^ {turn}) || coalesce(string(lang), '')"))
+
+    return log_losses(halves(1), train_language_model(halves(0))).withColumn("lang", F.expr("substr(lang, 2)"))
+
+
 def perplexity_bands(scored: DataFrame, fence: float = FENCE) -> DataFrame:
-    """The `lower` and `upper` limit for each `lang`, from a histogram of all its log perplexities."""
-    step = F.round(F.log("perplexity") / _LOG_STEP).alias("step")
-    first, third = (F.percentile("step", share, F.col("count")) * _LOG_STEP for share in (0.25, 0.75))
+    """The `lower` and `upper` limit for each `lang`, from a histogram of every `log_perplexity` in steps of 0.1%."""
+    step = F.exp(F.round(F.log("log_perplexity"), _HISTOGRAM_DIGITS)).alias("step")
+    first, third = (F.percentile("step", share, F.col("count")) for share in (0.25, 0.75))
     margin = F.greatest(fence * (third - first), F.lit(math.log(MIN_FACTOR)))
     histogram = scored.groupBy("lang", step).count()
-    return histogram.groupBy("lang").agg(F.exp(first - margin).alias("lower"), F.exp(third + margin).alias("upper"))
+    return histogram.groupBy("lang").agg((first - margin).alias("lower"), (third + margin).alias("upper"))
 
 
 def judge_quality(
@@ -89,14 +100,17 @@ def judge_quality(
     Words are split at ASCII white space. The counts are `n_words`, their code points as `word_chars`,
     `n_symbols`, `n_dup_lines` that have a word and equal an earlier line, and `n_repeat_words` that lie in a
     three-word window which the text has twice. `base_failed` says that it has under 50 words or that over half
-    of them repeat. Other documents are kept if their `perplexity` lies between `lower` and `upper`.
+    of them repeat. Other documents are kept if their `log_perplexity` lies between `lower` and `upper`.
 
     Without a `model` or `bands`, both are made from all of `docs`. A language that given bands lack has no limits.
     A null text or language counts as the empty one. Rows without an id are left out, rows that share one count
     once, with the greatest text, and other columns are ignored.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"), "lang"))
-    scored = materialize(perplexities(docs, model or train_language_model(docs)), "perplexities")
+    counts = map_batches(docs.drop("lang"), _count, ", ".join(f"{name} bigint" for name in ("doc_id", *_COUNTS)))
+    losses = log_losses(docs, model) if model else _cross_validated_losses(docs)
+    measured = counts.join(losses, "doc_id")
+    scored = materialize(measured.withColumn("log_perplexity", F.expr("log_loss / (n_words + 1)")), "perplexities")
     if bands is None:
         limits = perplexity_bands(scored)
     else:
@@ -104,11 +118,10 @@ def judge_quality(
         limits = local_table(docs.sparkSession, rows, StructType.fromDDL("lang string, lower double, upper double"))
     judged = lookup_join(scored, materialize(limits, "bands"), ["lang"], "left", often_small=True)
 
-    counts = map_batches(docs.drop("lang"), _count, ", ".join(f"{name} bigint" for name in ("doc_id", *_COUNTS)))
     failed = f"(n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words)"
-    kept = f"NOT {failed} AND (perplexity BETWEEN lower AND upper) IS NOT FALSE"
-    return counts.join(judged, "doc_id").selectExpr(
-        *counts.columns, f"{failed} AS base_failed", f"{kept} AS kept", "perplexity", "lower", "upper"
+    kept = f"NOT {failed} AND (log_perplexity BETWEEN lower AND upper) IS NOT FALSE"
+    return judged.selectExpr(
+        *counts.columns, f"{failed} AS base_failed", f"{kept} AS kept", "log_perplexity", "lower", "upper"
     )
 
 
