@@ -4,29 +4,27 @@ Common variants are shared by most samples, so joining samples on all their ids
 with everyone. Candidates are narrowed down step by step and then checked exactly:
 
 1. Samples with equal sets of ids are represented by one of them, their *leader*.
-2. Two similar sets must share one of their rarest ids (prefix filtering; Chaudhuri, Ganti and
-   Kaushik, ICDE 2006).
-3. Where even such an id is shared by a crowd, MinHash bands propose the candidates among the crowd.
-   This is the only step that can miss a pair.
-4. Each id flips one bit of its sample's *signature*. Two sets differ in at least as many ids as their
+2. MinHash bands propose pairs of leaders. This is the only step that can miss a pair, and it has as many
+   bands as it takes to keep that chance below a given rate.
+3. Each id flips one bit of its sample's *signature*. Two sets differ in at least as many ids as their
    signatures differ in bits (Sandes, Teodoro and Melo, Information Systems 88, 2020).
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import has_named_id
-from strata.operators.skew import broadcast_if_small, every_salt, find_hot_keys, salt, with_group_total
-from strata.session import checkpoint, checkpoint_and_measure
+from strata.operators.skew import lookup_join, salted_join, with_group_total
+from strata.session import checkpoint, checkpoint_and_count
 
-# More samples than this on one id are a crowd.
-CROWD = 64
 # The chance that MinHash misses a pair that is only just similar enough.
 MISS_RATE = 0.002
 SIGNATURE_WORDS = 2
+# The samples along one side of a tile of pairs.
+TILE = 64
 
 
 def _with_leaders(members: DataFrame, min_ids: int) -> DataFrame:
@@ -46,39 +44,21 @@ def _with_leaders(members: DataFrame, min_ids: int) -> DataFrame:
     return with_group_total(large, ["summary", "fingerprint"], "leader", F.min("muestra")).drop("fingerprint")
 
 
-def _rarest_ids(members: DataFrame, leaders: DataFrame, hot: Column | None, threshold: Fraction) -> DataFrame:
-    """For each leader, as `bucket`, the ids of which any similar sample has one among its own rarest.
+def _band_buckets(members: DataFrame, samples: int, threshold: Fraction, miss_rate: float) -> DataFrame:
+    """Each sample's `bucket` in every MinHash band.
 
-    A hot sample is not ranked but keeps all its ids, which can only add candidates.
+    Bands get longer as the samples grow in number, so that chance collisions grow about as fast as they do.
     """
-    may_differ = F.expr(f"summary.size * {(1 - threshold).numerator} DIV {(1 - threshold).denominator}")
-    rank = F.row_number().over(Window.partitionBy("muestra", "salt").orderBy("holders", "id"))
-    return (
-        with_group_total(members, ["id"], "holders", F.count("*"))
-        .join(leaders.hint("merge"), ["muestra", "salt"])
-        .withColumn("is_rare", (rank <= may_differ + 1) | (F.lit(False) if hot is None else hot))
-        .where("is_rare AND holders > 1")
-        .select(F.xxhash64("id").alias("bucket"), "muestra", "summary")
-    )
-
-
-def _band_buckets(members: DataFrame, pool: DataFrame, samples: int, threshold: Fraction) -> DataFrame:
-    """The MinHash bands of the samples in `pool`.
-
-    Bands get longer as the pool grows, so that chance collisions grow about as fast as the pool.
-    """
-    length = max(4, math.ceil(math.log10(samples)))
+    length = max(4, math.ceil(math.log10(samples + 1)))
     collides = float(threshold) ** length
-    bands = math.ceil(math.log(MISS_RATE) / math.log(1 - collides)) if collides < 1 else 1
+    bands = math.ceil(math.log(miss_rate) / math.log(1 - collides)) if collides < 1 else 1
     minima = ", ".join(f"min(xxhash64(seed, {row}))" for row in range(length))
     return (
-        members.join(pool.hint("merge"), ["muestra", "salt"], "left_semi")
-        .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+        members.withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
         .withColumn("seed", F.xxhash64("id", "band"))
-        .groupBy("muestra", "band")
+        .groupBy("muestra", "summary", "band")
         .agg(F.expr(f"xxhash64({minima}) AS bucket"))
-        .join(pool.where("salt = 0").hint("merge"), "muestra")
-        .select("bucket", "muestra", "summary")
+        .drop("band")
     )
 
 
@@ -89,29 +69,19 @@ def _with_crowd(entries: DataFrame) -> DataFrame:
 
 def _bucket_mates(entries: DataFrame) -> DataFrame:
     """The samples that meet in a bucket. A large bucket is cut into tiles, which go to different tasks."""
-    tiles, tile = f"int(ceil(crowd / {CROWD}))", ["bucket", "x", "y"]
+    tiles, tile = f"int(ceil(crowd / {TILE}))", ["bucket", "x", "y"]
     own, every = f"pmod(hash(muestra), {tiles})", f"explode(sequence(0, {tiles} - 1))"
     first = entries.selectExpr("bucket", f"{own} AS x", f"{every} AS y", "muestra AS muestra_a", "summary AS a")
     second = entries.selectExpr("bucket", f"{every} AS x", f"{own} AS y", "muestra AS muestra_b", "summary AS b")
     return first.join(second.hint("merge"), tile).where("muestra_a < muestra_b").drop(*tile)
 
 
-def _candidates(members: DataFrame, leaders: DataFrame, hot: Column | None, threshold: Fraction) -> DataFrame:
+def _candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of leaders that may be similar, with the sum of their `sizes`."""
-    is_crowded = F.col("crowd") > CROWD
-    rarest, measured = checkpoint_and_measure(
-        _with_crowd(checkpoint(_rarest_ids(members, leaders, hot, threshold))),
-        crowded_samples=F.approx_count_distinct(F.when(is_crowded, F.col("muestra"))),
-    )
-    entries = rarest.where(~is_crowded)
-    if samples := measured["crowded_samples"]:
-        pool = leaders.join(rarest.where(is_crowded).select("muestra").distinct(), "muestra")
-        entries = entries.unionByName(_with_crowd(checkpoint(_band_buckets(members, pool, samples, threshold))))
-
     differing = " + ".join(f"bit_count(a.signature[{word}] ^ b.signature[{word}])" for word in range(SIGNATURE_WORDS))
     allowed = (1 - threshold) / (1 + threshold)
     return (
-        _bucket_mates(entries)
+        _bucket_mates(_with_crowd(buckets))
         .withColumn("sizes", F.expr("a.size + b.size"))
         .where(f"greatest({differing}, abs(a.size - b.size)) * {allowed.denominator} <= sizes * {allowed.numerator}")
         .select("muestra_a", "muestra_b", "sizes")
@@ -119,12 +89,11 @@ def _candidates(members: DataFrame, leaders: DataFrame, hot: Column | None, thre
     )
 
 
-def _verified(candidates: DataFrame, members: DataFrame, hot: Column | None, threshold: Fraction) -> DataFrame:
+def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates that are similar enough, with the ids in both samples and in either."""
-    pairs = checkpoint(candidates.withColumnRenamed("muestra_a", "muestra").withColumn("salt", every_salt(hot)))
+    pairs = checkpoint(candidates.withColumnRenamed("muestra_a", "muestra"))
     return (
-        members.hint("merge")
-        .join(broadcast_if_small(pairs), ["muestra", "salt"])
+        salted_join(members, pairs, ["muestra"])
         .join(members.selectExpr("muestra AS muestra_b", "id").hint("merge"), ["muestra_b", "id"])
         .groupBy(F.col("muestra").alias("leader_a"), F.col("muestra_b").alias("leader_b"), "sizes")
         .agg(F.count("*").alias("shared_ids"))
@@ -133,20 +102,22 @@ def _verified(candidates: DataFrame, members: DataFrame, hot: Column | None, thr
     )
 
 
-def resent_samples(raw: DataFrame, min_ids: int = 10, min_similarity: float = 0.7) -> DataFrame:
+def resent_samples(
+    raw: DataFrame, min_ids: int = 10, min_similarity: float = 0.7, miss_rate: float = MISS_RATE
+) -> DataFrame:
     """The pairs of samples whose sets of named ids have at least this Jaccard similarity.
 
-    Samples with fewer than `min_ids` ids take no part. `shared_ids` and `similarity` are exact.
+    Samples with fewer than `min_ids` ids take no part. `shared_ids` and `similarity` are exact. A pair
+    at the threshold is missed with the chance `miss_rate`, a more similar one more rarely, and equal sets never.
     """
     threshold = Fraction(str(min_similarity))
     members = checkpoint(raw.where(has_named_id() & F.isnotnull("muestra")).select("muestra", "id").distinct())
-    hot = find_hot_keys(members, ["muestra"])
-    members = members.withColumn("salt", salt(hot, "id"))
     samples = checkpoint(_with_leaders(members, min_ids))
-    leaders = samples.where("muestra = leader").select("muestra", "summary", every_salt(hot).alias("salt"))
+    leaders, count = checkpoint_and_count(samples.where("muestra = leader").select("muestra", "summary"))
+    buckets = checkpoint(_band_buckets(lookup_join(members, leaders, ["muestra"]), count, threshold, miss_rate))
 
     similar = (
-        _verified(_candidates(members, leaders, hot, threshold), members, hot, threshold)
+        _verified(_candidates(buckets, threshold), members, threshold)
         .join(samples.selectExpr("leader AS leader_a", "muestra AS a"), "leader_a")
         .join(samples.selectExpr("leader AS leader_b", "muestra AS b"), "leader_b")
         .selectExpr("least(a, b) AS muestra_a", "greatest(a, b) AS muestra_b", "shared_ids", "all_ids")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import is_complete
-from strata.operators.skew import find_hot_keys
+from strata.operators.skew import MAX_BROADCAST_KEYS, find_hot_keys
 from strata.schemas import KEY
 from strata.session import checkpoint
 
@@ -23,12 +23,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY, only
     - Other source rows are inserted and other target rows stay.
     - A key that holds a null matches nothing, so its source row is inserted by every merge.
 
-    Each side is shuffled once. Target rows of hot keys are not shuffled at all, as their few source
-    rows are broadcast to them.
+    Each side is shuffled once. Target rows of a hot key stay spread out, and its source row goes to them.
     """
 
-    def merge(old: DataFrame, new: DataFrame, how: str, repeated: Column) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in keys))
+    def merge(old: DataFrame, new: DataFrame, salt: list[str], how: str, repeated: Column) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in [*keys, *salt]))
         take_new = F.isnotnull("_in_source")
         if only_if is not None:
             take_new &= F.isnull("_repeated") | only_if
@@ -44,11 +43,12 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY, only
 
     repeated, hot = F.count("*").over(Window.partitionBy(*keys)) > 1, find_hot_keys(target, keys)
     if hot is None:
-        return merge(target, source, "full", repeated)
-    hot_target, hot_source = target.where(hot), checkpoint(source.where(hot).select(*target.columns))
-    inserted = hot_source.join(F.broadcast(hot_target.select(*keys).distinct()), list(keys), "left_anti")
+        return merge(target, source, [], "full", repeated)
+    (usual_target, hot_target), (usual_source, hot_source) = hot.split(target), hot.split(source)
+    hot_source = checkpoint(hot_source.select(*target.columns))
+    inserted = hot_source.join(hot_target.select(*keys).distinct(), list(keys), "left_anti")
     return (
-        merge(target.where(~hot), source.where(~hot), "full", repeated)
-        .unionByName(merge(hot_target, F.broadcast(hot_source), "left", F.lit(True)))
+        merge(usual_target, usual_source, [], "full", repeated)
+        .unionByName(merge(*hot.spread(hot_target, hot_source, MAX_BROADCAST_KEYS), "left", F.lit(True)))
         .unionByName(inserted.withColumns({FROM_SOURCE: F.lit(True), IS_UNIQUE: F.lit(False)}))
     )

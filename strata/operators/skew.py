@@ -1,24 +1,23 @@
-"""Joins and row expansion that stay balanced when one key holds a large share of the rows.
+"""Joins and row expansion that stay balanced when keys hold many rows.
 
 Aggregations need no help, as Spark combines them before the shuffle. A join or a window does not,
-so the few hot keys are found first and take a path on which their rows are never brought together.
+so the hot keys are found first and take a path on which their rows are never brought together.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import key_hash
+from strata.session import checkpoint_and_count
 
-Transform = Callable[[DataFrame], DataFrame]
-
-# A key is hot if it has at least this many rows and at least one in MAX_HOT_KEYS of all rows.
+# A key with at least this many rows is hot, whatever its share of the table.
 HOT_ROWS_SETTING, DEFAULT_HOT_ROWS = "spark.strata.hotKeyRows", 10_000
-MAX_HOT_KEYS = 1_000
-# Narrow lookup tables of up to this many rows are broadcast.
-MAX_BROADCAST_ROWS = 100_000
-SALTS = 1_024
+# Narrow lookup tables of up to this many rows are broadcast, and so are whole rows of up to this many hot keys.
+MAX_BROADCAST_ROWS, MAX_BROADCAST_KEYS = 100_000, 1_000
+MAX_SALTS = 1_024
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
@@ -27,42 +26,76 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate over `keys` that holds for at most `MAX_HOT_KEYS` hot keys; None if none is hot.
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left-sided join in which null equals null. The keys appear once."""
+    renamed = {name: f"_right_{name}" for name in keys}
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
-    The keys are found in a sample. That only decides which path a row takes, never the result.
-    """
-    threshold = hot_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    heaviest = (
-        rows.sample(fraction, seed=0)
-        .select(key_hash(keys).alias("hash"))
-        .rollup("hash")
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"), "hash")
-        .take(MAX_HOT_KEYS + 1)
-    )
-    # The rollup's grand total sorts first.
-    hashes = [row["hash"] for row in heaviest[1:] if row["count"] * MAX_HOT_KEYS >= heaviest[0]["count"]]
-    return key_hash(keys).isin(hashes) if hashes else None
 
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    return join_null_safe(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
+
+
+def _salted(rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Rows keep to a salt of their partition, and `other` is repeated for each. A hot key has more rows than salts."""
+    salts = min(MAX_SALTS, hot_rows(rows.sparkSession))
+    every_salt = F.expr(f"explode(sequence(0, {salts - 1}))")
+    return rows.withColumn("_salt", F.spark_partition_id() % salts), other.withColumn("_salt", every_salt), ["_salt"]
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """A table of the hashes of `count` hot keys, which may be any number."""
+
+    keys: Sequence[str]
+    hashes: DataFrame
+    count: int
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the other keys, and those of the hot ones."""
+        hashed = rows.withColumn("_hash", key_hash(self.keys))
+        hashed, hashes, salt = self.spread(hashed, self.hashes, MAX_BROADCAST_ROWS)
+        usual, hot = (hashed.join(hashes, ["_hash", *salt], how) for how in ("left_anti", "left_semi"))
+        return usual.drop("_hash", *salt), hot.drop("_hash", *salt)
+
+    def spread(self, rows: DataFrame, lookup: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The sides and further keys of a balanced join to a row per hot key: a broadcast up to `limit` keys."""
+        return (rows, F.broadcast(lookup), []) if self.count <= limit else _salted(rows, lookup)
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = True
+    ) -> DataFrame:
+        """Join rows of the hot keys to a table with one row for each."""
+        rows, lookup, salt = self.spread(rows, lookup, MAX_BROADCAST_KEYS)
+        return _join(rows, lookup, [*on, *salt], how, null_safe).drop(*salt)
 
-def per_key(rows: DataFrame, keys: Sequence[str], usual: Transform, hot: Transform) -> DataFrame:
-    """Compute one result in two ways.
 
-    `usual` may bring all rows of a key into one task. `hot` must not, but it gets the rows of at most
-    `MAX_HOT_KEYS` keys and so may broadcast a row for each.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """All hot keys; None if there is none.
+
+    They are found in a sample, with a margin that makes a miss less likely than one in ten million and takes in
+    some keys of half the size. That only decides which path a row takes, never the result.
     """
-    is_hot = find_hot_keys(rows, keys)
-    return usual(rows) if is_hot is None else usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    threshold = hot_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    counts = rows.sample(fraction, seed=0).groupBy(key_hash(keys).alias("_hash")).count()
+    enough = F.col("count") >= min(threshold, _SAMPLED_ROWS_PER_HOT_KEY // 2)
+    hashes, count = checkpoint_and_count(counts.where(enough).select("_hash"))
+    return HotKeys(keys, hashes, count) if count else None
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left-sided join in which null equals null. The keys appear once."""
-    renamed = {name: f"_right_{name}" for name in keys}
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    usual: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame, HotKeys], DataFrame],
+) -> DataFrame:
+    """Compute one result in two ways. `usual` may bring all rows of a key into one task, and `hot` must not."""
+    if (hot_keys := find_hot_keys(rows, keys)) is None:
+        return usual(rows)
+    usual_part, hot_part = hot_keys.split(rows)
+    return usual(usual_part).unionByName(hot(hot_part, hot_keys))
 
 
 def lookup_join(
@@ -75,21 +108,23 @@ def lookup_join(
 ) -> DataFrame:
     """Inner or left join to a table of any size that has one row per key.
 
-    Rows of hot keys stay where they are and meet their few lookup rows by broadcast. A lookup that
-    is `often_small` has its size checked first, and is broadcast whole if it is small.
+    A lookup that is `often_small` has its size checked first, and is broadcast whole if it is small.
     """
+    if often_small and is_small(lookup):
+        return _join(rows, F.broadcast(lookup), keys, how, null_safe)
+    if (hot := find_hot_keys(rows, keys)) is None:
+        return _join(rows, lookup, keys, how, null_safe)
+    usual_sides, hot_sides = zip(hot.split(rows), hot.split(lookup), strict=True)
+    return _join(*usual_sides, keys, how, null_safe).unionByName(hot.join(*hot_sides, keys, how, null_safe))
 
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return join_null_safe(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
 
-    if often_small and is_small(lookup):
-        return join(rows, F.broadcast(lookup))
-    hot = find_hot_keys(rows, keys)
-    if hot is None:
-        return join(rows, lookup)
-    return join(rows.where(~hot), lookup.where(~hot)).unionByName(
-        join(rows.where(hot), F.broadcast(lookup.where(hot)))
-    )
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join to a table that may have several rows per key, with the hot keys of `rows` spread out."""
+    if (hot := find_hot_keys(rows, keys)) is None:
+        return rows.join(other, list(keys))
+    (usual, usual_other), hot_sides = zip(hot.split(rows), hot.split(other), strict=True)
+    spread, repeated, salt = _salted(*hot_sides)
+    return usual.join(usual_other, list(keys)).unionByName(spread.join(repeated, [*keys, *salt]).drop(*salt))
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column) -> DataFrame:
@@ -98,21 +133,10 @@ def with_group_total(rows: DataFrame, keys: Sequence[str], name: str, aggregate:
         rows,
         keys,
         usual=lambda part: part.withColumn(name, aggregate.over(Window.partitionBy(*keys))),
-        hot=lambda part: join_null_safe(part, F.broadcast(part.groupBy(*keys).agg(aggregate.alias(name))), keys),
+        hot=lambda part, hot: hot.join(part, part.groupBy(*keys).agg(aggregate.alias(name)), keys),
     )
 
 
-def salt(hot: Column | None, spread_by: str) -> Column:
-    """0 for ordinary keys; for hot ones one of `SALTS` values, chosen by another column."""
-    return F.lit(0) if hot is None else F.when(hot, F.pmod(F.hash(spread_by), SALTS)).otherwise(0)
-
-
-def every_salt(hot: Column | None) -> Column:
-    """Repeat a row for each value that `salt` can give its key."""
-    last = F.lit(0) if hot is None else F.when(hot, SALTS - 1).otherwise(0)
-    return F.explode(F.sequence(F.lit(0), last))
-
-
 def is_small(lookup: DataFrame) -> bool:
     """Whether a table has at most `MAX_BROADCAST_ROWS` rows. A large one is not read to its end."""
     return len(lookup.select().take(MAX_BROADCAST_ROWS + 1)) <= MAX_BROADCAST_ROWS

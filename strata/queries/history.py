@@ -82,9 +82,11 @@ def load_growth_history(spark: SparkSession, data_dir: str) -> DataFrame:
 SITE_SILENCES_SQL = """
 WITH sent AS (
     SELECT DISTINCT origen, date_trunc('week', fecha_copia)::DATE AS week FROM variant_raw
-    WHERE origen IS NOT NULL AND fecha_copia IS NOT NULL
+    WHERE EXISTS (FROM run_logs WHERE filas_raw > 0
+        AND date_trunc('second', fecha_copia) BETWEEN fecha_proceso - INTERVAL 1 HOUR AND fecha_proceso)
 ), steps AS (
     SELECT origen, week AS last_week, lead(week) OVER (PARTITION BY origen ORDER BY week) AS resumed_week FROM sent
+    WHERE origen IS NOT NULL
 )
 SELECT steps.*, count(DISTINCT week) AS missed_weeks
 FROM steps JOIN sent ON week > last_week AND week < coalesce(resumed_week, 'infinity') GROUP BY ALL
@@ -93,4 +95,4 @@ FROM steps JOIN sent ON week > last_week AND week < coalesce(resumed_week, 'infi
 
 def site_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a sending site was absent from the loads."""
-    return history.silences(inputs.table(spark, data_dir, "variant_raw"))
+    return history.silences(inputs.table(spark, data_dir, "variant_raw"), inputs.table(spark, data_dir, "run_logs"))

@@ -77,11 +77,17 @@ def tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BATCH_PREVIEW_SQL = f"""
 WITH batch AS (SELECT *, TIMESTAMP '{NEXT_RUN_AT}' AS fecha_copia FROM {sql.BATCH} WHERE {sql.COMPLETE})
-FROM {sql.differences(sql.FINAL, sql.newest(sql.typed("batch")))} WHERE change_type <> 'removed'
+SELECT {sql.KEYS},
+    CASE WHEN ingestion_id IS NULL THEN 'added' WHEN a.fecha_copia > b.fecha_copia THEN 'stored_is_later'
+        WHEN NOT {sql.same(PAYLOAD, "a", "b")} THEN 'changed' WHEN a.fecha_copia = b.fecha_copia THEN 'unchanged'
+        ELSE 'resent' END AS change_type,
+    CASE WHEN change_type <> 'added' THEN nullif({sql.changed_columns("a", "b")}, '') END AS changed_columns,
+    a.fecha_copia AS old_time, b.fecha_copia AS new_time
+FROM {sql.newest(sql.typed("batch"))} b LEFT JOIN {sql.FINAL} a USING ({sql.KEYS})
 """
 
 
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before it is loaded: which complete keys of this week's file are new to FINAL, changed or only resent."""
+    """Before it is loaded: how each complete key of this week's file compares with FINAL."""
     batch = inputs.table(spark, data_dir, "weekly_batch")
-    return reconciliation.batch_against_final(batch, NEXT_RUN_AT, inputs.final(spark, data_dir, keep=PAYLOAD))
+    return reconciliation.batch_against_final(batch, NEXT_RUN_AT, inputs.table(spark, data_dir, "variant_int"))

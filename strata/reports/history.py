@@ -12,6 +12,7 @@ from strata.functions.times import date_of, moment, week_start, whole_seconds
 from strata.operators.dedup import first_per_group, newest_per_key, ranked
 from strata.operators.multiset import stacked
 from strata.operators.skew import join_null_safe, per_key
+from strata.reports.runs import with_loading_run
 from strata.schemas import COPY_TIME, KEY, PAYLOAD
 from strata.session import checkpoint
 
@@ -24,7 +25,8 @@ def as_of(raw: DataFrame, time: datetime) -> DataFrame:
     return newest_per_key(typed(raw.where(F.col(COPY_TIME) <= moment(time))))
 
 
-def _changed_columns() -> Column:
+def changed_columns() -> Column:
+    """The payload columns in which the structs `old` and `new` differ."""
     return names_where({name: F.expr(f"NOT old.{name} <=> new.{name}") for name in PAYLOAD})
 
 
@@ -40,7 +42,7 @@ def changes_between(raw: DataFrame, earlier: datetime, later: datetime) -> DataF
         .select(
             *KEY,
             F.expr("if(old IS NULL, 'added', 'changed') AS change_type"),
-            F.when(F.isnotnull("old"), _changed_columns()).alias("changed_columns"),
+            F.when(F.isnotnull("old"), changed_columns()).alias("changed_columns"),
             F.col(f"old.{COPY_TIME}").alias("old_time"),
             F.col(f"new.{COPY_TIME}").alias("new_time"),
         )
@@ -81,7 +83,8 @@ def _versions(loads: DataFrame, partition: Sequence[str]) -> DataFrame:
 def _versions_of_hot_keys(loads: DataFrame) -> DataFrame:
     """`_versions` period by period. Only each period's first and last version meet in one window."""
     period = [*KEY, "period"]
-    local = _versions(loads.withColumn("period", F.floor(whole_seconds("valid_from") / PERIOD_SECONDS)), period)
+    periods = loads.withColumn("period", F.floor(whole_seconds("valid_from") / PERIOD_SECONDS))
+    local = checkpoint(_versions(periods, period))
     is_edge = F.expr("version_no = 1 OR valid_to IS NULL")
 
     timeline = Window.partitionBy(*KEY).orderBy("valid_from")
@@ -114,7 +117,7 @@ def key_versions(raw: DataFrame) -> DataFrame:
         typed(raw.where(F.isnotnull(COPY_TIME))),
         KEY,
         usual=lambda calls: _versions(_loads(calls.repartition(*KEY)), KEY),
-        hot=lambda calls: _versions_of_hot_keys(_loads(calls)),
+        hot=lambda calls, _: _versions_of_hot_keys(_loads(calls)),
     )
     return versions.select(*KEY, "version_no", "payload.*", "valid_from", "valid_to", "load_count")
 
@@ -154,7 +157,7 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.any_value("old", True).alias("old"), F.any_value("new", True).alias("new"))
         .where("NOT old <=> new")
-        .withColumn("changed_columns", _changed_columns())
+        .withColumn("changed_columns", changed_columns())
         .withColumn("change_type", F.expr(change_type))
         .selectExpr(
             *KEY,
@@ -166,15 +169,15 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def silences(raw: DataFrame) -> DataFrame:
-    """Each stretch in which a site that had sent calls before was absent from the loads.
+def silences(raw: DataFrame, logs: DataFrame) -> DataFrame:
+    """Each stretch in which a site that had been in a load before was absent from the loads.
 
-    Only weeks in which some site sent calls count as `missed_weeks`, so a failed run is not held
-    against the sites. `resumed_week` is null while a site is still silent. The windows hold at most
-    one row per week.
+    Only the weeks of logged loads count as `missed_weeks`. So a failed run is not held against the sites, and
+    backfilled or misdated rows neither start nor end a stretch. `resumed_week` is null while a site is still
+    silent. The windows hold at most one row per week.
     """
-    dated = raw.where(F.isnotnull(COPY_TIME) & F.isnotnull("origen"))
-    sent = checkpoint(dated.select("origen", week_start(F.col(COPY_TIME)).cast("date").alias("week")).distinct())
+    loaded = with_loading_run(raw.select("origen", COPY_TIME).distinct(), logs).where("loaded_by IS NOT NULL")
+    sent = checkpoint(loaded.select("origen", week_start(F.col(COPY_TIME)).cast("date").alias("week")).distinct())
     later_weeks = F.row_number().over(Window.orderBy(F.desc("week"))).cast("bigint") - 1
     site = Window.partitionBy("origen").orderBy("week")
     return (
@@ -185,5 +188,5 @@ def silences(raw: DataFrame) -> DataFrame:
             F.lead("week").over(site).alias("resumed_week"),
             (F.col("later_weeks") - F.lead("later_weeks", 1, -1).over(site) - 1).alias("missed_weeks"),
         )
-        .where("missed_weeks > 0")
+        .where("missed_weeks > 0 AND origen IS NOT NULL")
     )

@@ -14,9 +14,10 @@ from strata.functions.text import without_null_markers
 from strata.functions.times import moment
 from strata.operators.dedup import newest_first, newest_per_key, ranked
 from strata.operators.multiset import stacked
-from strata.operators.skew import join_null_safe, lookup_join, per_key, repeat_rows
-from strata.reports.history import differences
+from strata.operators.skew import HotKeys, lookup_join, per_key, repeat_rows
+from strata.reports.history import changed_columns
 from strata.schemas import CALL, COPY_TIME, KEY, PAYLOAD
+from strata.session import checkpoint
 
 
 def merge_effects(raw: DataFrame, intermediate: DataFrame) -> DataFrame:
@@ -71,10 +72,10 @@ def _losers(calls: DataFrame) -> DataFrame:
     )
 
 
-def _losers_of_hot_keys(calls: DataFrame) -> DataFrame:
-    """`_losers` for a bounded number of keys of any size."""
-    winners = calls.groupBy(*KEY).agg(F.min(ranked()).alias("winner"))
-    counted = join_null_safe(calls.groupBy(*CALL).count(), F.broadcast(winners), KEY)
+def _losers_of_hot_keys(calls: DataFrame, hot: HotKeys) -> DataFrame:
+    """`_losers` for keys of any size."""
+    distinct = checkpoint(calls.groupBy(*CALL).count())
+    counted = hot.join(distinct, distinct.groupBy(*KEY).agg(F.min(ranked()).alias("winner")), KEY)
     is_winner = (ranked() == F.col("winner")).cast("int")
     return repeat_rows(counted.withColumn("count", F.col("count") - is_winner), "count")
 
@@ -100,9 +101,9 @@ def _ties(raw: DataFrame) -> DataFrame:
     return latest.withColumn("rivals", F.count("*").over(key)).where("rivals > 1")
 
 
-def _ties_of_hot_keys(raw: DataFrame) -> DataFrame:
+def _ties_of_hot_keys(raw: DataFrame, hot: HotKeys) -> DataFrame:
     latest = raw.groupBy(*KEY).agg(F.max(COPY_TIME).alias(COPY_TIME))
-    return join_null_safe(raw, F.broadcast(latest), latest.columns, "left_semi")
+    return hot.join(raw, latest, latest.columns, "left_semi")
 
 
 def _contradictions(ties: DataFrame) -> DataFrame:
@@ -130,11 +131,31 @@ def contradicting_ties(raw: DataFrame) -> DataFrame:
         raw,
         KEY,
         usual=lambda rows: _contradictions(_ties(rows)),
-        hot=lambda rows: _contradictions(_ties_of_hot_keys(rows)),
+        hot=lambda rows, hot: _contradictions(_ties_of_hot_keys(rows, hot)),
     )
 
 
-def batch_against_final(batch: DataFrame, copied_at: datetime, final: DataFrame) -> DataFrame:
-    """The complete keys of an unloaded batch of text cells that are `added`, `changed` or `resent`."""
+def batch_against_final(batch: DataFrame, copied_at: datetime, stored: DataFrame) -> DataFrame:
+    """For every complete key of an unloaded batch of text cells, how it compares with FINAL.
+
+    `added`: the key is new. `stored_is_later`: FINAL's row has a later copy time. Otherwise `changed` if the
+    payload differs, `resent` if only the time does, and else `unchanged`. `stored` may be FINAL or INT; only
+    its rows with the batch's keys are deduplicated.
+    """
     calls = without_null_markers(batch).where(is_complete()).withColumn(COPY_TIME, moment(copied_at))
-    return differences(final, newest_per_key(typed(calls.select(*CALL)))).where("change_type != 'removed'")
+    keys, version = calls.select(*KEY).distinct(), F.struct(*PAYLOAD, COPY_TIME)
+    new = newest_per_key(typed(calls.select(*CALL))).select(*KEY, version.alias("new"))
+    old = newest_per_key(lookup_join(stored.select(*CALL), keys, KEY, often_small=True)).select(*KEY, version.alias("old"))
+    change_type = f"""CASE WHEN old IS NULL THEN 'added' WHEN old.{COPY_TIME} > new.{COPY_TIME} THEN 'stored_is_later'
+        WHEN differing != '' THEN 'changed' WHEN old <=> new THEN 'unchanged' ELSE 'resent' END"""
+    return (
+        new.join(old, list(KEY), "left")
+        .withColumn("differing", F.when(F.isnotnull("old"), changed_columns()))
+        .selectExpr(
+            *KEY,
+            f"{change_type} AS change_type",
+            "nullif(differing, '') AS changed_columns",
+            f"old.{COPY_TIME} AS old_time",
+            f"new.{COPY_TIME} AS new_time",
+        )
+    )

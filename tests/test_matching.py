@@ -47,6 +47,19 @@ def test_similar_samples(spark, universe, may_miss, hot_rows):
     assert len(missed) <= may_miss * len(expected) and all(similarity < 1 for *_, similarity in missed)
 
 
+def test_the_miss_rate_is_a_parameter(spark):
+    sets = sample_sets(random.Random(2), universe=45, count=200)
+    rows = frame(spark, [call(f"v{number}", muestra=name) for name, ids in sets.items() for number in ids])
+    thorough, careless = (set(map(tuple, resent_samples(rows, miss_rate=rate).collect())) for rate in (1e-9, 0.9))
+    assert careless < thorough == similar_by_brute_force(sets)
+
+
+def test_aliases_are_followed_along_a_long_chain(spark, tmp_path):
+    chain = [call(f"v{link:04d}", pos=str(link + end)) for link in range(2_000) for end in (0, 1)]
+    groups = matching.variant_alias_groups(spark, write_export(tmp_path, {"variant_raw": [*chain, call("w", pos="-1")]}))
+    assert values(groups, *groups.columns) == [*((f"v{link:04d}", "v0000", 2_000) for link in range(2_000)), ("w", "w", 1)]
+
+
 def test_damaged_keys_are_linked_back_to_their_originals(spark, data_root):
     def other_cut(row):
         return {"id": row["id"] + row["muestra"][0], "muestra": row["muestra"][1:]}

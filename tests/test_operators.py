@@ -23,9 +23,11 @@ MERGED = odd_rows()["variant_int"]
 PAIRS = schema_of("name", amount=LONG)
 
 
-@pytest.fixture(params=[skew.DEFAULT_HOT_ROWS, 4], ids=["usual", "hot"])
-def session(request, spark):
-    return session_with(spark, {skew.HOT_ROWS_SETTING: request.param})
+@pytest.fixture(params=["usual", "hot", "salted"])
+def session(request, spark, monkeypatch):
+    if request.param == "salted":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    return session_with(spark, {} if request.param == "usual" else {skew.HOT_ROWS_SETTING: 4})
 
 
 @pytest.fixture
@@ -105,18 +107,32 @@ def test_set_operations_count_copies_and_equate_nulls(session):
     assert as_multiset(unseen(*sides).collect()) == Counter(have.keys() - present.keys())
 
 
-def test_a_hot_key_never_meets_in_one_task(skewed):
+@pytest.mark.parametrize("max_broadcast", [0, skew.MAX_BROADCAST_KEYS], ids=["salted", "broadcast"])
+def test_a_hot_key_never_meets_in_one_task(skewed, monkeypatch, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_broadcast)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
     keys = skewed.groupBy(*KEY).agg(F.count("*").alias("pos"))
     assert largest_partition(skewed.join(keys.drop("pos"), list(KEY))) > 10_000
     results = [
         upsert(skewed, keys),
         skew.lookup_join(skewed, keys.drop("pos"), KEY),
         skew.with_group_total(skewed, KEY, "size", F.count("*")).where("size > 0"),
+        skew.salted_join(skewed, keys.drop("pos"), KEY),
         skew.repeat_rows(keys, "pos"),
     ]
     assert max(map(largest_partition, results)) < 5_000
 
 
+def test_a_key_is_hot_whatever_its_share_and_however_many_others_are(spark):
+    rows = session_with(spark, {skew.HOT_ROWS_SETTING: 200}).range(1_000_000)
+    rows = rows.selectExpr("if(id < 240000, id DIV 200, id) AS name")
+    hot = skew.find_hot_keys(rows, ["name"])
+    assert hot.count == 1_200 > skew.MAX_BROADCAST_KEYS
+    assert [part.count() for part in hot.split(rows)] == [760_000, 240_000]
+    sizes = skew.with_group_total(rows, ["name"], "size", F.count("*")).groupBy("size").count()
+    assert values(sizes, "size", "count") == [(1, 760_000), (200, 240_000)]
+
+
 def test_only_small_tables_are_marked_for_broadcast(spark, capsys):
     spark = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
     for size, is_broadcast in [(skew.MAX_BROADCAST_ROWS, True), (skew.MAX_BROADCAST_ROWS + 1, False)]:

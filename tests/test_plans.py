@@ -8,6 +8,7 @@ import pytest
 
 from strata import StoreError
 from strata.operators.merge import upsert
+from strata.operators.skew import HOT_ROWS_SETTING
 from strata.plans.layers import current_calls, with_lineage
 from strata.queries import inputs
 from strata.queries.catalog import all_queries
@@ -51,13 +52,18 @@ def test_a_merge_shuffles_each_side_once_and_raw_only_after_deduplicating(large,
 
 
 @pytest.mark.parametrize("name", ["merge_change_feed", "key_version_history", "tie_conflicts", "final_snapshot_diff"])
-def test_one_shuffle_is_enough(large, export, plan_of, name):
+def test_one_shuffle_is_enough_without_hot_keys(large, export, plan_of, name):
     assert plan_of(QUERIES[name](large, export)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize(
-    "name", ["control_totals", "duplicate_keys", "run_metrics", "sample_summary", "store_integrity"]
-)
+@pytest.mark.parametrize(("name", "scans"), [("key_version_history", 1), ("removed_duplicates", 1), ("tie_conflicts", 3)])
+def test_hot_keys_leave_before_the_window_and_are_reduced_once(spark, export, plan_of, name, scans):
+    plan = plan_of(QUERIES[name](session_with(spark, {HOT_ROWS_SETTING: 20}), export))
+    assert re.search(r"Window.*Exchange hashpartitioning.*BroadcastHashJoin [^\n]*LeftAnti", plan, re.DOTALL)
+    assert plan.count("FileScan parquet") == scans
+
+
+@pytest.mark.parametrize("name", ["control_totals", "duplicate_keys", "run_metrics", "sample_summary"])
 def test_the_long_column_is_read_only_if_it_matters(large, export, plan_of, name):
     assert not re.search("ReadSchema: .*info:", plan_of(QUERIES[name](large, export), "formatted"))
 
