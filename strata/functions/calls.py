@@ -29,6 +29,12 @@ def genotype() -> Column:
     return F.substring_index("valor", ":", 1)
 
 
+def alleles() -> Column:
+    """The genotype's alleles as numbers, with null for one that was not called. 0 is the reference."""
+    parts = F.split(F.coalesce(genotype(), F.lit("")), "[/|]")
+    return F.transform(parts, lambda part: F.when(part.rlike(r"\A[0-9]+\z"), part.try_cast("int")))
+
+
 def _count_alleles(pattern: str) -> Column:
     whole_allele = rf"(?<![^/|]){pattern}(?![^/|])"
     return F.coalesce(F.regexp_count(genotype(), F.lit(whole_allele)), F.lit(0))

@@ -72,15 +72,16 @@ def _with_alleles_sql(rows: str) -> str:
         FROM (SELECT *, regexp_split_to_array(split(valor, ':')[1], '[/|]') AS alleles FROM {rows}))"""
 
 
-ALLELE_FREQUENCIES_SQL = f"""
-WITH latest AS (
+_LATEST_SQL = f"""(
     FROM {sql.FINAL} WHERE {sql.NAMED} AND muestra IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id, muestra ORDER BY fecha_copia DESC NULLS LAST, resultado NULLS LAST) = 1
-)
+)"""
+
+ALLELE_FREQUENCIES_SQL = f"""
 SELECT id, count(*) AS sample_count, count(*) FILTER (alternative > 0) AS carrier_count,
     sum(called)::BIGINT AS called_alleles, sum(alternative)::BIGINT AS alt_alleles,
     alt_alleles / nullif(called_alleles, 0) AS alt_frequency
-FROM {_with_alleles_sql("latest")} GROUP BY id
+FROM {_with_alleles_sql(_LATEST_SQL)} GROUP BY id
 """
 
 
@@ -90,29 +91,49 @@ def allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECLASSIFICATION_FLOWS_SQL = f"""
-SELECT previous_result, current_result, count(*) AS call_count, count(DISTINCT muestra) AS sample_count,
-    count(DISTINCT id) AS variant_count, max(current_copy) AS last_copy
-FROM ({RESULT_CONFLICTS_SQL}) GROUP BY ALL
+WITH dated AS (
+    SELECT {sql.KEYS}, max(fecha_copia) AS copied FROM variant_int WHERE {sql.NAMED} AND {sql.COMPLETE}
+    GROUP BY ALL HAVING copied IS NOT NULL
+), steps AS (
+    SELECT *, dense_rank() OVER (PARTITION BY id, muestra ORDER BY copied) AS step,
+        count(*) OVER (PARTITION BY id, muestra, copied) AS rivals FROM dated
+), events AS (
+    SELECT 'move' AS kind, a.resultado AS previous_result, b.resultado AS current_result, id, muestra, b.copied
+    FROM steps a JOIN steps b USING (id, muestra) WHERE b.step = a.step + 1 AND a.rivals = 1 AND b.rivals = 1
+    UNION ALL
+    SELECT 'conflict', min(resultado), max(resultado), id, muestra, copied FROM steps WHERE rivals > 1 GROUP BY ALL
+)
+SELECT kind, previous_result, current_result, count(*) AS call_count, count(DISTINCT muestra) AS sample_count,
+    count(DISTINCT id) AS variant_count, max(copied) AS last_copy
+FROM events GROUP BY ALL
 """
 
 
 def reclassification_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many calls moved from each classification to each other one."""
+    """How many calls moved from each classification to each other one, and how many hold two at once."""
     return calls.reclassifications(inputs.table(spark, data_dir, "variant_int"))
 
 
 SAMPLE_GENOTYPE_CHECKS_SQL = f"""
-SELECT muestra, count(*) AS call_count, avg((called > 0)::INT) AS call_rate,
-    count(*) FILTER (alternative BETWEEN 1 AND called - 1) AS heterozygous,
-    count(*) FILTER (called > 0 AND alternative = called) AS homozygous,
-    count(*) FILTER (alternative > 0 AND regexp_full_match("ref" || '>' || alt, 'A>G|G>A|C>T|T>C')) AS transitions,
-    count(*) FILTER (alternative > 0 AND regexp_full_match("ref" || '>' || alt, '[AG]>[CT]|[CT]>[AG]'))
-        AS transversions,
+WITH split AS (
+    SELECT *, coalesce(split(valor, ':')[1], '') AS genotype,
+        [TRY_CAST(a AS INT) FOR a IN regexp_split_to_array(genotype, '[/|]') IF regexp_full_match(a, '[0-9]+')] AS numbers,
+        regexp_full_match(genotype, '[0-9]+([/|][0-9]+)*') AS whole,
+        ["ref" || '>' || split(alt, ',')[n] FOR n IN list_distinct(numbers) IF n > 0] AS changes
+    FROM {_LATEST_SQL}
+)
+SELECT muestra, count(*) AS call_count, avg(whole::INT) AS call_rate,
+    count(*) FILTER (whole AND list_min(numbers) < list_max(numbers)) AS heterozygous,
+    count(*) FILTER (whole AND numbers[2] > 0 AND list_min(numbers) = list_max(numbers)) AS homozygous,
+    count(*) FILTER (NOT whole AND len(numbers) > 0) AS half_calls,
+    count(*) FILTER (whole AND len(numbers) = 1) AS haploid,
+    sum(len([c FOR c IN changes IF regexp_full_match(c, 'A>G|G>A|C>T|T>C')]))::BIGINT AS transitions,
+    sum(len([c FOR c IN changes IF regexp_full_match(c, '[AG]>[CT]|[CT]>[AG]')]))::BIGINT AS transversions,
     heterozygous / nullif(homozygous, 0) AS het_hom_ratio, transitions / nullif(transversions, 0) AS ti_tv_ratio
-FROM {_with_alleles_sql(sql.FINAL)} GROUP BY muestra
+FROM split GROUP BY muestra
 """
 
 
 def sample_genotype_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call rate, zygosity and transition ratio of each sample, which give away poor or mixed samples."""
-    return calls.genotype_checks(inputs.final(spark, data_dir, keep=["ref", "alt", "valor"]))
+    return calls.genotype_checks(inputs.table(spark, data_dir, "variant_int"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.queries import inputs, sql
 from strata.reports import controls
-from strata.schemas import KEY
+from strata.schemas import COPY_TIME, KEY, PAYLOAD
 
 _LAYERS_SQL = f"""(
     SELECT 'raw' AS layer, {sql.KEYS}, fecha_copia FROM variant_raw
@@ -82,8 +82,9 @@ WITH r AS (SELECT {sql.KEYS}, max(fecha_copia) AS latest, bool_or({sql.BAD}) AS
     shared AS (SELECT r.latest AS in_raw, i.latest AS in_int FROM r JOIN i ON {sql.same(KEY, "r", "i")})
 FROM (VALUES
     ('bad_number_in_raw', 'error', (SELECT count(*) FROM r WHERE bad)),
-    ('repeated_in_final', 'error', 0),
-    ('final_differs_from_int', 'error', 0),
+    ('int_payload_differs', 'error', (
+        SELECT count(*) FROM {sql.newest(sql.TYPED_RAW)} a JOIN {sql.FINAL} b ON {sql.same((*KEY, COPY_TIME), "a", "b")}
+        WHERE NOT {sql.same(PAYLOAD, "a", "b")})),
     ('never_merged', 'error', (SELECT count(*) FROM r) - (SELECT count(*) FROM shared)),
     ('int_behind_raw', 'error', (SELECT count(*) FROM shared WHERE in_raw > coalesce(in_int, '-infinity'))),
     ('int_ahead_of_raw', 'notice', (SELECT count(*) FROM shared WHERE in_int > coalesce(in_raw, '-infinity'))),
@@ -95,5 +96,8 @@ FROM (VALUES
 
 
 def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether RAW, INT and FINAL agree: for each way in which they might not, the keys concerned."""
-    return controls.integrity(*_layers(spark, data_dir).values())
+    """Whether RAW and INT agree: for each way in which they might not, the keys concerned.
+
+    An export has no FINAL of its own; `strata check` compares a store's as well.
+    """
+    return controls.integrity(inputs.table(spark, data_dir, "variant_raw"), inputs.table(spark, data_dir, "variant_int"))

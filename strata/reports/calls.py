@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.calls import alternative_alleles, called_alleles, has_passed
+from strata.functions.calls import alleles, alternative_alleles, called_alleles, has_passed
 from strata.functions.keys import has_named_id, is_complete
 from strata.functions.numbers import is_finite
 from strata.operators.dedup import newest_per_key
@@ -12,6 +12,7 @@ from strata.schemas import COPY_TIME, KEY, PAYLOAD
 
 # A call, whatever its classification.
 VARIANT_IN_SAMPLE = ("id", "muestra")
+BASES = ("A", "C", "G", "T")
 # Changes of one base into the other of its chemical kind; all other single-base changes are transversions.
 TRANSITIONS = ("AG", "GA", "CT", "TC")
 
@@ -46,12 +47,17 @@ def classification_totals(final: DataFrame) -> DataFrame:
     )
 
 
+def _classifications(calls: DataFrame) -> DataFrame:
+    """Each classification of each named call, with the `time` of its latest copy."""
+    return calls.where(has_named_id() & is_complete()).groupBy(*KEY).agg(F.max(COPY_TIME).alias("time"))
+
+
 def conflicting_classifications(calls: DataFrame) -> DataFrame:
     """The named calls that are held under several classifications, with the latest two.
 
     The classification is part of the key, so a call that is classified anew keeps its old row.
     """
-    results = calls.where(has_named_id() & is_complete()).groupBy(*KEY).agg(F.max(COPY_TIME).alias("time"))
+    results = _classifications(calls)
     counts = results.groupBy(*VARIANT_IN_SAMPLE).agg(F.count("*").alias("result_count")).where("result_count > 1")
     latest_first = Window.partitionBy(*VARIANT_IN_SAMPLE).orderBy(F.desc_nulls_last("time"), "resultado")
     latest_two = (
@@ -88,13 +94,18 @@ def attributes(final: DataFrame) -> DataFrame:
     )
 
 
+def _current(calls: DataFrame, *keep: str) -> DataFrame:
+    """One row for each named variant in each sample, from its latest classification."""
+    named = calls.where(has_named_id() & F.isnotnull("muestra")).select(*KEY, COPY_TIME, *PAYLOAD)
+    return newest_per_key(named, VARIANT_IN_SAMPLE, keep=keep)
+
+
 def current_genotypes(calls: DataFrame) -> DataFrame:
     """The `called` and `alternative` alleles of each named variant in each sample.
 
     A sample counts once, with its latest classification. `calls` may be INT or FINAL.
     """
-    named = calls.where(has_named_id() & F.isnotnull("muestra")).select(*KEY, COPY_TIME, *PAYLOAD)
-    return newest_per_key(named, VARIANT_IN_SAMPLE, keep=["valor"]).select(
+    return _current(calls, "valor").select(
         *VARIANT_IN_SAMPLE, called_alleles().alias("called"), alternative_alleles().alias("alternative")
     )
 
@@ -115,39 +126,61 @@ def variant_frequencies(calls: DataFrame) -> DataFrame:
 
 
 def reclassifications(calls: DataFrame) -> DataFrame:
-    """How many calls moved from each classification to each other one, and in how many samples and variants."""
+    """How many calls made each `move` from one classification to the next, and in how many samples and variants.
+
+    Classifications that share a copy time have no order. They are counted as a `conflict` between the first and
+    last in the alphabet, and no move leads to or from them. Undated ones are ignored.
+    """
+    moments = (
+        _classifications(calls)
+        .where("time IS NOT NULL")
+        .groupBy(*VARIANT_IN_SAMPLE, "time")
+        .agg(F.min("resultado").alias("first"), F.max("resultado").alias("last"))
+    )
+    before = F.lag(F.expr("if(first = last, last, NULL)")).over(Window.partitionBy(*VARIANT_IN_SAMPLE).orderBy("time"))
     return (
-        conflicting_classifications(calls)
-        .groupBy("previous_result", "current_result")
+        moments.withColumn("before", before)
+        .where("first != last OR before IS NOT NULL")
+        .groupBy(
+            F.expr("if(first = last, 'move', 'conflict') AS kind"),
+            F.expr("if(first = last, before, first) AS previous_result"),
+            F.expr("last AS current_result"),
+        )
         .agg(
             F.count("*").alias("call_count"),
             F.count_distinct("muestra").alias("sample_count"),
             F.count_distinct("id").alias("variant_count"),
-            F.max("current_copy").alias("last_copy"),
+            F.max("time").alias("last_copy"),
         )
     )
 
 
-def genotype_checks(final: DataFrame) -> DataFrame:
-    """The usual signs of a poor or contaminated sample.
+def genotype_checks(calls: DataFrame) -> DataFrame:
+    """The usual signs of a poor or contaminated sample, with each named variant counted once.
 
-    `call_rate` is the share of calls with a genotype. Contamination raises `het_hom_ratio`, the
-    heterozygous calls per homozygous alternative one. False calls lower `ti_tv_ratio`, the transitions
-    per transversion among the single-base changes that the sample carries.
+    `call_rate` is the share of genotypes whose alleles were all called. Contamination raises `het_hom_ratio`, the
+    genotypes with different alleles per genotype with the same alternative one; `half_calls` and `haploid` ones
+    are neither. False calls lower `ti_tv_ratio`, the transitions per transversion among the single-base changes
+    that the sample carries.
     """
-    bases = "IN ('A', 'C', 'G', 'T')"
-    carries_substitution = f"alternative > 0 AND ref {bases} AND alt {bases} AND ref != alt"
+    zygosity = """CASE WHEN size(array_compact(alleles)) = 0 THEN 'uncalled'
+        WHEN size(array_compact(alleles)) < size(alleles) THEN 'half_calls' WHEN size(alleles) = 1 THEN 'haploid'
+        WHEN size(array_distinct(alleles)) > 1 THEN 'heterozygous' WHEN alleles[0] > 0 THEN 'homozygous'
+        ELSE 'reference' END AS zygosity"""
+    carried = "transform(array_distinct(alleles), allele -> get(split(alt, ','), allele - 1))"
+    substituted = f"filter({carried}, base -> ref IN {BASES} AND base IN {BASES} AND base != ref)"
+    counted = ("heterozygous", "homozygous", "half_calls", "haploid")
     return (
-        final.withColumns({"called": called_alleles(), "alternative": alternative_alleles()})
-        .withColumn("is_transition", F.expr(f"if({carries_substitution}, ref || alt IN {TRANSITIONS}, NULL)"))
+        _current(calls, "ref", "alt", "valor")
+        .withColumn("alleles", alleles())
+        .selectExpr("muestra", zygosity, f"transform({substituted}, base -> ref || base IN {TRANSITIONS}) AS changes")
         .groupBy("muestra")
         .agg(
             F.expr("count(*) AS call_count"),
-            F.expr("count_if(called > 0) / count(*) AS call_rate"),
-            F.expr("count_if(alternative > 0 AND alternative < called) AS heterozygous"),
-            F.expr("count_if(alternative > 0 AND alternative = called) AS homozygous"),
-            F.expr("count_if(is_transition) AS transitions"),
-            F.expr("count_if(NOT is_transition) AS transversions"),
+            F.expr("count_if(zygosity NOT IN ('uncalled', 'half_calls')) / count(*) AS call_rate"),
+            *(F.count_if(F.col("zygosity") == kind).alias(kind) for kind in counted),
+            F.expr("sum(size(array_remove(changes, false))) AS transitions"),
+            F.expr("sum(size(array_remove(changes, true))) AS transversions"),
         )
         .withColumn("het_hom_ratio", F.try_divide("heterozygous", "homozygous"))
         .withColumn("ti_tv_ratio", F.try_divide("transitions", "transversions"))

@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import is_complete, key_hash
-from strata.functions.numbers import has_bad_number
+from strata.functions.numbers import has_bad_number, typed
 from strata.functions.times import date_of
+from strata.operators.dedup import ranked
 from strata.operators.multiset import stacked
 from strata.schemas import COPY_TIME, KEY
 from strata.sources.table import Table
 
 T = TypeVar("T")
 
-# What can be wrong with a key, in terms of its rows and its latest copy time in each layer.
+# What can be wrong with a key, in terms of its rows, newest row and latest copy time in each layer.
 # A successful run leaves no errors. Notices are the traces of hand edits, trimming and backfills.
 INTEGRITY_CHECKS = {
     "bad_number_in_raw": ("error", "has_bad_number"),
     "repeated_in_final": ("error", "final_rows > 1"),
     "final_differs_from_int": ("error", "(final_rows > 0) != (int_rows > 0) OR NOT final_time <=> int_time"),
+    "final_payload_differs": ("error", "final_time <=> int_time AND final_row != int_row"),
+    "int_payload_differs": ("error", "int_time <=> raw_time AND int_row != raw_row"),
     "never_merged": ("error", "raw_rows > 0 AND int_rows = 0"),
     "int_behind_raw": ("error", "int_rows > 0 AND NOT int_time <=> greatest(raw_time, int_time)"),
     "int_ahead_of_raw": ("notice", "raw_rows > 0 AND NOT raw_time <=> greatest(raw_time, int_time)"),
@@ -87,23 +90,24 @@ def rows_per_day(table: Table) -> DataFrame:
     return table.read().groupBy(date_of(table.time).alias("partition_date")).agg(F.count("*").alias("row_count"))
 
 
-def integrity(raw: DataFrame, intermediate: DataFrame, final: DataFrame) -> DataFrame:
-    """One row per check of `INTEGRITY_CHECKS`, with the keys that it `found`. One shuffle serves them all."""
-    rows = stacked(
-        [
-            raw.select(*KEY, COPY_TIME, F.lit("raw").alias("layer"), has_bad_number().alias("is_bad")),
-            intermediate.select(*KEY, COPY_TIME, F.lit("int").alias("layer")),
-            final.select(*KEY, COPY_TIME, F.lit("final").alias("layer")),
-        ]
-    )
+def integrity(raw: DataFrame, intermediate: DataFrame, final: DataFrame | None = None) -> DataFrame:
+    """One row per check of `INTEGRITY_CHECKS`, with the keys that it `found`. One shuffle serves them all.
+
+    Without a stored `final`, the checks of FINAL are left out.
+    """
+    layers = {"raw": typed(raw.withColumn("is_bad", has_bad_number())), "int": intermediate}
+    layers |= {} if final is None else {"final": final}
+    rows = stacked(calls.withColumn(f"{name}_row", ranked()) for name, calls in layers.items())
     keys = rows.groupBy(*KEY).agg(
         F.bool_or("is_bad").alias("has_bad_number"),
-        *(F.expr(f"count_if(layer = '{name}') AS {name}_rows") for name in ("raw", "int", "final")),
-        *(F.expr(f"max(if(layer = '{name}', {COPY_TIME}, NULL)) AS {name}_time") for name in ("raw", "int", "final")),
+        *(F.count(f"{name}_row").alias(f"{name}_rows") for name in layers),
+        *(F.min(f"{name}_row").alias(f"{name}_row") for name in layers),
     )
     findings = ", ".join(
         f"struct('{name}' AS check_name, '{severity}' AS severity, count_if({condition}) AS found)"
         for name, (severity, condition) in INTEGRITY_CHECKS.items()
+        if final is not None or "final" not in name
     )
-    report = keys.withColumn("complete", is_complete()).selectExpr(f"array({findings}) AS findings")
+    times = {f"{name}_time": F.col(f"{name}_row.{COPY_TIME}") for name in layers}
+    report = keys.withColumns({"complete": is_complete(), **times}).selectExpr(f"array({findings}) AS findings")
     return report.select(F.inline("findings"))

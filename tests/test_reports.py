@@ -1,13 +1,16 @@
 """Cases that the general exports are too small or too sparse to reach."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from strata import schemas
 from strata.operators import skew
 from strata.queries import controls, history, loading
 from strata.queries.catalog import sql_of
-from strata.reports.history import differences
+from strata.reports.calls import genotype_checks, reclassifications
+from strata.reports.controls import integrity
+from strata.reports.history import differences, silences
+from strata.reports.reconciliation import batch_against_final
 from strata.schemas import DELIVERED
 from tests.odd_tables import odd_rows, run_sql, write_export
 from tests.support import as_multiset, call, frame, merged_call, monday, records, session_with, values
@@ -62,3 +65,64 @@ def test_every_kind_of_difference_between_two_versions(spark):
         ("resent", "resent", None),
         (None, "changed", "pos,origen"),
     ]
+
+
+def test_a_payload_edit_with_an_unchanged_time_breaks_integrity(spark):
+    raw = frame(spark, [call("a"), call("a", -1, valor="0/0"), call("b", pos="+100"), call("c", None)])
+    merged = [merged_call("a", valor="1/1"), merged_call("b"), merged_call("c", None)]
+    final = [merged_call("a", valor="0/0"), merged_call("b"), merged_call("c", None, info=None)]
+    report = integrity(raw, frame(spark, merged, schemas.INT), frame(spark, final, schemas.INT))
+    assert values(report.where("found > 0"), "check_name", "severity", "found") == [
+        ("final_payload_differs", "error", 2),
+        ("int_payload_differs", "error", 1),
+    ]
+
+
+def test_genotypes_are_judged_by_their_alleles_and_counted_once(spark):
+    genotypes = ["0/1", "1/2", "./1", "1", "1|1:30", "02/2", "0/0", "./.", None]
+    rows = [merged_call(f"v{number}", valor=valor, alt="G,T") for number, valor in enumerate(genotypes)]
+    rows += [merged_call("v0", -1, valor="1/1", resultado="earlier"), merged_call(".", valor="1/1")]
+    (found,) = records(genotype_checks(frame(spark, rows, schemas.INT)))
+    assert found == {
+        **{"muestra": "s1", "call_count": 9, "call_rate": 6 / 9},
+        **{"heterozygous": 2, "homozygous": 2, "half_calls": 1, "haploid": 1, "het_hom_ratio": 1.0},
+        **{"transitions": 5, "transversions": 2, "ti_tv_ratio": 2.5},
+    }
+
+
+def test_only_logged_loads_make_a_site_silent(spark):
+    weeks = {"steady": [0, 1, 2, 4], "back": [0, 4], "gone": [0, 1]}
+    rows = [call("a", week, origen=site) for site, sent in weeks.items() for week in sent]
+    rows += [call("a", origen="gone", fecha_copia=datetime(2099, 1, 1)), call("a", -70, origen="back")]
+    logs = [dict.fromkeys(schemas.LOGS.names) | {"ingestion_id": str(week), "filas_raw": 1} for week in weeks["steady"]]
+    logs = [run | {"fecha_proceso": monday(int(run["ingestion_id"])) + timedelta(minutes=2)} for run in logs]
+    found = silences(frame(spark, rows), frame(spark, logs, schemas.LOGS))
+    assert values(found, *found.columns) == [
+        ("back", monday(0).date(), monday(4).date(), 2),
+        ("gone", monday(1).date(), None, 2),
+    ]
+
+
+def test_every_move_is_counted_and_a_tie_is_none(spark):
+    histories = {"moved": [("c", 0), ("b", 1), ("a", 2), ("z", None)], "tied": [("a", 0), ("b", 0)]}
+    rows = [merged_call(name, week, resultado=result) for name, steps in histories.items() for result, week in steps]
+    flows = reclassifications(frame(spark, rows, schemas.INT))
+    assert values(flows, "kind", "previous_result", "current_result", "call_count") == [
+        ("conflict", "a", "b", 1),
+        ("move", "b", "a", 1),
+        ("move", "c", "b", 1),
+    ]
+
+
+def test_every_complete_key_of_a_batch_has_one_preview_row(spark):
+    stored = [merged_call("same", 1), merged_call("again"), merged_call("edited", qual=1.0), merged_call("other")]
+    stored += [merged_call("later", 2, alt="T"), merged_call("later")]
+    batch = frame(spark, [call(name) for name in ("same", "again", "edited", "later", "new", "new", "NA")], schemas.BATCH)
+    preview = batch_against_final(batch, monday(1), frame(spark, stored, schemas.INT))
+    assert values(preview, "id", "change_type", "changed_columns") == [
+        ("again", "resent", None),
+        ("edited", "changed", "qual"),
+        ("later", "stored_is_later", "alt"),
+        ("new", "added", None),
+        ("same", "unchanged", None),
+    ]
