@@ -1,25 +1,28 @@
 """Finding which of very many 64-bit keys occur in more than one document.
 
 A *posting* is a key, a document and a tag that the caller defines. There is about one for every ten bytes of
-text, so they travel in packed columns and not as a row each. Each key has one shard, where its postings are
-counted. A key that is frequent within a chunk of text sends only a count there; its postings stay spread out
-and are joined to the total afterwards. So a key in a third of all documents fills no shard.
+text, so they travel in packed columns and not as a row each: out to the shard of their key, where they are
+counted, and if the key is shared, back to the shard of the chunk of text that they came from.
+
+A key that is frequent within a chunk sends only a count to its shard. Its postings stay spread out and meet the
+total on their return, so a key in a third of all documents fills no shard.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strata.llm import arrays
-from strata.llm.frames import Batches, map_batches, map_groups, materialize, partitions_for
-from strata.operators.skew import lookup_join
+from strata.llm.frames import Batches, map_batches, map_groups, partitions_for
 
+Postings = dict[str, np.ndarray]
 # From texts to the unsigned key, the number of the text and the tag of each posting, in order of the texts.
 Extract = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
-Postings = dict[str, np.ndarray]
 
 POSTINGS_PER_SHARD = 500_000
 # With more shards than this, postings reach them in several hops, so that the packs stay large.
@@ -27,90 +30,134 @@ FAN_OUT = 2_048
 
 _FREQUENT = 8
 # A posting's weight is 1, or 0 if it waits for its key's total, or more if it is the count of such postings.
-_COLUMNS = {"key": np.uint64, "doc_id": np.int64, "tag": np.int64, "weight": np.int32}
-_PACKED = "route bigint, " + ", ".join(f"{name} binary" for name in _COLUMNS)
-_COUNTED = "key bigint, doc_id bigint, tag bigint, weight int, holders bigint, leader bigint, leader_tag bigint"
+_SENT = {"key": np.uint64, "doc_id": np.int64, "tag": np.int64, "weight": np.int32, "origin": np.int32}
+_TOTALS = {"holders": np.int64, "leader": np.int64, "leader_tag": np.int64}
 
 
-def _take(postings: Postings, rows: np.ndarray) -> Postings:
+def take(postings: Postings, rows: np.ndarray) -> Postings:
     return {name: column[rows] for name, column in postings.items()}
 
 
-def _count_frequent(keys: np.ndarray, doc_ids: np.ndarray, tags: np.ndarray) -> Postings:
-    """Postings in order of their documents, and one more for each frequent key that stands for all of its own."""
-    ordered = np.sort(keys)
-    frequent = arrays.positions_in(np.unique(ordered[_FREQUENT:][ordered[_FREQUENT:] == ordered[:-_FREQUENT]]), keys)
-    waiting = np.flatnonzero(frequent >= 0)
-    _, first, counts = np.unique(frequent[waiting], return_index=True, return_counts=True)
-    columns = {"key": keys, "doc_id": doc_ids, "tag": tags}
-    weights = np.append(frequent < 0, counts)
-    return {name: np.append(column, column[waiting[first]]) for name, column in columns.items()} | {"weight": weights}
-
+def _scatter(number: int, count: int) -> int:
+    return int(arrays.mix(np.array([number]).view(np.uint64))[0]) % count
 
-def _pack(postings: Postings, shards: int, span: int, lane: int) -> pa.RecordBatch:
-    """A row for each run of `span` shards. Within a run, `lane` chooses the group that passes it on."""
-    spread = postings["key"] + (postings["doc_id"] * (postings["weight"] == 0)).view(np.uint64)
-    shard = ((spread * arrays.GOLDEN >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-    run = shard // span
-    order = np.argsort(run.astype(np.uint16), kind="stable")
-    starts, lengths = arrays.runs(run[order])
-    offsets = arrays.offsets_of(lengths)
-    packs = {name: arrays.binaries(postings[name].astype(kind)[order], offsets) for name, kind in _COLUMNS.items()}
-    return pa.record_batch({"route": run[order[starts]] * span + lane % span, **packs})
 
+@dataclass(frozen=True)
+class _Leg:
+    """One way of the round trip: postings with these `columns` go to the shard that `address` gives them."""
 
-def _unpack(packs: pa.Table) -> Postings:
-    return {name: arrays.bytes_of(packs[name])[0].view(kind) for name, kind in _COLUMNS.items()}
+    columns: dict[str, type]
+    address: Callable[[Postings, int], np.ndarray]
+    shards: int
+    fan_out: int
 
+    @property
+    def schema(self) -> str:
+        return "route bigint, " + ", ".join(f"{name} binary" for name in self.columns)
 
-def _lane(origin: int) -> int:
-    return int(arrays.mix(np.array([origin]).view(np.uint64))[0])
+    @property
+    def _spans(self) -> list[int]:
+        """For each hop, how many shards still share a pack."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
 
+    def pack(self, postings: Postings, sender: int, hop: int = 0) -> pa.Table:
+        """A row for each run of shards. The sender chooses which group of the run passes it on."""
+        span = self._spans[hop]
+        run = self.address(postings, self.shards).astype(np.int64, copy=False) // span
+        order = np.argsort(run.astype(np.uint16), kind="stable")
+        starts, lengths = arrays.runs(run[order])
+        columns = {name: postings[name].astype(kind, copy=False)[order] for name, kind in self.columns.items()}
+        packs = {name: arrays.binaries(column, arrays.offsets_of(lengths)) for name, column in columns.items()}
+        return pa.table({"route": run[order[starts]] * span + _scatter(sender, span), **packs})
 
-def _send(extract: Extract, shards: int, span: int, batches: Batches) -> Batches:
-    for chunk in arrays.chunks(batches):
-        (keys, rows, tags), doc_ids = extract(chunk["text"]), chunk["doc_id"].to_numpy()
-        yield _pack(_count_frequent(keys, doc_ids[rows], tags), shards, span, _lane(doc_ids[0]))
+    def deliver(self, packs: DataFrame, receive: Callable[[Postings, int], pa.Table], schema: str) -> DataFrame:
+        """Call `receive` with the postings and number of each shard."""
 
+        def unpacked(step: Callable[[Postings, int], pa.Table], group: pa.Table) -> pa.Table:
+            postings = {name: arrays.bytes_of(group[name])[0].view(kind) for name, kind in self.columns.items()}
+            return step(postings, group["route"][0].as_py())
 
-def _forward(shards: int, span: int, packs: pa.Table) -> pa.Table:
-    return pa.table(_pack(_unpack(packs), shards, span, _lane(packs["route"][0].as_py())))
+        relays = [(partial(self.pack, hop=hop), self.schema) for hop in range(1, len(self._spans))]
+        for step, output in [*relays, (receive, schema)]:
+            packs = map_groups(packs.repartition(self.shards, "route"), ["route"], partial(unpacked, step), output)
+        return packs
 
 
-def _count(packs: pa.Table) -> pa.Table:
-    postings = _unpack(packs)
-    voting = postings["weight"] > 0
-    ordered = np.sort(postings["key"][voting])
-    repeated = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], postings["key"][postings["weight"] > 1])
-    number = arrays.positions_in(repeated, postings["key"])
-    rows = np.flatnonzero(voting & (number >= 0))
-    found = _take(postings, rows[np.lexsort((postings["tag"][rows], postings["doc_id"][rows], number[rows]))])
+def _key_shard(postings: Postings, shards: int) -> np.ndarray:
+    spread = postings["key"] + (postings["doc_id"] * (postings["weight"] == 0)).view(np.uint64)
+    return (spread * arrays.GOLDEN >> 32) * np.uint64(shards) >> 32
 
-    starts, lengths = arrays.runs(found["key"])
-    first, holders = np.repeat(starts, lengths), np.add.reduceat(found["weight"].astype(np.int64), starts)
-    found |= {"holders": np.repeat(holders, lengths), "leader": found["doc_id"][first], "leader_tag": found["tag"][first]}
-    shared = (found["doc_id"][starts] != found["doc_id"][starts + lengths - 1]) | (holders > lengths)
-    parts = _take(found, np.repeat(shared, lengths)), _take(postings, ~voting)
-    tables = [pa.table(part | {"key": np.where(part["weight"] == 1, 0, part["key"].view(np.int64))}) for part in parts]
-    return pa.concat_tables(tables, promote_options="default")
 
+def _count_frequent(postings: Postings) -> Postings:
+    """Postings in order of their documents, and one more for each frequent key that stands for all of its own."""
+    ordered = np.sort(postings["key"])
+    frequent = np.unique(ordered[_FREQUENT:][ordered[_FREQUENT:] == ordered[:-_FREQUENT]])
+    number = arrays.positions_in(frequent, postings["key"])
+    waiting = np.flatnonzero(number >= 0)
+    _, first, counts = np.unique(number[waiting], return_index=True, return_counts=True)
+    extended = {name: np.append(column, column[waiting[first]]) for name, column in postings.items()}
+    return extended | {"weight": np.append(number < 0, counts)}
 
-def shared_postings(docs: DataFrame, extract: Extract, expected: int, fan_out: int = FAN_OUT) -> DataFrame:
-    """The postings whose key another document has too, and some whose key only repeats in their own.
 
-    `docs` has a `text` for each distinct `doc_id`, with about `expected` postings in all. A row has the
-    posting's `doc_id` and `tag`, the number of its key's postings as `holders`, and the `leader` and
-    `leader_tag` of the one with the smallest id.
+def _send(extract: Extract, out: _Leg, batches: Batches) -> Batches:
+    for chunk in arrays.chunks(batches):
+        (keys, rows, tags), doc_ids = extract(chunk["text"]), chunk["doc_id"].to_numpy()
+        postings = _count_frequent({"key": keys, "doc_id": doc_ids[rows], "tag": tags})
+        postings["origin"] = np.full(len(postings["key"]), _scatter(doc_ids[0], out.shards), np.int32)
+        yield from out.pack(postings, doc_ids[0]).to_batches()
+
+
+def _count(back: _Leg, postings: Postings, shard: int) -> pa.Table:
+    keys, weights = postings["key"], postings["weight"]
+    ordered = np.sort(keys[weights > 0])
+    repeated = pd.unique(np.append(ordered[1:][ordered[1:] == ordered[:-1]], keys[weights > 1]))
+    number = arrays.positions_in(repeated, keys)
+    rows = np.flatnonzero((weights > 0) & (number >= 0))
+    found, number = take(postings, rows), number[rows]
+
+    leader, leader_tag = np.full((2, len(repeated)), np.iinfo(np.int64).max)
+    np.minimum.at(leader, number, found["doc_id"])
+    leads = found["doc_id"] == leader[number]
+    np.minimum.at(leader_tag, number[leads], found["tag"][leads])
+    found |= take({"holders": np.bincount(number, found["weight"]), "leader": leader, "leader_tag": leader_tag}, number)
+    shared = np.bincount(number, ~leads | (found["weight"] > 1)) > 0
+    found["key"] *= found["weight"] > 1
+
+    answered, waiting = take(found, np.flatnonzero(shared[number])), take(postings, np.flatnonzero(weights == 0))
+    blank = np.zeros_like(waiting["doc_id"])
+    return back.pack({name: np.append(column, waiting.get(name, blank)) for name, column in answered.items()}, shard)
+
+
+def _collect(summarise: Callable[[Postings], pa.Table], postings: Postings, _: int) -> pa.Table:
+    counts, waiting = np.flatnonzero(postings["weight"] > 1), np.flatnonzero(postings["weight"] == 0)
+    keys, first = np.unique(postings["key"][counts], return_index=True)
+    source = np.arange(len(postings["key"]))
+    source[waiting] = counts[first][arrays.positions_in(keys, postings["key"][waiting])]
+    rows = np.flatnonzero(postings["weight"] <= 1)
+    totals = {name: postings[name][source[rows]] for name in _TOTALS}
+    return summarise({"doc_id": postings["doc_id"][rows], "tag": postings["tag"][rows], **totals})
+
+
+def shared_postings(
+    docs: DataFrame,
+    extract: Extract,
+    expected: int,
+    summarise: Callable[[Postings], pa.Table],
+    schema: str,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """Summarise the postings whose key another document has too, and some whose key only repeats in their own.
+
+    `docs` has a `text` for each distinct `doc_id`, with about `expected` postings in all. `summarise` gets all
+    such postings of some documents: their `doc_id` and `tag`, the number of their key's postings as `holders`,
+    and the `leader` and `leader_tag` of the one with the smallest id. It returns rows of the `schema`.
     """
-    shards, span = partitions_for(docs.sparkSession, expected, POSTINGS_PER_SHARD), 1
-    while span * fan_out < shards:
-        span *= fan_out
+    shards = partitions_for(docs.sparkSession, expected, POSTINGS_PER_SHARD)
+    out = _Leg(_SENT, _key_shard, shards, fan_out)
+    back = _Leg(_SENT | _TOTALS, lambda postings, _: postings["origin"], shards, fan_out)
     # In this order a repeated task cuts the same chunks, and so sends each posting the same way.
-    packs = map_batches(docs.sortWithinPartitions("doc_id"), partial(_send, extract, shards, span), _PACKED)
-    while span := span // fan_out:
-        packs = map_groups(packs.repartition(shards, "route"), ["route"], partial(_forward, shards, span), _PACKED)
-    counted = materialize(map_groups(packs.repartition(shards, "route"), ["route"], _count, _COUNTED), "shared-keys")
-
-    totals = counted.where("weight > 1").select("key", "holders", "leader", "leader_tag")
-    waiting = lookup_join(counted.where("weight = 0").select("key", "doc_id", "tag"), totals, ["key"], often_small=True)
-    return counted.where("weight = 1").drop("weight").unionByName(waiting).drop("key")
+    sent = map_batches(docs.sortWithinPartitions("doc_id"), partial(_send, extract, out), out.schema)
+    return back.deliver(out.deliver(sent, partial(_count, back), back.schema), partial(_collect, summarise), schema)

@@ -5,7 +5,7 @@ A *window* is a string of the least length that counts. The corpus is sharded so
 1. A window's *anchor* is the smallest hash of its k-grams (Schleimer, Wilkerson and Aiken, SIGMOD 2003), and its
    *home* is the neighbourhood in which that anchor occurs first. Windows with an unshared anchor need no shard.
 2. Consecutive windows with one home form a *region*, so a copied passage travels in few pieces. Equal regions
-   are sent once.
+   are sent once, and one that is then alone in its home need not be sent at all.
 3. The regions of a shard are concatenated on disk and their suffixes sorted (`induced_sort`). Where the LCP
    array stays at the window length or above, all documents but the smallest lose that window.
 """
@@ -14,23 +14,24 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm import arrays, spill
 from strata.llm.frames import Batches, map_batches, materialize, partitions_for, texts_by_id, total_bytes
 from strata.llm.induced_sort import sort_suffixes
-from strata.llm.shared_keys import shared_postings
+from strata.llm.shared_keys import Postings, shared_postings, take
 from strata.operators.skew import broadcast_if_small, lookup_join
 
 MIN_BYTES = 50
 # The average size of a shard. A home with more than `MAX_HOME_BYTES` is spread over all shards.
-SHARD_BYTES, MAX_HOME_BYTES = 4 << 20, 64 << 20
+SHARD_BYTES, MAX_HOME_BYTES = 3 << 19, 64 << 20
 
 # An anchor's tag is its first window and, in the low bits, its number of windows less one.
-_COUNT_BITS, _HOME_BITS, _HASHED_AT_ONCE = 8, 12, 1 << 15
+_COUNT_BITS, _HOME_BITS, _HASHED_AT_ONCE = 8, 9, 1 << 15
+_HOME_TAG_BITS = _COUNT_BITS + _HOME_BITS
 # In a shard's text 0 ends the whole, 1 ends a region, and the bytes follow.
 _SEPARATOR, _FIRST_BYTE, _DIGEST_BYTES = 1, 2, 16
 
@@ -68,48 +69,50 @@ def _anchors(min_bytes: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, n
     return minima[starts], row, (starts - offsets[row]) << _COUNT_BITS | counts - 1
 
 
-def _cut_regions(min_bytes: int, batches: Batches) -> Batches:
-    for chunk in arrays.chunks(batches):
-        data, offsets = arrays.bytes_of(chunk["text"])
-        tag, home = (field.to_numpy() for field in chunk["anchors"].flatten().flatten())
-        row = arrays.owners_of(pc.list_value_length(chunk["anchors"]).to_numpy())
-        start, windows = tag >> _COUNT_BITS, tag % (1 << _COUNT_BITS) + 1
-        # Between two anchors of a region no window is skipped. A region of periodic text is cut to size too.
-        firsts, counts = arrays.runs(row, home, start - arrays.offsets_of(windows)[:-1])
-        firsts, _ = arrays.runs(arrays.owners_of(counts), (start - np.repeat(start[firsts], counts)) >> _HOME_BITS)
-        sizes = np.add.reduceat(windows, firsts) + min_bytes - 1
-        row, start = row[firsts], start[firsts]
-        regions = arrays.binaries(data[arrays.ranges(offsets[row] + start, sizes)], arrays.offsets_of(sizes))
-        columns = [chunk["doc_id"].take(row), start, home[firsts], regions]
-        yield pa.record_batch(columns, names=["doc_id", "start", "home", "text"])
+def _join_anchors(min_bytes: int, shared: Postings) -> pa.Table:
+    """The `doc_id`, `start`, `size` and `home` of the regions that shared anchors make up."""
+    anchors = take(shared, np.argsort(pd.factorize(shared["doc_id"])[0] << 40 | shared["tag"]))
+    start, windows = anchors["tag"] >> _COUNT_BITS, anchors["tag"] % (1 << _COUNT_BITS) + 1
+    home = arrays.mix(anchors["leader"].view(np.uint64)).view(np.int64) + (anchors["leader_tag"] >> _HOME_TAG_BITS)
+    # Between two anchors of a region no window is skipped. A region of periodic text is cut to size too.
+    firsts, counts = arrays.runs(anchors["doc_id"], home, start - arrays.offsets_of(windows)[:-1])
+    firsts, _ = arrays.runs(arrays.owners_of(counts), (start - np.repeat(start[firsts], counts)) >> _HOME_BITS + 1)
+    size = np.add.reduceat(windows, firsts) + min_bytes - 1
+    return pa.table({"doc_id": anchors["doc_id"][firsts], "start": start[firsts], "size": size, "home": home[firsts]})
 
 
-def _with_digest(regions: DataFrame) -> DataFrame:
-    return materialize(regions.withColumn("digest", F.unhex(F.sha2("text", 256)).substr(1, _DIGEST_BYTES)), "regions")
+def _stored(regions: DataFrame) -> DataFrame:
+    digest = F.unhex(F.sha2("text", 256)).substr(1, _DIGEST_BYTES).alias("digest")
+    return materialize(regions.select("*", digest, F.length("text").alias("length")), "regions")
 
 
 def _regions(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """The `doc_id`, `start`, `home`, `text` and `digest` of each region."""
-    shared = shared_postings(docs, partial(_anchors, min_bytes), 5 * total_bytes(docs) // min_bytes)
-    home = F.xxhash64("leader", F.shiftright("leader_tag", _COUNT_BITS + _HOME_BITS)).alias("home")
-    anchored = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("tag", home))).alias("anchors"))
-    schema = "doc_id bigint, start bigint, home bigint, text binary"
-    return _with_digest(map_batches(docs.join(anchored, "doc_id"), partial(_cut_regions, min_bytes), schema))
-
-
-def _spread_large_homes(regions: DataFrame, min_bytes: int, max_home_bytes: int) -> DataFrame:
-    """Cut the regions of an oversized home into single windows, each of which is its own home."""
-    sizes = regions.select("home", "digest", F.length("text").alias("size")).distinct().groupBy("home")
-    large = materialize(sizes.agg(F.sum("size").alias("size")).where(F.col("size") > max_home_bytes), "large-homes")
-    if large.isEmpty():
-        return regions
+    """The `doc_id`, `start`, `home`, `text`, `digest` and `length` of each region."""
+    expected, schema = 5 * total_bytes(docs) // min_bytes, "doc_id bigint, start bigint, size bigint, home bigint"
+    places = shared_postings(docs, partial(_anchors, min_bytes), expected, partial(_join_anchors, min_bytes), schema)
+    listed = materialize(places, "places").groupBy("doc_id").agg(F.expr("collect_list(struct(start, size, home)) AS own"))
+    cut = "place -> struct(place.start, place.home, substring(bytes, int(place.start) + 1, int(place.size)) AS text)"
+    texts = docs.selectExpr("doc_id", "binary(text) AS bytes")
+    return _stored(texts.join(listed, "doc_id").selectExpr("doc_id", f"inline(transform(own, {cut}))"))
+
+
+def _first_holders(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `first` document of each distinct region, and the `size` of each `home` that has several of them."""
+    firsts = materialize(regions.groupBy("home", "digest", "length").agg(F.min("doc_id").alias("first")), "firsts")
+    homes = firsts.groupBy("home").agg(F.when(F.count("*") > 1, F.sum("length")).alias("size")).dropna()
+    return firsts.select("digest", "first"), materialize(homes, "homes")
+
+
+def _spread(regions: DataFrame, homes: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut the regions of some homes into single windows, each of which is its own home."""
+    homes = broadcast_if_small(homes)
     windows = (
-        regions.join(large := broadcast_if_small(large), "home", "left_semi")
-        .selectExpr("doc_id", "start", "text", f"explode(sequence(0, length(text) - {min_bytes})) AS shift")
+        regions.join(homes, "home", "left_semi")
+        .selectExpr("doc_id", "start", "text", f"explode(sequence(0, length - {min_bytes})) AS shift")
         .selectExpr("doc_id", "start + shift AS start", f"substring(text, shift + 1, {min_bytes}) AS text")
         .withColumn("home", F.xxhash64("text"))
     )
-    return regions.join(large, "home", "left_anti").unionByName(_with_digest(windows))
+    return regions.join(homes, "home", "left_anti").unionByName(_stored(windows))
 
 
 class _Shard:
@@ -163,20 +166,23 @@ class _Shard:
             yield pa.record_batch(columns, names=["digest", "doc_id", "offset", "size"])
 
 
-def _lost_spans(regions: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+def _lost_spans(regions: DataFrame, min_bytes: int, shard_bytes: int, max_home_bytes: int) -> DataFrame:
     """Spans (`doc_id`, `start`, `end`) that may overlap. A region is sorted for its first holder; others lose it."""
-    places = regions.select("digest", "doc_id", "start", F.length("text").alias("length"))
-    firsts = places.groupBy("digest", "length").agg(F.min("doc_id").alias("first"))
-    firsts = materialize(firsts, "first-holders")
-    shards = partitions_for(regions.sparkSession, firsts.agg(F.sum("length")).first()[0] or 0, shard_bytes)
+    firsts, homes = _first_holders(regions)
+    if not (oversized := homes.where(F.col("size") > max_home_bytes)).isEmpty():
+        regions = _spread(regions, oversized, min_bytes)
+        firsts, homes = _first_holders(regions)
+
+    shards = partitions_for(regions.sparkSession, homes.agg(F.sum("size")).first()[0] or 0, shard_bytes)
     distinct = regions.groupBy("home", "digest", "text").agg(F.min("doc_id").alias("doc_id"))
     losses = map_batches(
-        distinct.repartition(shards, "home"),
+        distinct.repartition(shards, "home").join(homes.hint("shuffle_hash"), "home", "left_semi"),
         lambda batches: _Shard(batches, min_bytes).losses(),
         "digest binary, doc_id bigint, offset bigint, size bigint",
     )
+    places = regions.select("digest", "doc_id", "start", "length")
     parts = places.join(materialize(losses, "losses"), ["digest", "doc_id"])
-    wholes = lookup_join(places, firsts, ["digest", "length"]).where("doc_id > first")
+    wholes = lookup_join(places, firsts, ["digest"]).where("doc_id > first")
     return parts.selectExpr("doc_id", "start + offset AS start", "start + offset + size AS end").union(
         wholes.selectExpr("doc_id", "start", "start + length")
     )
@@ -205,9 +211,7 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError("A repeat must have at least 8 bytes")
     docs = texts_by_id(docs)
-    spans = _maximal(
-        _lost_spans(_spread_large_homes(_regions(docs, min_bytes), min_bytes, max_home_bytes), min_bytes, shard_bytes)
-    )
+    spans = _maximal(_lost_spans(_regions(docs, min_bytes), min_bytes, shard_bytes, max_home_bytes))
     listed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     between = """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, n_bytes),
         (start, end) -> string(substring(bytes, int(start) + 1, int(end - start))))"""
