@@ -14,13 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import arrays
 from strata.llm.frames import Batches, map_batches, map_groups, materialize, one_row_per_id, texts_by_id, without_ids
-from strata.llm.parity_sketch import Similarity
-from strata.llm.shared_keys import shared_postings
+from strata.llm.parity_sketch import BAND_BITS, Similarity
+from strata.llm.shared_keys import Postings, shared_postings, take
 from strata.operators.components import connected_components
 from strata.operators.skew import broadcast_if_small, lookup_join
 
@@ -47,22 +47,27 @@ def _sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(joined.selectExpr("doc_id", "n_shingles", "coalesce(original, doc_id) AS original"), "sets")
 
 
+def _leaders_of_rarest(shared: Postings) -> pa.Table:
+    """Segments that nobody shares are the rarest of all, so those to spare are counted from the common end."""
+    ranked = take(shared, np.lexsort((shared["leader"], -shared["holders"], shared["tag"], shared["doc_id"])))
+    probed = arrays.ranges(0, arrays.runs(ranked["doc_id"], ranked["tag"])[1]) >= ranked["tag"] >> BAND_BITS
+    pooled = pa.table({"doc_id": ranked["doc_id"][probed], "pool": ranked["leader"][probed]})
+    return pooled.group_by(pooled.column_names, use_threads=False).aggregate([])
+
+
 def _pools(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each original with its `weight`, once for every `pool` that one of its rarest segments leads to."""
-    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = shared_postings(docs, similarity.segments, int(2.5 * shingles * (1 / similarity.ratio - 1)))
-    # Segments that nobody shares are the rarest of all, so the rank is counted from the common end.
-    spare = F.lit((similarity.widths - similarity.probes).tolist())[F.col("tag").cast("int")]
-    commonest_first = Window.partitionBy("doc_id", "tag").orderBy(F.desc("holders"), "leader")
-    return (
-        shared.groupBy("doc_id", "tag", "holders", "leader")
-        .count()
-        .withColumn("rank", F.sum("count").over(commonest_first))
-        .where(F.col("rank") > spare)
-        .join(sets.where("doc_id = original"), "doc_id")
-        .select("doc_id", F.col("leader").alias("pool"), (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
-        .distinct()
-    )
+    expected = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    pooled = shared_postings(docs, similarity.segments, expected, _leaders_of_rarest, "doc_id bigint, pool bigint")
+    originals = sets.where("doc_id = original").selectExpr("doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight")
+    return pooled.join(originals, "doc_id")
+
+
+def _merge_pools(pooled: DataFrame) -> DataFrame:
+    """Pour each pool into the first pool of the document that names it, so that a cluster's texts travel less."""
+    firsts = pooled.groupBy("doc_id").agg(F.min("pool").alias("first")).withColumnRenamed("doc_id", "pool")
+    poured = lookup_join(pooled, firsts, ["pool"], "left")
+    return poured.selectExpr("doc_id", "coalesce(first, pool) AS pool", "weight").distinct()
 
 
 def _count_blocks(members: DataFrame, name: str, block_weight: int, at_least: int) -> DataFrame:
@@ -130,7 +135,7 @@ def near_duplicate_groups(
     """
     docs = texts_by_id(docs)
     sets = _sets(docs, similarity)
-    pooled = materialize(_pools(docs, sets, similarity), "pools")
+    pooled = materialize(_merge_pools(materialize(_pools(docs, sets, similarity), "pools")), "merged-pools")
     members = materialize(lookup_join(pooled, _count_blocks(pooled, "blocks", block_weight, 2), ["pool"]), "members")
 
     links = _link(docs, _within_blocks(members), similarity)

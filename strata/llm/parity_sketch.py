@@ -2,6 +2,9 @@
 
 Each shingle flips one bit of its text's sketch. Shingles that two texts share flip the same bits, so the
 Hamming distance of two sketches is at most the size of the symmetric difference of the sets.
+
+Pairs are compared on dense sketches. For the join, a segment of 64 bits with one or two of them set would be
+common by chance, so there a segment has a bit for every hash and is known by the XOR of its set bits' numbers.
 """
 
 from dataclasses import dataclass
@@ -15,6 +18,9 @@ import pyarrow.compute as pc
 
 from strata.llm import arrays
 
+# The low bits of a segment's tag are its band.
+BAND_BITS = 8
+
 # Sizes within a band differ by at most this factor.
 _BAND_GROWTH = Fraction(3, 2)
 
@@ -53,8 +59,8 @@ class Similarity:
 
     @cached_property
     def widths(self) -> np.ndarray:
-        """The segments of a sketch in each band: half as many again as are probed, so that common ones can rest."""
-        return self.probes * 3 // 2
+        """The segments of a sketch in each band. Those beyond `probes` let a text do without its commonest ones."""
+        return self.probes * 3 // 2 + 32
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingle hashes of each text, end to end, and how many each text has."""
@@ -76,10 +82,12 @@ class Similarity:
         return hashes[distinct], np.diff(np.searchsorted(distinct, bounds))
 
     def segments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The key, text and band of each 64-bit segment of the texts' sketches.
+        """The key, text and tag of the segments of the texts' sketches.
 
         A text has a sketch in the band of its size, and in the band below if a similar set may lie there.
-        Two similar texts differ in fewer than `probes` segments in the band of the smaller one.
+        Two similar texts differ in fewer than `probes` segments in the band of the smaller one. Empty segments
+        count as the commonest, and are given only if a sketch has too few others. The high bits of a tag say
+        how many of its given segments the sketch can spare.
         """
         hashes, sizes = self.shingles(texts)
         own = np.searchsorted(self.band_tops, sizes)
@@ -88,9 +96,12 @@ class Similarity:
         text, band = arrays.owners_of(counts), arrays.ranges(lowest, counts)
         widths = self.widths[band]
         members = hashes[arrays.ranges(arrays.offsets_of(sizes)[text], sizes[text])]
-        places = arrays.ranges(band << 32, widths).view(np.uint64)
-        keys = arrays.mix(arrays.mix(parity_sketches(members, sizes[text], widths)) + places)
-        return keys, np.repeat(text, widths), np.repeat(band, widths)
+        segments = _fold(members, members, sizes[text], widths)
+        spare = np.diff(arrays.offsets_of(segments != 0)[arrays.offsets_of(widths)]) - self.probes[band]
+        given = np.flatnonzero((segments != 0) | np.repeat(spare < 0, widths))
+        keys = arrays.mix(segments[given]) + arrays.ranges(band << 32, widths)[given].view(np.uint64)
+        sketch = arrays.owners_of(widths)[given]
+        return keys, text[sketch], (np.maximum(spare, 0) << BAND_BITS | band)[sketch]
 
     def link(self, texts: pa.Array, probing: int | None = None) -> np.ndarray:
         """A label for each text that it shares with those to which a chain of similar texts leads.
@@ -123,10 +134,15 @@ class Similarity:
         return labels
 
 
-def parity_sketches(hashes: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """For sets of these `sizes` laid end to end, sketches of `widths` 64-bit segments, end to end."""
+def _fold(hashes: np.ndarray, flips: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """XOR each of `flips` into the segment that its hash selects in its set's sketch."""
     offsets = arrays.offsets_of(widths)
     segment = ((hashes >> 32).view(np.int64) * np.repeat(widths, sizes) >> 32) + np.repeat(offsets[:-1], sizes)
     sketches = np.zeros(offsets[-1], np.uint64)
-    np.bitwise_xor.at(sketches, segment, np.uint64(1) << (hashes & np.uint64(63)))
+    np.bitwise_xor.at(sketches, segment, flips)
     return sketches
+
+
+def parity_sketches(hashes: np.ndarray, sizes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """For sets of these `sizes` laid end to end, dense sketches of `widths` 64-bit segments, end to end."""
+    return _fold(hashes, np.uint64(1) << (hashes & np.uint64(63)), sizes, widths)
