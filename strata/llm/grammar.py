@@ -46,48 +46,53 @@ class Grammar:
         return ids
 
 
-def _winners(at: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Which of the pairs that begin `at` some places outrank those that they overlap.
+def _winners(overlap: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The pairs that outrank those that they overlap, given whether each overlaps the next.
 
     In a run of one pair, as in `a a a a`, every other one takes part.
     """
-    overlap = np.diff(at) == 1
-    wins = np.ones(len(at), bool)
+    wins = np.ones(len(rank), bool)
     wins[1:] = ~(overlap & (rank[:-1] > rank[1:]))
     wins[:-1] &= ~(overlap & (rank[1:] > rank[:-1]))
     repeats = np.flatnonzero(overlap & (rank[1:] == rank[:-1])) + 1
     _, lengths = arrays.runs(repeats - np.arange(len(repeats)))
     wins[repeats[arrays.ranges(0, lengths) % 2 == 0]] = False
-    return wins
+    return np.flatnonzero(wins)
 
 
 def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
     """A grammar for `ids` in whose sequence no pair could be replaced `min_uses` times."""
-    sequence = ids.astype(np.int64)
-    terminals = int(sequence.max(initial=-1)) + 1
+    terminals, end = int(ids.max()) + 1 if len(ids) else 0, len(ids)
     rules, sizes = [np.zeros((0, 2), np.int64)], np.ones(terminals, np.int64)
+    # The symbols stay in their places as a linked list, so a round costs as much as it has open pairs.
+    symbols, remaining = ids.astype(np.int64), np.ones(end, bool)
+    following, preceding = np.arange(1, end + 1), np.arange(-1, end)
+
     # A pair never gains places after the round that made it, so a rare one is not counted again.
-    at = np.arange(len(sequence) - 1)
+    at = np.arange(end - 1)
     while len(at):
-        pair, distinct = pd.factorize(sequence.take(at) * len(sizes) + sequence[1:].take(at), size_hint=len(at) // 8)
+        keys = symbols.take(at) * len(sizes) + symbols.take(following.take(at))
+        pair, distinct = pd.factorize(keys, size_hint=len(at) // 4)
         counts = np.bincount(pair)
-        rank = (counts << 32 | np.arange(len(counts))).take(pair)
-        frequent = np.flatnonzero(rank >= min_uses << 32)
+        frequent = np.flatnonzero((counts >= min_uses).take(pair))
         at, pair = at.take(frequent), pair.take(frequent)
-
-        won = np.flatnonzero(_winners(at, rank.take(frequent)))
+        # Ties are broken in a scrambled order, which shortens a repeated passage by a third in every round.
+        rank = counts << 32 | np.arange(len(counts), dtype=np.uint32) * np.uint32(arrays.GOLDEN >> 32)
+        won = _winners(following.take(at[:-1]) == at[1:], rank.take(pair))
         pays = np.bincount(pair.take(won), minlength=len(counts)) >= min_uses
         won = won[pays.take(pair.take(won))]
         if not len(won):
             break
-        replaced = at.take(won)
-        sequence[replaced] = (len(sizes) - 1 + np.cumsum(pays)).take(pair.take(won))
         rules.append(np.stack(np.divmod(distinct[pays], len(sizes)), axis=1))
+        replaced = at.take(won)
+        symbols[replaced] = (len(sizes) - 1 + np.cumsum(pays)).take(pair.take(won))
         sizes = np.concatenate([sizes, sizes[rules[-1]].sum(axis=1)])
 
-        open_pairs, remaining = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
-        open_pairs[at] = open_pairs[replaced - 1] = True
-        remaining[replaced + 1] = False
-        remaining = np.flatnonzero(remaining)
-        sequence, at = sequence.take(remaining), np.flatnonzero(open_pairs.take(remaining[:-1]))
-    return Grammar(terminals, np.concatenate(rules), sizes[terminals:], sequence)
+        absorbed = following.take(replaced)
+        following[replaced] = after = following.take(absorbed)
+        preceding[after], remaining[absorbed] = replaced, False
+        is_open = np.zeros(end + 1, bool)
+        is_open[at] = is_open[preceding.take(replaced)] = True
+        is_open[preceding[end]] = False
+        at = np.flatnonzero(is_open[:end] & remaining)
+    return Grammar(terminals, np.concatenate(rules), sizes[terminals:], symbols.take(np.flatnonzero(remaining)))

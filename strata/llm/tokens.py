@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -11,10 +12,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from strata.llm import arrays
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-# Text to encode in one call. Each call passes once over the remembered words.
-CHUNK_BYTES = 6 << 20
 
-_REMEMBERED_WORDS, _REMEMBERED_BYTES, _WORDS_PER_CALL = 900_000, 32 << 20, 256
+# Remembered words take 128 MiB at most, and their ids 32 MiB.
+_SLOT_BITS, _REMEMBERED_IDS, _WORDS_PER_CALL = 22, 8 << 20, 256
 
 
 def default_vocabulary() -> str:
@@ -38,6 +38,42 @@ def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+class _WordMemory:
+    """A direct-mapped cache from words of under 24 bytes to their place in `ids`.
+
+    A slot holds the word and its length in three numbers, and in a fourth its first id and their count.
+    """
+
+    def __init__(self):
+        self._slots, self.ids = np.zeros((1 << _SLOT_BITS, 4), np.uint64), np.zeros(0, np.uint32)
+
+    def look_up(
+        self, data: np.ndarray, cuts: np.ndarray, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first id and number of ids of the words between the `cuts`. Those it lacks go through `encode`."""
+        eights, starts, lengths = arrays.eight_bytes(data), cuts[:-1], np.diff(cuts)
+        keys, long = np.zeros((3, len(starts)), np.uint64), np.flatnonzero(lengths > 8)
+        for part, rows in enumerate([slice(None), long, long[lengths[long] > 16]]):
+            masks = arrays.BYTE_MASKS.take(lengths[rows] - 8 * part, mode="clip")
+            keys[part, rows] = eights[starts[rows] + 8 * part] & masks
+        keys[2] |= lengths.view(np.uint64) << 56
+        keys[2, long[lengths[long] >= 24]] = 0xFF << 56
+        hashes = ((keys[0] ^ keys[0] >> 29) + keys[1] * arrays.GOLDEN + keys[2]) * arrays.GOLDEN
+        slot = (hashes >> 64 - _SLOT_BITS).view(np.int64)
+
+        stored = self._slots.take(slot, axis=0).T
+        first, counts = stored[3].view(np.int64) >> 8, stored[3].view(np.int64) & 0xFF
+        missing = np.flatnonzero((stored[0] != keys[0]) | (stored[1] != keys[1]) | (stored[2] != keys[2]))
+        words = arrays.binaries(data, cuts).take(missing).dictionary_encode()
+        (ids, offsets), word = encode(words.dictionary), words.indices.to_numpy()
+        first[missing], counts[missing] = offsets[word] + len(self.ids), np.diff(offsets)[word]
+        self.ids = np.concatenate([self.ids, ids])
+
+        new = missing[lengths[missing] < 24]
+        self._slots[slot[new]] = np.stack([*keys[:, new], (first[new] << 8 | counts[new]).view(np.uint64)], axis=1)
+        return first, counts
+
+
 class Encoder:
     """Gives the ids that the library gives, without added tokens. Names of special tokens are plain text.
 
@@ -61,38 +97,25 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._words, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._memory = _WordMemory()
 
-    def _remember(self, words: pa.Array) -> None:
-        """Encode new words. A byte-level token is as long as its name, which shows where each word's ids end."""
-        strings, parts = words.cast(pa.string()), [np.zeros(0, np.uint32)]
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A byte-level token is as long as its name, which shows where each word's ids end."""
+        strings, ids = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL].to_pylist()
-            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoding.ids, np.uint32))
-        ids = np.concatenate(parts)
-        ends = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), arrays.bytes_of(words)[1][1:])
-        self._offsets = np.concatenate([self._offsets, ends + len(self._ids)])
-        self._words, self._ids = pa.concat_arrays([self._words, words]), np.concatenate([self._ids, ids])
-
-    def _forget_rare_words(self) -> None:
-        """Keep the words that were met first, which are mostly the common ones."""
-        fitting = int(np.searchsorted(arrays.bytes_of(self._words)[1], _REMEMBERED_BYTES, "right")) - 1
-        kept = min(fitting, _REMEMBERED_WORDS)
-        self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
-        self._ids = self._ids[: self._offsets[-1]]
+            some = [strings[start : start + _WORDS_PER_CALL]]
+            ids += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.uint32)
+        return ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), arrays.bytes_of(words)[1])
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._memory.ids) > _REMEMBERED_IDS:
+            self._memory = _WordMemory()
         data, offsets = arrays.bytes_of(texts)
-        cuts, known = _word_offsets(data, offsets), len(self._words)
-        encoded = pa.concat_arrays([self._words, arrays.binaries(data, cuts)]).dictionary_encode()
-        self._remember(encoded.dictionary[known:])
-        word = encoded.indices.to_numpy()[known:].astype(np.int64)
-        first = self._offsets.take(word)
-        counts = self._offsets.take(word + 1) - first
-        ids = self._ids.take(arrays.ranges(first, counts))
-        self._forget_rare_words()
-        return ids, arrays.offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        cuts = _word_offsets(data, offsets)
+        first, counts = self._memory.look_up(data, cuts, self._encode_words)
+        ids = self._memory.ids.take(arrays.ranges(first, counts))
+        return ids, arrays.offsets_of(counts)[cuts.searchsorted(offsets)]
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]

@@ -22,11 +22,13 @@ PIECES = [*WHITE_SPACE, *"     \n\n..,,'aZ7éß漢🙂\x00\x7f᠎​", "'s", "'l
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_ids_of_the_library(monkeypatch, vocabulary):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
+    monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 20_000)
+    monkeypatch.setattr(tokens, "_SLOT_BITS", 8)
     path, rng = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), random.Random(1)
     encoder = tokens.Encoder(path)
     noise = [["".join(rng.choices(PIECES, k=rng.randrange(30))) for _ in range(500)] for _ in range(4)]
-    for texts in [[""], ["a"], ODD_TEXTS, *noise]:
+    alike = [" " + "x" * size + end for size in range(30) for end in ("", "y", "\0")]
+    for texts in [[""], ["a"], ODD_TEXTS, alike, alike, *noise]:
         ids, offsets = encoder.encode(pa.array(texts, pa.string()), 7)
         assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [token_ids(text, 7, path) for text in texts]
 
