@@ -2,9 +2,10 @@
 
 A suffix is *small* if it sorts before the next one in the text, and else *large*. A *valley* is a small suffix
 after a large one. Given the order of the valleys, a sweep upwards puts all large suffixes in order, and a sweep
-downwards all small ones: each suffix that leaves a priority queue pushes the one before it, together with the
-length of the prefix that this shares with its neighbour. The order of the valleys comes from the same procedure
-on a text of at most half the length, in which each stretch between two valleys is one symbol.
+downwards all small ones: each suffix that leaves a priority queue pushes those that begin in the run of
+equal symbols before it, each with the length of the prefix that it shares with its neighbour. The order of the
+valleys comes from the same procedure on a text of at most half the length, in which each stretch between two
+valleys is one symbol.
 
 The queues and every array as long as the text are on disk (`spill`), and are worked through in blocks.
 """
@@ -12,20 +13,23 @@ The queues and every array as long as the text are on disk (`spill`), and are wo
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 
-from strata.llm import spill
+from strata.llm import arrays, spill
 
 # Positions of suffixes, and the length of the prefix that each shares with the one before it.
 Suffixes = tuple[np.ndarray, np.ndarray]
 
 # A queued suffix carries its priority, position and common prefix, and the priority of the suffix it will push.
 _PRIORITY, _POSITION, _LCP, _SUCCESSOR = range(4)
+# The most rows that leave the queue together.
+_ROWS, _NEIGHBOURS = 1 << 20, np.array([[0], [1]])
 
 
 class _PrefixTracker:
-    """Finds the common prefix of each pushed suffix and the last one that was pushed to its bucket.
+    """Finds the common prefix of each suffix that pushes to a bucket and the last one that did so.
 
-    That is one more than the least LCP that left the queue between the two pushes (Fischer, WADS 2011).
+    That is the least LCP that left the queue between the two (Fischer, WADS 2011).
     """
 
     def __init__(self, buckets: int, dtype: type):
@@ -45,8 +49,7 @@ class _PrefixTracker:
         least[1:] = np.minimum.reduceat(np.concatenate([lcps, self._infinity]), sources + 1)[:-1]
         previous = self._pushed_at.take(pushed_to)
         earlier = np.concatenate([self._minima, self._infinity]).take(self._times.searchsorted(previous, "right"))
-        since = np.minimum(earlier, np.minimum.accumulate(lcps).take(sources.take(first)))
-        least[first] = np.where(previous > 0, since, -1)
+        least[first] = np.minimum(earlier, np.minimum.accumulate(lcps).take(sources.take(first)))
         self._pushed_at[pushed_to] = sources.take(borders[1:] - 1) + self._clock
 
         floor = np.minimum.accumulate(np.concatenate([self._infinity, lcps[::-1]]))[::-1]
@@ -54,7 +57,7 @@ class _PrefixTracker:
         self._minima = np.concatenate([self._minima[:kept], lcps.take(lasting)])
         self._times = np.concatenate([self._times[:kept], lasting + self._clock])
         self._clock += len(lcps)
-        return least + 1
+        return least
 
 
 class _Level:
@@ -62,83 +65,110 @@ class _Level:
 
     def __init__(self, text: np.ndarray, alphabet: int):
         self.text, self.alphabet = text, alphabet
-        self.index = np.int32 if 2 * max(len(text), alphabet) < np.iinfo(np.int32).max else np.int64
-        self._run_lengths = self._measure_runs()
-        self.valleys, self._valley_numbers = self._find_valleys()
+        self.index = np.int32 if 2 * (len(text) + alphabet) < np.iinfo(np.int32).max else np.int64
+        self._runs = self._measure_runs()
+        self._bounds, self.valleys = self._lay_out_buckets(), self._find_valleys()
 
     def _measure_runs(self) -> np.ndarray:
-        """How often each symbol stands in a row from its position on."""
-        text, lengths = self.text, spill.zeros(len(self.text), self.index)
-        lengths[-1] = 1
+        """How often each symbol stands in a row from its position on, but at the end of a run minus its length."""
+        text, runs = self.text, spill.zeros(len(self.text), self.index)
+        runs[-1] = 1
         for block in reversed(list(spill.blocks(len(text) - 1))):
             at = np.arange(block.start, block.stop)
-            ends = np.where(text[block] != text[1:][block], at + 1, block.stop + lengths[block.stop])
-            lengths[block] = np.minimum.accumulate(ends[::-1])[::-1] - at
-        return lengths
-
-    def _find_valleys(self) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the valleys, and for each position the number of its valley from 1, or 0."""
-        text, valleys, numbers = self.text, spill.Spool(self.index), spill.zeros(len(self.text), self.index)
+            ends = np.where(text[block] != text[1:][block], at + 1, block.stop + runs[block.stop])
+            runs[block] = np.minimum.accumulate(ends[::-1])[::-1] - at
+        ends = [-1]
+        for block in spill.blocks(len(text)):
+            ends = np.append(ends[-1], np.flatnonzero(runs[block] == 1) + block.start)
+            runs[ends[1:]] = -np.diff(ends)
+        return runs
+
+    def _repeats(self, positions: np.ndarray) -> np.ndarray:
+        return np.maximum(self._runs.take(positions), 1)
+
+    def _lay_out_buckets(self) -> np.ndarray:
+        """Where each symbol's priorities begin: one for each number of repeats of an induced suffix, one for seeds."""
+        bounds, total = spill.zeros(self.alphabet + 1, self.index), 0
+        for block in spill.blocks(len(self.text)):
+            long = np.flatnonzero(self._runs[block] < -1) + block.start
+            np.maximum.at(bounds[1:], self.text[long], -self._runs[long])
+        for block in spill.blocks(self.alphabet):
+            bounds[1:][block] = total + np.cumsum(np.maximum(bounds[1:][block], 1) + 1)
+            total = bounds[block.stop]
+        return bounds
+
+    def _find_valleys(self) -> np.ndarray:
+        text, valleys = self.text, spill.Spool(self.index)
         for block in spill.blocks(len(text) - 1):
             at = np.flatnonzero(text[block] > text[1:][block]) + block.start + 1
-            at = at[text.take(at + self._run_lengths[at], mode="clip") >= text[at]]
-            numbers[at] = np.arange(len(at)) + valleys.length + 1
-            valleys.append(at)
-        return valleys.finish(), numbers
+            valleys.append(at[text.take(at + self._repeats(at), mode="clip") >= text[at]])
+        return valleys.finish()
 
-    def _buckets(self, positions: np.ndarray, upwards: bool) -> np.ndarray:
-        symbols = self.text.take(positions).astype(self.index, copy=False)
-        return symbols if upwards else self.alphabet - 1 - symbols
+    def _bound(self, positions: np.ndarray, upwards: bool, end: bool = False) -> np.ndarray:
+        """Where the priorities of the symbols at some positions begin in a sweep, or where they end."""
+        bounds = self._bounds[int(upwards == end) :].take(self.text.take(positions))
+        return bounds if upwards else self._bounds[-1] - bounds
 
     def _tuples(self, priorities: np.ndarray, positions: np.ndarray, lcps: np.ndarray, upwards: bool) -> np.ndarray:
-        """Queue rows. A bucket's induced suffixes have an even priority and its seeds the next one.
-
-        So the suffix before this one is induced in this sweep just if its priority is no smaller.
-        """
+        """Queue rows. The run before a suffix is induced in this sweep just if the sweep comes to its symbol later."""
         rows = np.empty((len(positions), 4), self.index)
         rows[:, _PRIORITY], rows[:, _POSITION], rows[:, _LCP] = priorities, positions, lcps
-        before = 2 * self._buckets(positions - 1, upwards)
-        rows[:, _SUCCESSOR] = np.where((before >= priorities) & (positions > 0), before, 2 * self.alphabet)
+        before = self._bound(positions - 1, upwards)
+        rows[:, _SUCCESSOR] = np.where((before > priorities) & (positions > 0), before, self._bounds[-1])
         return rows
 
     def _final_lcps(self, rows: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """A bucket begins with 0. Its last induced suffix and first seed share their first run, the shorter one."""
-        both = np.concatenate([last, rows])
-        change = both[1:, _PRIORITY] ^ both[:-1, _PRIORITY]
-        lcps, seams = rows[:, _LCP] * (change == 0), (change == 1).nonzero()[0]
-        positions = both[:, _POSITION]
-        lcps[seams] = np.minimum(self._run_lengths[positions[seams]], self._run_lengths[positions[seams + 1]])
+        """Where the priority changes, two suffixes share the shorter of their first runs, if that is of one symbol."""
+        both, lcps = np.concatenate([last, rows]), rows[:, _LCP].copy()
+        seams = (both[1:, _PRIORITY] != both[:-1, _PRIORITY]).nonzero()[0]
+        pairs = both[:, _POSITION][seams + _NEIGHBOURS]
+        symbols, repeats = self.text.take(pairs), self._repeats(pairs)
+        lcps[seams] = np.minimum(repeats[0], repeats[1]) * (symbols[0] == symbols[1])
         return lcps
 
-    def _sweep(self, seeds: Iterable[Suffixes], upwards: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _pushes(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and priority of each suffix that some rows push, in order of priority and then of row."""
+        sources = (rows[:, _SUCCESSOR] < self._bounds[-1]).nonzero()[0]
+        pushing = rows.take(sources, axis=0)
+        order = pushing[:, _SUCCESSOR] * np.int64(_ROWS) + sources
+        runs = self._runs.take(pushing[:, _POSITION] - 1)
+        if len(long := (runs < -1).nonzero()[0]):
+            further = -1 - runs.take(long)
+            order = np.concatenate([order, order.take(long).repeat(further) + arrays.ranges(1, further) * _ROWS])
+        order.sort()
+        return order & _ROWS - 1, order // _ROWS
+
+    def _sweep(self, seeds: Iterable[Suffixes], size: int, upwards: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The rows and LCPs of the seeds and of all the suffixes that they induce, in the order of the sweep."""
-        priorities = 2 * self.alphabet
-        queue = spill.MonotoneQueue(len(self.text), priorities, 4, self.index)
+        priorities = int(self._bounds[-1])
+        queue = spill.MonotoneQueue(size, priorities, 4, self.index)
         for positions, lcps in seeds:
-            queue.add_run(self._tuples(2 * self._buckets(positions, upwards) + 1, positions, lcps, upwards))
+            queue.add_run(self._tuples(self._bound(positions, upwards, end=True) - 1, positions, lcps, upwards))
 
-        tracker, last, reach = _PrefixTracker(self.alphabet, self.index), np.full((1, 4), -1, self.index), 1024
+        tracker, last, reach = _PrefixTracker(priorities, self.index), np.full((1, 4), -1, self.index), 1024
         while len(rows := queue.peek()[:reach]):
             # Rows leave together up to the first one that a push of theirs would overtake.
             overtaken = (rows[1:, _PRIORITY] > np.minimum.accumulate(rows[:-1, _SUCCESSOR])).nonzero()[0]
             rows = rows[: overtaken[0] + 1] if len(overtaken) else rows
-            reach = reach // 2 + 2 * len(rows) + 64
+            reach = min(reach // 2 + 2 * len(rows) + 64, _ROWS)
             queue.pop(len(rows))
             lcps, last = self._final_lcps(rows, last), rows[-1:]
 
-            order = np.sort(rows[:, _SUCCESSOR] * np.int64(1 << 24) + np.arange(len(rows)))
-            order = order[: order.searchsorted(priorities << 24)]
-            sources, targets = order & ((1 << 24) - 1), order >> 24
-            shared = tracker.advance(lcps, sources, targets >> 1)
-            queue.push(self._tuples(targets, rows[:, _POSITION].take(sources) - 1, shared, upwards))
+            sources, targets = self._pushes(rows)
+            pushing = rows.take(sources, axis=0)
+            steps = targets - pushing[:, _SUCCESSOR] + 1
+            shared = tracker.advance(lcps, sources, targets) + steps
+            queue.push(self._tuples(targets, pushing[:, _POSITION] - steps, shared, upwards))
             yield rows, lcps
 
-    def induce(self, valleys: Iterable[Suffixes]) -> Suffixes:
-        """All suffixes, sorted as far as the given order of the valleys reaches."""
-        size, large = len(self.text), 0
-        positions, lcps = spill.zeros(size, self.index), spill.zeros(size + 1, self.index)
-        for rows, shared in self._sweep(valleys, upwards=True):
-            induced = (rows[:, _PRIORITY] & 1 == 0).nonzero()[0]
+    def induce(self, valleys: Iterable[Suffixes], size: int) -> Suffixes:
+        """The last suffix and all in the stretches that end at some valleys, sorted as far as their order reaches.
+
+        Together with the valleys they are at most `size`.
+        """
+        positions, lcps, large = spill.zeros(size, self.index), spill.zeros(size + 1, self.index), 0
+        for rows, shared in self._sweep(valleys, size, upwards=True):
+            induced = (rows[:, _PRIORITY] < self._bound(rows[:, _POSITION], upwards=True, end=True) - 1).nonzero()[0]
             written = slice(large, large := large + len(induced))
             positions[written], lcps[written] = rows[:, _POSITION].take(induced), shared.take(induced)
 
@@ -146,28 +176,51 @@ class _Level:
         # before the first is overwritten.
         seeds = ((positions[:large][::-1][block], lcps[large:0:-1][block]) for block in spill.blocks(large))
         done = 0
-        for rows, shared in self._sweep(seeds, upwards=False):
+        for rows, shared in self._sweep(seeds, size, upwards=False):
             written = slice(done, done := done + len(rows))
             positions[::-1][written], lcps[::-1][written] = rows[:, _POSITION], shared
-        positions[0], lcps[:2] = size - 1, 0
-        return positions, lcps[:size]
+        positions, lcps = positions[size - done - 1 :], lcps[size - done - 1 : size]
+        positions[0], lcps[:2] = len(self.text) - 1, 0
+        return positions, lcps
+
+    def _find_twins(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """For each stretch the first equal one in its block, the ends of those first ones, and their total length."""
+        valleys, ends, total = self.valleys, spill.Spool(self.index), 1
+        twins = spill.zeros(len(valleys) - 1, self.index)
+        for block in spill.blocks(len(twins)):
+            for part in arrays.slices_by_weight(valleys[1:][block] - valleys[block], 4 * spill.BLOCK):
+                numbers = np.arange(block.start, block.stop)[part]
+                starts, lengths = valleys[numbers], valleys[numbers + 1] - valleys[numbers] + 1
+                symbols, firsts = self.text.take(arrays.ranges(starts, lengths)), arrays.offsets_of(lengths)[:-1]
+                terms = arrays.mix((arrays.ranges(1, lengths) << 32 | symbols).view(np.uint64))
+                kind = pd.factorize(np.add.reduceat(terms, firsts))[0]
+                twin = arrays.runs(np.maximum.accumulate(kind))[0][kind]
+                same = symbols == symbols.take(arrays.ranges(firsts[twin], lengths))
+                same = np.logical_and.reduceat(same, firsts) & (lengths[twin] == lengths)
+                twin = np.where(same, numbers[twin], numbers)
+                twins[numbers], total = twin, total + int(lengths[twin == numbers].sum())
+                ends.append(valleys[numbers[twin == numbers] + 1])
+        return twins, ends.finish(), total
 
     def name_stretches(self) -> tuple[np.ndarray, int]:
         """The rank of each stretch from a valley to the next among the distinct ones, and how many those are."""
-        valleys = self.valleys
-        positions, lcps = self.induce((valleys[block], 1) for block in spill.blocks(len(valleys)))
+        valleys, (twins, ends, size) = self.valleys, self._find_twins()
+        positions, lcps = self.induce(((ends[block], 1) for block in spill.blocks(len(ends))), size)
         names, distinct, carried, last_length = spill.zeros(len(valleys), self.index), 0, 0, 0
         for block in spill.blocks(len(positions)):
-            numbers = self._valley_numbers[positions[block]]
-            at = np.flatnonzero(numbers)
-            number = numbers[at] - 1
+            at = np.flatnonzero(self.text[positions[block] - 1] > self.text[positions[block]])
+            number = valleys.searchsorted(positions[block][at])
+            is_valley = valleys[number] == positions[block][at]
+            at, number = at[is_valley], number[is_valley]
             # The least LCP since the previous valley, and after the block's last one for the next block.
-            padded = np.concatenate([[carried], lcps[block], [len(positions)]])
+            padded = np.concatenate([[carried], lcps[block], [len(self.text)]])
             shared = np.minimum.reduceat(padded, np.append(0, at + 2))
             lengths = np.append(last_length, valleys.take(number + 1, mode="clip") - valleys[number] + 1)
             new = (lengths[1:] != lengths[:-1]) | (shared[:-1] < lengths[1:])
             names[number] = distinct - 1 + np.cumsum(new)
             distinct, carried, last_length = distinct + int(new.sum()), shared[-1], lengths[-1]
+        for block in spill.blocks(len(twins)):
+            names[block] = names[twins[block]]
         return names, distinct
 
     def _match_lengths(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -203,4 +256,4 @@ def sort_suffixes(text: np.ndarray, alphabet: int) -> Suffixes:
         order, shared = spill.zeros(len(names), level.index), spill.zeros(len(names), level.index)
         for block in spill.blocks(len(names)):
             order[names[block]] = np.arange(block.start, block.stop)
-    return level.induce(level.sorted_valleys(order, shared))
+    return level.induce(level.sorted_valleys(order, shared), len(text))

@@ -29,7 +29,7 @@ POSTINGS_PER_SHARD = 500_000
 FAN_OUT = 2_048
 
 _FREQUENT = 8
-# A posting's weight is 1, or 0 if it waits for its key's total, or more if it is the count of such postings.
+# A posting's weight is 1, or 0 if it waits for its key's total, or more if it is a count of such postings.
 _SENT = {"key": np.uint64, "doc_id": np.int64, "tag": np.int64, "weight": np.int32, "origin": np.int32}
 _TOTALS = {"holders": np.int64, "leader": np.int64, "leader_tag": np.int64}
 
@@ -92,14 +92,16 @@ def _key_shard(postings: Postings, shards: int) -> np.ndarray:
 
 
 def _count_frequent(postings: Postings) -> Postings:
-    """Postings in order of their documents, and one more for each frequent key that stands for all of its own."""
+    """Postings in order of their documents, and copies of each frequent key's first and last that carry its count."""
     ordered = np.sort(postings["key"])
     frequent = np.unique(ordered[_FREQUENT:][ordered[_FREQUENT:] == ordered[:-_FREQUENT]])
     number = arrays.positions_in(frequent, postings["key"])
     waiting = np.flatnonzero(number >= 0)
-    _, first, counts = np.unique(number[waiting], return_index=True, return_counts=True)
-    extended = {name: np.append(column, column[waiting[first]]) for name, column in postings.items()}
-    return extended | {"weight": np.append(number < 0, counts)}
+    waiting = waiting[np.argsort(number[waiting], kind="stable")]
+    first, counts = arrays.runs(number[waiting])
+    copied, weights = waiting[np.append(first, first + counts - 1)], [number < 0, counts // 2, counts - counts // 2]
+    extended = {name: np.append(column, column[copied]) for name, column in postings.items()}
+    return extended | {"weight": np.concatenate(weights)}
 
 
 def _send(extract: Extract, out: _Leg, batches: Batches) -> Batches:
@@ -123,7 +125,7 @@ def _count(back: _Leg, postings: Postings, shard: int) -> pa.Table:
     leads = found["doc_id"] == leader[number]
     np.minimum.at(leader_tag, number[leads], found["tag"][leads])
     found |= take({"holders": np.bincount(number, found["weight"]), "leader": leader, "leader_tag": leader_tag}, number)
-    shared = np.bincount(number, ~leads | (found["weight"] > 1)) > 0
+    shared = np.bincount(number, ~leads) > 0
     found["key"] *= found["weight"] > 1
 
     answered, waiting = take(found, np.flatnonzero(shared[number])), take(postings, np.flatnonzero(weights == 0))
@@ -135,8 +137,8 @@ def _collect(summarise: Callable[[Postings], pa.Table], postings: Postings, _: i
     counts, waiting = np.flatnonzero(postings["weight"] > 1), np.flatnonzero(postings["weight"] == 0)
     keys, first = np.unique(postings["key"][counts], return_index=True)
     source = np.arange(len(postings["key"]))
-    source[waiting] = counts[first][arrays.positions_in(keys, postings["key"][waiting])]
-    rows = np.flatnonzero(postings["weight"] <= 1)
+    source[waiting] = np.append(counts[first], -1)[arrays.positions_in(keys, postings["key"][waiting])]
+    rows = np.flatnonzero((postings["weight"] <= 1) & (source >= 0))
     totals = {name: postings[name][source[rows]] for name in _TOTALS}
     return summarise({"doc_id": postings["doc_id"][rows], "tag": postings["tag"][rows], **totals})
 
@@ -149,7 +151,7 @@ def shared_postings(
     schema: str,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
-    """Summarise the postings whose key another document has too, and some whose key only repeats in their own.
+    """Summarise the postings whose key another document has too.
 
     `docs` has a `text` for each distinct `doc_id`, with about `expected` postings in all. `summarise` gets all
     such postings of some documents: their `doc_id` and `tag`, the number of their key's postings as `holders`,

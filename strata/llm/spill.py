@@ -58,7 +58,7 @@ class MonotoneQueue:
     """
 
     def __init__(self, capacity: int, priorities: int, fields: int, dtype: type):
-        self._priorities, self._head_rows = priorities, 8 * math.isqrt(capacity) + 8
+        self._priorities, self._head_rows = priorities, 32 * math.isqrt(capacity) + 8
         # A row's label is its run's base plus its priority, so one binary search serves all runs.
         self._rows, self._labels, self._stored = zeros((capacity, fields), dtype), zeros(capacity, np.int64), 0
         self._runs, self._next_base = np.zeros((3, 0), np.int64), 0

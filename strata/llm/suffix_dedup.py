@@ -27,8 +27,10 @@ from strata.operators.skew import broadcast_if_small, lookup_join
 
 MIN_BYTES = 50
 # The average size of a shard. A home with more than `MAX_HOME_BYTES` is spread over all shards.
-SHARD_BYTES, MAX_HOME_BYTES = 3 << 19, 64 << 20
+SHARD_BYTES, MAX_HOME_BYTES = 2 << 20, 64 << 20
 
+# The share of a window that an anchor covers. Longer anchors are more numerous, but meet less often by chance.
+_SPARSE_ANCHORS, _DENSE_ANCHORS = 0.64, 0.92
 # An anchor's tag is its first window and, in the low bits, its number of windows less one.
 _COUNT_BITS, _HOME_BITS, _HASHED_AT_ONCE = 8, 9, 1 << 15
 _HOME_TAG_BITS = _COUNT_BITS + _HOME_BITS
@@ -36,24 +38,24 @@ _HOME_TAG_BITS = _COUNT_BITS + _HOME_BITS
 _SEPARATOR, _FIRST_BYTE, _DIGEST_BYTES = 1, 2, 16
 
 
-def _window_minima(words: np.ndarray, min_bytes: int) -> np.ndarray:
+def _window_minima(words: np.ndarray, min_bytes: int, gram: int) -> np.ndarray:
     """The anchor of each window. The k-grams' hashes and their minimum are both built by doubling."""
-    hashes, gram = words * arrays.GOLDEN, 8
-    while 3 * gram <= min_bytes:
-        hashes, gram = ((hashes ^ (hashes >> 29))[:-gram] + hashes[gram:]) * arrays.GOLDEN, 2 * gram
+    hashes, covered = words * arrays.GOLDEN, 8
+    while step := min(covered, gram - covered):
+        hashes, covered = ((hashes ^ (hashes >> 29))[:-step] + hashes[step:]) * arrays.GOLDEN, covered + step
     covered, grams = 1, min_bytes - gram + 1
     while step := min(covered, grams - covered):
         hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
     return hashes
 
 
-def _anchors(min_bytes: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A posting for each run of windows that have one anchor."""
-    data, offsets = arrays.bytes_of(texts)
+def _anchors(min_bytes: int, share: float, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A posting for each run of windows that have one anchor. A k-gram is this `share` of a window."""
+    (data, offsets), gram = arrays.bytes_of(texts), max(8, round(share * min_bytes))
     words, minima = arrays.eight_bytes(np.append(data, np.zeros(min_bytes, np.uint8))), np.empty(len(data), np.uint64)
     for start in range(0, len(data), _HASHED_AT_ONCE):
         end = min(start + _HASHED_AT_ONCE, len(data))
-        minima[start:end] = _window_minima(words[start : end + min_bytes - 8], min_bytes)
+        minima[start:end] = _window_minima(words[start : end + min_bytes - 8], min_bytes, gram)
 
     ends = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
     cuts = np.zeros(len(data) + 1, bool)
@@ -89,8 +91,9 @@ def _stored(regions: DataFrame) -> DataFrame:
 def _regions(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The `doc_id`, `start`, `home`, `text`, `digest` and `length` of each region."""
     expected, schema = 5 * total_bytes(docs) // min_bytes, "doc_id bigint, start bigint, size bigint, home bigint"
-    places = shared_postings(docs, partial(_anchors, min_bytes), expected, partial(_join_anchors, min_bytes), schema)
-    listed = materialize(places, "places").groupBy("doc_id").agg(F.expr("collect_list(struct(start, size, home)) AS own"))
+    anchors = partial(_anchors, min_bytes, _SPARSE_ANCHORS)
+    places = materialize(shared_postings(docs, anchors, expected, partial(_join_anchors, min_bytes), schema), "places")
+    listed = places.groupBy("doc_id").agg(F.expr("collect_list(struct(start, size, home)) AS own"))
     cut = "place -> struct(place.start, place.home, substring(bytes, int(place.start) + 1, int(place.size)) AS text)"
     texts = docs.selectExpr("doc_id", "binary(text) AS bytes")
     return _stored(texts.join(listed, "doc_id").selectExpr("doc_id", f"inline(transform(own, {cut}))"))
@@ -115,6 +118,16 @@ def _spread(regions: DataFrame, homes: DataFrame, min_bytes: int) -> DataFrame:
     return regions.join(homes, "home", "left_anti").unionByName(_stored(windows))
 
 
+def _sift(min_bytes: int, batches: Batches) -> Batches:
+    """Drop regions that met by chance, with anchors too dense to shuffle. The regions come in order of their homes."""
+    for chunk in arrays.chunks(batches, arrays.CHUNK_BYTES // 2):
+        (keys, row, _), home = _anchors(min_bytes, _DENSE_ANCHORS, chunk["text"]), chunk["home"].to_numpy()
+        # The first and last home may go on in another chunk.
+        kept, number = (home == home[0]) | (home == home[-1]), pd.factorize(keys)[0]
+        kept[row[np.bincount(number)[number] > 1]] = True
+        yield chunk.filter(kept)
+
+
 class _Shard:
     """The distinct regions of one task, concatenated on disk."""
 
@@ -175,9 +188,10 @@ def _lost_spans(regions: DataFrame, min_bytes: int, shard_bytes: int, max_home_b
 
     shards = partitions_for(regions.sparkSession, homes.agg(F.sum("size")).first()[0] or 0, shard_bytes)
     distinct = regions.groupBy("home", "digest", "text").agg(F.min("doc_id").alias("doc_id"))
+    sharded = distinct.repartition(shards, "home").join(homes.hint("shuffle_hash"), "home", "left_semi")
     losses = map_batches(
-        distinct.repartition(shards, "home").join(homes.hint("shuffle_hash"), "home", "left_semi"),
-        lambda batches: _Shard(batches, min_bytes).losses(),
+        sharded.sortWithinPartitions("home"),
+        lambda batches: _Shard(_sift(min_bytes, batches), min_bytes).losses(),
         "digest binary, doc_id bigint, offset bigint, size bigint",
     )
     places = regions.select("digest", "doc_id", "start", "length")

@@ -34,7 +34,8 @@ def awkward_texts():
     rng, passage = random.Random(1), prose(1, 80)
     texts = [*ODD_TEXTS, *ODD_TEXTS, passage[:49], passage[:50], passage, f"#{passage[100:149]}#", passage * 3]
     texts += [prose(2, 30) * 2, "a" * 700, "b" + "a" * 60, "ab" * 400, "ba" * 30, "ê" + "é" * 30 + "è"]
-    texts += [prose(seed, 5) + passage[rng.randrange(200) : rng.randrange(200, 400)] + prose(-seed, 5) for seed in range(30)]
+    excerpts = [passage[rng.randrange(200) : rng.randrange(200, 400)] for _ in range(30)]
+    texts += [prose(seed, 5) + excerpt + prose(seed + 99, 5) for seed, excerpt in enumerate(excerpts)]
     return dict(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts, strict=True))
 
 
@@ -45,7 +46,8 @@ def test_suffix_and_lcp_arrays_equal_plain_sorting(monkeypatch, block):
     while len(fibonacci[-1]) < 200:
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
     randoms = [bytes(rng.choices(range(1, rng.choice([2, 3, 5, 256])), k=rng.randrange(70))) for _ in range(8)]
-    for text in [b"", b"\1", fibonacci[-1], *randoms, *(text * 3 for text in randoms)]:
+    with_runs = [b"".join(bytes([byte]) * rng.randrange(1, 9) for byte in text) for text in randoms]
+    for text in [b"", b"\1", fibonacci[-1], *randoms, *(text * 3 for text in randoms), *with_runs]:
         text += b"\0"
         positions, lcps = sort_suffixes(np.frombuffer(text, np.uint8), 256)
         suffixes = sorted(text[at:] for at in range(len(text)))
@@ -54,30 +56,31 @@ def test_suffix_and_lcp_arrays_equal_plain_sorting(monkeypatch, block):
 
 
 def test_the_queue_pops_like_a_stable_heap():
-    rng, queue = np.random.default_rng(1), spill.MonotoneQueue(4_000, 600, 2, np.int64)
-    heap = [(int(priority), number) for number, priority in enumerate(rng.choice([3, *range(300)], 2_000) ** 2 % 500)]
+    rng, queue = np.random.default_rng(1), spill.MonotoneQueue(14_000, 600, 2, np.int64)
+    heap = [(int(priority), number) for number, priority in enumerate(rng.choice([3] * 300 + [*range(300)], 10_000))]
     queue.add_run(np.array(heap))
     heapq.heapify(heap)
-    for number in range(2_000, 6_000):
+    for number in range(10_000, 24_000):
         priority, expected = heapq.heappop(heap)
         assert queue.peek()[0].tolist() == [priority, expected]
         queue.pop(1)
-        if number < 4_000:
+        if number < 14_000:
             heapq.heappush(heap, pushed := (min(599, priority + int(rng.integers(40))), number))
             queue.push(np.array([pushed]))
     assert len(queue.peek()) == 0
 
 
-def test_sorting_takes_less_memory_than_the_suffix_array(monkeypatch):
-    monkeypatch.setattr(spill, "BLOCK", 4_096)
-    text = np.frombuffer((prose(1, 1_000) * 150).encode() + b"\0", np.uint8)
+def test_sorting_needs_less_memory_than_its_result(monkeypatch):
+    monkeypatch.setattr(spill, "BLOCK", 16_384)
+    text = (prose(1, 1_000) * 600).encode() + b"\0"
     tracemalloc.start()
-    positions, _ = sort_suffixes(text, 256)
-    in_numpy = tracemalloc.take_snapshot().filter_traces([tracemalloc.DomainFilter(True, np.lib.tracemalloc_domain)])
+    positions, lcps = sort_suffixes(np.frombuffer(text, np.uint8), 256)
+    _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert isinstance(positions.base, np.memmap)
-    assert sum(trace.size for trace in in_numpy.traces) < positions.nbytes / 10
-    assert all(bytes(text[a:]) < bytes(text[b:]) for a, b in zip(positions[::5_000], positions[1::5_000]))
+    assert peak < (positions.nbytes + lcps.nbytes) / 2
+    for before, after, shared in zip(positions[::50_000], positions[1::50_000], lcps[1::50_000]):
+        assert text[before : before + shared] == text[after : after + shared]
+        assert text[before + shared] < text[after + shared]
 
 
 @pytest.mark.parametrize("options", [{}, {"max_home_bytes": 300, "shard_bytes": 9_000}, {"min_bytes": 9}])
