@@ -63,7 +63,8 @@ class Alphabet:
 
     def numbers(self, chunk: pa.RecordBatch) -> np.ndarray:
         """The number of each text's language, or -1 if it is unknown."""
-        return pc.index_in(chunk["lang"], pa.array(self.languages, pa.string())).fill_null(-1).to_numpy().astype(np.int64)
+        numbers = pc.index_in(chunk["lang"], pa.array(self.languages, pa.string()))
+        return numbers.fill_null(-1).to_numpy().astype(np.int64)
 
 
 @dataclass(frozen=True)

@@ -133,7 +133,8 @@ class Iban(Format):
 
     def write(self, value, digits):
         country, account = F.substring(value, 1, 2), _in_layout(self._account(value), digits)
-        return F.format_string("%s%02d%s", country, 98 - self._remainder(F.concat(account, country, F.lit("00"))), account)
+        check = 98 - self._remainder(F.concat(account, country, F.lit("00")))
+        return F.format_string("%s%02d%s", country, check, account)
 
 
 class Phone(Format):

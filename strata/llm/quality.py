@@ -70,7 +70,8 @@ def _count(batches: Batches) -> Batches:
         )
         hashes = arrays.hash_spans(arrays.eight_bytes(data), starts, lengths)
         repeats = _duplicate_lines(data, offsets, starts), _repeated_words(hashes, arrays.owners_of(words))
-        counts = words, word_bytes - continuations, symbols, *(np.bincount(one, minlength=len(words)) for one in repeats)
+        repeated = (np.bincount(one, minlength=len(words)) for one in repeats)
+        counts = words, word_bytes - continuations, symbols, *repeated
         yield pa.record_batch([chunk["doc_id"], *counts], names=["doc_id", *_COUNTS])
 
 

@@ -94,7 +94,7 @@ def _feature_lists(texts: pa.Array, known: np.ndarray) -> pa.Array:
 
 
 def _count_features(batches: Batches) -> Batches:
-    """For each feature its texts, the toxic ones, and their votes. A short text says more about each of its features."""
+    """For each feature its texts, the toxic ones, and their votes. The vote of a short text weighs more."""
     for chunk in arrays.chunks(batches, arrays.CHUNK_BYTES // 2):
         text, hashes = np.concatenate(list(_terms(chunk["text"])), axis=1)
         text, features = _with_repeats(text, *pd.factorize(hashes))

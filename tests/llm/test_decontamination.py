@@ -74,7 +74,8 @@ def test_case_and_punctuation_do_not_hide_a_leak_at_the_end_of_a_long_text(spark
     long, leak = prose(9, 200_000) + " — ", ITEMS[0].upper().replace(" ", ",\n ")
     docs, benchmark = documents(spark, [long + leak, long, None]), benchmark_of(spark, ITEMS + ITEMS[:1])
     clean = {"contaminated": False, "n_items": 0, "edits": None, "item_id": None, "start": None, "end": None}
-    leaking = {"contaminated": True, "n_items": 1, "edits": 0, "item_id": 0, "start": len(long), "end": len(long + leak)}
+    leaking = {"contaminated": True, "n_items": 1, "edits": 0, "item_id": 0}
+    leaking |= {"start": len(long), "end": len(long + leak)}
     marked = by_id(mark_contaminated(docs, benchmark))
     assert marked == {doc_id: {"doc_id": doc_id, **row} for doc_id, row in enumerate([leaking, clean, clean])}
     kept = drop_contaminated(with_odd_rows(docs), benchmark)

@@ -23,7 +23,8 @@ class TextbookModel:
         for length in range(order, 0, -1):
             n = Counter(counts.values())
             for count in (1, 2, 3):
-                estimate = n[1] and n[count] and count - (count + 1) * n[1] / (n[1] + 2 * n[2]) * n[count + 1] / n[count]
+                share = n[1] and n[count] and n[1] / (n[1] + 2 * n[2]) * n[count + 1] / n[count]
+                estimate = count - (count + 1) * share
                 self.discounts[length, count] = estimate if 0 < estimate < count else count / 2
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
@@ -38,7 +39,8 @@ class TextbookModel:
             return 1 / 256
         seen, shorter = self.followers[gram[:-1]], self.probability(gram[1:])
         taken = {byte: self.discounts[len(gram), min(count, 3)] for byte, count in seen.items()}
-        return (seen[gram[-1]] - taken.get(gram[-1], 0) + sum(taken.values()) * shorter) / seen.total() if seen else shorter
+        kept = seen[gram[-1]] - taken.get(gram[-1], 0)
+        return (kept + sum(taken.values()) * shorter) / seen.total() if seen else shorter
 
     def log_loss(self, text):
         return -sum(math.log(self.probability(gram)) for gram in self.grams(text))
@@ -51,12 +53,13 @@ def test_scores_equal_the_textbook_whether_or_not_the_model_is_broadcast(spark,
     unseen = [(prose(1, 30), "en"), ("no such language", "xx")]
     docs = table(spark, [(number, *row) for number, row in enumerate(rows + unseen)], DOCUMENT)
     textbook = {lang: TextbookModel([text for text, own in rows if own == lang], order) for _, lang in rows + unseen}
-    assert sum(textbook["en"].probability((b" the" + bytes([byte]))[-order:]) for byte in range(256)) == pytest.approx(1)
+    total = sum(textbook["en"].probability((b" the" + bytes([byte]))[-order:]) for byte in range(256))
+    assert total == pytest.approx(1)
 
     model = train_language_model(docs.where(F.col("doc_id") < len(rows)), order)
     hashes = [one for row in records(model.table.orderBy("range")) for one in row["hashes"]]
     assert hashes == sorted(set(hashes)) and len(hashes) == model.entries
-    expected = [(number, pytest.approx(textbook[lang].log_loss(text))) for number, (text, lang) in enumerate(rows + unseen)]
+    expected = list(enumerate(pytest.approx(textbook[lang].log_loss(text)) for text, lang in rows + unseen))
     for max_broadcast in (model.entries, 0):
         assert values(log_losses(docs, model, max_broadcast), "doc_id", "log_loss") == expected
 
@@ -79,7 +82,8 @@ def test_bands_reject_noise_and_monotony_and_keep_good_documents(spark, data_roo
     planted = table(spark, [(-1, prose(1, 200), "en"), (-2, monotony, "en"), (-3, prose(2, 200), "alone")], DOCUMENT)
     judged = by_id(judge_quality(docs.select(*planted.columns).union(planted)))
 
-    assert [(judged[n]["base_failed"], judged[n]["kept"]) for n in (-1, -2, -3)] == [(False, False)] * 2 + [(False, True)]
+    verdicts = [(judged[n]["base_failed"], judged[n]["kept"]) for n in (-1, -2, -3)]
+    assert verdicts == [(False, False)] * 2 + [(False, True)]
     assert judged[-1]["log_perplexity"] > judged[-1]["upper"] and judged[-2]["log_perplexity"] < judged[-2]["lower"]
     good = [judged[row["doc_id"]] for row in stored(data_root, "sf0.01", "labels") if row["quality"]]
     assert sum(row["kept"] for row in good) >= 0.95 * sum(not row["base_failed"] for row in good)

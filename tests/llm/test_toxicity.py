@@ -29,7 +29,8 @@ def biased_examples(spark):
 def test_swaps_change_only_whole_identity_terms():
     swap = IdentitySwap([("deaf", "blind", "elderly")])
     (sentence,) = swap.sentences("It was deafening. A Deaf poet spoke!")
-    assert {swap.swapped(sentence, choice) for choice in range(-2, 4)} == {" a blind poet spoke", " a elderly poet spoke"}
+    swapped = {swap.swapped(sentence, choice) for choice in range(-2, 4)}
+    assert swapped == {" a blind poet spoke", " a elderly poet spoke"}
 
 
 def test_pairing_stops_false_alarms_on_neutral_mentions(spark):

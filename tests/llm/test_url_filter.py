@@ -43,7 +43,8 @@ def test_the_longest_rule_decides_before_the_list(spark):
         "": ("", "", None, ALLOW, False),
         None: ("", "", None, ALLOW, False),
     }
-    listed = pages_of(spark, ["http://spam.test/win", "http://spam.test/win", "https://example.org/ES/listed", None, ""])
+    entries = ["http://spam.test/win", "http://spam.test/win", "https://example.org/ES/listed", None, ""]
+    listed = pages_of(spark, entries)
     pages = pages_of(spark, cases)
     judged = judge_urls(pages.union(pages).union(pages.withColumn("page_id", F.lit(None))), listed, RULES)
     found = values(judged, *judged.columns)
