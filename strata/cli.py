@@ -17,12 +17,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.errors import StoreError
-from strata.plans import layers, loading, maintenance, weekly
+from strata.functions.csv import CRLF_SETTING
+from strata.plans import archive, erasure, layers, loading, maintenance, schedule, weekly
 from strata.queries.catalog import all_queries
 from strata.reports import controls
 from strata.schemas import ERROR
 from strata.session import build_session
-from strata.sources.deliveries import Delivery
+from strata.sources.deliveries import Delivery, list_archive
 from strata.sources.store import Store
 from strata.streaming import files
 from strata.streaming.rows import ErrorAlerts
@@ -71,15 +72,15 @@ def run(store: Store, options: argparse.Namespace) -> bool:
     return any(report.status == ERROR for report in reports)
 
 
-def announce(store: Store, options: argparse.Namespace) -> None:
-    """Tell the stream of a landing folder that a file is complete."""
-    delivery = Delivery.of(options.path)
-    files.announce(store.spark, options.landing, delivery)
-    _print(**asdict(delivery))
+def pickup(store: Store, options: argparse.Namespace) -> bool:
+    """Run the weekly job on whatever file a source holds, if this week's run is still due."""
+    if report := schedule.pick_up(store, options.source):
+        _print(**report.summary())
+    return bool(report) and report.status == ERROR
 
 
 def watch(store: Store, options: argparse.Namespace) -> None:
-    """Ingest the files announced in a landing folder, each exactly once."""
+    """Ingest the CSV files that arrive in a landing folder, each exactly once."""
     files.watch(store, options.landing, options.every).awaitTermination()
 
 
@@ -92,9 +93,11 @@ def alerts(store: Store, options: argparse.Namespace) -> bool:
 
 
 def check(store: Store, options: argparse.Namespace) -> bool:
-    """Print the totals of each layer and check that the layers agree."""
+    """Print the totals of each layer and the keys that FINAL repeats, and check that the layers agree."""
     rows = {table.name: table.read() for table in (store.raw, store.intermediate, store.final)}
     _print_rows(controls.per_layer(controls.totals, rows))
+    for key in controls.repeated_keys_with_runs(rows["final"]).toLocalIterator():
+        _print(**key.asDict())
     findings = _print_rows(controls.integrity(*rows.values()))
     return any(finding["severity"] == "error" and finding["found"] for finding in findings)
 
@@ -136,10 +139,24 @@ def restore(store: Store, options: argparse.Namespace) -> None:
 
 
 def replay(store: Store, options: argparse.Namespace) -> None:
-    """Load into RAW the archived files of the runs that another store has logged."""
-    source = Store(store.spark, options.source)
+    """Load into RAW the archived files of another store, as its runs did."""
+    source = Store(store.spark, options.source, options.archive)
     source.require()
-    _print(loaded=loading.replay_archive(store, source.logs.read()))
+    for outcome in archive.replay_archive(store, source.logs.read(), list_archive(store.spark, source.archive)):
+        _print(**asdict(outcome))
+
+
+def audit(store: Store, options: argparse.Namespace) -> bool:
+    """Compare the rows of every logged load in RAW with its archived file."""
+    loads = _print_rows(archive.audit_loads(store, list_archive(store.spark, store.archive)))
+    return any(load["verdict"] != "match" for load in loads)
+
+
+def erase(store: Store, options: argparse.Namespace) -> None:
+    """Copy a store and its archive to a new place without the samples in a Parquet table of requests."""
+    target = Store(store.spark, options.target, options.target_archive)
+    for sample in erasure.erase_samples(store, store.spark.read.parquet(options.requests), target).toLocalIterator():
+        _print(**sample.asDict())
 
 
 def unused(store: Store, options: argparse.Namespace) -> None:
@@ -159,6 +176,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("strata", description="A layered store for genetic variant calls.")
+    parser.add_argument("--crlf", action="store_true", help="the lines of CSV files end in CR LF")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(action: Callable, *arguments: str) -> argparse.ArgumentParser:
@@ -176,10 +194,12 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--at", type=datetime.fromisoformat, help="the run's time; now by default")
     running.add_argument("--lenient", action="store_true", help="turn bad numbers into null")
     running.add_argument("--incremental", action="store_true", help="as --lenient, but other keys keep their lineage")
-    command(announce, "store", "landing", "path")
     watching = command(watch, "store", "landing")
     watching.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
-    for archiving in (running, watching):
+    erasing = command(erase, "store", "requests", "target")
+    erasing.add_argument("--target-archive", help="where the new archive goes; in the new store by default")
+    others = command(pickup, "store", "source"), command(replay, "store", "source"), command(audit, "store")
+    for archiving in (running, watching, erasing, *others):
         archiving.add_argument("--archive", help="where files are archived; in the store by default")
     command(alerts, "store")
     command(check, "store")
@@ -190,7 +210,6 @@ def _parser() -> argparse.ArgumentParser:
     command(expire, "store").add_argument("before", type=datetime.fromisoformat)
     command(export, "store", "folder")
     command(restore, "store", "folder")
-    command(replay, "store", "source")
     command(unused, "store").add_argument("--keep-versions", type=int, default=4)
     querying = command(query)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="name")
@@ -203,6 +222,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session()
+    if options.crlf:
+        spark.conf.set(CRLF_SETTING, "true")
     try:
         target = spark if options.action is query else Store(spark, options.store, options.archive)
         if options.action not in (init, run, query):

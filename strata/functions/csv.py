@@ -8,14 +8,24 @@ every file has its own header.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# If true, a carriage return at the end of a record belongs to the line end. By default it is text.
+CRLF_SETTING = "spark.strata.crlf"
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'\G"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
 _ENDS_IN_OPEN_FIELD = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_CLOSES_FIELD = rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)'
+
+
+def without_line_end(spark: SparkSession, record: str) -> Column:
+    """A record, without its last carriage return if the session reads CRLF files."""
+    is_crlf = spark.conf.get(CRLF_SETTING, "false").lower() == "true"
+    stripped = f"if(endswith({record}, '\\r'), left({record}, length({record}) - 1), {record})"
+    return F.expr(stripped if is_crlf else record)
 
 
 def split_fields(record: Column) -> Column:
@@ -42,3 +52,12 @@ def has_odd_quotes(line: str) -> Column:
 def leaves_field_open(line: str) -> Column:
     """Whether a line, read as the start of a record, ends inside a quoted field."""
     return F.col(line).rlike(_ENDS_IN_OPEN_FIELD)
+
+
+def closes_field(line: str) -> Column:
+    """Whether a line, read from inside a quoted field, ends that field."""
+    return F.col(line).rlike(_CLOSES_FIELD)
+
+
+def has_unclosed_quote(record: str) -> Column:
+    return has_odd_quotes(record) & leaves_field_open(record)

@@ -1,8 +1,13 @@
 """Proposing the complete key for rows whose key is damaged. Nothing in the store is changed.
 
 A key is *mistyped* if another one reads the same once case, padding, Unicode form and the cuts
-between the fields are ignored, and that other one is made of commoner values. A field is *missing*
-if it is null, blank or a null marker; sound keys whose rows agree in other columns then vote on it.
+between the fields are ignored, and that other one is made of commoner values. It is also mistyped
+if one field is a slip of one letter away from a far commoner value, and a call with that value
+and the same other fields exists at the same place. Digits are never taken for slips, since they
+tell neighbouring samples and variants apart.
+
+A field is *missing* if it is null, blank or a null marker; sound keys whose rows agree in other
+columns then vote on it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +18,7 @@ from strata.functions.keys import has_named_id, is_complete, key_hash, names_whe
 from strata.functions.numbers import typed
 from strata.functions.text import folded, has_text, is_null_marker
 from strata.operators.dedup import first_per_group
-from strata.operators.skew import lookup_join, with_group_total
+from strata.operators.skew import lookup_join, salted_join, with_group_total
 from strata.schemas import KEY, PAYLOAD
 from strata.session import checkpoint, in_parallel
 
@@ -27,6 +32,9 @@ EVIDENCE = (
     ("same_variant", "resultado", ("variant",)),
 )
 
+# A value is taken for a slip only if the right spelling has this many times its rows.
+MIN_ODDS = 3
+
 
 def _missing_fields() -> Column:
     return names_where({name: ~has_text(name) | is_null_marker(name) for name in KEY})
@@ -108,13 +116,45 @@ def _mistyped_keys(sound: DataFrame) -> DataFrame:
         .withColumn("confidence", F.max("likelihood").over(same_reading) / F.sum("likelihood").over(same_reading))
         .where("key != best")
         .select("key.*", *(F.col(f"best.{name}").alias(f"matched_{name}") for name in KEY), "confidence")
+        .withColumn("evidence", F.lit("same_reading"))
+    )
+
+
+def _slips(sound: DataFrame) -> DataFrame:
+    """Each `value` of a key `field` that one swapped, dropped, added or replaced letter turns into a commoner one.
+
+    Two such values read the same once at most one letter is deleted from each. Every shortened form is cut to its
+    commonest value, so values are never paired.
+    """
+    values = sound.select(F.posexplode(F.array(*KEY)).alias("field", "value")).groupBy("field", "value").count()
+    letters = "filter(sequence(1, length(value) + 1), at -> substr(value, at, 1) NOT RLIKE '[0-9]')"
+    shortened = f"explode(transform({letters}, at -> xxhash64(overlay(value, '', at, 1))))"
+    forms = values.withColumn("form", F.expr(shortened))
+    swapped = "sort_array(split(value, '')) = sort_array(split(best.value, ''))"
+    return (
+        with_group_total(checkpoint(forms), ["field", "form"], "best", F.max(F.struct("count", "value")))
+        .where(f"best.count >= {MIN_ODDS} * count AND levenshtein(value, best.value) <= if({swapped}, 2, 1)")
+        .selectExpr("field", "value", "best.value AS meant", "best.count / (best.count + count) AS confidence")
+        .distinct()
     )
 
 
+def _keys_with_slips(sound: DataFrame) -> DataFrame:
+    """The keys whose likeliest correction by one of the `_slips` is a key that has a call at the same place."""
+    placed = checkpoint(typed(sound).select(*KEY, place().alias("place")).dropna().distinct())
+    fields = placed.select("*", F.posexplode(F.array(*KEY)).alias("field", "value"))
+    matched = {f"matched_{name}": F.expr(f"if(field = {at}, meant, {name})") for at, name in enumerate(KEY)}
+    proposed = salted_join(fields, checkpoint(_slips(sound)), ["field", "value"]).withColumns(matched)
+    confirmed = proposed.join(placed.toDF(*matched, "place"), [*matched, "place"], "left_semi")
+    likeliest = first_per_group(confirmed, KEY, F.desc("confidence"), *matched)
+    return likeliest.select(*KEY, *matched, "confidence", F.lit("one_letter_apart").alias("evidence"))
+
+
 def _with_mistyped_keys(sound: DataFrame) -> DataFrame:
-    mistyped = checkpoint(_mistyped_keys(sound))
+    respelled, slipped = in_parallel(sound.sparkSession, lambda: _mistyped_keys(sound), lambda: _keys_with_slips(sound))
+    mistyped = checkpoint(first_per_group(respelled.unionByName(slipped), KEY, F.col("evidence") != "same_reading"))
     calls = _distinct_calls(lookup_join(sound, mistyped, KEY, often_small=True), *mistyped.drop(*KEY).columns)
-    return calls.selectExpr("*", "'mistyped' AS defect", "'same_reading' AS evidence")
+    return calls.withColumn("defect", F.lit("mistyped"))
 
 
 def link_broken_keys(raw: DataFrame, min_confidence: float = 0.5) -> DataFrame:
@@ -122,6 +162,7 @@ def link_broken_keys(raw: DataFrame, min_confidence: float = 0.5) -> DataFrame:
 
     The `matched_` columns, `evidence` and `confidence` are null if several fields are missing or
     no vote reaches `min_confidence`, which is the leading value's share with one vote against it.
+    `key_exists` tells a matched key that RAW holds from one that is only inferred.
     """
     calls = raw.withColumn("missing", _missing_fields())
     sound, broken = calls.where("missing = ''"), _distinct_calls(calls.where("missing != ''"), "missing")
@@ -130,4 +171,7 @@ def link_broken_keys(raw: DataFrame, min_confidence: float = 0.5) -> DataFrame:
         lambda: _with_missing_fields(checkpoint(broken), sound, min_confidence),
         lambda: _with_mistyped_keys(sound),
     )
-    return completed.unionByName(respelled)
+    matched = [f"matched_{name}" for name in KEY]
+    existing = sound.select(*KEY).distinct().toDF(*matched).withColumn("key_exists", F.lit(True))
+    linked = lookup_join(checkpoint(completed.unionByName(respelled)), existing, matched, "left")
+    return linked.selectExpr(*completed.columns, "if(evidence IS NULL, NULL, key_exists IS TRUE) AS key_exists")

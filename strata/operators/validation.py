@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import BadNumberError, RefusedFileError
-from strata.functions.csv import BYTE_ORDER_MARK, field_value_sql, split_fields
+from strata.functions.csv import BYTE_ORDER_MARK, field_value_sql, has_unclosed_quote, split_fields, without_line_end
 from strata.functions.numbers import NUMBER_FORMATS, bad_number_message, has_bad_number, is_bad_number
 from strata.functions.text import has_text, without_null_markers
 from strata.operators.skew import broadcast_if_small
@@ -23,14 +23,14 @@ from strata.schemas import DELIVERED, KEY
 FAULT_MESSAGES = {
     "EMPTY_FILE": "El CSV está vacío",
     "NOT_UTF8": "El CSV no está codificado en UTF-8",
-    "MALFORMED": "CSV mal formado: columna repetida o registro con más campos que la cabecera",
+    "MALFORMED": "CSV mal formado: columna repetida, comillas sin cerrar o registro con más campos que la cabecera",
     "MISSING_COLUMNS": "Columnas faltantes",
     "NO_ROWS": "CSV sin filas",
     **{f"EMPTY_{name.upper()}": f"Campo '{name}' contiene valores vacíos o NULL" for name in KEY},
 }
 LOADED = "LOADED"
 # The flags of `bind_records` that `file_verdicts` needs beside the cells.
-RECORD_FLAWS = ("not_utf8", "too_long")
+RECORD_FLAWS = ("not_utf8", "too_long", "unclosed")
 
 
 def _first_that_applies(checks: dict[str, Column]) -> Column:
@@ -39,14 +39,14 @@ def _first_that_applies(checks: dict[str, Column]) -> Column:
 
 def _layouts(headers: DataFrame) -> DataFrame:
     """What each header says: its width, where the expected columns stand and which are missing."""
-    line = F.regexp_replace("header_line", rf"\A{BYTE_ORDER_MARK}", "")
+    line = F.regexp_replace(without_line_end(headers.sparkSession, "header_line"), rf"\A{BYTE_ORDER_MARK}", "")
     return (
-        headers.withColumn("names", split_fields(line))
+        headers.withColumns({"names": split_fields(line), "is_open": has_unclosed_quote("header_line")})
         .withColumn("names", F.expr(f"transform(names, name -> lower({field_value_sql('name')}))"))
         .selectExpr(
-            "* EXCEPT (header_line, names)",
+            "* EXCEPT (header_line, names, is_open)",
             "array_size(names) AS width",
-            "array_size(array_distinct(names)) < array_size(names) AS repeats_name",
+            "is_open OR array_size(array_distinct(names)) < array_size(names) AS is_garbled",
             f"transform(array{DELIVERED}, name -> int(array_position(names, name)) - 1) AS slots",
             f"array_join(array_sort(array_except(array{DELIVERED}, names)), ',') AS missing_columns",
         )
@@ -57,16 +57,17 @@ def bind_records(headers: DataFrame, records: DataFrame) -> DataFrame:
     """Split the records that are not blank and bind their fields to the expected columns by name.
 
     Short records are padded with null, null markers become null and extra columns are dropped.
-    `bad_header`, `not_utf8` and `too_long` tell what is structurally wrong with a record.
+    `bad_header`, `not_utf8`, `too_long` and `unclosed` tell what is structurally wrong with a record.
     """
     layouts = broadcast_if_small(_layouts(headers.where("header_line IS NOT NULL")), counted_as=headers)
     cells = (
-        records.where(has_text("record_text"))
+        records.withColumn("record_text", without_line_end(records.sparkSession, "record_text"))
+        .where(has_text("record_text"))
         .join(layouts, "delivery_id")
-        .withColumn("fields", split_fields(F.col("record_text")))
+        .withColumns({"fields": split_fields(F.col("record_text")), "unclosed": has_unclosed_quote("record_text")})
         .selectExpr(
-            "* EXCEPT (fields, slots, width, repeats_name, missing_columns)",
-            "repeats_name OR missing_columns != '' AS bad_header",
+            "* EXCEPT (fields, slots, width, is_garbled, missing_columns)",
+            "is_garbled OR missing_columns != '' AS bad_header",
             "NOT is_valid_utf8(record_text) AS not_utf8",
             "array_size(fields) > width AS too_long",
             *(f"{field_value_sql(f'get(fields, get(slots, {at}))')} AS `{name}`" for at, name in enumerate(DELIVERED)),
@@ -102,7 +103,7 @@ def file_verdicts(headers: DataFrame, bound: DataFrame) -> DataFrame:
         {
             "EMPTY_FILE": F.isnull("width"),
             "NOT_UTF8": F.col("not_utf8"),
-            "MALFORMED": F.expr("repeats_name OR too_long"),
+            "MALFORMED": F.expr("is_garbled OR too_long OR unclosed"),
             "MISSING_COLUMNS": F.col("missing_columns") != "",
             **_row_faults(),
         }
@@ -125,6 +126,7 @@ def record_outcome() -> Column:
         "BAD_HEADER": F.col("bad_header"),
         "NOT_UTF8": F.col("not_utf8"),
         "TOO_MANY_FIELDS": F.col("too_long"),
+        "UNCLOSED_QUOTE": F.col("unclosed"),
         **{f"EMPTY_{name.upper()}": F.isnull(name) for name in KEY},
         **{f"BAD_{name.upper()}": is_bad_number(name) for name in NUMBER_FORMATS},
     }

@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
 from strata.schemas import ERROR, LOGS, NOT_ARCHIVED, SUCCESS
 from strata.session import local_table
@@ -37,6 +38,12 @@ class RunReport:
     def ingestion_id(self) -> str:
         return self.delivery.ingestion_id
 
+    @property
+    def logged_at(self) -> datetime:
+        """The run's time in LOGS, in whole seconds: its end if it is live, and else the time it was given."""
+        elapsed = timedelta(seconds=self.duration_seconds if self.delivery.live else 0)
+        return (self.delivery.fetched_at + elapsed).replace(microsecond=0)
+
     def summary(self) -> dict[str, object]:
         names = ("status", "ingestion_id", "raw_rows", "final_rows", "row_removed", "duration_seconds", "error")
         return {name: getattr(self, name) for name in names}
@@ -55,10 +62,10 @@ class RunReport:
 
 
 def append_logs(store: Store, runs: Iterable[RunReport], steps: Collection[Step] = ()) -> None:
-    """Append one LOGS row per run, dated like the rows that the run loaded."""
+    """Append one LOGS row per run."""
     rows = [
         (
-            run.delivery.fetched_at.replace(microsecond=0),
+            run.logged_at,
             run.ingestion_id,
             run.raw_rows,
             run.final_rows,

@@ -4,7 +4,7 @@ Each step takes its target's snapshot before it reads its source, and starts ove
 changes meanwhile. So runs may overlap, and a table never goes back to an older source.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -19,9 +19,9 @@ from strata.functions.times import date_of, moment
 from strata.operators.dedup import newest_per_key, ranked
 from strata.operators.merge import FROM_SOURCE, IS_UNIQUE, MERGE_FLAGS, upsert
 from strata.operators.validation import require_good_numbers, require_valid_batch
-from strata.schemas import CALL, COPY_TIME, FLAG, INT, LINEAGE, PAYLOAD, extended
+from strata.schemas import CALL, COPY_TIME, FLAG, INT, KEY, LINEAGE, PAYLOAD, extended
 from strata.sources.store import Store
-from strata.sources.table import Draft, Snapshot, Step, Table, retry_on_conflict
+from strata.sources.table import Draft, Table, retry_on_conflict
 
 
 class Lineage(NamedTuple):
@@ -31,6 +31,13 @@ class Lineage(NamedTuple):
     source_file: str
 
 
+class Sizes(NamedTuple):
+    """The rows of FINAL after a merge, and those of the version of RAW that went into it."""
+
+    raw_rows: int
+    final_rows: int
+
+
 def with_lineage(calls: DataFrame, *runs: Lineage) -> DataFrame:
     """Stamp the source of a merge, so that it has the effect of a merge by each of `runs` in turn.
 
@@ -82,33 +89,34 @@ def rebuild_final(store: Store) -> int:
     return retry_on_conflict(attempt)
 
 
-def merge_and_rebuild(store: Store, *runs: Lineage, lenient: bool = False) -> int:
-    """Have the effect of `merge_history` for each of `runs` and then of `rebuild_final`; return FINAL's row count.
+def merge_and_rebuild(store: Store, *runs: Lineage, lenient: bool = False) -> Sizes:
+    """Have the effect of `merge_history` for each of `runs` and then of `rebuild_final`.
 
-    It takes one merge however many runs there are, and usually reads only the new part of RAW.
+    It takes one merge however many runs there are, and usually reads and counts only the new part of RAW.
     """
 
-    def attempt() -> int:
-        layers, raw = _Layers(store), store.raw.snapshot()
-        target, winners = _merge_inputs(store, layers.intermediate, raw, lenient)
-        source, merged = with_lineage(winners, *runs), _MergedRaw(raw.folders, raw.linked, lenient)
+    def attempt() -> Sizes:
+        layers = _Layers(store)
+        target, winners = layers.merge_inputs(lenient)
+        source, seen = with_lineage(winners, *runs), layers.count_raw(merged=True, lenient=lenient)
         if len(runs) == 1 and not layers.intermediate.has_data:
-            return layers.fill(source, merged)
-        return layers.replace(upsert(target, source), merged)
+            return layers.fill(source, seen)
+        return layers.replace(upsert(target, source), seen)
 
     return retry_on_conflict(attempt)
 
 
-def merge_newer(store: Store, calls: DataFrame) -> int:
-    """Upsert typed calls with their own lineage where they are newer, replace FINAL and return its row count."""
+def merge_newer(store: Store, calls: DataFrame) -> Sizes:
+    """Upsert typed calls with their own lineage where they are newer, and replace FINAL."""
     source = newest_per_key(calls.select(*INT.names))
     is_newer = ranked(PAYLOAD + LINEAGE, alias="new") < ranked(PAYLOAD + LINEAGE, alias="old")
 
-    def attempt() -> int:
+    def attempt() -> Sizes:
         layers = _Layers(store)
+        seen = layers.count_raw(merged=False, lenient=True)
         if not layers.intermediate.has_data:
-            return layers.fill(source)
-        return layers.replace(upsert(store.intermediate.read(layers.intermediate), source, only_if=is_newer))
+            return layers.fill(source, seen)
+        return layers.replace(upsert(store.intermediate.read(layers.intermediate), source, only_if=is_newer), seen)
 
     return retry_on_conflict(attempt)
 
@@ -119,56 +127,69 @@ def refresh_from_raw(store: Store, lineage: Lineage, lenient: bool = False) -> i
     The old tables are not read, so they may be damaged. A bad number replaces nothing.
     """
 
-    def attempt() -> int:
-        layers, raw = _Layers(store), store.raw.snapshot()
-        source = with_lineage(current_calls(store.raw.read(raw), lenient), lineage)
-        return layers.fill(source, _MergedRaw(raw.folders, raw.linked, lenient))
-
-    return retry_on_conflict(attempt)
-
-
-class _MergedRaw(NamedTuple):
-    """The notes on a version of INT that was made by merging all of a version of RAW."""
+    def attempt() -> Sizes:
+        layers = _Layers(store)
+        source = with_lineage(current_calls(store.raw.read(layers.raw), lenient), lineage)
+        return layers.fill(source, layers.count_raw(merged=True, lenient=lenient))
 
-    folders: list[str]
-    linked: list[str]
-    lenient: bool
+    return retry_on_conflict(attempt).final_rows
 
-    def covers_start_of(self, raw: Snapshot, lenient: bool) -> bool:
-        """Whether RAW has only grown since, and nothing was let through that a merge must now refuse."""
-        return self.linked == raw.linked and set(self.folders) <= set(raw.folders) and (lenient or not self.lenient)
 
+def known_keys(store: Store) -> DataFrame:
+    """The keys of RAW and INT, with repeats. The part of RAW that INT is known to cover is not read."""
+    layers = _Layers(store)
+    unmerged = layers.added if layers.seen.merged else store.raw.read(layers.raw)
+    return store.intermediate.read(layers.intermediate).select(*KEY).union(unmerged.select(*KEY))
 
-def _merge_inputs(store: Store, intermediate: Snapshot, raw: Snapshot, lenient: bool) -> tuple[DataFrame, DataFrame]:
-    """The target of a merge, and RAW's newest row of each key as its source.
 
-    If INT is as the last merge left it and RAW has only grown since, the earlier winners are in INT
-    and just the new rows need to compete with them. An earlier winner that is alone with its key is
-    then left out of the target: to overwrite it and to insert it anew come to the same.
-    """
-    last = _MergedRaw(**intermediate.notes) if intermediate.notes else None
-    if last is None or not last.covers_start_of(raw, lenient):
-        return store.intermediate.read(intermediate), current_calls(store.raw.read(raw), lenient)
+class _SeenRaw(NamedTuple):
+    """The notes on a version of INT: the RAW of its time, the `rows` of that, and whether all were `merged`."""
 
-    stored = store.intermediate.scan(intermediate.folders, schema=extended(INT, **dict.fromkeys(MERGE_FLAGS, FLAG)))
-    added = typed_calls(store.raw.scan(sorted(set(raw.folders).difference(last.folders))), lenient)
-    winners = newest_per_key(stored.where(FROM_SOURCE).select(*CALL).unionByName(added))
-    return stored.where(f"NOT ({FROM_SOURCE} AND {IS_UNIQUE})").drop(*MERGE_FLAGS), winners
+    folders: Sequence[str] = ()
+    linked: Sequence[str] = ()
+    rows: int | None = None
+    merged: bool = False
+    lenient: bool = False
 
 
 class _Layers:
-    """INT and FINAL as a job finds them, to be replaced together. Both are written before either changes."""
+    """The layers as a job finds them. INT and FINAL are replaced together; both are written before either changes.
+
+    `added` is what RAW has gained since INT was written, or all of RAW if it has changed in any other way.
+    """
 
     def __init__(self, store: Store):
         self.store, self.intermediate, self.final = store, store.intermediate.snapshot(), store.final.snapshot()
+        self.raw, seen = store.raw.snapshot(), _SeenRaw(**self.intermediate.notes)
+        has_grown = seen.rows is not None and seen.linked == self.raw.linked and {*seen.folders} <= {*self.raw.folders}
+        self.seen = seen if has_grown else _SeenRaw(rows=0)
+        folders = sorted(set(self.raw.folders).difference(self.seen.folders))
+        self.added = store.raw.scan(folders, [] if has_grown else self.raw.linked)
 
-    def fill(self, source: DataFrame, merged: _MergedRaw | None = None) -> int:
+    def count_raw(self, merged: bool, lenient: bool) -> _SeenRaw:
+        return _SeenRaw(self.raw.folders, self.raw.linked, self.seen.rows + self.added.count(), merged, lenient)
+
+    def merge_inputs(self, lenient: bool) -> tuple[DataFrame, DataFrame]:
+        """The target of a merge, and RAW's newest row of each key as its source.
+
+        If INT holds the winners of the last merge, just the added rows need to compete with them, unless that
+        merge let through what this one must refuse. An earlier winner that is alone with its key is then left out
+        of the target: to overwrite it and to insert it anew come to the same.
+        """
+        table = self.store.intermediate
+        if not self.seen.merged or (self.seen.lenient and not lenient):
+            return table.read(self.intermediate), current_calls(self.store.raw.read(self.raw), lenient)
+        stored = table.scan(self.intermediate.folders, schema=extended(INT, **dict.fromkeys(MERGE_FLAGS, FLAG)))
+        winners = newest_per_key(stored.where(FROM_SOURCE).select(*CALL).unionByName(typed_calls(self.added, lenient)))
+        return stored.where(f"NOT ({FROM_SOURCE} AND {IS_UNIQUE})").drop(*MERGE_FLAGS), winners
+
+    def fill(self, source: DataFrame, seen: _SeenRaw) -> Sizes:
         """Make both tables the same files, which hold a source with one row per key."""
         rows = source.withColumns({FROM_SOURCE: F.lit(True), IS_UNIQUE: is_complete()})
         draft = self.store.intermediate.write(rows, extra=MERGE_FLAGS)
-        return self._publish(draft, draft, draft.row_count, merged)
+        return self._publish(draft, draft, draft.row_count, seen)
 
-    def replace(self, upserted: DataFrame, merged: _MergedRaw | None = None) -> int:
+    def replace(self, upserted: DataFrame, seen: _SeenRaw) -> Sizes:
         """Store the result of `upsert` as INT, and its newest row per key as FINAL.
 
         Nearly all keys have just one row. Those rows get folders of their own, which the two tables
@@ -178,37 +199,36 @@ class _Layers:
         draft = self.store.intermediate.write(upserted, is_unique, MERGE_FLAGS, unique_rows=F.count_if(is_unique))
         winners = self.store.final.write(newest_per_key(draft.only(False).read().drop(*MERGE_FLAGS)))
         final_rows = draft.measured["unique_rows"] + winners.row_count
-        return self._publish(draft, draft.only(True) + winners, final_rows, merged)
+        return self._publish(draft, draft.only(True) + winners, final_rows, seen)
 
-    def _publish(self, intermediate: Draft, final: Draft, final_rows: int, merged: _MergedRaw | None) -> int:
-        self.store.intermediate.replace(intermediate, self.intermediate, notes=merged and merged._asdict())
+    def _publish(self, intermediate: Draft, final: Draft, final_rows: int, seen: _SeenRaw) -> Sizes:
+        self.store.intermediate.replace(intermediate, self.intermediate, notes=seen._asdict())
         try:
             self.store.final.replace(final, self.final)
         except ConcurrentWriteError:
             # The merge has taken effect and must not be repeated.
-            return rebuild_final(self.store)
-        return final_rows
+            return retry_on_conflict(lambda: _Layers(self.store)._catch_up_final())
+        return Sizes(seen.rows, final_rows)
+
+    def _catch_up_final(self) -> Sizes:
+        final = self.store.final.replace(newest_per_key(self.store.intermediate.read(self.intermediate)), self.final)
+        return Sizes(self.seen.rows or self.added.count(), final.row_count)
 
 
-def apply_changes(
-    table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], step: Step | None = None
-) -> None:
+def _apply_changes(table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
     """Rewrite only the days of a table that hold a key of `changes`.
 
     `combine` gets the stored rows of those days and returns what takes their place, new keys
-    included. A `step` that the table contains already is skipped. The days are found by the hashes
-    of the keys; a collision only makes one more day be rewritten.
+    included. The days are found by the hashes of the keys; a collision only makes one more day be rewritten.
     """
 
     def attempt() -> None:
         base, days = table.snapshot(), None
-        if step and base.contains(step):
-            return
         if base.folders:
             key = key_hash().alias("key")
             stored = table.read(base).select(key, date_of(table.time).alias(table.time)).distinct()
             days = table.days_of(stored.join(changes.select(key).distinct(), "key", "left_semi"))
-        table.replace(combine(table.read(base, days)), base, days, [step] if step else [])
+        table.replace(combine(table.read(base, days)), base, days)
 
     retry_on_conflict(attempt)
 
@@ -224,5 +244,5 @@ def merge_batch(store: Store, batch: DataFrame, copied_at: datetime, lineage: Li
     calls = cast_numbers(rows.withColumn(COPY_TIME, moment(copied_at)).select(*CALL))
     source = with_lineage(newest_per_key(calls), lineage)
     not_later = F.expr(f"(old.{COPY_TIME} > new.{COPY_TIME}) IS NOT TRUE")
-    apply_changes(store.intermediate, rows, lambda stored: upsert(stored, source, only_if=not_later))
+    _apply_changes(store.intermediate, rows, lambda stored: upsert(stored, source, only_if=not_later))
     return count

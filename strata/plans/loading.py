@@ -4,22 +4,21 @@ A file is parsed and written once, as a draft. The draft is checked and only the
 rows that RAW gains are exactly the rows that were validated.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.errors import RefusedFileError
 from strata.functions.times import date_of
 from strata.operators.multiset import surplus
 from strata.operators.validation import LOADED, RECORD_FLAWS, bind_records, file_verdicts, record_outcome
 from strata.schemas import CALL, COPY_TIME, LINEAGE
 from strata.session import checkpoint, checkpoint_and_measure, in_parallel
-from strata.sources.deliveries import Delivery, Verdict, as_tables, read_headers
+from strata.sources.deliveries import Delivery, Verdict, as_tables, screen_files
 from strata.sources.history import damage_measures, read_history, require_intact
 from strata.sources.store import Store
-from strata.sources.table import Draft, Step, retry_on_conflict
+from strata.sources.table import Draft, retry_on_conflict
 
 
 @dataclass(frozen=True)
@@ -45,23 +44,23 @@ class ResumedLoad:
     skipped: int
 
 
-def read_and_validate(store: Store, header_lines: Mapping[Delivery, str]) -> Intake:
+def read_and_validate(store: Store, deliveries: Sequence[Delivery]) -> Intake:
     """Parse any number of files in one pass, each by its own header. RAW does not change yet."""
-    headers, records = as_tables(store.spark, header_lines)
+    headers, records = as_tables(store.spark, deliveries)
     rows = bind_records(headers, records).withColumnRenamed("fetched_at", COPY_TIME)
     draft = store.raw.write(rows, F.col("delivery_id"), extra=[*LINEAGE, "delivery_id", *RECORD_FLAWS], clustered=True)
     found = {
         row.delivery_id: Verdict(row.fault, row.error, row.row_count, row.has_bad_number)
         for row in file_verdicts(headers, draft.read()).collect()
     }
-    return Intake({delivery: found[number] for number, delivery in enumerate(header_lines)}, draft)
+    return Intake({delivery: found[number] for number, delivery in enumerate(deliveries)}, draft)
 
 
 def load_files(store: Store, deliveries: Iterable[Delivery]) -> dict[Delivery, Verdict]:
     """Append every row of the weekly files that pass validation; a faulty file adds nothing."""
     store.require()
-    headers, refused = read_headers(store.spark, deliveries)
-    intake = read_and_validate(store, headers)
+    present, refused = screen_files(store.spark, deliveries)
+    intake = read_and_validate(store, present)
     if intake.accepted:
         store.raw.append(intake.rows(intake.accepted))
     return refused | intake.verdicts
@@ -121,25 +120,3 @@ def resume_history(store: Store, path: str) -> ResumedLoad:
 
     loaded = retry_on_conflict(attempt)
     return ResumedLoad(loaded, skipped=measured["row_count"] - loaded)
-
-
-def replay_archive(store: Store, logs: DataFrame) -> int:
-    """Load the archived file of every logged run that appended rows, and return the rows loaded.
-
-    This recovers the weekly part of a lost RAW, with copy times exact to the second. Nothing is loaded
-    unless every file gives the row count that its run logged. A run is never replayed twice.
-    """
-    store.require()
-    replayed = store.raw.snapshot()
-    logged_rows = {
-        Delivery(run.ruta_gcs, run.ingestion_id, run.fecha_proceso, run.archivo): run.filas_raw
-        for run in logs.where("filas_raw > 0").drop("error").distinct().collect()
-        if not replayed.contains(Step(run.ingestion_id))
-    }
-    headers, refused = read_headers(store.spark, logged_rows)
-    intake = read_and_validate(store, headers)
-    for delivery, verdict in (refused | intake.verdicts).items():
-        if verdict.fault or verdict.row_count != logged_rows[delivery]:
-            raise RefusedFileError(f"{delivery.path} does not give the {logged_rows[delivery]} rows that were logged")
-    store.raw.append(intake.draft, [Step(delivery.ingestion_id) for delivery in logged_rows])
-    return intake.draft.row_count

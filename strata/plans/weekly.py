@@ -11,18 +11,18 @@ from datetime import datetime
 from itertools import takewhile
 from threading import Event
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.errors import StoreError
 from strata.operators.multiset import stacked
 from strata.operators.validation import require_good_numbers
 from strata.plans.audit import RunReport, append_logs
-from strata.plans.layers import Lineage, merge_and_rebuild
+from strata.plans.layers import Lineage, Sizes, known_keys, merge_and_rebuild
 from strata.plans.loading import Intake, read_and_validate
 from strata.schemas import KEY
-from strata.sources.deliveries import Delivery, archive_files, read_headers
+from strata.sources.deliveries import Delivery, archive_files, screen_files
 from strata.sources.store import Store
-from strata.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +39,10 @@ def run_weekly(
 ) -> RunReport:
     """Run the job on the CSV file at `path`. A failure is reported and logged, not raised.
 
-    The run gets a new UUID and the present time unless they are given. With `lenient`, a bad number
-    becomes null instead of failing the merge. Setting `stop` ends the run after the append and
-    before the merge, from where any later run carries on.
+    The run gets a new UUID unless one is given. It is logged with `run_at` if that is given; otherwise
+    it starts now and is logged with its end. With `lenient`, a bad number becomes null instead of failing
+    the merge. Setting `stop` ends the run after the append and before the merge, from where any later
+    run carries on.
     """
     return run_backlog(store, [Delivery.of(path, ingestion_id, run_at, source_file)], lenient=lenient, stop=stop)[0]
 
@@ -83,35 +84,34 @@ def new_runs(deliveries: Iterable[Delivery]) -> dict[Delivery, RunReport]:
 
 def receive(store: Store, runs: Mapping[Delivery, RunReport]) -> Intake:
     """Archive the files and then validate them, failing the runs of those that are refused."""
-    headers, refused = read_headers(store.spark, runs)
+    present, refused = screen_files(store.spark, runs)
     for delivery, verdict in refused.items():
         runs[delivery].fail(verdict.error)
-    for delivery in headers:
+    for delivery in present:
         runs[delivery].received = True
-    archive_files(store.spark, store.archive, headers)
-    for delivery in headers:
+    archive_files(store.spark, store.archive, present)
+    for delivery in present:
         runs[delivery].archived = True
-    intake = read_and_validate(store, headers)
+    intake = read_and_validate(store, present)
     for delivery, verdict in intake.verdicts.items():
         if verdict.fault:
             runs[delivery].fail(verdict.error)
     return intake
 
 
-def count_new_keys(intake: Intake, deliveries: Sequence[Delivery], stored: Iterable[Table]) -> dict[Delivery, int]:
-    """For each file but the first, the keys that neither the `stored` tables nor an earlier file holds."""
+def count_new_keys(intake: Intake, deliveries: Sequence[Delivery], known: DataFrame) -> dict[Delivery, int]:
+    """For each file but the first, the keys that neither the `known` rows nor an earlier file holds."""
     if len(deliveries) < 2:
         return {}
-    known = (table.read().select(*KEY, F.lit(-1).alias("delivery_id")) for table in stored)
-    sightings = stacked([intake.rows(deliveries).read().select(*KEY, "delivery_id"), *known])
+    earlier = known.select(*KEY, F.lit(-1).alias("delivery_id"))
+    sightings = stacked([intake.rows(deliveries).read().select(*KEY, "delivery_id"), earlier])
     counts = dict(sightings.groupBy(*KEY).agg(F.min("delivery_id").alias("first")).groupBy("first").count().collect())
     return {delivery: counts.get(number, 0) for number, delivery in enumerate(intake.verdicts)}
 
 
-def report_success(
-    runs: Sequence[RunReport], new_keys: Mapping[Delivery, int], raw_total: int, final_rows: int
-) -> None:
+def report_success(runs: Sequence[RunReport], new_keys: Mapping[Delivery, int], sizes: Sizes) -> None:
     """Give each run the table sizes of its own moment, by counting back from those after the last."""
+    raw_total, final_rows = sizes
     for run in reversed(runs):
         run.succeed(raw_total, final_rows)
         raw_total, final_rows = raw_total - run.raw_rows, final_rows - new_keys.get(run.delivery, 0)
@@ -125,13 +125,12 @@ def _append(store: Store, intake: Intake, runs: Sequence[RunReport]) -> None:
 
 def _load_and_merge(store: Store, intake: Intake, runs: Sequence[RunReport], lenient: bool, stop: Event | None) -> None:
     deliveries = [run.delivery for run in runs]
-    new_keys = count_new_keys(intake, deliveries, [store.raw, store.intermediate])
+    new_keys = count_new_keys(intake, deliveries, known_keys(store))
     _append(store, intake, runs)
     if stop is not None and stop.is_set():
         raise StoreError("Stopped after the append to RAW, before the merge")
     lineages = (Lineage(delivery.ingestion_id, delivery.source_file) for delivery in deliveries)
-    final_rows = merge_and_rebuild(store, *lineages, lenient=lenient)
-    report_success(runs, new_keys, store.raw.count(), final_rows)
+    report_success(runs, new_keys, merge_and_rebuild(store, *lineages, lenient=lenient))
 
 
 @contextmanager

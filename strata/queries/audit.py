@@ -6,19 +6,9 @@ from strata.queries import inputs, sql
 from strata.reports import runs
 from strata.schemas import COPY_TIME, KEY
 
-
-def _loading_runs_sql(calls: str) -> str:
-    """The loading run of each copy time in `calls` that has one."""
-    return f"""(
-        SELECT fecha_copia, ingestion_id AS loaded_by, archivo AS loaded_file, ruta_gcs AS archive_path
-        FROM (SELECT DISTINCT fecha_copia, date_trunc('second', fecha_copia) AS cut FROM {calls})
-        JOIN run_logs ON filas_raw > 0 AND fecha_proceso BETWEEN cut AND cut + INTERVAL 1 HOUR
-        QUALIFY row_number() OVER (PARTITION BY fecha_copia ORDER BY fecha_proceso, ingestion_id) = 1)"""
-
-
 LINEAGE_REPAIR_SQL = f"""
 SELECT {sql.KEYS}, fecha_copia, ingestion_id, loaded_by, loaded_file, archive_path
-FROM variant_int LEFT JOIN {_loading_runs_sql("variant_int")} USING (fecha_copia)
+FROM variant_int LEFT JOIN {sql.loading_runs("variant_int")} USING (fecha_copia)
 """
 
 
@@ -30,7 +20,7 @@ def lineage_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOG_RAW_RECONCILIATION_SQL = f"""
 WITH stored AS (
-    SELECT loaded_by, count(*) AS n FROM variant_raw LEFT JOIN {_loading_runs_sql("variant_raw")} USING (fecha_copia)
+    SELECT loaded_by, count(*) AS n FROM variant_raw LEFT JOIN {sql.loading_runs("variant_raw")} USING (fecha_copia)
     GROUP BY ALL
 )
 SELECT ingestion_id, filas_raw, coalesce(n, 0) AS stored_rows,

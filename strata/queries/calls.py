@@ -117,7 +117,8 @@ def reclassification_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 SAMPLE_GENOTYPE_CHECKS_SQL = f"""
 WITH split AS (
     SELECT *, coalesce(split(valor, ':')[1], '') AS genotype,
-        [TRY_CAST(a AS INT) FOR a IN regexp_split_to_array(genotype, '[/|]') IF regexp_full_match(a, '[0-9]+')] AS numbers,
+        [TRY_CAST(a AS INT) FOR a IN regexp_split_to_array(genotype, '[/|]') IF regexp_full_match(a, '[0-9]+')]
+            AS numbers,
         regexp_full_match(genotype, '[0-9]+([/|][0-9]+)*') AS whole,
         ["ref" || '>' || split(alt, ',')[n] FOR n IN list_distinct(numbers) IF n > 0] AS changes
     FROM {_LATEST_SQL}

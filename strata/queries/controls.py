@@ -42,6 +42,18 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.per_layer(controls.repeated_keys, _layers(spark, data_dir))
 
 
+STORED_FINAL_CHECK_SQL = f"""
+SELECT {sql.KEYS}, count(*) AS cant, string_agg(DISTINCT ingestion_id, ',' ORDER BY ingestion_id) AS ingestion_ids,
+    max(fecha_copia) AS latest_update
+FROM variant_int GROUP BY ALL HAVING cant > 1
+"""
+
+
+def stored_final_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated keys of a store whose FINAL was rebuilt as a plain copy of INT, as `strata check` lists them."""
+    return controls.repeated_keys_with_runs(inputs.sandbox(spark, data_dir, final="variant_int").final.read())
+
+
 LATEST_RUNS_SQL = """
 SELECT * EXCLUDE (ruta_gcs, archivo) FROM run_logs ORDER BY fecha_proceso DESC, ingestion_id LIMIT 10
 """
@@ -100,4 +112,5 @@ def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An export has no FINAL of its own; `strata check` compares a store's as well.
     """
-    return controls.integrity(inputs.table(spark, data_dir, "variant_raw"), inputs.table(spark, data_dir, "variant_int"))
+    raw, intermediate = inputs.table(spark, data_dir, "variant_raw"), inputs.table(spark, data_dir, "variant_int")
+    return controls.integrity(raw, intermediate)

@@ -5,6 +5,8 @@
 - `weekly_batch`: the cells of the next weekly file.
 - `deliveries`, `delivery_records`: headers and records of weekly files that wait to be run.
 - `backfill_records`: the records of the historical file.
+- `archive_files`, `archive_records`: headers and records of the files that past runs archived.
+- `withdrawn_samples`: requests to erase a sample.
 """
 
 import logging
@@ -19,10 +21,10 @@ from strata import schemas
 from strata.errors import BadNumberError, RefusedFileError
 from strata.operators.dedup import newest_per_key
 from strata.plans.layers import Lineage
-from strata.schemas import FLAG, LONG, TEXT, schema_of
+from strata.schemas import FLAG, LONG, TEXT, TIME, schema_of
 from strata.session import scratch_folder
 from strata.sources.csv_files import write_cells, write_records
-from strata.sources.deliveries import Delivery
+from strata.sources.deliveries import ArchivedFile, Delivery, archive_path
 from strata.sources.files import literal_path
 from strata.sources.store import Store
 from strata.streaming.runner import parquet_stream
@@ -38,6 +40,9 @@ TABLES = {
     "deliveries": schemas.FILE_HEADERS,
     "delivery_records": schemas.FILE_RECORDS,
     "backfill_records": schema_of(record_id=LONG, is_header=FLAG, record_text=TEXT),
+    "archive_files": schema_of(file_id=LONG, archive_uri=TEXT, archived_at=TIME, header_line=TEXT),
+    "archive_records": schema_of(record_id=LONG, file_id=LONG, record_text=TEXT),
+    "withdrawn_samples": schema_of(request_id=LONG, muestra=TEXT, requested_at=TIME),
 }
 
 # The run that handles `weekly_batch`.
@@ -67,12 +72,14 @@ def waiting_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return table(spark, data_dir, "deliveries"), table(spark, data_dir, "delivery_records")
 
 
-def sandbox(spark: SparkSession, data_dir: str, raw: str | None = None, intermediate: str | None = None) -> Store:
-    """A new store whose RAW and INT start as the named tables, which are linked and not copied."""
+def sandbox(
+    spark: SparkSession, data_dir: str, raw: str | None = None, intermediate: str | None = None, **others: str
+) -> Store:
+    """A new store whose layers start as the named tables, which are linked and not copied."""
     store = Store(spark, scratch_folder(spark, "store")).create()
-    for layer, name in ((store.raw, raw), (store.intermediate, intermediate)):
+    for layer, name in {"raw": raw, "int": intermediate, **others}.items():
         if name:
-            layer.link(_path(data_dir, name))
+            store.layers[layer].link(_path(data_dir, name))
     return store
 
 
@@ -104,6 +111,15 @@ def waiting_files(spark: SparkSession, data_dir: str, landing: str | None = None
     ]
 
 
+def archived_files(spark: SparkSession, data_dir: str, archive: str) -> list[ArchivedFile]:
+    """The archived files as CSV files under `archive`."""
+    listed = sorted(table(spark, data_dir, "archive_files").collect())
+    names = {file.file_id: archive_path(file.archived_at, str(file.file_id)) for file in listed}
+    records = table(spark, data_dir, "archive_records").withColumnRenamed("file_id", "delivery_id")
+    write_records({file.file_id: file.header_line for file in listed}, records, archive, names)
+    return [ArchivedFile(f"{archive}/{names[file.file_id]}", file.archive_uri, file.archived_at) for file in listed]
+
+
 @contextmanager
 def refusal_logged() -> Iterator[None]:
     """Log a job's refusal of its input and go on, so that the query shows the unchanged table."""

@@ -1,6 +1,6 @@
 """Whole runs of the weekly job."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from threading import Event
 
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.layers import rebuild_final
 from strata.plans.loading import load_history
+from strata.plans.schedule import WEEK, catch_up
 from strata.plans.weekly import run_backlog, run_weekly
 from strata.queries import inputs, sql
 from strata.queries.inputs import NEXT_RUN, NEXT_RUN_AT
 from strata.reports.history import differences
 from strata.reports.runs import DUE_HOUR, audit_runs
-from strata.schemas import LONG, PAYLOAD, RAW_WITH_LINEAGE, schema_of
-from strata.session import in_parallel, local_table
+from strata.schemas import LONG, PAYLOAD, RAW_WITH_LINEAGE, SUCCESS, TEXT, TIME, schema_of
+from strata.session import in_parallel, local_table, scratch_folder
 from strata.sources.store import Store
 
 WEEKLY_RUN_SQL = f"""
@@ -154,9 +155,10 @@ FROM verdicts
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled and the manually fetched files on one store at the same time, and audit it.
 
-    One row per file: its `runner`, its `log_rows` (must be 1), the rows that it logged and those that
-    RAW really gained from it (must agree), and its `lost_keys`: keys of a successful run that are
-    missing from FINAL or older there (must be 0).
+    One row per file: its `runner` and `status`, its `log_rows` (must be 1), the rows that it logged and those
+    that RAW really gained from it (must agree), and its keys that are missing from FINAL or older there:
+    `lost_keys` of a successful run (must be 0) or `unmerged_keys` of a failed one. The race decides which
+    runs come after a bad number, so its SQL leaves out `status` and `unmerged_keys`.
     """
     store = inputs.sandbox(spark, data_dir, "variant_raw", "variant_int")
     before = store.raw.snapshot()
@@ -169,3 +171,50 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = [(file.ingestion_id, runner) for runner, queue in queues.items() for file in queue]
     runs = local_table(spark, listed, schema_of("ingestion_id", "runner"))
     return audit_runs(runs, store.raw.read_added(before, RAW_WITH_LINEAGE), store.final.read(), store.logs.read())
+
+
+SCHEDULED_PICKUP_SQL = f"""
+WITH {sql.WAITING_FILES},
+span AS (SELECT min(fetched_at) - INTERVAL 7 DAY AS opens, max(fetched_at) + INTERVAL 14 DAY AS closes FROM deliveries),
+taken AS (
+    SELECT due_at, delivery_id, if(delivery_id IS NOT NULL AND fault IS NULL, row_count, 0) AS filas_raw, has_bad_number
+    FROM (SELECT *, unnest(generate_series(monday + INTERVAL {DUE_HOUR} HOUR, closes, INTERVAL 7 DAY)) AS due_at
+        FROM (SELECT *, date_trunc('week', opens) AS monday FROM span)) LEFT JOIN verdicts ON fetched_at <= due_at
+    WHERE due_at >= opens QUALIFY row_number() OVER (PARTITION BY due_at ORDER BY fetched_at DESC, delivery_id DESC) = 1
+), runs AS (
+    SELECT *, filas_raw > 0 AND NOT bool_or(filas_raw > 0 AND has_bad_number) OVER (ORDER BY due_at) AS succeeds
+    FROM taken
+), first_seen AS (
+    SELECT min(due_at) AS seen_at FROM accepted_rows JOIN runs USING (delivery_id) WHERE succeeds GROUP BY {sql.KEYS}
+)
+SELECT due_at, delivery_id, if(succeeds, 'SUCCESS', 'ERROR') AS status, filas_raw,
+    (sum(filas_raw) OVER (ORDER BY due_at))::BIGINT AS raw_rows,
+    (SELECT count(*) FROM first_seen WHERE seen_at <= due_at) AS final_rows
+FROM runs
+"""
+
+
+def scheduled_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Monday runs of a new store whose source is overwritten by each waiting file at its time.
+
+    They go from a week before the first file to two weeks after the last. One row per run, with the file that
+    it took and the sizes of RAW and FINAL after it.
+    """
+    landing, results, raw_rows, final_rows = scratch_folder(spark, "landing"), [], 0, 0
+    numbers = sorted(file.delivery_id for file in inputs.table(spark, data_dir, "deliveries").collect())
+    files = dict(zip(numbers, inputs.waiting_files(spark, data_dir, landing), strict=True))
+    arrivals = sorted((file.fetched_at, number) for number, file in files.items())
+
+    def latest(due: datetime) -> int | None:
+        return next((number for time, number in reversed(arrivals) if time <= due), None)
+
+    def source_at(due: datetime) -> str:
+        return f"{landing}/nothing-yet.csv" if latest(due) is None else files[latest(due)].path
+
+    store = inputs.sandbox(spark, data_dir)
+    for run in catch_up(store, source_at, arrivals[0][0] - WEEK, arrivals[-1][0] + 2 * WEEK) if arrivals else []:
+        due, raw_rows = run.delivery.fetched_at, raw_rows + run.raw_rows
+        final_rows = run.final_rows if run.status == SUCCESS else final_rows
+        results.append((due, latest(due), run.status, run.raw_rows, raw_rows, final_rows))
+    counts = dict.fromkeys(["filas_raw", "raw_rows", "final_rows"], LONG)
+    return local_table(spark, results, schema_of(due_at=TIME, delivery_id=LONG, status=TEXT, **counts))

@@ -70,6 +70,15 @@ def differences(old: str, new: str) -> str:
         WHERE change_type <> 'resent' OR old_time IS DISTINCT FROM new_time)"""
 
 
+def loading_runs(calls: str) -> str:
+    """The loading run of each copy time in `calls` that has one."""
+    return f"""(
+        SELECT fecha_copia, ingestion_id AS loaded_by, archivo AS loaded_file, ruta_gcs AS archive_path
+        FROM (SELECT DISTINCT fecha_copia, date_trunc('second', fecha_copia) AS cut FROM {calls})
+        JOIN run_logs ON filas_raw > 0 AND fecha_proceso BETWEEN cut AND cut + INTERVAL 1 HOUR
+        QUALIFY row_number() OVER (PARTITION BY fecha_copia ORDER BY fecha_proceso, ingestion_id) = 1)"""
+
+
 def fields(record: str) -> str:
     """The unquoted fields of a CSV record as a list."""
     return f"""[CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
@@ -89,19 +98,21 @@ BATCH_IS_ACCEPTED = f"(SELECT coalesce(bool_and({COMPLETE}), false) FROM {BATCH}
 APPENDED_BATCH = f"""(SELECT {CALLS} FROM (SELECT *, TIMESTAMP '2026-01-05 05:00:00' AS fecha_copia FROM {BATCH})
     WHERE {BATCH_IS_ACCEPTED})"""
 
-# Common table expressions: `files`, `file_rows`, `verdicts` and `accepted_rows`.
-WAITING_FILES = f"""
+
+def _files(headers: str, records: str) -> str:
+    """Common table expressions: `files`, `file_rows`, `verdicts` and `accepted_rows`."""
+    return f"""
 files AS (
     SELECT *, len(list_distinct(names)) < len(names) AS repeats_name,
         CASE WHEN names IS NOT NULL THEN
             coalesce(array_to_string([n FOR n IN {sorted(DELIVERED)} IF NOT list_contains(names, n)], ','), '')
         END AS missing_columns
-    FROM (SELECT *, {fields("lower(regexp_replace(header_line, '^' || chr(65279), ''))")} AS names FROM deliveries)
+    FROM (SELECT *, {fields("lower(regexp_replace(header_line, '^' || chr(65279), ''))")} AS names FROM {headers})
 ),
 file_cells AS (
     SELECT * EXCLUDE (cells), fetched_at AS fecha_copia, len(cells) > len(names) AS too_long,
         {listed(DELIVERED, '''cells[list_position(names, '{0}')] AS "{0}" ''')}
-    FROM files JOIN (SELECT *, {fields("record_text")} AS cells FROM delivery_records) USING (delivery_id)
+    FROM files JOIN (SELECT *, {fields("record_text")} AS cells FROM {records}) USING (delivery_id)
     WHERE header_line IS NOT NULL AND trim(record_text, ' ') <> ''
 ),
 file_rows AS {_null_markers_removed("file_cells")},
@@ -122,6 +133,13 @@ verdicts AS (
 ),
 accepted_rows AS (FROM file_rows WHERE delivery_id IN (SELECT delivery_id FROM verdicts WHERE fault IS NULL))"""
 
+
+WAITING_FILES = _files("deliveries", "delivery_records")
+ARCHIVED_FILES = _files(
+    "(SELECT file_id AS delivery_id, archived_at AS fetched_at, archive_uri, header_line FROM archive_files)",
+    "(SELECT file_id AS delivery_id, record_text FROM archive_records)",
+)
+
 # Common table expressions that end in `history`: the rows of the historical file, none if one is broken.
 HISTORY_FILE = rf"""
 history_text AS (

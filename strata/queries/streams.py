@@ -16,9 +16,10 @@ SELECT {sql.CALLS}, ingestion_id, source_file FROM {sql.newest(sql.typed("accept
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """FINAL of a new store after all waiting files have arrived in its landing folder."""
     store, landing = inputs.sandbox(spark, data_dir), scratch_folder(spark, "landing")
-    for delivery in inputs.waiting_files(spark, data_dir, landing):
-        announce(spark, landing, delivery)
-    watch(store, landing).awaitTermination()
+    if deliveries := inputs.waiting_files(spark, data_dir, landing):
+        for delivery in deliveries:
+            announce(spark, delivery)
+        watch(store, landing).awaitTermination()
     return store.final.read()
 
 
@@ -32,7 +33,7 @@ def stream_final_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest row of every key, kept current from RAW as a stream."""
     job = NewestCalls(spark, scratch_folder(spark, "stream"))
     job.start(inputs.stream(spark, data_dir, "variant_raw")).awaitTermination()
-    return job.table.read()
+    return job.read()
 
 
 STREAM_CAST_ROUTING_SQL = f"""

@@ -70,6 +70,13 @@ def repeated_keys(calls: DataFrame) -> DataFrame:
     return calls.groupBy(*KEY).agg(F.count("*").alias("cant")).where("cant > 1")
 
 
+def repeated_keys_with_runs(final: DataFrame) -> DataFrame:
+    """`repeated_keys` with the runs that wrote each, in order and comma-separated, and its latest copy time."""
+    runs = F.array_join(F.sort_array(F.collect_set("ingestion_id")), ",").alias("ingestion_ids")
+    keys = final.groupBy(*KEY).agg(F.count("*").alias("cant"), runs, F.max(COPY_TIME).alias("latest_update"))
+    return keys.where("cant > 1")
+
+
 def recent_runs(logs: DataFrame, count: int = 10) -> DataFrame:
     """The latest log rows, newest first, without their paths."""
     return logs.orderBy(F.desc("fecha_proceso"), "ingestion_id").limit(count).drop("ruta_gcs", "archivo")

@@ -145,7 +145,8 @@ def batch_against_final(batch: DataFrame, copied_at: datetime, stored: DataFrame
     calls = without_null_markers(batch).where(is_complete()).withColumn(COPY_TIME, moment(copied_at))
     keys, version = calls.select(*KEY).distinct(), F.struct(*PAYLOAD, COPY_TIME)
     new = newest_per_key(typed(calls.select(*CALL))).select(*KEY, version.alias("new"))
-    old = newest_per_key(lookup_join(stored.select(*CALL), keys, KEY, often_small=True)).select(*KEY, version.alias("old"))
+    concerned = lookup_join(stored.select(*CALL), keys, KEY, often_small=True)
+    old = newest_per_key(concerned).select(*KEY, version.alias("old"))
     change_type = f"""CASE WHEN old IS NULL THEN 'added' WHEN old.{COPY_TIME} > new.{COPY_TIME} THEN 'stored_is_later'
         WHEN differing != '' THEN 'changed' WHEN old <=> new THEN 'unchanged' ELSE 'resent' END"""
     return (

@@ -78,8 +78,8 @@ def traced_lineage(final: DataFrame, logs: DataFrame) -> DataFrame:
 def audit_runs(runs: DataFrame, appended: DataFrame, final: DataFrame, logs: DataFrame) -> DataFrame:
     """Check what some `runs` left behind, given the rows that RAW gained; both have an `ingestion_id`.
 
-    Adds each run's `log_rows`, its `logged_rows` and `stored_rows`, and, if it succeeded, the
-    `lost_keys` that FINAL lacks or holds in an older version.
+    Adds each run's `status`, `log_rows`, `logged_rows` and `stored_rows`, and its keys that FINAL lacks or
+    holds in an older version: as `lost_keys` if it succeeded, and as `unmerged_keys` if it did not.
     """
     current = final.select(*KEY, F.col(COPY_TIME).alias("current"))
     stored = (
@@ -90,15 +90,16 @@ def audit_runs(runs: DataFrame, appended: DataFrame, final: DataFrame, logs: Dat
         .agg(F.sum("count").alias("stored_rows"), F.expr(f"count_if((current >= {COPY_TIME}) IS NOT TRUE) AS behind"))
     )
     logged = logs.groupBy("ingestion_id").agg(
+        F.min("status").alias("status"),
         F.count("*").alias("log_rows"),
         F.sum("filas_raw").alias("logged_rows"),
-        F.bool_or(F.col("status") == SUCCESS).alias("succeeded"),
     )
     return (
         runs.join(logged, "ingestion_id", "left")
         .join(stored, "ingestion_id", "left")
-        .withColumn("lost_keys", F.expr("if(succeeded, behind, 0)"))
-        .drop("succeeded", "behind")
+        .withColumn("lost_keys", F.expr(f"if(status = '{SUCCESS}', behind, 0)"))
+        .withColumn("unmerged_keys", F.expr("behind - lost_keys"))
+        .drop("behind")
         .fillna(0)
     )
 

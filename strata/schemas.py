@@ -85,6 +85,7 @@ REJECTED_RECORDS = schema_of(
     record_text=TEXT,
     outcome=TEXT,
 )
+UNMATCHED_ROWS = extended(BATCH, ingestion_id=TEXT, side=TEXT)
 COMPACTED = extended(BATCH, copies=LONG, first_copy=TIME, last_copy=TIME)
 
 # Weekly files as two tables: one row per file, and one per CSV record after the header.

@@ -1,7 +1,7 @@
 """CSV files as tables of whole records.
 
 A quoted field may hold line feeds, and Spark's CSV reader then gives a whole file to one task.
-Here a file is read in blocks of lines like any text, and its lines are put together afterwards.
+Here a file is read in blocks of lines like any text, and only the lines inside a quote are grouped.
 
 A record that spans lines begins and ends on a *mark*, a line with an odd number of quotes:
 
@@ -9,169 +9,123 @@ A record that spans lines begins and ends on a *mark*, a line with an odd number
     second             inside the field
     third",PASS        a mark that closes it
 
-A mark that could not open a field, like the last one above or one with a stray quote, is a *stop*:
-whatever came before, no field is open after it. So a line starts inside a field just if an odd
-number of marks lie between the last stop and it. A count of the marks in each block tells how
-every block starts. Each task then joins its own lines, and only records that a block's end cuts
-in two are shuffled.
+After a mark that can only open or only close a field, the state is known whatever came before. Any other mark
+toggles it. So the state follows from the number of marks since the last such one, which a window over one
+summary per block carries through the file.
 """
 
-import math
-import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.csv import BYTE_ORDER_MARK, has_odd_quotes, join_fields, leaves_field_open
-from strata.schemas import FLAG, LONG, TEXT, schema_of
-from strata.session import checkpoint, local_table
-from strata.sources.lines import read_lines, read_start, write_files
+from strata.functions.csv import closes_field, has_odd_quotes, join_fields, leaves_field_open
+from strata.schemas import LONG, TEXT, schema_of
+from strata.session import checkpoint, checkpoint_and_measure, local_table
+from strata.sources.lines import read_lines, write_files
 
-# A header is looked for in this many bytes, and then in this many. A file with a longer one is refused.
-USUAL_HEADER_BYTES, MAX_HEADER_BYTES = 2**10, 2**20
-# A quote that would stay open across whole blocks of more than this many bytes is taken for a stray one.
-MAX_FIELD_BYTES = 64 * 2**20
+# Tables of three numbers per row are broadcast up to this many rows, and joined by a shuffle beyond.
+MAX_BROADCAST_NUMBERS = 2_000_000
 
-_FIELD = r'(?:"(?:[^"]|"")*+")?[^,\n]*'
-_FIRST_RECORD = re.compile(rf"{BYTE_ORDER_MARK}?{_FIELD}(?:,{_FIELD})*")
-_PIECES = schema_of(file_id=LONG, record_id=LONG, crlf=FLAG, is_cut=FLAG, line_no=LONG, text=TEXT)
+_BLOCK = ["file_id", "block"]
 
 
-class _Block(NamedTuple):
-    """What a task must know about the rest of the file to read one block.
+class CsvFiles(NamedTuple):
+    """Each file's `header_line`, and the `record_id` and `record_text` of its other records, by `file_id`."""
 
-    `offset` turns `line` into the number of the line in its file. `open_at_start` and `open_at_end`
-    are the numbers of the lines that began the records which run across the block's ends, or 0.
-    `unclosed_mark` is the `line` of the block's last mark if no other follows within reach, else -1.
+    headers: DataFrame
+    records: DataFrame
+
+
+def read_files(spark: SparkSession, paths: Iterable[str]) -> CsvFiles:
+    """The records of some files, numbered by the line on which they start.
+
+    A quoted field may have any length. A line whose quote the next mark does not close is a record of its own,
+    which validation then refuses.
     """
+    lines = read_lines(spark, paths)
+    blocks, found = checkpoint_and_measure(_summaries(lines), blocks=F.count("*"))
+    ledger = _sized(checkpoint(_ledger(blocks)), found.get("blocks"))
+    lines = lines.join(ledger, _BLOCK).selectExpr("file_id", "line + offset AS line_no", "text")
+
+    spanned, found = checkpoint_and_measure(_spanned_lines(blocks.join(ledger, _BLOCK)), lines=F.count("*"))
+    labelled = lines.join(_sized(spanned, found.get("lines")), ["file_id", "line_no"], "left")
+    joined = checkpoint(
+        labelled.where("record_id IS NOT NULL OR line_no = 1")
+        .groupBy("file_id", F.expr("coalesce(record_id, 1) AS record_id"))
+        .agg(F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') AS record_text"))
+    )
+    whole = labelled.where("record_id IS NULL AND line_no > 1").select("file_id", "line_no", "text")
+    headers = joined.where("record_id = 1").selectExpr("file_id", "record_text AS header_line")
+    return CsvFiles(headers, joined.where("record_id > 1").union(whole))
 
-    first_line: int
-    offset: int
-    open_at_start: int
-    open_at_end: int
-    unclosed_mark: int
-    crlf: bool
-    position: int
 
+def _sized(numbers: DataFrame, rows: int | None) -> DataFrame:
+    return F.broadcast(numbers) if (rows or 0) <= MAX_BROADCAST_NUMBERS else numbers
 
-def read_header(spark: SparkSession, path: str) -> str | None:
-    """The first record of a file, None if the file is empty."""
-    for length in (USUAL_HEADER_BYTES, MAX_HEADER_BYTES):
-        start = read_start(spark, path, length)
-        text = start.decode(errors="replace")
-        header = _FIRST_RECORD.match(text).group()
-        if len(start) < length or (header != text and header.count('"') % 2 == 0):
-            return header.removesuffix("\r") if text else None
-    raise OSError(f"No header ends within the first {MAX_HEADER_BYTES} bytes of {path}")
 
+def _summaries(lines: DataFrame) -> DataFrame:
+    """Each block's first line, number of lines and marks."""
+    mark = F.struct("line", leaves_field_open("text").alias("opens"), closes_field("text").alias("closes"))
+    return lines.groupBy(*_BLOCK).agg(
+        F.min("line").alias("first_line"),
+        F.count("*").alias("line_count"),
+        F.sort_array(F.collect_list(F.when(has_odd_quotes("text"), mark))).alias("marks"),
+    )
 
-def read_records(spark: SparkSession, paths: Iterable[str], max_field_bytes: int = MAX_FIELD_BYTES) -> DataFrame:
-    """The records after each file's header: `file_id`, `record_id` and `record_text`.
 
-    `record_id` is the number of the line on which the record starts. If a header ends in CRLF, so
-    may the records. A quote that is never closed is plain text and does not swallow the file.
-    """
-    marked = read_lines(spark, paths).withColumn("is_mark", has_odd_quotes("text"))
-    # How Spark cuts files into blocks depends on the executors it has, so the cut is fixed first.
-    lines = checkpoint(marked.withColumn("is_stop", F.col("is_mark") & ~leaves_field_open("text")))
-    files = groupby(_count_marks(lines), key=lambda counts: counts.file_id)
-    blocks = [block for _, counts in files for block in _follow_marks(list(counts), max_field_bytes)]
-
-    records = _join_lines(lines, blocks)
-    if cut := {str(block.position) for block in blocks if block.open_at_start or block.open_at_end}:
-        mended = (
-            _join_lines(lines.where(f"block IN ({', '.join(cut)})"), blocks)
-            .where("is_cut")
-            .groupBy("file_id", "record_id", "crlf")
-            .agg(F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') AS text"))
+def _phase(mark: str, place: str) -> str:
+    """SQL for a number that makes the count of marks odd just where a field is open; null if the mark toggles."""
+    return f"if({mark}.opens AND {mark}.closes, NULL, earlier_marks + {place} + 1 + int({mark}.opens))"
+
+
+def _ledger(blocks: DataFrame) -> DataFrame:
+    """What each block must know of its file: its lines' `offset`, the `earlier_marks`, their `phase`, and the next."""
+    earlier, later = (
+        Window.partitionBy("file_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("block"), F.desc("block"))
+    )
+    phases = f"transform(marks, (mark, place) -> {_phase('mark', 'place')})"
+    return (
+        blocks.withColumn("earlier_marks", F.lit(0))
+        .selectExpr(
+            *_BLOCK,
+            "first_line",
+            "line_count",
+            "size(marks) AS mark_count",
+            "get(marks, 0) AS first_mark",
+            f"try_element_at(array_compact({phases}), -1) AS last_phase",
+        )
+        .withColumn("offset", F.coalesce(F.sum("line_count").over(earlier), F.lit(0)) + 1 - F.col("first_line"))
+        .withColumn("earlier_marks", F.coalesce(F.sum("mark_count").over(earlier), F.lit(0)))
+        .select(
+            *_BLOCK,
+            "offset",
+            "earlier_marks",
+            F.last(F.expr("earlier_marks + last_phase"), True).over(earlier).alias("phase"),
+            F.last(F.expr("first_mark.line + offset"), True).over(later).alias("next_line"),
+            F.last("first_mark.closes", True).over(later).alias("next_closes"),
+        )
+    )
+
+
+def _spanned_lines(blocks: DataFrame) -> DataFrame:
+    """The `record_id` of each `line_no` that is part of a record of several lines."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
+    return (
+        blocks.select("*", F.posexplode("marks").alias("place", "mark"))
+        .select(
+            "file_id",
+            F.expr("mark.line + offset AS record_id"),
+            F.expr("earlier_marks + place + 1 AS number"),
+            F.coalesce(F.last(F.expr(_phase("mark", "place")), True).over(in_block), "phase", F.lit(0)).alias("phase"),
+            F.coalesce(F.lead("mark.line").over(in_block) + F.col("offset"), "next_line").alias("last_line"),
+            F.coalesce(F.lead("mark.closes").over(in_block), "next_closes").alias("is_closed"),
         )
-        records = records.where("NOT is_cut").unionByName(mended, allowMissingColumns=True)
-    text = "if(crlf AND endswith(text, '\\r'), left(text, length(text) - 1), text)"
-    return records.where("record_id > 1").selectExpr("file_id", "record_id", f"{text} AS record_text")
-
-
-def _count_marks(lines: DataFrame) -> list[Row]:
-    """A few numbers for each block, in the order of the files and their blocks."""
-    counts = lines.groupBy("file_id", "block").agg(
-        F.expr("min(line) AS first_line"),
-        F.expr("count(*) AS line_count"),
-        F.expr("sum(octet_length(text) + 1) AS size"),
-        F.expr("min_by(endswith(text, '\\r'), line) AS crlf"),
-        F.expr("max(if(is_mark, line, -1)) AS last_mark"),
-        F.expr("max(if(is_stop, line, -1)) AS last_stop"),
-        F.expr("collect_list(if(is_mark, line, NULL)) AS marks"),
+        .where("(number + phase) % 2 = 1 AND is_closed")
+        .selectExpr("file_id", "record_id", "explode(sequence(record_id, last_line)) AS line_no")
     )
-    return sorted(counts.withColumn("marks", F.expr("size(filter(marks, mark -> mark > last_stop))")).collect())
-
-
-def _unclosed_marks(file: Sequence[Row], max_field_bytes: int) -> Iterator[int]:
-    gap = math.inf
-    for counts in reversed(file):
-        if counts.last_mark >= 0 and gap > max_field_bytes:
-            yield counts.last_mark
-        gap = 0 if counts.last_mark >= 0 else gap + counts.size
-
-
-def _follow_marks(file: Sequence[Row], max_field_bytes: int) -> Iterator[_Block]:
-    """Carry the line number and the open record from each block of a file to the next."""
-    unclosed_marks = set(_unclosed_marks(file, max_field_bytes))
-    line_no, open_record = 1, 0
-    for counts in file:
-        offset, open_at_start = line_no - counts.first_line, open_record
-        unclosed = counts.last_mark if counts.last_mark in unclosed_marks else -1
-        if counts.last_mark >= 0:
-            marks_since_stop = counts.marks + (open_at_start > 0 and counts.last_stop < 0)
-            open_record = counts.last_mark + offset if marks_since_stop % 2 == 1 and unclosed < 0 else 0
-        yield _Block(counts.first_line, offset, open_at_start, open_record, unclosed, file[0].crlf, counts.block)
-        line_no += counts.line_count
-
-
-def _join_lines(lines: DataFrame, blocks: Sequence[_Block]) -> DataFrame:
-    """Join the lines of each record within its block. A window would do that only after a shuffle."""
-    known = np.array(sorted(blocks), [(name, np.int64) for name in _Block._fields])
-
-    def pieces_of(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
-        line, is_mark, is_stop = (np.asarray(batch[name]) for name in ("line", "is_mark", "is_stop"))
-        block = known[np.searchsorted(known["first_line"], line, "right") - 1]
-        begins_block = line == block["first_line"]
-        continues = begins_block & (block["open_at_start"] > 0)
-        follows_stop = np.roll(is_stop | (line == block["unclosed_mark"]), 1)
-
-        count_from = np.maximum.accumulate(np.arange(len(line)) * (begins_block | follows_stop))
-        marks = np.cumsum(is_mark) - is_mark
-        inside_field = (continues[count_from] + marks - marks[count_from]) % 2 == 1
-
-        starts = np.flatnonzero(begins_block | ~inside_field)
-        block, line_no = block[starts], (line + block["offset"])[starts]
-        record_id = np.where(continues[starts], block["open_at_start"], line_no)
-        pieces = {
-            "file_id": batch["file_id"].take(starts),
-            "record_id": record_id,
-            "crlf": block["crlf"] > 0,
-            "is_cut": continues[starts] | (record_id == block["open_at_end"]),
-            "line_no": line_no,
-            "text": pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(line)), batch["text"]), "\n"),
-        }
-        return pa.record_batch(pieces), starts[-1]
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A batch may end within a record, so the lines of its last piece wait for the next one.
-        waiting = []
-        for batch in batches:
-            batch = pa.concat_batches([*waiting, batch])
-            pieces, last_start = pieces_of(batch)
-            waiting = [batch[last_start:]]
-            yield pieces[:-1]
-        if waiting:
-            yield pieces[-1:]
-
-    return lines.drop("block").mapInArrow(join, _PIECES)
 
 
 def write_records(headers: Mapping[int, str | None], records: DataFrame, root: str, names: Mapping[int, str]) -> None:

@@ -1,7 +1,7 @@
 """Weekly files: what is known about each, how they are read together and how they are archived."""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,25 +12,32 @@ from strata.errors import StoreError
 from strata.functions.times import as_utc, utc_now
 from strata.operators.validation import FAULT_MESSAGES
 from strata.schemas import FILE_HEADERS, FILE_RECORDS, LONG, TEXT, schema_of
-from strata.session import local_table
-from strata.sources.csv_files import read_header, read_records, write_records
+from strata.session import checkpoint, local_table
+from strata.sources.csv_files import read_files, write_records
 from strata.sources.files import FileSystem
-from strata.sources.lines import copy_files, with_file_numbers
+from strata.sources.lines import copy_files, size_of, with_file_numbers
 
 # Faults of a file that has no content to archive or validate.
 EMPTY_FILE, UNREADABLE = "EMPTY_FILE", "UNREADABLE"
 
+# A note among the parts of an archived file that holds the copy time of its rows.
+_COPY_TIME_NOTE = "_copied_at"
+
 _ARCHIVED = schema_of(delivery_id=LONG, archive_path=TEXT, size_bytes=LONG)
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A weekly file and the run that handles it. `fetched_at` becomes the copy time of its rows."""
+    """A weekly file and the run that handles it. `fetched_at` becomes the copy time of its rows.
+
+    A `live` run begins at that time and is logged with its end. Any other is logged with that time itself.
+    """
 
     path: str
     ingestion_id: str
     fetched_at: datetime
     source_file: str
+    live: bool = False
 
     @classmethod
     def of(
@@ -41,7 +48,8 @@ class Delivery:
         source_file: str | None = None,
     ) -> "Delivery":
         """A delivery with a new UUID, the present time and its path as name, unless they are given."""
-        return cls(path, ingestion_id or str(uuid.uuid4()), as_utc(fetched_at or utc_now()), source_file or path)
+        run_id, time = ingestion_id or str(uuid.uuid4()), as_utc(fetched_at or utc_now())
+        return cls(path, run_id, time, source_file or path, live=fetched_at is None)
 
     @property
     def archive_path(self) -> str:
@@ -53,6 +61,19 @@ def archive_path(fetched_at: datetime, ingestion_id: str) -> str:
     return f"raw/{fetched_at:%Y/%m/%d}/{ingestion_id}.csv"
 
 
+@dataclass(frozen=True)
+class ArchivedFile:
+    """The file at `path` that LOGS knows as `uri`. `copied_at` is the copy time of its rows, if that was noted."""
+
+    path: str
+    uri: str
+    archived_at: datetime
+    copied_at: datetime | None = None
+
+    def as_delivery(self) -> Delivery:
+        return Delivery(self.path, self.uri, self.copied_at or self.archived_at, self.uri)
+
+
 @dataclass(frozen=True)
 class Verdict:
     """What validation says of a file. `fault` and `error` are None if it is accepted."""
@@ -63,47 +84,60 @@ class Verdict:
     has_bad_number: bool = False
 
 
-def read_headers(
-    spark: SparkSession, deliveries: Iterable[Delivery]
-) -> tuple[dict[Delivery, str], dict[Delivery, Verdict]]:
-    """The header line of every file that has one, and the verdict on each of the others."""
-    headers, refused = {}, {}
+def screen_files(spark: SparkSession, deliveries: Iterable[Delivery]) -> tuple[list[Delivery], dict[Delivery, Verdict]]:
+    """The files that have content, and the verdict on each of the others. No file is opened."""
+    present, refused = [], {}
     for delivery in deliveries:
         try:
-            header = read_header(spark, delivery.path)
+            if size_of(spark, delivery.path):
+                present.append(delivery)
+            else:
+                refused[delivery] = Verdict(EMPTY_FILE, FAULT_MESSAGES[EMPTY_FILE])
         except OSError as error:
             refused[delivery] = Verdict(UNREADABLE, str(error))
-            continue
-        if header is None:
-            refused[delivery] = Verdict(EMPTY_FILE, FAULT_MESSAGES[EMPTY_FILE])
-        else:
-            headers[delivery] = header
-    return headers, refused
-
-
-def as_tables(spark: SparkSession, header_lines: Mapping[Delivery, str]) -> tuple[DataFrame, DataFrame]:
-    """Files as the `headers` and `records` tables of validation, numbered in the given order."""
-    listed = [
-        (number, delivery.ingestion_id, delivery.fetched_at, delivery.source_file, header)
-        for number, (delivery, header) in enumerate(header_lines.items())
-    ]
-    headers, paths = local_table(spark, listed, FILE_HEADERS), [delivery.path for delivery in header_lines]
+    return present, refused
+
+
+def as_tables(spark: SparkSession, deliveries: Sequence[Delivery]) -> tuple[DataFrame, DataFrame]:
+    """Files that have content as the `headers` and `records` tables of validation, numbered in the given order."""
+    listed = [(number, one.ingestion_id, one.fetched_at, one.source_file, "") for number, one in enumerate(deliveries)]
+    headers, paths = local_table(spark, listed, FILE_HEADERS), [delivery.path for delivery in deliveries]
     if not paths:
         return headers, local_table(spark, [], FILE_RECORDS)
-    return headers, with_file_numbers(read_records(spark, paths), paths).withColumnRenamed("file_no", "delivery_id")
+    numbered = (with_file_numbers(rows, paths) for rows in read_files(spark, paths))
+    lines, records = (rows.withColumnRenamed("file_no", "delivery_id") for rows in numbered)
+    headed = headers.drop("header_line").join(lines, "delivery_id", "left")
+    return checkpoint(headed.fillna({"header_line": ""})), records
 
 
 def archive_files(spark: SparkSession, archive: str, deliveries: Iterable[Delivery]) -> None:
     """Keep an untouched copy of each file. One that a stopped run already archived is left alone."""
-    files, missing = FileSystem(spark, archive), {}
+    files, missing = FileSystem(spark, archive), []
     for delivery in deliveries:
         target = f"{archive}/{delivery.archive_path}"
         if not files.exists(target):
-            missing[delivery.archive_path] = delivery.path
-        elif files.size(target) != FileSystem(spark, delivery.path).size(delivery.path):
+            missing.append(delivery)
+        elif size_of(spark, target) != size_of(spark, delivery.path):
             raise StoreError(f"Another file is already archived as {target}")
-    if missing:
-        copy_files(spark, archive, missing)
+    copy_files(spark, archive, {delivery.archive_path: delivery.path for delivery in missing})
+    for delivery in missing:
+        note_copy_time(files, f"{archive}/{delivery.archive_path}", delivery.fetched_at)
+
+
+def note_copy_time(files: FileSystem, path: str, copied_at: datetime) -> None:
+    files.write_text(f"{path}/{_COPY_TIME_NOTE}", copied_at.isoformat())
+
+
+def list_archive(spark: SparkSession, archive: str) -> list[ArchivedFile]:
+    """All files under an archive's root."""
+
+    def described(path: str) -> ArchivedFile:
+        note = f"{path}/{_COPY_TIME_NOTE}"
+        copied_at = datetime.fromisoformat(files.read_text(note)) if files.exists(note) else None
+        return ArchivedFile(path, path, as_utc(files.modified_at(path)), copied_at)
+
+    files = FileSystem(spark, archive)
+    return [described(f"{archive}/{name}") for name in files.names(archive, "raw/*/*/*/*.csv")]
 
 
 def archive_records(archive: str, headers: DataFrame, records: DataFrame) -> DataFrame:

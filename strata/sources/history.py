@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.errors import RefusedFileError
-from strata.functions.csv import field_value_sql, split_fields
+from strata.functions.csv import field_value_sql, has_unclosed_quote, split_fields, without_line_end
 from strata.functions.text import has_text
 from strata.functions.times import parse_copy_time
 from strata.schemas import COPY_TIME, RAW
-from strata.sources.csv_files import read_records
+from strata.sources.csv_files import read_files
 from strata.sources.files import literal_path
 
 _BACKUP_FORMAT = {
@@ -33,17 +33,19 @@ _BACKUP_FORMAT = {
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a historical file, or of a folder of them. Keys and numbers are not checked.
 
-    After the RAW columns comes `broken_at`, the line of a record that is not UTF-8 or has a wrong number
-    of fields or an unreadable time. Whoever stores the rows takes `damage_measures` and calls
+    After the RAW columns comes `broken_at`, the line of a record that is not UTF-8 or has an unclosed quote,
+    a wrong number of fields or an unreadable time. Whoever stores the rows takes `damage_measures` and calls
     `require_intact` first.
     """
     fields = (f"nullif({field_value_sql(f'get(fields, {at})')}, '') AS `{name}`" for at, name in enumerate(RAW.names))
-    is_broken = f"NOT is_utf8 OR width != {len(RAW)} OR ({COPY_TIME} IS NULL AND time_text IS NOT NULL)"
+    is_broken = f"NOT is_legible OR width != {len(RAW)} OR ({COPY_TIME} IS NULL AND time_text IS NOT NULL)"
     return (
-        read_records(spark, [path])
+        read_files(spark, [path])
+        .records.withColumn("record_text", without_line_end(spark, "record_text"))
         .where(has_text("record_text"))
         .withColumn("fields", split_fields(F.col("record_text")))
-        .selectExpr("record_id", "is_valid_utf8(record_text) AS is_utf8", "size(fields) AS width", *fields)
+        .withColumn("is_legible", F.is_valid_utf8("record_text") & ~has_unclosed_quote("record_text"))
+        .selectExpr("record_id", "is_legible", "size(fields) AS width", *fields)
         .withColumnRenamed(COPY_TIME, "time_text")
         .withColumn(COPY_TIME, parse_copy_time(F.col("time_text")))
         .select(*RAW.names, F.expr(f"if({is_broken}, record_id, NULL) AS broken_at"))

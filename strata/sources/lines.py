@@ -1,6 +1,6 @@
 """Text files of any size, read and written by many tasks and still in order.
 
-Tasks cannot write to one file together. A large file is therefore written as a folder of numbered
+Tasks cannot write to one file together. A file is therefore written as a folder of numbered
 parts (`00000000.part`, ...) whose concatenation is its content. Everything in this library that
 takes the path of a file takes such a folder too.
 """
@@ -15,9 +15,7 @@ from strata.schemas import LONG, schema_of
 from strata.session import local_table
 from strata.sources.files import FileSystem, literal_path
 
-# Up to this many bytes in all, which is one task's share, are copied by the file system client.
-MAX_DIRECT_COPY_BYTES = 128 * 2**20
-
+_MIN_BLOCKS_SETTING = "spark.sql.files.minPartitionNum"
 _PART_NAME = "{:08d}.part"
 _PART_NUMBER = "if(name LIKE '%.part' AND length(name) = 13, try_cast(left(name, 8) AS bigint), NULL)"
 _OFFSET_BITS = 40
@@ -27,8 +25,11 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """The lines of some files, or of all files in some folders, without line feeds or byte order mark.
 
     `file_id` tells the files apart (see `with_file_numbers`). A `block` is what one task reads of
-    one file; `block` and then `line` give the order within a file.
+    one file; `block` and then `line` give the order within a file. Both are the same in every pass.
     """
+    # Unless this is set, the size of a block follows the number of executors, which may change between passes.
+    if spark.conf.get(_MIN_BLOCKS_SETTING, None) is None:
+        spark.conf.set(_MIN_BLOCKS_SETTING, spark.sparkContext.defaultParallelism)
     return (
         spark.read.text(sorted(set(map(literal_path, paths))), lineSep="\n")
         .selectExpr(
@@ -59,6 +60,8 @@ def parts_of(spark: SparkSession, path: str) -> list[str]:
     """The parts of a file in order, or just its path if it is a plain file."""
     files = FileSystem(spark, path)
     if files.exists(path) and not files.is_folder(path):
+        if path.rpartition("/")[2].startswith(("_", ".")):
+            raise OSError(f"Spark does not read a file whose name begins with '_' or '.': {path}")
         return [path]
     parts = [f"{path}/{name}" for name in files.names(path, "*.part")]
     if not parts:
@@ -66,9 +69,13 @@ def parts_of(spark: SparkSession, path: str) -> list[str]:
     return parts
 
 
-def read_start(spark: SparkSession, path: str, length: int) -> bytes:
-    """Up to `length` bytes from the start of a file's first part."""
-    return FileSystem(spark, path).read_bytes(parts_of(spark, path)[0], length)
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file. Raises `OSError` if it cannot be read."""
+    return sum(map(FileSystem(spark, path).size, parts_of(spark, path)))
+
+
+def has_byte_order_mark(spark: SparkSession, path: str) -> bool:
+    return FileSystem(spark, path).read_bytes(parts_of(spark, path)[0], len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
 
 
 def write_files(lines: DataFrame, root: str, names: Mapping[int, str]) -> None:
@@ -79,36 +86,25 @@ def write_files(lines: DataFrame, root: str, names: Mapping[int, str]) -> None:
     files = FileSystem(lines.sparkSession, root)
     with files.staging_folder(root) as staging:
         _write_blocks(lines, staging)
-        all_small = files.size(staging) <= MAX_DIRECT_COPY_BYTES
         for file_no, name in names.items():
-            parts, whole = _written_blocks(files, staging, file_no), f"{staging}/whole-{file_no}"
-            if len(parts) == 1:
-                whole = parts[0]
-            elif all_small or not parts:
-                files.concatenate(parts, whole)
-            else:
-                _gather_parts(files, parts, whole)
+            whole = _gather_parts(files, _written_blocks(files, staging, file_no), f"{staging}/whole-{file_no}")
             files.move(whole, f"{root}/{name}")
 
 
 def copy_files(spark: SparkSession, root: str, sources: Mapping[str, str]) -> None:
     """Copy files that are not empty byte for byte; `sources` maps each new name under `root` to its file.
 
-    Beyond `MAX_DIRECT_COPY_BYTES`, tasks copy the files block by block, without a shuffle.
+    Tasks copy the files block by block, without a shuffle.
     """
     files, paths = FileSystem(spark, root), list(sources.values())
-    sizes = [FileSystem(spark, path).size(path) for path in paths]
     with files.staging_folder(root) as staging:
-        if sum(sizes) > MAX_DIRECT_COPY_BYTES:
+        if paths:
             _write_blocks(with_file_numbers(read_lines(spark, paths), paths), staging)
         for file_no, (name, path) in enumerate(sources.items()):
-            whole = f"{staging}/whole-{file_no}"
-            if blocks := _written_blocks(files, staging, file_no):
-                _gather_parts(files, _with_ends_of(spark, path, blocks), whole)
-            else:
-                files.concatenate(parts_of(spark, path), whole)
-            if files.size(whole) != sizes[file_no]:
-                raise OSError(f"The copy of {path} does not have its {sizes[file_no]} bytes")
+            parts = _with_ends_of(spark, path, _written_blocks(files, staging, file_no))
+            whole = _gather_parts(files, parts, f"{staging}/whole-{file_no}")
+            if files.size(whole) != size_of(spark, path):
+                raise OSError(f"The copy of {path} does not have its size")
             files.move(whole, f"{root}/{name}")
 
 
@@ -123,25 +119,28 @@ def _write_blocks(lines: DataFrame, folder: str) -> None:
 
 
 def _written_blocks(files: FileSystem, folder: str, file_no: int) -> list[str]:
-    """The paths that `_write_blocks` wrote for one file, in order."""
+    """The paths that `_write_blocks` wrote for one file, in order. A file without lines gets an empty one."""
     file = f"{folder}/file_no={file_no}"
+    if not files.exists(file):
+        files.write_text(f"{file}/block=0/part-0", "")
     names = files.names(file, "block=*/part-*")
     return [f"{file}/{name}" for name in sorted(names, key=lambda name: int(name.split("/")[0].removeprefix("block=")))]
 
 
-def _gather_parts(files: FileSystem, parts: Sequence[str], folder: str) -> None:
+def _gather_parts(files: FileSystem, parts: Sequence[str], folder: str) -> str:
     for number, part in enumerate(parts):
         files.move(part, f"{folder}/{_PART_NAME.format(number)}")
+    return folder
 
 
 def _with_ends_of(spark: SparkSession, original: str, copied: Sequence[str]) -> list[str]:
     """Undo what copying by lines changes: it drops a byte order mark and always ends the last line."""
     parts, files = list(copied), FileSystem(spark, copied[0])
-    if read_start(spark, original, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8:
+    if has_byte_order_mark(spark, original):
         files.copy_start(parts[0], f"{parts[0]}.marked", files.size(parts[0]), prefix=codecs.BOM_UTF8)
         parts[0] += ".marked"
     source, last = FileSystem(spark, original), parts_of(spark, original)[-1]
-    if source.read_bytes(last, 1, offset=source.size(last) - 1) != b"\n":
+    if files.size(copied[-1]) and source.read_bytes(last, 1, offset=source.size(last) - 1) != b"\n":
         files.copy_start(parts[-1], f"{parts[-1]}.cut", files.size(parts[-1]) - 1)
         parts[-1] += ".cut"
     return parts

@@ -34,6 +34,7 @@ class Store:
         self.compacted = Table(spark, root, "compacted", schemas.COMPACTED, time=None)
         self.bad_rows = Table(spark, root, "bad_rows", schemas.BAD_ROWS)
         self.rejected_records = Table(spark, root, "rejected_records", schemas.REJECTED_RECORDS, time="fetched_at")
+        self.unmatched_rows = Table(spark, root, "unmatched_rows", schemas.UNMATCHED_ROWS, time=None)
 
     @property
     def layers(self) -> dict[str, Table]:
@@ -41,7 +42,7 @@ class Store:
 
     @property
     def tables(self) -> dict[str, Table]:
-        others = (self.cold, self.compacted, self.bad_rows, self.rejected_records)
+        others = (self.cold, self.compacted, self.bad_rows, self.rejected_records, self.unmatched_rows)
         return self.layers | {table.name: table for table in others}
 
     def create(self) -> "Store":

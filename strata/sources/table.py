@@ -229,13 +229,19 @@ class Table:
 
         retry_on_conflict(attempt)
 
-    def append(self, rows: DataFrame | Draft, steps: Collection[Step] = (), base: Snapshot | None = None) -> Draft:
+    def append(
+        self,
+        rows: DataFrame | Draft,
+        steps: Collection[Step] = (),
+        base: Snapshot | None = None,
+        notes: dict | None = None,
+    ) -> Draft:
         """Add rows. That conflicts with other writers only if the rows were derived from a `base`."""
         draft = rows if isinstance(rows, Draft) else self.write(rows)
         if base is None:
-            retry_on_conflict(lambda: self._publish(self.snapshot(), draft.folders, steps))
+            retry_on_conflict(lambda: self._publish(self.snapshot(), draft.folders, steps, notes))
         else:
-            self._publish(base, draft.folders, steps)
+            self._publish(base, draft.folders, steps, notes)
         return draft
 
     def replace(

@@ -1,18 +1,18 @@
 """Ingesting weekly files as they arrive in a landing folder, each exactly once.
 
-A sender puts the file into the folder and then calls `announce`, which drops a small receipt beside
-it. The stream follows the receipts and not the files, so it never reads one that is half written,
-notices one of zero bytes, and knows each file's run id and time.
+A sender writes a file under another ending and renames it to `*.csv` once it is complete. Its run is named
+after its path and dated by its last change, unless the sender has left a receipt for it with `announce`.
 
 Unlike the weekly job, the stream merges only the new files. Rows keep their own file's lineage,
 and a bad number becomes null so that no file can stall the stream.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict
+import uuid
+from collections.abc import Collection, Sequence
+from datetime import datetime
 from hashlib import sha256
-from urllib.parse import quote
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,37 +22,44 @@ from strata.plans.audit import RunReport, append_logs
 from strata.plans.layers import merge_newer
 from strata.plans.loading import Intake
 from strata.plans.weekly import count_new_keys, new_runs, receive, report_success
-from strata.schemas import LINEAGE, TIME, schema_of
+from strata.schemas import LINEAGE
 from strata.sources.deliveries import Delivery
 from strata.sources.files import FileSystem, literal_path
 from strata.sources.store import Store
 from strata.sources.table import Step
 from strata.streaming import runner
 
-_RECEIPT = schema_of("path", *LINEAGE, fetched_at=TIME)
 
+def announce(spark: SparkSession, delivery: Delivery) -> None:
+    """Give a file's run its id, time and name. This must be done before the stream sees the file."""
+    receipt = {name: getattr(delivery, name) for name in LINEAGE} | {"fetched_at": delivery.fetched_at.isoformat()}
+    FileSystem(spark, delivery.path).write_text(f"{delivery.path}.json", json.dumps(receipt))
 
-def announce(spark: SparkSession, landing: str, delivery: Delivery) -> None:
-    """Tell the stream that a file is complete."""
-    files, name = FileSystem(spark, landing), f"receipt-{quote(delivery.ingestion_id, safe='')}.json"
-    receipt = asdict(delivery) | {"fetched_at": delivery.fetched_at.isoformat()}
-    files.write_text(f"{landing}/_{name}", json.dumps(receipt))
-    files.move(f"{landing}/_{name}", f"{landing}/{name}")
+
+def _delivery(files: FileSystem, path: str, begun: Collection[str]) -> Delivery:
+    """The run of a landed file. A receipt that comes after the run has `begun` is ignored."""
+    own_id = str(uuid.uuid5(uuid.NAMESPACE_URL, files.uri(path)))
+    if own_id in begun or not files.exists(f"{path}.json"):
+        return Delivery.of(path, own_id, files.modified_at(path))
+    receipt = json.loads(files.read_text(f"{path}.json"))
+    return Delivery.of(path, **receipt | {"fetched_at": datetime.fromisoformat(receipt["fetched_at"])})
 
 
 def watch(store: Store, landing: str, every: str | None = None, files_per_batch: int = 256) -> StreamingQuery:
-    """Start ingesting the files announced in `landing`. The checkpoint is kept in the store."""
+    """Start ingesting the CSV files that arrive in `landing`. The checkpoint is kept in the store."""
     store.require()
-    receipts = (
-        store.spark.readStream.schema(_RECEIPT)
-        .options(maxFilesPerTrigger=files_per_batch, mode="FAILFAST")
-        .json(f"{literal_path(landing)}/receipt-*.json")
-    )
+    files, handled = FileSystem(store.spark, landing), set()
+    reader = store.spark.readStream.options(pathGlobFilter="*.{csv,part}", recursiveFileLookup=True)
+    arrivals = reader.text(literal_path(landing))
 
-    def write(batch: DataFrame, _: Step) -> None:
-        ingest(store, [Delivery(**receipt.asDict()) for receipt in batch.collect()])
+    def write(_: DataFrame, __: Step) -> None:
+        # An empty file starts a batch but has no row in it, so the files are taken from the folder.
+        for names in batched(sorted(set(files.names(landing, "*.csv")) - handled), files_per_batch):
+            begun = store.raw.snapshot().progress | store.logs.snapshot().progress
+            ingest(store, [_delivery(files, f"{landing}/{name}", begun) for name in names])
+            handled.update(names)
 
-    return runner.start(receipts, write, f"{store.root}/checkpoints/{sha256(landing.encode()).hexdigest()}", every)
+    return runner.start(arrivals, write, f"{store.root}/checkpoints/{sha256(landing.encode()).hexdigest()}", every)
 
 
 def ingest(store: Store, deliveries: Sequence[Delivery]) -> list[RunReport]:
@@ -81,6 +88,5 @@ def _load_and_merge(store: Store, intake: Intake, runs: Sequence[RunReport]) ->
     for run in runs:
         run.raw_rows = intake.verdicts[run.delivery].row_count
 
-    new_keys = count_new_keys(intake, intake.accepted, [store.final])
-    final_rows = merge_newer(store, typed(intake.rows(intake.accepted).read()))
-    report_success(runs, new_keys, store.raw.count(), final_rows)
+    new_keys = count_new_keys(intake, intake.accepted, store.final.read())
+    report_success(runs, new_keys, merge_newer(store, typed(intake.rows(intake.accepted).read())))

@@ -5,7 +5,7 @@ watermark. The result does not depend on the order of rows or on how they are cu
 
 Without a watermark, state is never dropped. Spark's state store therefore holds only what stays
 small, the weekly counts and the failed runs. Where the state would grow with the calls, the output
-table itself is the state, and a batch reads just the days of it that matter.
+table itself is the state, and a batch reads at most the days of it that matter.
 
 Each job keeps its tables and its checkpoint together in one `folder`. Starting it again with the
 same folder resumes it.
@@ -21,7 +21,6 @@ from strata.functions.numbers import bad_columns, cast_numbers, typed
 from strata.functions.times import week_start
 from strata.operators.dedup import ranked, unranked
 from strata.operators.multiset import stacked, unseen
-from strata.plans.layers import apply_changes
 from strata.reports.runs import failure_alerts
 from strata.schemas import BAD_ROWS, CALL, COPY_TIME, KEY, LONG, TEXT, TIME, TYPED, extended, schema_of
 from strata.session import checkpoint, in_parallel
@@ -30,25 +29,41 @@ from strata.streaming import runner
 
 
 class NewestCalls:
-    """The newest typed row of every key, and how many rows the key has had."""
+    """The newest typed row of every key, and how many rows the key has had.
+
+    A batch appends its own winners and counts, and `read` folds them. The table is rewritten only when it has
+    doubled, so the work for a batch is on average in proportion to the batch.
+    """
+
+    # Each append makes reading dearer by a folder, which counts as this many rows.
+    ROWS_PER_FOLDER = 10_000
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, "calls", extended(TYPED, rows_seen=LONG))
+        self.table = Table(spark, folder, "calls", extended(TYPED, rows_seen=LONG), time=None)
         self.checkpoint = f"{folder}/checkpoint"
 
     def start(self, raw_rows: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.start(typed(raw_rows).withColumn("rows_seen", F.lit(1)), self._write, self.checkpoint, every)
 
-    def _write(self, batch: DataFrame, step: Step) -> None:
-        def combine(stored: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(batch)
-                .groupBy(*KEY)
-                .agg(F.min(ranked()).alias("newest"), F.sum("rows_seen").alias("rows_seen"))
-                .select(*unranked("newest", CALL), "rows_seen")
-            )
+    def read(self) -> DataFrame:
+        snapshot = self.table.snapshot()
+        return self._folded(self.table.read(snapshot)) if len(snapshot.folders) > 1 else self.table.read(snapshot)
+
+    @staticmethod
+    def _folded(rows: DataFrame) -> DataFrame:
+        keys = rows.groupBy(*KEY).agg(F.min(ranked()).alias("newest"), F.sum("rows_seen").alias("rows_seen"))
+        return keys.select(*unranked("newest", CALL), "rows_seen")
 
-        apply_changes(self.table, batch, combine, step)
+    def _write(self, batch: DataFrame, step: Step) -> None:
+        if (base := self.table.snapshot()).contains(step):
+            return
+        added = self.table.write(self._folded(batch))
+        if (room := base.notes.get("room", 0) - added.row_count - self.ROWS_PER_FOLDER) > 0:
+            self.table.append(added, [step], base, notes={"room": room})
+        else:
+            both = self.table.read(base).union(added.read())
+            whole = self.table.write(self._folded(both)) if base.has_data else added
+            self.table.replace(whole, base, steps=[step], notes={"room": whole.row_count})
 
 
 class CastRouter:

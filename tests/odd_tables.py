@@ -164,6 +164,31 @@ def _logs(rng):
     return rows + rows[:8]
 
 
+def _archive(rng, raw, logs):
+    """The delivered files and some true loads under the paths in `logs`, a few without a log row and two under one."""
+    loads = [[row for row in raw if row["fecha_copia"] == time] for time in TIMES[2:-1]]
+    keyed = [[row for row in load if all(row[name] not in (None, *NULL_MARKERS) for name in KEY)] for load in loads]
+    files = [(",".join(DELIVERED), [_record(rng, [row[name] for name in DELIVERED]) for row in load]) for load in keyed]
+    loaded = sorted((run["fecha_proceso"], run["ingestion_id"], run["ruta_gcs"]) for run in logs if run["filas_raw"])
+    uris = [next((uri for end, _, uri in loaded if end >= time.replace(microsecond=0)), "") for time in TIMES[2:-1]]
+    files += _files(rng)
+    uris += [f"archive/{number}.csv" for number in rng.choices(range(32), k=len(files))]
+    texts = [(number, text) for number, (_, records) in enumerate(files) for text in records]
+    return {
+        "archive_files": [
+            {"file_id": number, "archive_uri": uri, "archived_at": rng.choice(TIMES[2:-1]), "header_line": header}
+            for number, (uri, (header, _)) in enumerate(zip(uris, files))
+        ],
+        "archive_records": [
+            {"record_id": at, "file_id": file, "record_text": text} for at, (file, text) in enumerate(texts)
+        ],
+        "withdrawn_samples": [
+            {"request_id": number, "muestra": name, "requested_at": rng.choice(TIMES)}
+            for number, name in enumerate([" Bc", "bc", "CAFE\u0301", "never sent", " ", None])
+        ],
+    }
+
+
 def odd_rows(faulty=False, seed=1):
     """The rows of every table. If `faulty`, RAW and the batch hold bad numbers and the history is broken."""
     rng = random.Random(seed)
@@ -171,7 +196,7 @@ def odd_rows(faulty=False, seed=1):
     raw.append(raw[0] | {"id": "long", "info": "NOTE=" + 'long, "text"\n' * 8_000})
     headers, records = _deliveries(rng)
     clean = _history(rng, 250) + ([] if faulty else rng.choices(raw, k=250))
-    return {
+    tables = {
         "variant_raw": raw,
         "variant_int": [_merged(rng, row) for row in clean],
         "stalled_raw": _history(rng, 300, bad_share=0.2) + rng.choices(raw, k=100),
@@ -181,6 +206,7 @@ def odd_rows(faulty=False, seed=1):
         "backfill_records": _backfill(rng, rng.choices(raw, k=150) + raw[-1:], ["too,short"] * faulty),
         "run_logs": _logs(rng),
     }
+    return tables | _archive(rng, raw, tables["run_logs"])
 
 
 def write_export(folder: Path, tables) -> str:

@@ -7,8 +7,8 @@ import pytest
 
 from strata.cli import main
 from strata.queries.catalog import all_queries
-from strata.schemas import CALL
-from tests.support import call, write_csv
+from strata.schemas import CALL, FINAL
+from tests.support import call, frame, merged_call, monday, write_csv
 
 
 @pytest.fixture
@@ -42,6 +42,26 @@ def test_a_store_is_set_up_stalled_repaired_and_checked(strata, tmp_path):
     assert [run["ingestion_id"] for run in strata("runs", store)[1]] == ["first"]
 
 
+def test_the_check_lists_a_repeated_key_and_notices_an_edit(spark, strata, store, tmp_path):
+    strata("run", store.root, write_csv(tmp_path / "weekly.csv", [call("a")]), "--id", "first", "--at", monday(0))
+    store.final.append(frame(spark, [merged_call("a")], FINAL))
+    status, lines = strata("check", store.root)
+    repeated = [(line["id"], line["cant"], line["ingestion_ids"]) for line in lines if "cant" in line]
+    assert (status, repeated) == (1, [("a", 2, "first,old")])
+
+    for genotype, expected in [("0/1", 0), ("1/1", 1)]:
+        store.final.replace(frame(spark, [merged_call("a", valor=genotype)], FINAL))
+        assert strata("check", store.root)[0] == expected
+
+
+def test_a_source_is_picked_up_once_a_week(strata, store, tmp_path):
+    source = write_csv(tmp_path / "source.csv", [call("a")])
+    status, (report,) = strata("pickup", store.root, source)
+    assert (status, report["final_rows"]) == (0, 1)
+    assert strata("pickup", store.root, source) == (0, [])
+    assert [line["verdict"] for line in strata("audit", store.root)[1]] == ["match"]
+
+
 def test_a_query_is_written_out(spark, strata, tmp_path, data_root):
     assert strata("query", "latest_runs", f"{data_root}/sf0.001", "--output", tmp_path / "out") == (0, [])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10

@@ -2,22 +2,22 @@
 
 import codecs
 import random
+import re
 
 import pytest
 
 from strata.schemas import FILE_RECORDS
 from strata.session import local_table
-from strata.sources import lines
-from strata.sources.csv_files import MAX_HEADER_BYTES, read_header, read_records, write_records
+from strata.sources import csv_files, lines
+from strata.sources.csv_files import read_files, write_records
 from tests.support import content_of, session_with, values
 
 
-def in_blocks(spark, block_bytes, batch_rows=3):
+def in_blocks(spark, block_bytes):
     settings = {
         "spark.sql.files.maxPartitionBytes": block_bytes,
         "spark.sql.files.openCostInBytes": 0,
         "spark.sql.files.minPartitionNum": 1,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
     }
     return session_with(spark, settings)
 
@@ -25,7 +25,8 @@ def in_blocks(spark, block_bytes, batch_rows=3):
 def read_back(spark, *paths):
     """The records of each file, in order."""
     paths = list(map(str, paths))
-    found = values(lines.with_file_numbers(read_records(spark, paths), paths), "file_no", "record_id", "record_text")
+    numbered = lines.with_file_numbers(read_files(spark, paths).records, paths)
+    found = values(numbered, "file_no", "record_id", "record_text")
     return [[text for file_no, _, text in found if file_no == number] for number in range(len(paths))]
 
 
@@ -42,37 +43,36 @@ def write_lines(path, texts, ending="\n"):
     return path
 
 
-@pytest.mark.parametrize(("block_bytes", "batch_rows"), [(41, 1), (200, 3), (10**6, 7), (10**6, 10_000)])
-def test_records_do_not_depend_on_where_blocks_and_batches_end(spark, tmp_path, block_bytes, batch_rows):
-    rng = random.Random(block_bytes + batch_rows)
+@pytest.mark.parametrize(("block_bytes", "broadcast"), [(41, 10**6), (200, 0), (10**6, 10**6)])
+def test_records_do_not_depend_on_blocks_or_broadcasts(spark, tmp_path, monkeypatch, block_bytes, broadcast):
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_NUMBERS", broadcast)
+    rng = random.Random(block_bytes)
     longer_than_a_block = 'x,"' + "no quote here\n" * 40 + '",y'
     files = [random_records(rng, 80), [], [longer_than_a_block, *random_records(rng, 40)], ["", "last"]]
     paths = [write_lines(tmp_path / f"{at}.csv", ['"two\nlines",b', *texts]) for at, texts in enumerate(files)]
-    assert read_back(in_blocks(spark, block_bytes, batch_rows), *paths) == files
+    assert read_back(in_blocks(spark, block_bytes), *paths) == files
 
 
 @pytest.mark.parametrize("block_bytes", [9, 10**6])
 def test_a_stray_or_unclosed_quote_harms_no_other_record(spark, tmp_path, block_bytes):
-    texts = ['5" tube,a', "b,c", '"d\ne",f', 'g",h', "i,j", '"never closed,k', "l,m", "n,o"]
+    texts = ['5" tube,a', "b,c", '"d\ne",f', 'g",h', "i,j", '"never closed,k', "l,m", 'n,"o\np"', '"q', "r"]
     assert read_back(in_blocks(spark, block_bytes), write_lines(tmp_path / "f.csv", ["h", *texts])) == [texts]
 
 
-def test_an_unclosed_quote_does_not_gather_a_record_without_bound(spark, tmp_path):
-    texts = ['"never closed,a', *(f"{number},b" for number in range(200)), '"c\nd",e']
-    found = read_records(in_blocks(spark, 100), [str(write_lines(tmp_path / "f.csv", ["h", *texts]))], 300)
-    assert [text for _, text in values(found, "record_id", "record_text")] == texts
+def test_a_field_may_span_any_number_of_blocks(spark, tmp_path):
+    texts = ['a,"' + "".join(f"{number},b\n" for number in range(100_000)) + '",c', "d,e"]
+    assert read_back(in_blocks(spark, 20_000), write_lines(tmp_path / "f.csv", ["h", *texts])) == [texts]
 
 
-def test_crlf_is_a_line_end_only_if_the_header_has_it(spark, tmp_path):
-    windows = write_lines(tmp_path / "windows.csv", ["a,b", "1,2", '"3\r\n4",5'], ending="\r\n")
-    unix = write_lines(tmp_path / "unix.csv", ["a,b", "1,2\r"])
-    assert read_back(in_blocks(spark, 8), windows, unix) == [["1,2", '"3\r\n4",5'], ["1,2\r"]]
-    assert read_header(spark, str(windows)) == "a,b"
+def test_one_line_records_go_from_the_file_to_the_result_without_python_or_shuffle(spark, tmp_path, capsys):
+    read_files(spark, [str(write_lines(tmp_path / "f.csv", ["h", "a", '"b\nc"']))]).records.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and not re.search("Python|Arrow|Exchange hash", plan)
 
 
 def test_records_are_numbered_by_their_first_line(spark, tmp_path):
     path = write_lines(tmp_path / "f.csv", ["header", "a", '"b\n\nc"', "d"])
-    assert values(read_records(in_blocks(spark, 5), [str(path)]), "record_id") == [(2,), (3,), (6,)]
+    assert values(read_files(in_blocks(spark, 5), [str(path)]).records, "record_id") == [(2,), (3,), (6,)]
 
 
 def test_paths_are_taken_literally_and_may_repeat(spark, tmp_path):
@@ -81,20 +81,14 @@ def test_paths_are_taken_literally_and_may_repeat(spark, tmp_path):
     assert read_back(spark, odd, plain, odd) == [["odd"], ["plain"], ["odd"]]
 
 
-def test_headers(spark, tmp_path):
-    def header_of(content):
-        (tmp_path / "f.csv").write_bytes(content.encode())
-        return read_header(spark, str(tmp_path / "f.csv"))
+def test_headers_follow_the_quote_rule_of_records_at_any_size(spark, tmp_path):
+    headers = ["", "a,b", ",".join(['"é\né"'] * 2_000), "a" * 2**21, 'a,tube 5"', '"never closed']
+    paths = [str(write_lines(tmp_path / f"{at}.csv", [text, "x" * 2**21])) for at, text in enumerate(headers)]
+    found = lines.with_file_numbers(read_files(in_blocks(spark, 2**20), paths).headers, paths)
+    assert values(found, "file_no", "header_line") == list(enumerate(headers))
 
-    long = ",".join(['"é\né"'] * 2_000)
-    assert [header_of(text) for text in ["", "\n", "a,b", f"{long}\nrest\n"]] == [None, "", "a,b", long]
-    with pytest.raises(OSError, match="No header"):
-        header_of("a" * (MAX_HEADER_BYTES + 1))
 
-
-@pytest.mark.parametrize("direct_bytes", [0, lines.MAX_DIRECT_COPY_BYTES])
-def test_files_are_written_in_record_order(spark, tmp_path, monkeypatch, direct_bytes):
-    monkeypatch.setattr(lines, "MAX_DIRECT_COPY_BYTES", direct_bytes)
+def test_files_are_written_in_record_order(spark, tmp_path):
     spark, rng = session_with(spark, {"spark.sql.adaptive.enabled": "false"}), random.Random(1)
     texts = random_records(rng, 100)
     rows = [(7 * at - 50, 1, text or None) for at, text in enumerate(texts)] + [(1, 3, "no header"), (2, 9, "no file")]
@@ -103,13 +97,12 @@ def test_files_are_written_in_record_order(spark, tmp_path, monkeypatch, direct_
 
     assert content_of(tmp_path / "a/1.csv").decode() == "".join(f"{text}\n" for text in ["h", *texts])
     assert (content_of(tmp_path / "2.csv"), content_of(tmp_path / "3.csv")) == (b"alone\n", b"")
-    assert (tmp_path / "a/1.csv").is_dir() == (direct_bytes == 0)
+    assert (tmp_path / "a/1.csv").is_dir() and (tmp_path / "2.csv").is_dir()
     assert read_back(spark, tmp_path / "a/1.csv") == [texts]
 
 
-@pytest.mark.parametrize("direct_bytes", [0, lines.MAX_DIRECT_COPY_BYTES])
-def test_copies_keep_every_byte(spark, tmp_path, monkeypatch, direct_bytes):
-    monkeypatch.setattr(lines, "MAX_DIRECT_COPY_BYTES", direct_bytes)
+@pytest.mark.parametrize("block_bytes", [32, 10**6])
+def test_copies_keep_every_byte_in_one_layout(spark, tmp_path, block_bytes):
     contents = {
         "marked.csv": codecs.BOM_UTF8 + b"a,b\r\n" * 20 + b"no line end",
         "latin.csv": "año\n\n".encode("latin-1") * 20,
@@ -118,6 +111,8 @@ def test_copies_keep_every_byte(spark, tmp_path, monkeypatch, direct_bytes):
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    lines.copy_files(in_blocks(spark, 32), str(tmp_path / "copies"), {name: str(tmp_path / name) for name in contents})
+    sources = {name: str(tmp_path / name) for name in contents}
+    lines.copy_files(in_blocks(spark, block_bytes), str(tmp_path / "copies"), sources)
+    assert all((tmp_path / "copies" / name / "00000000.part").exists() for name in contents)
     assert {name: content_of(tmp_path / "copies" / name) for name in contents} == contents
     assert not list((tmp_path / "copies").glob("_staging*"))

@@ -28,7 +28,7 @@ def test_the_short_way_gives_the_tables_of_a_full_merge_and_rebuild(spark, tmp_p
         change(full)
         for run in runs:
             layers.merge_history(full, run)
-        assert layers.merge_and_rebuild(short, *runs) == layers.rebuild_final(full)
+        assert layers.merge_and_rebuild(short, *runs).final_rows == layers.rebuild_final(full)
         for layer in ("int", "final"):
             assert as_multiset(records(short.layers[layer])) == as_multiset(records(full.layers[layer])), names
 
@@ -46,7 +46,7 @@ def test_merged_history_is_not_read_again(spark, store, monkeypatch):
 
 def test_a_strict_merge_still_refuses_what_a_lenient_one_let_through(spark, store):
     store.raw.append(frame(spark, [call("a", pos="x")]))
-    assert layers.merge_and_rebuild(store, RUN, lenient=True) == 1
+    assert layers.merge_and_rebuild(store, RUN, lenient=True).final_rows == 1
     with pytest.raises(BadNumberError):
         layers.merge_and_rebuild(store, RUN)
 

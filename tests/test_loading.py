@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from strata import Delivery, RefusedFileError, Store, load_history, run_backlog
-from strata.plans.loading import ResumedLoad, load_files, load_good_records, replay_archive, resume_history
+from strata import Delivery, RefusedFileError, load_history
+from strata.plans.loading import ResumedLoad, load_files, load_good_records, resume_history
 from strata.schemas import CALL
-from strata.sources.deliveries import as_tables, read_headers
+from strata.sources.deliveries import as_tables
 from tests.support import as_multiset, call, frame, monday, records, values, write_csv
 
 
@@ -64,23 +64,8 @@ def test_files_in_another_encoding_are_refused(store, tmp_path):
 def test_rejected_records_keep_their_text_and_line(spark, store, tmp_path):
     path = write_csv(tmp_path / "mixed.csv", [call("a")])
     add_line(path, 'chr1,"1,5",b,,,,,,,s1,,,benign')
-    headers, _ = read_headers(spark, [Delivery.of(path, "run-1", monday(1))])
-    load_good_records(store, *as_tables(spark, headers))
+    load_good_records(store, *as_tables(spark, [Delivery.of(path, "run-1", monday(1))]))
     assert records(store.raw) == [call("a", 1)]
     assert values(store.rejected_records, "ingestion_id", "record_id", "record_text", "outcome") == [
         ("run-1", 3, 'chr1,"1,5",b,,,,,,,s1,,,benign', "BAD_POS")
     ]
-
-
-def test_raw_can_be_recovered_from_the_archive(spark, store, tmp_path):
-    files = [[call("a"), call("b")], [call("NA")], [call("a", qual="9")]]
-    paths = [write_csv(tmp_path / f"{week}.csv", rows) for week, rows in enumerate(files)]
-    reports = run_backlog(store, [Delivery.of(path, fetched_at=monday(week)) for week, path in enumerate(paths)])
-
-    recovered = Store(spark, str(tmp_path / "recovered")).create()
-    assert [replay_archive(recovered, store.logs.read()) for _ in range(2)] == [3, 0]
-    assert as_multiset(records(recovered.raw)) == as_multiset(records(store.raw))
-
-    Path(store.archive, reports[0].delivery.archive_path).write_bytes(b"")
-    with pytest.raises(RefusedFileError, match="2 rows"):
-        replay_archive(Store(spark, str(tmp_path / "other")).create(), store.logs.read())

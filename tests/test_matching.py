@@ -56,8 +56,10 @@ def test_the_miss_rate_is_a_parameter(spark):
 
 def test_aliases_are_followed_along_a_long_chain(spark, tmp_path):
     chain = [call(f"v{link:04d}", pos=str(link + end)) for link in range(2_000) for end in (0, 1)]
-    groups = matching.variant_alias_groups(spark, write_export(tmp_path, {"variant_raw": [*chain, call("w", pos="-1")]}))
-    assert values(groups, *groups.columns) == [*((f"v{link:04d}", "v0000", 2_000) for link in range(2_000)), ("w", "w", 1)]
+    export = write_export(tmp_path, {"variant_raw": [*chain, call("w", pos="-1")]})
+    groups = matching.variant_alias_groups(spark, export)
+    expected = [*((f"v{link:04d}", "v0000", 2_000) for link in range(2_000)), ("w", "w", 1)]
+    assert values(groups, *groups.columns) == expected
 
 
 def test_damaged_keys_are_linked_back_to_their_originals(spark, data_root):
@@ -71,6 +73,9 @@ def test_damaged_keys_are_linked_back_to_their_originals(spark, data_root):
         lambda row: {"muestra": row["muestra"].swapcase()},
         lambda row: {"resultado": row["resultado"] + "  "},
         other_cut,
+        lambda row: {"resultado": row["resultado"][:-2] + row["resultado"][:-3:-1]},
+        lambda row: {"resultado": row["resultado"][1:]},
+        lambda row: {"muestra": "q" + row["muestra"][1:]},
     ]
     raw = run_sql("FROM variant_raw", f"{data_root}/sf0.01").to_pylist()
     sound = {key_of(row): row for row in raw if all(row[name] and len(row[name].strip()) > 3 for name in KEY)}
@@ -84,6 +89,20 @@ def test_damaged_keys_are_linked_back_to_their_originals(spark, data_root):
     assert len(right) >= 0.97 * len(found)
 
 
+def test_slips_of_one_letter_are_linked_and_numbered_neighbours_are_not(spark):
+    sound = [call(f"v{number}", muestra="SAMPLE-001") for number in range(5)]
+    slips = [call("v0", muestra=name) for name in ("SAMPEL-001", "SAMPL-001", "SAMPKE-001", "SAMPPLE-001")]
+    slips += [call("v1", muestra="SAMPLE-001", resultado="bening")]
+    elsewhere = call("v0", muestra="SIMPLE-001", pos="7")
+    others = [call("v0", muestra="SAMPLE-002"), call("v0", muestra="SAMPLE-0011"), elsewhere]
+    links = link_broken_keys(frame(spark, [*sound, *slips, *others, call("v2", muestra="new", resultado=None)]))
+    expected = [(*key_of(row), row["id"], "SAMPLE-001", "benign", True) for row in slips]
+    assert values(links, *KEY, *(f"matched_{name}" for name in KEY), "key_exists") == [
+        *sorted(expected),
+        ("v2", "new", None, "v2", "new", "benign", False),
+    ]
+
+
 def test_a_key_is_not_guessed_from_split_or_absent_evidence(spark):
     rivals = [call(name, muestra=name) for name in "abc"]
     unsure = [call(None, muestra="d"), call(None, pos="999"), call(None, resultado=None)]

@@ -56,7 +56,9 @@ def test_one_shuffle_is_enough_without_hot_keys(large, export, plan_of, name):
     assert plan_of(QUERIES[name](large, export)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize(("name", "scans"), [("key_version_history", 1), ("removed_duplicates", 1), ("tie_conflicts", 3)])
+@pytest.mark.parametrize(
+    ("name", "scans"), [("key_version_history", 1), ("removed_duplicates", 1), ("tie_conflicts", 3)]
+)
 def test_hot_keys_leave_before_the_window_and_are_reduced_once(spark, export, plan_of, name, scans):
     plan = plan_of(QUERIES[name](session_with(spark, {HOT_ROWS_SETTING: 20}), export))
     assert re.search(r"Window.*Exchange hashpartitioning.*BroadcastHashJoin [^\n]*LeftAnti", plan, re.DOTALL)

@@ -8,8 +8,8 @@ from tests.query_cases import SETTINGS_BY_EXPORT
 from tests.support import as_multiset
 
 STATEMENTS = {name: sql_of(query) for name, query in all_queries().items() if sql_of(query)}
-# Columns that hold a scratch path or free text, which SQL cannot state.
-UNSTATED = {"backlog_runs": ["ruta_gcs", "error"]}
+# Columns that hold a scratch path, free text or the outcome of a race, which SQL cannot state.
+UNSTATED = {"backlog_runs": ["ruta_gcs", "error"], "overlapping_runs": ["status", "unmerged_keys"]}
 
 
 @pytest.mark.parametrize("export", SETTINGS_BY_EXPORT)

@@ -117,7 +117,8 @@ def test_every_move_is_counted_and_a_tie_is_none(spark):
 def test_every_complete_key_of_a_batch_has_one_preview_row(spark):
     stored = [merged_call("same", 1), merged_call("again"), merged_call("edited", qual=1.0), merged_call("other")]
     stored += [merged_call("later", 2, alt="T"), merged_call("later")]
-    batch = frame(spark, [call(name) for name in ("same", "again", "edited", "later", "new", "new", "NA")], schemas.BATCH)
+    names = ("same", "again", "edited", "later", "new", "new", "NA")
+    batch = frame(spark, [call(name) for name in names], schemas.BATCH)
     preview = batch_against_final(batch, monday(1), frame(spark, stored, schemas.INT))
     assert values(preview, "id", "change_type", "changed_columns") == [
         ("again", "resent", None),

@@ -1,18 +1,22 @@
 """Streams give their SQL's result whatever the order, the batches and the crashes."""
 
 import random
+import shutil
 from collections import Counter
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from strata import Delivery, schemas
 from strata.queries import inputs, streams
 from strata.queries.loading import RAW_LOAD_SQL
 from strata.streaming.files import announce, watch
 from strata.streaming.rows import CastRouter, ErrorAlerts, NewestCalls, WeeklyQuality
 from strata.streaming.runner import parquet_stream
 from tests.odd_tables import odd_rows, run_sql, write_export
-from tests.support import as_multiset, frame, records, values
+from tests.support import as_multiset, call, frame, records, values, write_csv
 
 ODD = odd_rows()
 
@@ -57,21 +61,24 @@ def test_row_streams_resume_after_a_crash(spark, tmp_path, monkeypatch, export,
     crash_after_publishing(monkeypatch, getattr(job, crash_at), lambda: start_with(rows[1::3]))
     start_with(rows[2::3]).awaitTermination()
 
-    result = job.routed_rows() if job_type is CastRouter else job.table
+    result = {CastRouter: CastRouter.routed_rows, NewestCalls: NewestCalls.read}.get(job_type, lambda _: job.table)(job)
     assert as_multiset(records(result)) == as_multiset(run_sql(sql, export).to_pylist())
 
 
 def test_files_are_ingested_exactly_once_across_crashes(spark, store, tmp_path, monkeypatch, export):
-    landing = str(tmp_path / "landing")
-    files = inputs.waiting_files(spark, export, landing)
+    def send(file):
+        announce(spark, replace(file, path=(landed := f"{landing}/{Path(file.path).name}")))
+        shutil.copytree(file.path, landed)
+
+    landing, files = str(tmp_path / "landing"), inputs.waiting_files(spark, export, str(tmp_path / "sender"))
     random.Random(1).shuffle(files)
 
     for file in files[:8]:
-        announce(spark, landing, file)
+        send(file)
     for table in (store.raw, store.intermediate, store.logs):
         crash_after_publishing(monkeypatch, table, lambda: watch(store, landing))
     for file in files[8:]:
-        announce(spark, landing, file)
+        send(file)
     watch(store, landing, files_per_batch=4).awaitTermination()
 
     for table, sql in [(store.raw, RAW_LOAD_SQL), (store.final, streams.STREAM_FILE_INGEST_SQL)]:
@@ -79,3 +86,31 @@ def test_files_are_ingested_exactly_once_across_crashes(spark, store, tmp_path,
     assert values(store.logs, "ingestion_id") == sorted((file.ingestion_id,) for file in files)
     assert Counter(values(store.logs, "status")) == {("SUCCESS",): 6, ("ERROR",): 9}
     assert sum(rows for (rows,) in values(store.logs, "filas_raw")) == store.raw.count()
+
+
+def test_files_without_a_receipt_are_ingested_once(spark, store, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    path = write_csv(landing / "bare.csv", [call("a"), call("b")])
+    write_csv(landing / "unfinished.tmp", [call("c")])
+    crash_after_publishing(monkeypatch, store.raw, lambda: watch(store, str(landing)))
+    announce(spark, Delivery.of(path, "too late"))
+    watch(store, str(landing)).awaitTermination()
+    (landing / "empty.csv").touch()
+    watch(store, str(landing)).awaitTermination()
+    assert values(store.raw, "id") == values(store.final, "id") == [("a",), ("b",)]
+    assert values(store.logs, "status", "filas_raw", "archivo") == [("ERROR", 0, ""), ("SUCCESS", 2, path)]
+
+
+def test_a_small_batch_does_not_rewrite_the_table(spark, tmp_path, monkeypatch):
+    def folders_after(rows):
+        frame(spark, rows).write.parquet(incoming, mode="append")
+        job.start(parquet_stream(spark, incoming, schemas.RAW)).awaitTermination()
+        return job.table.snapshot().folders
+
+    monkeypatch.setattr(NewestCalls, "ROWS_PER_FOLDER", 5)
+    incoming, job = str(tmp_path / "incoming"), NewestCalls(spark, str(tmp_path / "job"))
+    many = [call(str(number), number % 9) for number in range(50)]
+    (first,) = folders_after(many)
+    assert folders_after([call("7", 20, qual="1"), call("8", -1, qual="1")])[0] == first
+    assert values(job.read().where("rows_seen > 1"), "id", "qual") == [("7", 1.0), ("8", 30.0)]
+    assert len(folders_after(many)) == 1 and job.table.count() == 50

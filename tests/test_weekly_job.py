@@ -7,8 +7,11 @@ from threading import Event
 import pytest
 
 from strata import Delivery, Store, load_history, run_backlog, run_weekly, schemas
+from strata.functions.csv import CRLF_SETTING
 from strata.functions.times import utc_now
+from strata.operators.validation import bind_records, file_verdicts
 from strata.schemas import CALL, DELIVERED
+from strata.session import local_table
 from tests.support import (
     as_multiset,
     call,
@@ -18,6 +21,7 @@ from tests.support import (
     monday,
     newest_by_brute_force,
     records,
+    session_with,
     values,
     write_csv,
 )
@@ -61,7 +65,9 @@ def test_a_run_names_and_dates_itself_and_binds_columns_by_name(store, tmp_path)
     assert timedelta(0) <= utc_now() - row["fecha_copia"] < timedelta(minutes=10)
     lineage = {"ingestion_id": str(uuid.UUID(report.ingestion_id)), "source_file": path}
     assert row == merged_call("a", qual=None, fecha_copia=report.delivery.fetched_at, **lineage)
-    assert report.duration_seconds > 0
+    ((logged_at,),) = values(store.logs, "fecha_proceso")
+    ended_at = row["fecha_copia"] + timedelta(seconds=report.duration_seconds)
+    assert report.duration_seconds > 0 and logged_at == ended_at.replace(microsecond=0)
     assert content_of(f"{store.archive}/{report.delivery.archive_path}") == content_of(path)
 
 
@@ -91,6 +97,55 @@ def test_refused_files_are_archived_and_logged_but_not_loaded(store, deliver, tm
     assert store.raw.count() == store.final.count() == 0
 
 
+def test_quotes_and_hidden_names_get_their_true_verdict(store, tmp_path):
+    header, record = ",".join(DELIVERED), ",".join(call("a")[name] for name in DELIVERED)
+    contents = {
+        "small.csv": f'{header},tube 5"\n{record}\n',
+        "large.csv": f'{header},tube 5"\n{record},{"x" * 2**21}\n',
+        "open.csv": f'{header},note\n{record},"never closed\n{record}\n',
+        "_hidden.csv": f"{header}\n{record}\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    reports = run_backlog(store, [Delivery.of(str(tmp_path / name), fetched_at=monday(0)) for name in contents])
+    assert [(report.archived, report.raw_rows, (report.error or "")[:15]) for report in reports] == [
+        *[(True, 1, "")] * 2,
+        (True, 0, "CSV mal formado"),
+        (False, 0, "Spark does not "),
+    ]
+
+
+@pytest.mark.parametrize(("crlf", "error"), [("false", "Columnas faltantes: resultado"), ("true", None)])
+def test_files_and_tables_of_records_agree_on_crlf(spark, tmp_path, crlf, error):
+    spark = session_with(spark, {CRLF_SETTING: crlf})
+    header, record = ",".join(DELIVERED) + "\r", ",".join(call("a")[name] for name in DELIVERED[:-1]) + ',"x\r\ny"\r'
+    (tmp_path / "windows.csv").write_bytes(f"{header}\n{record}\n".encode())
+    store = Store(spark, str(tmp_path / "store")).create()
+    assert run_weekly(store, str(tmp_path / "windows.csv")).error == error
+    assert values(store.final, "resultado") == ([] if error else [("x\r\ny",)])
+
+    headers = local_table(spark, [(1, "run", monday(0), "file", header)], schemas.FILE_HEADERS)
+    bound = bind_records(headers, local_table(spark, [(1, 1, record)], schemas.FILE_RECORDS))
+    assert values(file_verdicts(headers, bound), "error") == [(error,)]
+
+
+def test_a_run_counts_the_raw_that_it_merged_and_opens_no_older_part(spark, store, deliver, monkeypatch):
+    def append_meanwhile(*arguments, **options):
+        store.raw.append(frame(spark, [call("late")] * 5))
+        return replace_final(*arguments, **options)
+
+    def scan_only_new(folders, *arguments, **options):
+        assert earlier.isdisjoint(folders)
+        return scan_raw(folders, *arguments, **options)
+
+    run(store, deliver(1, [call("a"), call("a")]))
+    replace_final, scan_raw, earlier = store.final.replace, store.raw.scan, set(store.raw.snapshot().folders)
+    monkeypatch.setattr(store.final, "replace", append_meanwhile)
+    monkeypatch.setattr(store.raw, "scan", scan_only_new)
+    reports = run_backlog(store, [deliver(2, [call("b")]), deliver(3, [call("a")])])
+    assert [(report.final_rows, report.row_removed) for report in reports] == [(2, 1), (2, 2)]
+
+
 def test_a_bad_number_stalls_every_strict_run_after_it(store, deliver):
     run(store, deliver(1, [call("a")]))
     before = store.intermediate.snapshot(), store.final.snapshot()
