@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from strata import build_session
 from strata.llm import queries
 from strata.llm.decontamination import drop_contaminated
-from strata.llm.frames import materialize
 from strata.llm.jaccard_join import drop_near_duplicates
 from strata.llm.packing import pack_documents
 from strata.llm.pseudonyms import with_pseudonyms
 from strata.llm.toxicity import drop_toxic
+from strata.session import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

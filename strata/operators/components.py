@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.skew import MAX_BROADCAST_ROWS, lookup_join
-from strata.session import checkpoint_and_count
+from strata.session import checkpoint_and_count, materialize
 
 
 def _choose_parents(edges: DataFrame, step: int) -> DataFrame:
@@ -34,16 +34,17 @@ def _follow(rows: DataFrame, column: str, parents: DataFrame, nodes: int) -> Dat
     return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
-    return checkpoint_and_count(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _simple(edges: DataFrame) -> DataFrame:
+    # A checkpoint would keep the planner's size estimate, whose digits treble with every step.
+    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that an edge (`a`, `b`) links to another, its component's `smallest` node and `size`."""
-    (edges, remaining), steps = _simple(edges), []
-    while remaining or not steps:
+    edges, steps = _simple(edges), []
+    while not (steps and edges.isEmpty()):
         steps.append(checkpoint_and_count(_choose_parents(edges, len(steps))))
-        edges, remaining = _simple(_follow(_follow(edges, "a", *steps[-1]), "b", *steps[-1]))
+        edges = _simple(_follow(_follow(edges, "a", *steps[-1]), "b", *steps[-1]))
 
     roots, nodes = steps.pop()
     for parents, _ in reversed(steps):
