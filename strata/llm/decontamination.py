@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import arrays
-from strata.llm.frames import Batches, map_batches, materialize, text_or_empty, without_ids
+from strata.llm.frames import Batches, map_batches, text_or_empty, without_ids
+from strata.session import materialize
 
 # The benchmark is searched in blocks of this many passages, each in one pass over the documents.
 PASSAGES_PER_BLOCK = 50_000

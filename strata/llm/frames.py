@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 import strata
 from strata.operators.skew import broadcast_if_small
-from strata.session import scratch_folder
-from strata.sources.files import FileSystem, literal_path
+from strata.session import materialize, scratch_folder
+from strata.sources.files import FileSystem
 
 Batches = Iterator[pa.RecordBatch]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -48,21 +47,6 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to a table in the shared folder and read them from there.
-
-    The table survives the loss of executors, so the shuffle files behind it are released at once.
-    """
-    spark = rows.sparkSession
-    path, before = scratch_folder(spark, label), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
-
-
 def partitions_for(spark: SparkSession, total: int, each: int) -> int:
     """Enough partitions for none to hold more than `each` on average, and no fewer than the session uses."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // each))

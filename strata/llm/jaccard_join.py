@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import arrays
-from strata.llm.frames import Batches, map_batches, map_groups, materialize, one_row_per_id, texts_by_id, without_ids
+from strata.llm.frames import Batches, map_batches, map_groups, one_row_per_id, texts_by_id, without_ids
 from strata.llm.parity_sketch import BAND_BITS, Similarity
 from strata.llm.shared_keys import Postings, shared_postings, take
 from strata.operators.components import connected_components
 from strata.operators.skew import broadcast_if_small, lookup_join
+from strata.session import materialize
 
 # The weight of one side of a tile. A document weighs its shingles and a constant for the pairs it is part of.
 BLOCK_WEIGHT, _DOCUMENT_WEIGHT = 600_000, 150

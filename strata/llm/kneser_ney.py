@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm import arrays
-from strata.llm.frames import Batches, map_batches, materialize, text_or_empty
+from strata.llm.frames import Batches, map_batches, text_or_empty
+from strata.session import materialize
 
 MAX_ORDER = 5
 # A model of up to this many entries, 16 bytes each, is broadcast. A larger one is joined to the texts.

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.llm.expressions import lower_ascii
-from strata.llm.frames import materialize, texts_by_id
+from strata.llm.frames import texts_by_id
 from strata.llm.license_templates import TEMPLATES, Template
 from strata.operators.skew import broadcast_if_small
-from strata.session import local_table
+from strata.session import local_table, materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3

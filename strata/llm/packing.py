@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from strata.llm import arrays, tokens
 from strata.llm.cutting_stock import plan_patterns
-from strata.llm.frames import Batches, map_batches, materialize, texts_by_id
-from strata.session import local_table
+from strata.llm.frames import Batches, map_batches, texts_by_id
+from strata.session import local_table, materialize
 
 CAPACITY = 1024
 # The share of a sequence that a pattern may leave empty in order to keep its pieces whole.

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.llm import arrays
-from strata.llm.frames import Batches, map_batches, materialize, one_row_per_id, text_or_empty
+from strata.llm.frames import Batches, map_batches, one_row_per_id, text_or_empty
 from strata.llm.kneser_ney import LanguageModel, log_losses, train_language_model
 from strata.operators.skew import lookup_join
-from strata.session import local_table
+from strata.session import local_table, materialize
 
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WORDS = 50, 50, 3
 SYMBOLS = b"#*$%&|<>"

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import arrays
-from strata.llm.frames import Batches, map_batches, materialize, ship_package, text_or_empty, texts_by_id
+from strata.llm.frames import Batches, map_batches, ship_package, text_or_empty, texts_by_id
 from strata.llm.identity_terms import IDENTITY_TERMS, IdentitySwap
+from strata.session import materialize
 
 THRESHOLD = 0.3
 # What is collected for the fit has at most the product of these two numbers of entries.

@@ -6,7 +6,6 @@ import re
 from datetime import date, datetime, timedelta
 from itertools import product
 
-import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.pseudonyms import ROUNDS, feistel, pseudonymize, with_pseudonyms
