@@ -4,6 +4,7 @@ The damage is made up for the tests.
 """
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -75,7 +76,7 @@ def test_damaged_keys_are_linked_back_to_their_originals(spark, data_root):
         other_cut,
         lambda row: {"resultado": row["resultado"][:-2] + row["resultado"][:-3:-1]},
         lambda row: {"resultado": row["resultado"][1:]},
-        lambda row: {"muestra": "q" + row["muestra"][1:]},
+        lambda row: {"muestra": re.sub("[A-Z]", "q", row["muestra"], count=1)},
     ]
     raw = run_sql("FROM variant_raw", f"{data_root}/sf0.01").to_pylist()
     sound = {key_of(row): row for row in raw if all(row[name] and len(row[name].strip()) > 3 for name in KEY)}
