@@ -9,6 +9,7 @@ kept, from a table in the shared folder, so a lost executor repeats only part of
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata import build_session
 from strata.llm import queries
@@ -44,8 +45,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids as pieces of sequences of 1024. A null text gives the end id alone."""
-    return pack_documents(docs, queries.SEQUENCE_END_ID)
+    """The documents' token ids as checksummed pieces of sequences of 1024. A null text gives the end id alone."""
+    return pack_documents(docs, queries.SEQUENCE_END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
