@@ -34,7 +34,7 @@ MAX_BROADCAST_ENTRIES = 8_000_000
 # A key has the bytes, the last one lowest, then their number, a flag for contexts, and the language.
 _LENGTH_SHIFT, _CONTEXT, _LANGUAGE_SHIFT, _MAX_LANGUAGES = 40, 1 << 43, 44, 1 << 16
 _START, _END = 0xFF, 0xFE
-_ENTRIES_PER_ARRAY, _KEYS_PER_FLUSH = 1 << 13, 1 << 21
+_ENTRIES_PER_ARRAY, _KEYS_PER_FLUSH, _CACHE_BITS = 1 << 13, 1 << 21, 21
 # The primes of xxHash64, and the seed that Spark gives it.
 _PRIMES = np.array(
     [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
@@ -178,26 +178,40 @@ def _needed_hashes(keys: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, n
         yield _hash(ending), _hash(language | _CONTEXT | length << _LENGTH_SHIFT | keys >> 8 & _mask(length))
 
 
-def _score(alphabet: Alphabet, hashes: np.ndarray, values: np.ndarray, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    def look_up(wanted: np.ndarray, otherwise: float) -> np.ndarray:
+class _Scorer:
+    """Scores texts by binary search in sorted arrays. A direct-mapped cache spares common n-grams the search."""
+
+    def __init__(self, alphabet: Alphabet, hashes: np.ndarray, values: np.ndarray):
+        self._alphabet, self._hashes, self._values = alphabet, hashes, values
+        self._cached_keys, self._cached_losses = np.zeros(1 << _CACHE_BITS, np.int64), np.zeros(1 << _CACHE_BITS)
+
+    def _look_up(self, wanted: np.ndarray, otherwise: float) -> np.ndarray:
         number, distinct = pd.factorize(wanted)
-        places = np.searchsorted(hashes, distinct)
-        known = np.flatnonzero(places < len(hashes))
-        known, found = known[hashes[places[known]] == distinct[known]], np.full(len(distinct), otherwise)
-        found[known] = values[places[known]]
+        places = np.searchsorted(self._hashes, distinct)
+        known = np.flatnonzero(places < len(self._hashes))
+        known, found = known[self._hashes[places[known]] == distinct[known]], np.full(len(distinct), otherwise)
+        found[known] = self._values[places[known]]
         return found[number]
 
-    keys, sizes = alphabet.keys(chunk)
-    gram, grams = pd.factorize(keys, size_hint=len(keys) // 16)
-    probability = 1 / 256
-    for endings, contexts in _needed_hashes(grams, alphabet.order):
-        probability = look_up(endings, 0.0) + look_up(contexts, 1.0) * probability
-    log_loss = np.add.reduceat(-np.log(probability).take(gram), arrays.offsets_of(sizes)[:-1])
-    return chunk.drop_columns("text").append_column("log_loss", pa.array(log_loss))
+    def _losses(self, keys: np.ndarray) -> np.ndarray:
+        number, distinct = pd.factorize(keys)
+        probability = 1 / 256
+        for endings, contexts in _needed_hashes(distinct, self._alphabet.order):
+            probability = self._look_up(endings, 0.0) + self._look_up(contexts, 1.0) * probability
+        return -np.log(probability)[number]
+
+    def score(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        keys, sizes = self._alphabet.keys(chunk)
+        slots = (keys.view(np.uint64) * arrays.GOLDEN >> 64 - _CACHE_BITS).view(np.int64)
+        losses, new = self._cached_losses.take(slots), np.flatnonzero(self._cached_keys.take(slots) != keys)
+        losses[new] = self._losses(keys[new])
+        self._cached_keys[slots[new]], self._cached_losses[slots[new]] = keys[new], losses[new]
+        totals = np.add.reduceat(losses, arrays.offsets_of(sizes)[:-1])
+        return chunk.drop_columns("text").append_column("log_loss", pa.array(totals))
 
 
 def _score_with_all(alphabet: Alphabet, model: Broadcast, batches: Batches) -> Batches:
-    return (_score(alphabet, *model.value, chunk) for chunk in arrays.chunks(batches))
+    return map(_Scorer(alphabet, *model.value).score, arrays.chunks(batches))
 
 
 def _fold_blocks(batches: Batches) -> Batches:
@@ -221,7 +235,7 @@ def _score_with_excerpts(alphabet: Alphabet, batches: Batches) -> Batches:
     for batch in batches:
         for row in range(batch.num_rows):
             hashes, values = (field.to_numpy() for field in batch["excerpt"][row].values.flatten())
-            yield _score(alphabet, hashes, values, _block_rows(batch, row))
+            yield _Scorer(alphabet, hashes, values).score(_block_rows(batch, row))
 
 
 def log_losses(docs: DataFrame, model: LanguageModel, max_broadcast: int = MAX_BROADCAST_ENTRIES) -> DataFrame:
