@@ -131,9 +131,9 @@ BASE_COUNTS_SQL = r"""
 WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents),
 split AS (SELECT *, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM texts),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-           unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS trigram
-    FROM split
+    SELECT doc_id, place, word || ' ' || lead(word) OVER in_order || ' ' || lead(word, 2) OVER in_order AS trigram
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY place) QUALIFY trigram IS NOT NULL
 ),
 repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, trigram) > 1),
 covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY doc_id),
