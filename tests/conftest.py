@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the exported tables at each scale."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -49,7 +49,8 @@ def query_results(request, spark):
 
     Small jobs leave most cores idle, so these are computed while the other tests run.
     """
-    cases = [item.callspec.params for item in request.session.items if "exports" in item.fixturenames]
+    selected = request.session.items if "TEST_DATA_DIR" in os.environ else []
+    cases = [item.callspec.params for item in selected if "exports" in item.fixturenames]
     exports = request.getfixturevalue("exports") if cases else None
     pool = ThreadPoolExecutor(3)
     yield {(case["name"], case["export"]): pool.submit(run_case, spark, exports, **case) for case in cases}
