@@ -12,7 +12,7 @@ from strata.errors import StoreError
 from strata.functions.times import as_utc, utc_now
 from strata.operators.validation import FAULT_MESSAGES
 from strata.schemas import FILE_HEADERS, FILE_RECORDS, LONG, TEXT, schema_of
-from strata.session import checkpoint, local_table
+from strata.session import local_table
 from strata.sources.csv_files import read_files, write_records
 from strata.sources.files import FileSystem
 from strata.sources.lines import copy_files, size_of, with_file_numbers
@@ -100,14 +100,15 @@ def screen_files(spark: SparkSession, deliveries: Iterable[Delivery]) -> tuple[l
 
 def as_tables(spark: SparkSession, deliveries: Sequence[Delivery]) -> tuple[DataFrame, DataFrame]:
     """Files that have content as the `headers` and `records` tables of validation, numbered in the given order."""
-    listed = [(number, one.ingestion_id, one.fetched_at, one.source_file, "") for number, one in enumerate(deliveries)]
-    headers, paths = local_table(spark, listed, FILE_HEADERS), [delivery.path for delivery in deliveries]
-    if not paths:
-        return headers, local_table(spark, [], FILE_RECORDS)
-    numbered = (with_file_numbers(rows, paths) for rows in read_files(spark, paths))
-    lines, records = (rows.withColumnRenamed("file_no", "delivery_id") for rows in numbered)
-    headed = headers.drop("header_line").join(lines, "delivery_id", "left")
-    return checkpoint(headed.fillna({"header_line": ""})), records
+    if not (paths := [delivery.path for delivery in deliveries]):
+        return local_table(spark, [], FILE_HEADERS), local_table(spark, [], FILE_RECORDS)
+    headers, records = (with_file_numbers(rows, paths) for rows in read_files(spark, paths))
+    lines = dict(headers.select("file_no", "header_line").collect())
+    listed = [
+        (number, delivery.ingestion_id, delivery.fetched_at, delivery.source_file, lines.get(number, ""))
+        for number, delivery in enumerate(deliveries)
+    ]
+    return local_table(spark, listed, FILE_HEADERS), records.withColumnRenamed("file_no", "delivery_id")
 
 
 def archive_files(spark: SparkSession, archive: str, deliveries: Iterable[Delivery]) -> None:
