@@ -11,7 +11,7 @@ A *window* is a string of the least length that counts. The corpus is sharded so
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -107,16 +107,14 @@ def _first_holders(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return firsts.select("digest", "first"), materialize(homes, "homes")
 
 
-def _spread(regions: DataFrame, homes: DataFrame, min_bytes: int) -> DataFrame:
-    """Cut the regions of some homes into single windows, each of which is its own home."""
-    homes = broadcast_if_small(homes)
-    windows = (
-        regions.join(homes, "home", "left_semi")
-        .selectExpr("doc_id", "start", "text", f"explode(sequence(0, length - {min_bytes})) AS shift")
-        .selectExpr("doc_id", "start + shift AS start", f"substring(text, shift + 1, {min_bytes}) AS text")
-        .withColumn("home", F.xxhash64("text"))
-    )
-    return regions.join(homes, "home", "left_anti").unionByName(_stored(windows))
+def _cut_at_anchors(min_bytes: int, share: float, batches: Batches) -> Batches:
+    """Cut regions into the runs of windows that have one anchor, which becomes their home."""
+    for chunk in arrays.chunks(batches, arrays.CHUNK_BYTES // min_bytes):
+        (keys, row, tag), (data, offsets) = _anchors(min_bytes, share, chunk["text"]), arrays.bytes_of(chunk["text"])
+        shift, sizes = tag >> _COUNT_BITS, tag % (1 << _COUNT_BITS) + min_bytes
+        texts = arrays.binaries(data[arrays.ranges(offsets[row] + shift, sizes)], arrays.offsets_of(sizes))
+        columns = [chunk["doc_id"].take(row), chunk["start"].to_numpy()[row] + shift, keys.view(np.int64), texts]
+        yield pa.record_batch(columns, names=["doc_id", "start", "home", "text"])
 
 
 def _sift(min_bytes: int, batches: Batches) -> Batches:
@@ -180,13 +178,8 @@ class _Shard:
             yield pa.record_batch(columns, names=["digest", "doc_id", "offset", "size"])
 
 
-def _lost_spans(regions: DataFrame, min_bytes: int, shard_bytes: int, max_home_bytes: int) -> DataFrame:
-    """Spans (`doc_id`, `start`, `end`) that may overlap. A region is sorted for its first holder; others lose it."""
-    firsts, homes = _first_holders(regions)
-    if not (oversized := homes.where(F.col("size") > max_home_bytes)).isEmpty():
-        regions = _spread(regions, oversized, min_bytes)
-        firsts, homes = _first_holders(regions)
-
+def _sorted_losses(regions: DataFrame, homes: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+    """What the first holder of each region in some `homes` loses to other regions."""
     shards = partitions_for(regions.sparkSession, homes.agg(F.sum("size")).first()[0] or 0, shard_bytes)
     distinct = regions.groupBy("home", "digest", "text").agg(F.min("doc_id").alias("doc_id"))
     sharded = distinct.repartition(shards, "home").join(homes.hint("shuffle_hash"), "home", "left_semi")
@@ -195,12 +188,29 @@ def _lost_spans(regions: DataFrame, min_bytes: int, shard_bytes: int, max_home_b
         lambda batches: _Shard(_sift(min_bytes, batches), min_bytes).losses(),
         "digest binary, doc_id bigint, offset bigint, size bigint",
     )
-    places = regions.select("digest", "doc_id", "start", "length")
-    parts = places.join(materialize(losses, "losses"), ["digest", "doc_id"])
-    wholes = lookup_join(places, firsts, ["digest"]).where("doc_id > first")
-    return parts.selectExpr("doc_id", "start + offset AS start", "start + offset + size AS end").union(
-        wholes.selectExpr("doc_id", "start", "start + length")
-    )
+    return materialize(losses, "losses")
+
+
+def _lost_spans(regions: DataFrame, min_bytes: int, shard_bytes: int, max_home_bytes: int) -> Iterator[DataFrame]:
+    """Spans (`doc_id`, `start`, `end`) that may overlap. A region is sorted for its first holder; others lose it.
+
+    The first holders' regions in an oversized home are dealt out again by anchor, and at last window by window.
+    """
+    for finer in (_SPARSE_ANCHORS, 1.0, None):
+        firsts, homes = _first_holders(regions)
+        held = lookup_join(regions, firsts, ["digest"])
+        yield held.where("doc_id > first").selectExpr("doc_id", "start", "start + length AS end")
+
+        oversized = (F.col("size") > max_home_bytes) & F.lit(finer is not None)
+        losses = _sorted_losses(regions, homes.where(~oversized), min_bytes, shard_bytes)
+        yield regions.join(losses, ["digest", "doc_id"]).selectExpr("doc_id", "start + offset", "start + offset + size")
+
+        if homes.where(oversized).isEmpty():
+            return
+        crowded = regions.join(broadcast_if_small(homes.where(oversized)), "home", "left_semi")
+        uncut = crowded.join(firsts.withColumnRenamed("first", "doc_id"), ["digest", "doc_id"], "left_semi")
+        schema = "doc_id bigint, start bigint, home bigint, text binary"
+        regions = _stored(map_batches(uncut, partial(_cut_at_anchors, min_bytes, finer), schema))
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
@@ -226,7 +236,8 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError("A repeat must have at least 8 bytes")
     docs = texts_by_id(docs)
-    spans = _maximal(_lost_spans(_regions(docs, min_bytes), min_bytes, shard_bytes, max_home_bytes))
+    lost = _lost_spans(_regions(docs, min_bytes), min_bytes, shard_bytes, max_home_bytes)
+    spans = _maximal(reduce(DataFrame.union, lost))
     listed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     between = """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, n_bytes),
         (start, end) -> string(substring(bytes, int(start) + 1, int(end - start))))"""
