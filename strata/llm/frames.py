@@ -17,33 +17,39 @@ from strata.sources.files import FileSystem
 
 Batches = Iterator[pa.RecordBatch]
 
+# A batch is held several times over outside the heap, and Spark's default is eight times this.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, whether or not it is installed there."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
+def _ship_package(spark: SparkSession) -> None:
     root, content = Path(strata.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in root.rglob("*.py"):
             archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
     path = f"{scratch_folder(spark, 'package')}.zip"
     FileSystem(spark, path).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_contexts.add(context)
+    spark.sparkContext.addPyFile(path)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this package, installed or not, and send them small batches unless told otherwise."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    if spark.sparkContext not in _supplied_contexts:
+        _ship_package(spark)
+        _supplied_contexts.add(spark.sparkContext)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this package."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """`applyInArrow` for a function that uses this package. The caller bounds the size of a group."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import arrays
-from strata.llm.frames import Batches, map_batches, ship_package, text_or_empty, texts_by_id
+from strata.llm.frames import Batches, map_batches, prepare_workers, text_or_empty, texts_by_id
 from strata.llm.identity_terms import IDENTITY_TERMS, IdentitySwap
 from strata.session import materialize
 
@@ -213,7 +213,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(texts))
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return toxicity(text_or_empty())
 
 
