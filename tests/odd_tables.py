@@ -217,9 +217,9 @@ def write_export(folder: Path, tables) -> str:
     return str(folder)
 
 
-def run_sql(statement: str, export: str) -> pa.Table:
+def run_sql(statement: str, export: str, tables=TABLES) -> pa.Table:
     """What DuckDB computes from the tables of an export."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             database.read_parquet(f"{export}/{name}.parquet").create_view(name)
         return database.sql(statement).to_arrow_table()
