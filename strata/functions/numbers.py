@@ -14,6 +14,8 @@ NUMBER_FORMATS = {
     "pos": ("bigint", r"[+-]?[0-9]++"),
     "qual": ("double", r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)|nan"),
 }
+# The column in which `typed_and_checked` names a row's bad number.
+BAD_NUMBER = "bad_number"
 
 
 def _is_spelled_right(name: str) -> Column:
@@ -40,10 +42,13 @@ def bad_columns() -> Column:
     return F.when(has_bad_number(), names_where({name: is_bad_number(name) for name in NUMBER_FORMATS}))
 
 
+def _message(name: str) -> Column:
+    return F.concat(F.lit(f"Bad number in {name}: '"), name, F.lit("'"))
+
+
 def bad_number_message() -> Column:
     """An error message that names a row's first bad number, null if it has none."""
-    messages = {name: F.format_string(f"Bad number in {name}: '%s'", name) for name in NUMBER_FORMATS}
-    return F.coalesce(*(F.when(is_bad_number(name), message) for name, message in messages.items()))
+    return F.coalesce(*(F.when(is_bad_number(name), _message(name)) for name in NUMBER_FORMATS))
 
 
 def is_finite(number: Column) -> Column:
@@ -56,6 +61,14 @@ def typed(calls: DataFrame) -> DataFrame:
     return calls.withColumns({name: as_number(name) for name in NUMBER_FORMATS})
 
 
+def typed_and_checked(calls: DataFrame) -> DataFrame:
+    """`typed`, with each row's `bad_number_message` as `bad_number`. Every number is parsed once."""
+    parsed = calls.withColumns({f"_{name}": as_number(name) for name in NUMBER_FORMATS})
+    message = F.coalesce(*(F.when(F.isnull(f"_{name}"), _message(name)) for name in NUMBER_FORMATS))
+    columns = (F.col(f"_{name}").alias(name) if name in NUMBER_FORMATS else name for name in calls.columns)
+    return parsed.select(*columns, message.alias(BAD_NUMBER))
+
+
 def cast_numbers(calls: DataFrame) -> DataFrame:
     """A cheaper `typed` for calls that are known to hold no bad number."""
     return calls.withColumns({name: F.col(name).cast(kind) for name, (kind, _) in NUMBER_FORMATS.items()})

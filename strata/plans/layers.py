@@ -2,23 +2,26 @@
 
 Each step takes its target's snapshot before it reads its source, and starts over if the target
 changes meanwhile. So runs may overlap, and a table never goes back to an older source.
+
+A strict merge reads RAW once. A row with a bad number beats the others of its key and so reaches the
+write, which notices it and is then not published.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.errors import ConcurrentWriteError
+from strata.errors import BadNumberError, ConcurrentWriteError
 from strata.functions.keys import is_complete, key_hash
-from strata.functions.numbers import cast_numbers, typed
+from strata.functions.numbers import BAD_NUMBER, cast_numbers, typed, typed_and_checked
 from strata.functions.text import without_null_markers
 from strata.functions.times import date_of, moment
-from strata.operators.dedup import newest_per_key, ranked
+from strata.operators.dedup import first_per_group, newest_first, newest_per_key, ranked
 from strata.operators.merge import FROM_SOURCE, IS_UNIQUE, MERGE_FLAGS, upsert
-from strata.operators.validation import require_good_numbers, require_valid_batch
+from strata.operators.validation import require_valid_batch
 from strata.schemas import CALL, COPY_TIME, FLAG, INT, KEY, LINEAGE, PAYLOAD, extended
 from strata.sources.store import Store
 from strata.sources.table import Draft, Table, retry_on_conflict
@@ -51,17 +54,31 @@ def with_lineage(calls: DataFrame, *runs: Lineage) -> DataFrame:
     return calls.select("*", F.inline(F.when(is_complete(), F.array(every_run[-1])).otherwise(F.array(*every_run))))
 
 
-def typed_calls(raw: DataFrame, lenient: bool = False) -> DataFrame:
-    """RAW rows with their numbers typed. A bad one raises `BadNumberError`, or with `lenient` becomes null."""
-    if lenient:
-        return typed(raw)
-    require_good_numbers(raw)
-    return cast_numbers(raw)
+def _accepted(calls: DataFrame) -> DataFrame:
+    """Typed calls, marked as having no bad number."""
+    return calls.withColumn(BAD_NUMBER, F.lit(None).cast("string"))
+
+
+def current_calls(raw: DataFrame, lenient: bool = False, rivals: DataFrame | None = None) -> DataFrame:
+    """The newest typed row of each key, among RAW rows and any `rivals` that are typed already.
+
+    A key with a bad number in any of its rows gives such a row instead, which names it in `bad_number`. With
+    `lenient`, a bad number just becomes null.
+    """
+    calls = _accepted(typed(raw)) if lenient else typed_and_checked(raw)
+    if rivals is not None:
+        calls = calls.unionByName(_accepted(rivals))
+    return first_per_group(calls, KEY, F.asc_nulls_last(BAD_NUMBER), *newest_first())
 
 
-def current_calls(raw: DataFrame, lenient: bool = False) -> DataFrame:
-    """The newest typed row of each key. A bad number counts even in a row that would lose."""
-    return newest_per_key(typed_calls(raw, lenient))
+def _write_if_good(
+    table: Table, rows: DataFrame, part: Column | None = None, extra: Sequence[str] = (), **measures: Column
+) -> Draft:
+    """`Table.write`, which raises `BadNumberError` if a row names a bad number."""
+    draft = table.write(rows, part, extra, first_bad=F.min(BAD_NUMBER), **measures)
+    if message := draft.measured.get("first_bad"):
+        raise BadNumberError(message)
+    return draft
 
 
 def merge_history(store: Store, lineage: Lineage, lenient: bool = False) -> int:
@@ -74,7 +91,8 @@ def merge_history(store: Store, lineage: Lineage, lenient: bool = False) -> int:
     def attempt() -> int:
         base = store.intermediate.snapshot()
         source = with_lineage(current_calls(store.raw.read(), lenient), lineage)
-        return store.intermediate.replace(upsert(store.intermediate.read(base), source), base).row_count
+        draft = _write_if_good(store.intermediate, upsert(_accepted(store.intermediate.read(base)), source))
+        return store.intermediate.replace(draft, base).row_count
 
     return retry_on_conflict(attempt)
 
@@ -101,14 +119,14 @@ def merge_and_rebuild(store: Store, *runs: Lineage, lenient: bool = False) -> Si
         source, seen = with_lineage(winners, *runs), layers.count_raw(merged=True, lenient=lenient)
         if len(runs) == 1 and not layers.intermediate.has_data:
             return layers.fill(source, seen)
-        return layers.replace(upsert(target, source), seen)
+        return layers.replace(upsert(_accepted(target), source), seen)
 
     return retry_on_conflict(attempt)
 
 
 def merge_newer(store: Store, calls: DataFrame) -> Sizes:
     """Upsert typed calls with their own lineage where they are newer, and replace FINAL."""
-    source = newest_per_key(calls.select(*INT.names))
+    source = _accepted(newest_per_key(calls.select(*INT.names)))
     is_newer = ranked(PAYLOAD + LINEAGE, alias="new") < ranked(PAYLOAD + LINEAGE, alias="old")
 
     def attempt() -> Sizes:
@@ -116,7 +134,8 @@ def merge_newer(store: Store, calls: DataFrame) -> Sizes:
         seen = layers.count_raw(merged=False, lenient=True)
         if not layers.intermediate.has_data:
             return layers.fill(source, seen)
-        return layers.replace(upsert(store.intermediate.read(layers.intermediate), source, only_if=is_newer), seen)
+        target = _accepted(store.intermediate.read(layers.intermediate))
+        return layers.replace(upsert(target, source, only_if=is_newer), seen)
 
     return retry_on_conflict(attempt)
 
@@ -180,13 +199,13 @@ class _Layers:
         if not self.seen.merged or (self.seen.lenient and not lenient):
             return table.read(self.intermediate), current_calls(self.store.raw.read(self.raw), lenient)
         stored = table.scan(self.intermediate.folders, schema=extended(INT, **dict.fromkeys(MERGE_FLAGS, FLAG)))
-        winners = newest_per_key(stored.where(FROM_SOURCE).select(*CALL).unionByName(typed_calls(self.added, lenient)))
+        winners = current_calls(self.added, lenient, rivals=stored.where(FROM_SOURCE).select(*CALL))
         return stored.where(f"NOT ({FROM_SOURCE} AND {IS_UNIQUE})").drop(*MERGE_FLAGS), winners
 
     def fill(self, source: DataFrame, seen: _SeenRaw) -> Sizes:
         """Make both tables the same files, which hold a source with one row per key."""
         rows = source.withColumns({FROM_SOURCE: F.lit(True), IS_UNIQUE: is_complete()})
-        draft = self.store.intermediate.write(rows, extra=MERGE_FLAGS)
+        draft = _write_if_good(self.store.intermediate, rows, extra=MERGE_FLAGS)
         return self._publish(draft, draft, draft.row_count, seen)
 
     def replace(self, upserted: DataFrame, seen: _SeenRaw) -> Sizes:
@@ -195,8 +214,8 @@ class _Layers:
         Nearly all keys have just one row. Those rows get folders of their own, which the two tables
         share, so only the few others are deduplicated and written a second time.
         """
-        is_unique = F.col(IS_UNIQUE)
-        draft = self.store.intermediate.write(upserted, is_unique, MERGE_FLAGS, unique_rows=F.count_if(is_unique))
+        unique = F.col(IS_UNIQUE)
+        draft = _write_if_good(self.store.intermediate, upserted, unique, MERGE_FLAGS, unique_rows=F.count_if(unique))
         winners = self.store.final.write(newest_per_key(draft.only(False).read().drop(*MERGE_FLAGS)))
         final_rows = draft.measured["unique_rows"] + winners.row_count
         return self._publish(draft, draft.only(True) + winners, final_rows, seen)

@@ -3,9 +3,10 @@
 import pytest
 
 from strata import BadNumberError, Lineage, RefusedFileError, Store, schemas
+from strata.operators.skew import HOT_ROWS_SETTING
 from strata.plans import layers
 from tests.odd_tables import TIMES, odd_rows
-from tests.support import as_multiset, call, frame, merged_call, monday, records, values
+from tests.support import as_multiset, call, frame, merged_call, monday, records, session_with, values
 
 ODD = odd_rows()
 RUN = Lineage("new", "new.csv")
@@ -79,6 +80,26 @@ def test_a_bad_number_in_a_losing_row_is_named_and_replaces_nothing(spark, store
     assert store.intermediate.snapshot().version == store.final.snapshot().version == 0
 
 
+def test_strict_typing_takes_no_pass_of_its_own(spark):
+    unreadable = frame(spark, [call("a")]).repartition(2).where("raise_error('scanned') IS NULL")
+    assert layers.current_calls(unreadable).columns == [*schemas.CALL, "bad_number"]
+
+
+@pytest.mark.parametrize("variant", ["hot", "new", None])
+def test_a_bad_number_is_noticed_on_every_path_of_a_later_merge(spark, tmp_path, variant):
+    spark = session_with(spark, {HOT_ROWS_SETTING: 3})
+    store = Store(spark, str(tmp_path)).create()
+    store.intermediate.append(frame(spark, [merged_call("hot")] * 4, schemas.INT))
+    store.raw.append(frame(spark, [call("hot", 2), call(None, 2)]))
+    layers.merge_and_rebuild(store, RUN)
+    before = store.intermediate.snapshot(), store.final.snapshot()
+
+    store.raw.append(frame(spark, [call(variant, qual="x"), call(variant, pos="1.5"), call(variant, 1)]))
+    with pytest.raises(BadNumberError, match="pos: '1.5'"):
+        layers.merge_and_rebuild(store, RUN)
+    assert (store.intermediate.snapshot(), store.final.snapshot()) == before
+
+
 def test_a_refresh_does_not_read_the_damaged_tables(spark, store, tmp_path):
     store.raw.append(frame(spark, [call("a")]))
     for table in (store.intermediate, store.final):
