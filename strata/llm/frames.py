@@ -1,9 +1,10 @@
 """DataFrame helpers that the corpus operators share."""
 
 import io
+import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 import strata
 from strata.operators.skew import broadcast_if_small
-from strata.session import materialize, scratch_folder
+from strata.session import materialize, shared_folder
 from strata.sources.files import FileSystem
 
 Batches = Iterator[pa.RecordBatch]
@@ -27,7 +28,8 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in root.rglob("*.py"):
             archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'package')}.zip"
+    # Executors that join later fetch it too, so it must outlive the scratch folders of any one job.
+    path = f"{shared_folder(spark)}/strata-package-{uuid.uuid4().hex}.zip"
     FileSystem(spark, path).write_bytes(path, content.getvalue())
     spark.sparkContext.addPyFile(path)
 
@@ -62,6 +64,23 @@ def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def with_preceding(
+    rows: DataFrame, name: str, value: str, place: str, keys: Sequence[str] = (), run: int = 4_096
+) -> DataFrame:
+    """Add as `name` the sum of `value` over the rows with the same `keys` and a smaller `place`.
+
+    Places are distinct whole numbers. They are summed `run` by run, so a window holds one run or one row per run.
+    """
+
+    def before(order: str, *group: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*group).orderBy(order)) - F.col(value)
+
+    in_runs, same_run = rows.withColumn("_run", F.expr(f"{place} DIV {run}")), [*keys, "_run"]
+    totals = in_runs.groupBy(*same_run).agg(F.sum(value).alias(value))
+    joined = in_runs.join(totals.select(*same_run, before("_run", *keys).alias("_earlier")), same_run)
+    return joined.select(*rows.columns, (F.col("_earlier") + before(place, *same_run)).alias(name))
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from strata.llm import arrays, tokens
 from strata.llm.cutting_stock import plan_patterns
-from strata.llm.frames import Batches, map_batches, texts_by_id
+from strata.llm.frames import Batches, map_batches, texts_by_id, with_preceding
 from strata.session import local_table, materialize
 
 CAPACITY = 1024
@@ -65,8 +65,7 @@ def _rank_by_length(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
     splits = local_table(pieces.sparkSession, sizes, StructType.fromDDL("length bigint, buckets bigint"))
     bucket = F.pmod(F.xxhash64("doc_id", "start"), "buckets")
     bucketed = pieces.join(F.broadcast(splits), "length").withColumn("bucket", bucket)
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
-    offsets = bucketed.groupBy("length", "bucket").count().select("length", "bucket", earlier.alias("earlier"))
+    offsets = with_preceding(bucketed.groupBy("length", "bucket").count(), "earlier", "count", "bucket", ["length"])
     within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "start")) - 1
     numbered = bucketed.withColumn("within", within).join(offsets, ["length", "bucket"])
     return numbered.select(*pieces.columns, F.expr("earlier + within AS rank"))

@@ -11,15 +11,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import arrays, tokens
-from strata.llm.frames import Batches, map_batches, partitions_for, texts_by_id, total_bytes
+from strata.llm.frames import Batches, map_batches, partitions_for, texts_by_id, total_bytes, with_preceding
 from strata.llm.grammar import Grammar, compress
 from strata.sources.files import literal_path
 
 SHARD_TOKENS = 1 << 19
+# The starts of up to this many parts, two numbers each, are broadcast. More are joined to the shards by a shuffle.
+MAX_BROADCAST_PARTS = 2_000_000
 
 _TEXT_BYTES_PER_TASK, _ROW_GROUP_BYTES = 64 << 20, 8 << 20
 _SHARD = (
@@ -71,11 +73,11 @@ def _decode_shard(shard: dict, wanted: np.ndarray | None) -> Iterator[pa.RecordB
             yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
 
-def _decode(wanted: np.ndarray | None, part_starts: np.ndarray, batches: Batches) -> Batches:
+def _decode(wanted: np.ndarray | None, batches: Batches) -> Batches:
     for batch in batches:
         for row in range(batch.num_rows):
             (shard,) = batch.slice(row, 1).to_pylist()
-            yield from _decode_shard(shard | {"start": shard["start"] + part_starts[shard["part"]]}, wanted)
+            yield from _decode_shard(shard, wanted)
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,8 +103,7 @@ def write_tokens(
 
     sizes = _shards(spark, folder).select("part", F.explode("doc_tokens").alias("size"))
     totals = sizes.groupBy("part").agg(F.sum("size").alias("n_tokens"))
-    preceding = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
-    totals.withColumn("start", preceding).write.parquet(f"{folder}/parts")
+    with_preceding(totals, "start", "n_tokens", "part").write.parquet(f"{folder}/parts")
 
 
 def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
@@ -111,16 +112,14 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Collection[int] | Non
     The ids are little-endian unsigned 32-bit integers. If some `doc_ids` are given, only their shards are
     opened and only their tokens expanded.
     """
-    # One number for each task that wrote shards.
-    parts = spark.read.parquet(literal_path(f"{folder}/parts")).toArrow()
-    part_starts = np.zeros(parts["part"].to_numpy().max(initial=0) + 1, np.int64)
-    part_starts[parts["part"].to_numpy()] = parts["start"].to_numpy()
-
     shards, wanted = _shards(spark, folder), None
     if doc_ids is not None:
         wanted, first, last = np.array(sorted(doc_ids), np.int64), F.col("first_doc_id"), F.col("last_doc_id")
         in_range = (last >= min(doc_ids, default=0)) & (first <= max(doc_ids, default=0))
         listed = F.lit(wanted.tolist()).cast("array<bigint>")
         shards = shards.where(in_range & F.exists(listed, lambda doc_id: doc_id.between(first, last)))
+
+    parts = spark.read.parquet(literal_path(f"{folder}/parts")).selectExpr("part", "start AS part_start")
+    placed = shards.join(F.broadcast(parts) if parts.count() <= MAX_BROADCAST_PARTS else parts, "part")
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-    return map_batches(shards, partial(_decode, wanted, part_starts), schema)
+    return map_batches(placed.withColumn("start", F.expr("part_start + start")), partial(_decode, wanted), schema)

@@ -186,7 +186,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the texts of `docs` that `labels` (`doc_id`, `toxic`) marks, or to `max_examples` of them.
 
-    `pairing` weighs a sentence's squared change of logit against an example's log loss; 0 turns it off.
+    `pairing` weighs a sentence's squared change of logit against an example's log loss; 0 turns it off. Swaps
+    that change the same features are one term of the loss, and the `max_examples` commonest terms are fitted.
     Null labels and labels of unknown documents are ignored. Without toxic examples, every score is near 0.
     """
     sample = _sample(docs, labels, max_examples)

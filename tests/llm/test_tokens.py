@@ -11,10 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strata.llm import tokens
+from strata.llm import token_files, tokens
 from strata.llm.grammar import compress
 from strata.llm.token_files import read_tokens, write_tokens
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_texts, token_ids, unpacked, with_odd_rows
+from tests.support import session_with
 
 WHITE_SPACE = [chr(point) for point in range(0x3001) if chr(point).isspace()]
 PIECES = [*WHITE_SPACE, *"     \n\n..,,'aZ7éß漢🙂\x00\x7f᠎​", "'s", "'ll", "word", "<|endoftext|>"]
@@ -67,6 +68,15 @@ def test_files_give_back_every_document_in_order(spark, tmp_path, data_root):
         }
 
 
+def test_parts_too_many_to_broadcast_give_the_same_starts(spark, tmp_path, monkeypatch, capsys):
+    write_tokens(documents(spark, [prose(seed, 20) for seed in range(30)]), str(tmp_path), end_id=2, shard_tokens=200)
+    broadcast = by_id(read_tokens(spark, str(tmp_path)))
+    monkeypatch.setattr(token_files, "MAX_BROADCAST_PARTS", 1)
+    shuffled = read_tokens(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), str(tmp_path))
+    shuffled.explain()
+    assert "Broadcast" not in capsys.readouterr().out and by_id(shuffled) == broadcast
+
+
 def test_an_empty_table_and_an_existing_folder(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), end_id=2)
     assert read_tokens(spark, str(tmp_path)).count() == 0
