@@ -3,10 +3,12 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <folder of tables> <output>
 
 The folder holds the tables that `strata.llm.queries` describes. Each stage gets all that the one before it
-kept, from a table in the shared folder, so a lost executor repeats only part of one stage.
+kept, from a table in the shared folder, so a lost executor repeats only part of one stage. These tables stay;
+whatever else a stage writes is removed when it ends.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from strata.llm.jaccard_join import drop_near_duplicates
 from strata.llm.packing import pack_documents
 from strata.llm.pseudonyms import with_pseudonyms
 from strata.llm.toxicity import drop_toxic
-from strata.session import materialize
+from strata.session import run_to_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Extra columns pass through all but the last."""
     docs = queries.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = run_to_table(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 

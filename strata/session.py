@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -14,20 +15,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strata.errors import StoreError
-from strata.sources.files import literal_path
+from strata.sources.files import FileSystem, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Where the job that `run_to_table` is running keeps its intermediate tables.
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution sizes the written files and splits the days that are too large for one task.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Opening a file takes longer than writing a small day, so even few rows are shared out among idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # A few years of weekly folders are listed faster directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A merge task holds several sorters at once, and each would begin with a page of up to 64 MiB.
+    "spark.buffer.pageSize": "4m",
+    # A few jobs generate hundreds of classes. With Spark's cache of 100, each run would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # No session brings classes of its own, so the compiler need not ask over the network for each name it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression takes extra round trips to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -55,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/strata-{label}-{uuid.uuid4().hex}"
+    return f"{_job_folder.get() or shared_folder(spark)}/strata-{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -82,8 +96,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     The table survives the loss of executors, so the shuffle files behind it are released at once.
     """
+    return _write_table(rows, scratch_folder(rows.sparkSession, label))
+
+
+def run_to_table(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` the result of a job, and remove the intermediate tables that it wrote, even if it fails."""
+    path, parent = scratch_folder(spark, label), shared_folder(spark)
+    with FileSystem(spark, parent).staging_folder(parent) as folder:
+        outer = _job_folder.set(folder)
+        try:
+            return _write_table(job(), path)
+        finally:
+            _job_folder.reset(outer)
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path, before = scratch_folder(spark, label), spark.conf.get(_SHUFFLE_CLEANUP)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         rows.write.parquet(path, compression="zstd")

@@ -12,7 +12,7 @@ from strata.operators.skew import HOT_ROWS_SETTING
 from strata.plans.layers import current_calls, with_lineage
 from strata.queries import inputs
 from strata.queries.catalog import all_queries
-from strata.session import CHECKPOINT_SETTING, scratch_folder
+from strata.session import CHECKPOINT_SETTING, materialize, run_to_table, scratch_folder
 from tests.support import session_with
 
 QUERIES = all_queries()
@@ -79,6 +79,25 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "x")).parent == Path(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_a_job_leaves_its_result_and_removes_only_its_own_intermediate_tables(spark):
+    def job():
+        step = materialize(earlier.where("id > 0"), "step")
+        written.extend(step.inputFiles())
+        return step
+
+    def failing():
+        job()
+        raise StoreError("stopped")
+
+    earlier, written = materialize(spark.range(3), "earlier"), []
+    result = run_to_table(spark, job, "result")
+    with pytest.raises(StoreError, match="stopped"):
+        run_to_table(spark, failing, "result")
+    assert (earlier.count(), result.count()) == (3, 2)
+    assert written and not any(Path(file.removeprefix("file:")).exists() for file in written)
+    assert Path(scratch_folder(spark, "x")).parent == Path(spark.conf.get(CHECKPOINT_SETTING))
+
+
 def test_only_a_local_session_falls_back_on_a_local_folder():
     unconfigured = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     unconfigured.sparkContext.master = "local[8]"
