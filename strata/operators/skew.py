@@ -4,6 +4,7 @@ Aggregations need no help, as Spark combines them before the shuffle. A join or
 so the hot keys are found first and take a path on which their rows are never brought together.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ HOT_ROWS_SETTING, DEFAULT_HOT_ROWS = "spark.strata.hotKeyRows", 10_000
 # Narrow lookup tables of up to this many rows are broadcast, and so are whole rows of up to this many hot keys.
 MAX_BROADCAST_ROWS, MAX_BROADCAST_KEYS = 100_000, 1_000
 MAX_SALTS = 1_024
+# About how many rows a task gets if it must keep them in memory, to sort or group them.
+TASK_ROWS_SETTING, DEFAULT_TASK_ROWS = "spark.strata.rowsPerTask", 500_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
@@ -26,6 +29,12 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to keep the cores busy and to give each a bounded share of so many rows."""
+    per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / per_task))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided join in which null equals null. The keys appear once."""
     renamed = {name: f"_right_{name}" for name in keys}
@@ -98,6 +107,20 @@ def per_key(
     return usual(usual_part).unionByName(hot(hot_part, hot_keys))
 
 
+def aggregate_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy` for nearly as many keys as rows. A larger table takes more tasks instead of more memory in each.
+
+    Hot keys are few, so their rows are combined before the shuffle.
+    """
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    return per_key(
+        rows,
+        keys,
+        usual=lambda part: part.repartition(tasks, *keys).groupBy(*keys).agg(*aggregates),
+        hot=lambda part, _: part.groupBy(*keys).agg(*aggregates),
+    )
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -11,6 +11,7 @@ from strata.functions.numbers import has_bad_number, typed
 from strata.functions.times import date_of
 from strata.operators.dedup import ranked
 from strata.operators.multiset import stacked
+from strata.operators.skew import aggregate_per_key
 from strata.schemas import COPY_TIME, KEY
 from strata.sources.table import Table
 
@@ -67,13 +68,13 @@ def uncounted_keys(calls: DataFrame) -> DataFrame:
 
 def repeated_keys(calls: DataFrame) -> DataFrame:
     """The keys with more than one row, and that number as `cant`. FINAL must have none."""
-    return calls.groupBy(*KEY).agg(F.count("*").alias("cant")).where("cant > 1")
+    return aggregate_per_key(calls, KEY, F.count("*").alias("cant")).where("cant > 1")
 
 
 def repeated_keys_with_runs(final: DataFrame) -> DataFrame:
     """`repeated_keys` with the runs that wrote each, in order and comma-separated, and its latest copy time."""
     runs = F.array_join(F.sort_array(F.collect_set("ingestion_id")), ",").alias("ingestion_ids")
-    keys = final.groupBy(*KEY).agg(F.count("*").alias("cant"), runs, F.max(COPY_TIME).alias("latest_update"))
+    keys = aggregate_per_key(final, KEY, F.count("*").alias("cant"), runs, F.max(COPY_TIME).alias("latest_update"))
     return keys.where("cant > 1")
 
 

@@ -1,19 +1,22 @@
 """Properties of the physical plans and of the scratch space that matter on a cluster."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata import StoreError
 from strata.operators.merge import upsert
-from strata.operators.skew import HOT_ROWS_SETTING
+from strata.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from strata.plans.layers import current_calls, with_lineage
 from strata.queries import inputs
 from strata.queries.catalog import all_queries
-from strata.session import CHECKPOINT_SETTING, materialize, run_to_table, scratch_folder
-from tests.support import session_with
+from strata.reports.controls import repeated_keys, repeated_keys_with_runs
+from strata.session import CHECKPOINT_SETTING, checkpoint, materialize, run_to_table, scratch_folder
+from tests.support import session_with, values
 
 QUERIES = all_queries()
 REPORT_TOPICS = ("audit", "calls", "controls", "history", "quality", "reconciliation")
@@ -70,6 +73,22 @@ def test_the_long_column_is_read_only_if_it_matters(large, export, plan_of, name
     assert not re.search("ReadSchema: .*info:", plan_of(QUERIES[name](large, export), "formatted"))
 
 
+@pytest.mark.parametrize("report", [repeated_keys, repeated_keys_with_runs])
+@pytest.mark.parametrize("keys", [1_000, 4_000])
+def test_more_keys_are_counted_by_more_tasks_and_not_by_larger_ones(spark, report, keys):
+    numbers = session_with(spark, {TASK_ROWS_SETTING: 200, HOT_ROWS_SETTING: 100}).range(2 * keys + 500)
+    calls = numbers.selectExpr(
+        f"if(id < {2 * keys}, string(id % {keys}), 'hot') AS id",
+        "'s1' AS muestra",
+        "string(NULL) AS resultado",
+        "'run' AS ingestion_id",
+        "TIMESTAMP_NTZ '2026-01-05' AS fecha_copia",
+    )
+    found = values(report(checkpoint(calls)).withColumn("task", F.spark_partition_id()), "cant", "task")
+    assert Counter(count for count, _ in found) == {2: keys, 500: 1}
+    assert max(Counter(task for _, task in found).values()) <= 200
+
+
 def test_a_time_limit_reaches_the_scan(large, export, plan_of):
     plan = plan_of(QUERIES["final_as_of"](large, export), "formatted")
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(fecha_copia", plan)
