@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.keys import key_hash
 from strata.schemas import KEY
+from strata.session import checkpoint
 
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
+MAX_BROADCAST_WORDS = 1_000_000
 
 
 def _probe(rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
@@ -38,3 +40,22 @@ def screen_keys(candidates: DataFrame, path: str, keys: Sequence[str] = KEY) ->
         .join(stored, "word", "left")
         .select(*candidates.columns, F.expr("(bits & mask) <=> mask AS maybe_known"))
     )
+
+
+def sieve(rows: DataFrame, hashes: DataFrame, keys: Sequence[str] = KEY) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key_hash` is certainly not in the one column of `hashes`, and all others. No row is shuffled.
+
+    The rows of a key stay together. The filter is broadcast and so has a largest size; more keys than suit that
+    size only send more rows to the second part.
+    """
+    words = min(hashes.count() // KEYS_PER_WORD + 1, MAX_BROADCAST_WORDS)
+    bits = checkpoint(_probe(hashes.toDF("_key"), ["_key"], words).groupBy("word").agg(F.bit_or("mask").alias("bits")))
+    probed = _probe(rows.withColumn("_key", key_hash(keys)), ["_key"], words).join(F.broadcast(bits), "word", "left")
+    maybe = F.expr("(bits & mask) <=> mask")
+    return probed.where(~maybe).select(*rows.columns), probed.where(maybe).select(*rows.columns)
+
+
+def sieve_repeated(rows: DataFrame, keys: Sequence[str] = KEY) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly alone with their key, and all others. Only hashes are shuffled."""
+    repeated = rows.groupBy(key_hash(keys)).count().where("count > 1").drop("count")
+    return sieve(rows, checkpoint(repeated), keys)

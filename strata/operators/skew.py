@@ -29,10 +29,18 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether a table is more than one task's share, so that saving a shuffle of it is worth a few small jobs."""
+    return rows.count() > task_rows(rows.sparkSession)
+
+
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to keep the cores busy and to give each a bounded share of so many rows."""
-    per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / per_task))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / task_rows(spark)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -53,16 +53,17 @@ def _layouts(headers: DataFrame) -> DataFrame:
     )
 
 
-def bind_records(headers: DataFrame, records: DataFrame) -> DataFrame:
+def bind_records(headers: DataFrame, records: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Split the records that are not blank and bind their fields to the expected columns by name.
 
     Short records are padded with null, null markers become null and extra columns are dropped.
     `bad_header`, `not_utf8`, `too_long` and `unclosed` tell what is structurally wrong with a record.
+    With `keep_blank`, blank and null records give a row too.
     """
     layouts = broadcast_if_small(_layouts(headers.where("header_line IS NOT NULL")), counted_as=headers)
     cells = (
         records.withColumn("record_text", without_line_end(records.sparkSession, "record_text"))
-        .where(has_text("record_text"))
+        .where(has_text("record_text") | F.lit(keep_blank))
         .join(layouts, "delivery_id")
         .withColumns({"fields": split_fields(F.col("record_text")), "unclosed": has_unclosed_quote("record_text")})
         .selectExpr(

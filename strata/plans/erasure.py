@@ -14,42 +14,72 @@ from strata.errors import StoreError
 from strata.functions.csv import BYTE_ORDER_MARK
 from strata.functions.text import folded, has_text
 from strata.operators.multiset import stacked
-from strata.operators.skew import broadcast_if_small
+from strata.operators.skew import is_small
 from strata.operators.validation import bind_records
-from strata.session import checkpoint, in_parallel
-from strata.sources.csv_files import write_records
+from strata.session import checkpoint, checkpoint_and_count, in_parallel
+from strata.sources.csv_files import IS_WHOLE_RECORD, label_lines
 from strata.sources.deliveries import as_tables, list_archive, note_copy_time, screen_files
 from strata.sources.files import FileSystem
-from strata.sources.lines import copy_files, has_byte_order_mark
+from strata.sources.lines import copy_files, has_byte_order_mark, with_file_numbers, write_empty_file, write_files
 from strata.sources.store import Store
 from strata.sources.table import Step, Table
 
+# Up to this many spellings of withdrawn samples are broadcast. Beyond that, the rows are shuffled to meet them.
+MAX_BROADCAST_SPELLINGS = 500_000
+
+
+class _Spellings:
+    """The spellings under which a store holds withdrawn samples."""
+
+    def __init__(self, found: DataFrame):
+        names, count = checkpoint_and_count(found.select("muestra").distinct())
+        self.are_few = count <= MAX_BROADCAST_SPELLINGS
+        self.names = F.broadcast(names) if self.are_few else names
+
 
 class _Archive:
     """The files of a store's archive, faulty ones too, and the sample that each of their records names."""
 
     def __init__(self, store: Store):
         self._spark, self._root, self._files = store.spark, store.archive, list_archive(store.spark, store.archive)
-        self._present, self._empty = screen_files(store.spark, (file.as_delivery() for file in self._files))
-        self._headers, self._records = as_tables(store.spark, self._present)
-        cells = bind_records(self._headers, self._records)
-        self.samples = checkpoint(cells.select("delivery_id", "record_id", "muestra"))
+        present, self._empty = screen_files(store.spark, (file.as_delivery() for file in self._files))
+        self._paths = [file.path for file in present]
+        self._text = label_lines(store.spark, self._paths) if present else None
+        self._headers, records = as_tables(store.spark, present, self._text and self._text.as_files())
+        self.samples = bind_records(self._headers, records).select("delivery_id", "muestra")
 
     def _name(self, path: str) -> str:
         return path.removeprefix(f"{self._root}/")
 
-    def copy_without(self, spellings: DataFrame, root: str) -> None:
-        """Rewrite the files that name one of the `spellings`, and copy the others byte for byte."""
-        erased = self.samples.join(spellings, "muestra", "left_semi").drop("muestra")
-        affected = self._headers.join(erased.select("delivery_id").distinct(), "delivery_id")
-        paths = dict(enumerate(file.path for file in [*self._present, *self._empty]))
-        headers = dict.fromkeys(range(len(self._present), len(paths)))
-        for number, header in affected.select("delivery_id", "header_line").collect():
-            headers[number] = BYTE_ORDER_MARK * has_byte_order_mark(self._spark, paths[number]) + header
-
-        kept = self._records.join(broadcast_if_small(erased), erased.columns, "left_anti")
-        write_records(headers, kept, root, {number: self._name(paths[number]) for number in headers})
-        untouched = {self._name(path): path for number, path in paths.items() if number not in headers}
+    def _bound(self, records: DataFrame, numbers: Sequence[int]) -> DataFrame:
+        headers = self._headers.where(F.col("delivery_id").isin(*numbers))
+        records = with_file_numbers(records, self._paths).withColumn("delivery_id", F.col("file_no"))
+        return bind_records(headers, records, keep_blank=True)
+
+    def _lines_without(self, spellings: _Spellings, numbers: Sequence[int]) -> DataFrame:
+        """The lines that stay in some files. Each is judged, and can be written, by the task that reads it."""
+        lines, joined, in_blocks = self._text
+        spanning = self._bound(joined.where("record_id > 1"), numbers)
+        erased = spanning.join(spellings.names, "muestra", "left_semi").select("file_no", "record_id")
+        marked = [number for number in numbers if has_byte_order_mark(self._spark, self._paths[number])]
+        mark = F.when((F.col("line_no") == 1) & F.col("file_no").isin(marked), BYTE_ORDER_MARK).otherwise("")
+        kept = (
+            self._bound(lines.withColumn("record_text", F.expr(f"if({IS_WHOLE_RECORD}, text, NULL)")), numbers)
+            .join(spellings.names, "muestra", "left_anti")
+            .join(F.broadcast(erased) if in_blocks else erased, erased.columns, "left_anti")
+            .select("file_no", "block", F.col("line_no").alias("line"), F.concat(mark, "text").alias("text"))
+        )
+        is_in_place = in_blocks and spellings.are_few and is_small(self._headers)
+        return kept if is_in_place else kept.repartition("file_no", "block")
+
+    def copy_without(self, spellings: _Spellings, affected: Sequence[int], root: str) -> None:
+        """Rewrite the `affected` files without the `spellings`, and copy the others byte for byte."""
+        if affected:
+            names = {number: self._name(self._paths[number]) for number in affected}
+            write_files(self._lines_without(spellings, affected), root, names)
+        for file in self._empty:
+            write_empty_file(self._spark, f"{root}/{self._name(file.path)}")
+        untouched = {self._name(path): path for number, path in enumerate(self._paths) if number not in affected}
         copy_files(self._spark, root, untouched)
         for file in self._files:
             if file.copied_at:
@@ -61,11 +91,12 @@ def _tables_of_calls(store: Store) -> list[Table]:
 
 
 def _occurrences(tables: Sequence[Table], archive: _Archive, names: DataFrame) -> DataFrame:
-    """How many rows each `place` has under each spelling (`muestra`) of a withdrawn `name`."""
-    places = {table.name: table.read() for table in tables} | {"archive": archive.samples}
-    spelled = stacked(rows.select("muestra", F.lit(place).alias("place")) for place, rows in places.items())
-    counted = spelled.groupBy("muestra", "place").count().withColumn("name", folded("muestra"))
-    return checkpoint(counted.join(names, "name", "left_semi"))
+    """How many rows each `place`, and each archived file, has under each spelling (`muestra`) of a withdrawn `name`."""
+    places = {table.name: table.read().select("muestra") for table in tables} | {"archive": archive.samples}
+    spelled = stacked(rows.withColumn("place", F.lit(place)) for place, rows in places.items())
+    counted = spelled.groupBy("muestra", "place", "delivery_id").count()
+    # Without this checkpoint the join would come before the grouping, and every row would be folded and joined.
+    return checkpoint(checkpoint(counted).withColumn("name", folded("muestra")).join(names, "name", "left_semi"))
 
 
 def erase_samples(store: Store, requests: DataFrame, target: Store) -> DataFrame:
@@ -82,16 +113,18 @@ def erase_samples(store: Store, requests: DataFrame, target: Store) -> DataFrame
     names = checkpoint(asked.groupBy("name").agg(F.min("requested_at").alias("requested_at")))
     archive, tables = _Archive(store), _tables_of_calls(store)
     found = _occurrences(tables, archive, names)
-    spellings = broadcast_if_small(found.select("muestra"))
+    spellings = _Spellings(found)
+    affected = [number for (number,) in found.select("delivery_id").dropna().distinct().collect()]
 
     def carry_over(table: Table) -> None:
         if (snapshot := table.snapshot()).has_data:
-            rows = table.read(snapshot)
-            rows = rows if table is store.logs else rows.join(spellings, "muestra", "left_anti")
-            target.tables[table.name].append(rows, [Step(*step) for step in snapshot.progress.items()])
+            rows, copy = table.read(snapshot), target.tables[table.name]
+            rows = rows if table is store.logs else rows.join(spellings.names, "muestra", "left_anti")
+            draft = copy.write(copy.cluster(rows), clustered=True)
+            copy.append(draft, [Step(*step) for step in snapshot.progress.items()])
 
     copies = [partial(carry_over, table) for table in (*tables, store.logs)]
-    in_parallel(store.spark, partial(archive.copy_without, spellings, target.archive), *copies)
+    in_parallel(store.spark, partial(archive.copy_without, spellings, affected, target.archive), *copies)
     if not _occurrences(_tables_of_calls(target), _Archive(target), names).isEmpty():
         raise StoreError(f"{target.root} still holds withdrawn samples; was {store.root} changed meanwhile?")
 

@@ -19,8 +19,10 @@ from strata.functions.keys import is_complete, key_hash
 from strata.functions.numbers import BAD_NUMBER, cast_numbers, typed, typed_and_checked
 from strata.functions.text import without_null_markers
 from strata.functions.times import date_of, moment
+from strata.operators.bloom import sieve_repeated
 from strata.operators.dedup import first_per_group, newest_first, newest_per_key, ranked
 from strata.operators.merge import FROM_SOURCE, IS_UNIQUE, MERGE_FLAGS, upsert
+from strata.operators.skew import is_large
 from strata.operators.validation import require_valid_batch
 from strata.schemas import CALL, COPY_TIME, FLAG, INT, KEY, LINEAGE, PAYLOAD, extended
 from strata.sources.store import Store
@@ -97,12 +99,20 @@ def merge_history(store: Store, lineage: Lineage, lenient: bool = False) -> int:
     return retry_on_conflict(attempt)
 
 
+def _write_newest(table: Table, rows: DataFrame) -> Draft:
+    """Write the newest of the stored `rows` of each key. Nearly all are alone with theirs and need no shuffle."""
+    if not is_large(rows):
+        return table.write(newest_per_key(rows))
+    alone, others = sieve_repeated(rows)
+    return table.write(table.cluster(alone, newest_per_key(others)), clustered=True)
+
+
 def rebuild_final(store: Store) -> int:
     """Replace FINAL with the newest INT row of each key, and return its row count."""
 
     def attempt() -> int:
         base = store.final.snapshot()
-        return store.final.replace(newest_per_key(store.intermediate.read()), base).row_count
+        return store.final.replace(_write_newest(store.final, store.intermediate.read()), base).row_count
 
     return retry_on_conflict(attempt)
 
@@ -230,7 +240,8 @@ class _Layers:
         return Sizes(seen.rows, final_rows)
 
     def _catch_up_final(self) -> Sizes:
-        final = self.store.final.replace(newest_per_key(self.store.intermediate.read(self.intermediate)), self.final)
+        final = _write_newest(self.store.final, self.store.intermediate.read(self.intermediate))
+        self.store.final.replace(final, self.final)
         return Sizes(self.seen.rows or self.added.count(), final.row_count)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.csv import closes_field, has_odd_quotes, join_fields, leaves_field_open
+from strata.operators.skew import tasks_for
 from strata.schemas import LONG, TEXT, schema_of
 from strata.session import checkpoint, checkpoint_and_measure, local_table
 from strata.sources.lines import read_lines, write_files
@@ -28,6 +29,9 @@ from strata.sources.lines import read_lines, write_files
 # Tables of three numbers per row are broadcast up to this many rows, and joined by a shuffle beyond.
 MAX_BROADCAST_NUMBERS = 2_000_000
 
+# Holds for the lines of `CsvLines` that are a record on their own, other than a header.
+IS_WHOLE_RECORD = "record_id IS NULL AND line_no > 1"
+
 _BLOCK = ["file_id", "block"]
 
 
@@ -38,16 +42,39 @@ class CsvFiles(NamedTuple):
     records: DataFrame
 
 
+class CsvLines(NamedTuple):
+    """Every line of some files, and the `joined` text of their headers and of their records of several lines.
+
+    `lines` has `file_id`, `block`, `line_no`, `text` and, if the line is part of such a record, its `record_id`.
+    `in_blocks` says that no shuffle has parted the lines of a block.
+    """
+
+    lines: DataFrame
+    joined: DataFrame
+    in_blocks: bool
+
+    def as_files(self) -> CsvFiles:
+        whole = self.lines.where(IS_WHOLE_RECORD).select("file_id", "line_no", "text")
+        headers = self.joined.where("record_id = 1").selectExpr("file_id", "record_text AS header_line")
+        return CsvFiles(headers, self.joined.where("record_id > 1").union(whole))
+
+
 def read_files(spark: SparkSession, paths: Iterable[str]) -> CsvFiles:
     """The records of some files, numbered by the line on which they start.
 
     A quoted field may have any length. A line whose quote the next mark does not close is a record of its own,
     which validation then refuses.
     """
+    return label_lines(spark, paths).as_files()
+
+
+def label_lines(spark: SparkSession, paths: Iterable[str]) -> CsvLines:
+    """The lines of some files, with the records that span several of them."""
     lines = read_lines(spark, paths)
     blocks, found = checkpoint_and_measure(_summaries(lines), blocks=F.count("*"))
-    ledger = _sized(checkpoint(_ledger(blocks)), found.get("blocks"))
-    lines = lines.join(ledger, _BLOCK).selectExpr("file_id", "line + offset AS line_no", "text")
+    block_count = found.get("blocks")
+    ledger = _sized(checkpoint(_ledger(blocks)), block_count)
+    lines = lines.join(ledger, _BLOCK).selectExpr(*_BLOCK, "line + offset AS line_no", "text")
 
     spanned, found = checkpoint_and_measure(_spanned_lines(blocks.join(ledger, _BLOCK)), lines=F.count("*"))
     labelled = lines.join(_sized(spanned, found.get("lines")), ["file_id", "line_no"], "left")
@@ -56,13 +83,15 @@ def read_files(spark: SparkSession, paths: Iterable[str]) -> CsvFiles:
         .groupBy("file_id", F.expr("coalesce(record_id, 1) AS record_id"))
         .agg(F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') AS record_text"))
     )
-    whole = labelled.where("record_id IS NULL AND line_no > 1").select("file_id", "line_no", "text")
-    headers = joined.where("record_id = 1").selectExpr("file_id", "record_text AS header_line")
-    return CsvFiles(headers, joined.where("record_id > 1").union(whole))
+    return CsvLines(labelled, joined, in_blocks=_is_few(block_count) and _is_few(found.get("lines")))
+
+
+def _is_few(rows: int | None) -> bool:
+    return (rows or 0) <= MAX_BROADCAST_NUMBERS
 
 
 def _sized(numbers: DataFrame, rows: int | None) -> DataFrame:
-    return F.broadcast(numbers) if (rows or 0) <= MAX_BROADCAST_NUMBERS else numbers
+    return F.broadcast(numbers) if _is_few(rows) else numbers
 
 
 def _summaries(lines: DataFrame) -> DataFrame:
@@ -140,7 +169,8 @@ def write_records(headers: Mapping[int, str | None], records: DataFrame, root: s
     rest = records.where(F.col("delivery_id").isin(list(headers))).selectExpr(
         "delivery_id AS file_no", "record_id AS line", "coalesce(record_text, '') AS text"
     )
-    lines = first.unionByName(rest, allowMissingColumns=True).repartitionByRange("file_no", "line")
+    tasks = tasks_for(records.sparkSession, rest.count())
+    lines = first.unionByName(rest, allowMissingColumns=True).repartitionByRange(tasks, "file_no", "line")
     write_files(lines.withColumn("block", F.spark_partition_id()), root, names)
 
 

@@ -13,7 +13,7 @@ from strata.functions.times import as_utc, utc_now
 from strata.operators.validation import FAULT_MESSAGES
 from strata.schemas import FILE_HEADERS, FILE_RECORDS, LONG, TEXT, schema_of
 from strata.session import local_table
-from strata.sources.csv_files import read_files, write_records
+from strata.sources.csv_files import CsvFiles, read_files, write_records
 from strata.sources.files import FileSystem
 from strata.sources.lines import copy_files, size_of, with_file_numbers
 
@@ -98,11 +98,16 @@ def screen_files(spark: SparkSession, deliveries: Iterable[Delivery]) -> tuple[l
     return present, refused
 
 
-def as_tables(spark: SparkSession, deliveries: Sequence[Delivery]) -> tuple[DataFrame, DataFrame]:
-    """Files that have content as the `headers` and `records` tables of validation, numbered in the given order."""
+def as_tables(
+    spark: SparkSession, deliveries: Sequence[Delivery], content: CsvFiles | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Files that have content as the `headers` and `records` tables of validation, numbered in the given order.
+
+    They are read unless their `content` is given.
+    """
     if not (paths := [delivery.path for delivery in deliveries]):
         return local_table(spark, [], FILE_HEADERS), local_table(spark, [], FILE_RECORDS)
-    headers, records = (with_file_numbers(rows, paths) for rows in read_files(spark, paths))
+    headers, records = (with_file_numbers(rows, paths) for rows in content or read_files(spark, paths))
     lines = dict(headers.select("file_no", "header_line").collect())
     listed = [
         (number, delivery.ingestion_id, delivery.fetched_at, delivery.source_file, lines.get(number, ""))

@@ -91,6 +91,10 @@ def write_files(lines: DataFrame, root: str, names: Mapping[int, str]) -> None:
             files.move(whole, f"{root}/{name}")
 
 
+def write_empty_file(spark: SparkSession, path: str) -> None:
+    FileSystem(spark, path).write_text(f"{path}/{_PART_NAME.format(0)}", "")
+
+
 def copy_files(spark: SparkSession, root: str, sources: Mapping[str, str]) -> None:
     """Copy files that are not empty byte for byte; `sources` maps each new name under `root` to its file.
 

@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from strata.errors import ConcurrentWriteError, StoreError
 from strata.functions.times import as_utc, date_of, moment
+from strata.operators.multiset import stacked
+from strata.operators.skew import task_rows, tasks_for
 from strata.schemas import COPY_TIME
 from strata.session import local_table
 from strata.sources.files import FileSystem, literal_path
@@ -38,6 +40,8 @@ Days = Collection[date | None]
 MAX_ATTEMPTS = 20
 # Enough that days seldom share one. Adaptive execution then merges or splits them into tasks by size.
 REBALANCE_BUCKETS = 512
+# A day is large if it fills at least this share of a task, in every task.
+LARGE_DAY_SHARE = 0.002
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -179,6 +183,22 @@ class Table:
         """The days of this table on which `rows` fall."""
         return {day for (day,) in rows.select(date_of(self.time)).distinct().collect()}
 
+    def cluster(self, scanned: DataFrame, *others: DataFrame) -> DataFrame:
+        """All the given rows, ready for a `clustered` write. `scanned` must be cheap to read more than once.
+
+        Its rows stay in the tasks that read them. But if most of its days are small, they would make many tiny
+        files there, and so they are rebalanced together with the `others`.
+        """
+        if not self.time:
+            return stacked([scanned, *others])
+        day = F.hash(date_of(self.time))
+        counts = dict(scanned.groupBy(day).count().collect())
+        least = LARGE_DAY_SHARE * task_rows(self.spark) * tasks_for(self.spark, sum(counts.values()))
+        large = [name for name, count in counts.items() if count >= least]
+        stays = day.isin(large) if 0 < len(large) < len(counts) / 2 else F.lit(bool(large))
+        moved = stacked([scanned.where(~stays), *others]).withColumn("day", day)
+        return scanned.where(stays).unionByName(moved.hint("rebalance", REBALANCE_BUCKETS, "day").drop("day"))
+
     def write(
         self,
         rows: DataFrame,

@@ -2,6 +2,8 @@
 
 import csv
 import math
+import random
+import uuid
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,6 +12,7 @@ from strata import schemas
 from strata.schemas import COPY_TIME, DELIVERED, KEY
 from strata.session import local_table
 
+LONG_INFO_BYTES = 8_000
 USUAL_CALL = {
     "chrom": "chr1",
     "pos": "100",
@@ -41,6 +44,11 @@ def merged_call(variant, week=0, **changes):
     return call(variant, week, pos=100, qual=30.0, ingestion_id="old", source_file="old.csv") | changes
 
 
+def long_info(seed):
+    """Text of `LONG_INFO_BYTES` that a shuffle cannot compress."""
+    return random.Random(seed).randbytes(LONG_INFO_BYTES // 2).hex()
+
+
 def frame(spark, rows, schema=schemas.RAW):
     return local_table(spark, [[row[name] for name in schema.names] for row in rows], schema)
 
@@ -67,6 +75,21 @@ def session_with(spark, settings):
     return session
 
 
+def shuffled_bytes(spark, job):
+    """Run a job and return the bytes that its stages wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty(60_000)
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    attempts = (engine.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage))
+    return sum(attempt.shuffleWriteBytes() for attempt in attempts)
+
+
 def records(rows):
     """The rows of a DataFrame or table as dicts."""
     return (rows.read() if hasattr(type(rows), "read") else rows).toArrow().to_pylist()

@@ -6,13 +6,28 @@ from pathlib import Path
 import pytest
 
 from strata import Delivery, Store, StoreError, run_backlog
+from strata.operators.skew import TASK_ROWS_SETTING
 from strata.plans.archive import audit_loads, replay_archive
 from strata.plans.erasure import erase_samples
+from strata.plans.layers import rebuild_final
 from strata.queries.inputs import TABLES
 from strata.schemas import DELIVERED
 from strata.session import local_table
 from strata.sources.deliveries import list_archive
-from tests.support import as_multiset, call, content_of, frame, monday, records, values, write_csv
+from tests.support import (
+    LONG_INFO_BYTES,
+    as_multiset,
+    call,
+    content_of,
+    frame,
+    long_info,
+    monday,
+    records,
+    session_with,
+    shuffled_bytes,
+    values,
+    write_csv,
+)
 
 
 def run_files(store, tmp_path, files):
@@ -69,3 +84,35 @@ def test_an_erased_sample_is_in_no_file_of_the_new_store(spark, store, tmp_path)
     assert as_multiset(records(target.logs)) == as_multiset(records(store.logs))
     with pytest.raises(StoreError, match="not a new store"):
         erase_samples(store, requests, target)
+
+
+def test_rebuilding_and_erasing_do_not_shuffle_the_rows_that_stay(spark, tmp_path):
+    spark = session_with(spark, {TASK_ROWS_SETTING: 50})
+    store, target = (Store(spark, str(tmp_path / name)).create() for name in ("store", "erased"))
+    rows = [call(f"v{number}", muestra=f"s{number % 10}", info=long_info(number)) for number in range(200)]
+    run_files(store, tmp_path, [rows])
+    requests = local_table(spark, [(1, "S0", None)], TABLES["withdrawn_samples"])
+    for job in (lambda: rebuild_final(store), lambda: erase_samples(store, requests, target)):
+        assert 0 < shuffled_bytes(spark, job) < len(rows) * LONG_INFO_BYTES / 10
+    assert [table.count() for table in (target.raw, target.intermediate, target.final)] == [180] * 3
+
+
+@pytest.mark.parametrize(
+    "limit", [None, "plans.erasure.MAX_BROADCAST_SPELLINGS", "sources.csv_files.MAX_BROADCAST_NUMBERS"]
+)
+def test_an_erased_file_keeps_its_other_lines_in_order_across_blocks(spark, tmp_path, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(f"strata.{limit}", 0)
+    spark = session_with(spark, {"spark.sql.files.maxPartitionBytes": 64, "spark.sql.autoBroadcastJoinThreshold": -1})
+    store, target = (Store(spark, str(tmp_path / name)).create() for name in ("store", "erased"))
+    # Made up for the test: records of several lines, blank ones and one that is not UTF-8.
+    odd = [b'"a\nb",gone', b'"c\nd,gone\n",s1', b"", b" ", b"a\xf1o,s1", b"e, GONE"]
+    texts = [b'"in\nfo",muestra', *(text for number in range(6) for text in (b"%d,s1" % number, *odd))]
+    folder = Path(store.archive, "raw/2026/01/05")
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_bytes(b"\n".join(texts))
+    (folder / "empty.csv").touch()
+    report = erase_samples(store, local_table(spark, [(1, "gone", None)], TABLES["withdrawn_samples"]), target)
+    assert values(report, "archive_removed") == [(12,)]
+    expected = b"".join(text + b"\n" for text in texts if text not in (odd[0], odd[-1]))
+    assert [content_of(file.path) for file in list_archive(spark, target.archive)] == [expected, b""]

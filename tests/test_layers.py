@@ -3,10 +3,20 @@
 import pytest
 
 from strata import BadNumberError, Lineage, RefusedFileError, Store, schemas
-from strata.operators.skew import HOT_ROWS_SETTING
+from strata.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from strata.plans import layers
 from tests.odd_tables import TIMES, odd_rows
-from tests.support import as_multiset, call, frame, merged_call, monday, records, session_with, values
+from tests.support import (
+    as_multiset,
+    call,
+    frame,
+    merged_call,
+    monday,
+    newest_by_brute_force,
+    records,
+    session_with,
+    values,
+)
 
 ODD = odd_rows()
 RUN = Lineage("new", "new.csv")
@@ -34,6 +44,14 @@ def test_the_short_way_gives_the_tables_of_a_full_merge_and_rebuild(spark, tmp_p
             assert as_multiset(records(short.layers[layer])) == as_multiset(records(full.layers[layer])), names
 
 
+def test_a_large_final_holds_the_newest_row_of_each_key(spark, tmp_path):
+    store = Store(session_with(spark, {TASK_ROWS_SETTING: 10}), str(tmp_path)).create()
+    store.intermediate.append(frame(spark, [*ODD["variant_int"], merged_call("alone", None)], schemas.INT))
+    expected = newest_by_brute_force(records(store.intermediate))
+    assert layers.rebuild_final(store) == len(expected)
+    assert as_multiset(records(store.final)) == as_multiset(expected)
+
+
 def test_merged_history_is_not_read_again(spark, store, monkeypatch):
     store.raw.append(frame(spark, [call("a"), call("b")]))
     layers.merge_and_rebuild(store, Lineage("first", "first.csv"))
