@@ -19,7 +19,7 @@ from strata.functions.keys import is_complete, key_hash
 from strata.functions.numbers import BAD_NUMBER, cast_numbers, typed, typed_and_checked
 from strata.functions.text import without_null_markers
 from strata.functions.times import date_of, moment
-from strata.operators.bloom import sieve_repeated
+from strata.operators.bloom import sieve, sieve_repeated
 from strata.operators.dedup import first_per_group, newest_first, newest_per_key, ranked
 from strata.operators.merge import FROM_SOURCE, IS_UNIQUE, MERGE_FLAGS, upsert
 from strata.operators.skew import is_large
@@ -74,10 +74,15 @@ def current_calls(raw: DataFrame, lenient: bool = False, rivals: DataFrame | Non
 
 
 def _write_if_good(
-    table: Table, rows: DataFrame, part: Column | None = None, extra: Sequence[str] = (), **measures: Column
+    table: Table,
+    rows: DataFrame,
+    part: Column | None = None,
+    extra: Sequence[str] = (),
+    clustered: bool = False,
+    **measures: Column,
 ) -> Draft:
     """`Table.write`, which raises `BadNumberError` if a row names a bad number."""
-    draft = table.write(rows, part, extra, first_bad=F.min(BAD_NUMBER), **measures)
+    draft = table.write(rows, part, extra, clustered, first_bad=F.min(BAD_NUMBER), **measures)
     if message := draft.measured.get("first_bad"):
         raise BadNumberError(message)
     return draft
@@ -125,11 +130,12 @@ def merge_and_rebuild(store: Store, *runs: Lineage, lenient: bool = False) -> Si
 
     def attempt() -> Sizes:
         layers = _Layers(store)
-        target, winners = layers.merge_inputs(lenient)
+        target, winners, settled = layers.merge_inputs(lenient)
         source, seen = with_lineage(winners, *runs), layers.count_raw(merged=True, lenient=lenient)
         if len(runs) == 1 and not layers.intermediate.has_data:
             return layers.fill(source, seen)
-        return layers.replace(upsert(_accepted(target), source), seen)
+        restamped = None if settled is None else with_lineage(settled, runs[-1])
+        return layers.replace(upsert(_accepted(target), source), seen, restamped)
 
     return retry_on_conflict(attempt)
 
@@ -198,19 +204,24 @@ class _Layers:
     def count_raw(self, merged: bool, lenient: bool) -> _SeenRaw:
         return _SeenRaw(self.raw.folders, self.raw.linked, self.seen.rows + self.added.count(), merged, lenient)
 
-    def merge_inputs(self, lenient: bool) -> tuple[DataFrame, DataFrame]:
-        """The target of a merge, and RAW's newest row of each key as its source.
+    def merge_inputs(self, lenient: bool) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+        """The target of a merge, RAW's newest row of each key as its source, and any calls that are settled.
 
         If INT holds the winners of the last merge, just the added rows need to compete with them, unless that
         merge let through what this one must refuse. An earlier winner that is alone with its key is then left out
-        of the target: to overwrite it and to insert it anew come to the same.
+        of the target: to overwrite it and to insert it anew come to the same. In a large INT it is also left out of
+        the source if no added row has its key. It is then settled, and only its lineage changes.
         """
         table = self.store.intermediate
         if not self.seen.merged or (self.seen.lenient and not lenient):
-            return table.read(self.intermediate), current_calls(self.store.raw.read(self.raw), lenient)
+            return table.read(self.intermediate), current_calls(self.store.raw.read(self.raw), lenient), None
         stored = table.scan(self.intermediate.folders, schema=extended(INT, **dict.fromkeys(MERGE_FLAGS, FLAG)))
-        winners = current_calls(self.added, lenient, rivals=stored.where(FROM_SOURCE).select(*CALL))
-        return stored.where(f"NOT ({FROM_SOURCE} AND {IS_UNIQUE})").drop(*MERGE_FLAGS), winners
+        rivals, settled, unique = stored.where(FROM_SOURCE), None, F.col(IS_UNIQUE)
+        if is_large(stored):
+            unopposed, contested = sieve(rivals.where(unique), self.added.select(key_hash()))
+            rivals, settled = rivals.where(~unique).union(contested), _accepted(unopposed.drop(*LINEAGE))
+        winners = current_calls(self.added, lenient, rivals.select(*CALL))
+        return stored.where(f"NOT ({FROM_SOURCE} AND {IS_UNIQUE})").drop(*MERGE_FLAGS), winners, settled
 
     def fill(self, source: DataFrame, seen: _SeenRaw) -> Sizes:
         """Make both tables the same files, which hold a source with one row per key."""
@@ -218,14 +229,15 @@ class _Layers:
         draft = _write_if_good(self.store.intermediate, rows, extra=MERGE_FLAGS)
         return self._publish(draft, draft, draft.row_count, seen)
 
-    def replace(self, upserted: DataFrame, seen: _SeenRaw) -> Sizes:
-        """Store the result of `upsert` as INT, and its newest row per key as FINAL.
+    def replace(self, upserted: DataFrame, seen: _SeenRaw, settled: DataFrame | None = None) -> Sizes:
+        """Store the result of `upsert` and any `settled` rows as INT, and its newest row per key as FINAL.
 
         Nearly all keys have just one row. Those rows get folders of their own, which the two tables
         share, so only the few others are deduplicated and written a second time.
         """
-        unique = F.col(IS_UNIQUE)
-        draft = _write_if_good(self.store.intermediate, upserted, unique, MERGE_FLAGS, unique_rows=F.count_if(unique))
+        table, unique, clustered = self.store.intermediate, F.col(IS_UNIQUE), settled is not None
+        rows = table.cluster(settled, upserted) if clustered else upserted
+        draft = _write_if_good(table, rows, unique, MERGE_FLAGS, clustered, unique_rows=F.count_if(unique))
         winners = self.store.final.write(newest_per_key(draft.only(False).read().drop(*MERGE_FLAGS)))
         final_rows = draft.measured["unique_rows"] + winners.row_count
         return self._publish(draft, draft.only(True) + winners, final_rows, seen)

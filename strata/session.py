@@ -51,6 +51,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def settle_file_splits(spark: SparkSession) -> None:
+    """Fix how the session deals files out to tasks, as far as its owner has not. This never changes afterwards."""
+    defaults = {
+        # Or else the size of a split follows the number of executors, which may change between two passes.
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        # At Spark's 4 MiB, the small files of a table fill most tasks, and the large ones are packed into a few.
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.skew import broadcast_if_small
 from strata.schemas import LONG, schema_of
-from strata.session import local_table
+from strata.session import local_table, settle_file_splits
 from strata.sources.files import FileSystem, literal_path
 
-_MIN_BLOCKS_SETTING = "spark.sql.files.minPartitionNum"
 _PART_NAME = "{:08d}.part"
 _PART_NUMBER = "if(name LIKE '%.part' AND length(name) = 13, try_cast(left(name, 8) AS bigint), NULL)"
 _OFFSET_BITS = 40
@@ -27,9 +26,7 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     `file_id` tells the files apart (see `with_file_numbers`). A `block` is what one task reads of
     one file; `block` and then `line` give the order within a file. Both are the same in every pass.
     """
-    # Unless this is set, the size of a block follows the number of executors, which may change between passes.
-    if spark.conf.get(_MIN_BLOCKS_SETTING, None) is None:
-        spark.conf.set(_MIN_BLOCKS_SETTING, spark.sparkContext.defaultParallelism)
+    settle_file_splits(spark)
     return (
         spark.read.text(sorted(set(map(literal_path, paths))), lineSep="\n")
         .selectExpr(

@@ -28,7 +28,7 @@ from strata.functions.times import as_utc, date_of, moment
 from strata.operators.multiset import stacked
 from strata.operators.skew import task_rows, tasks_for
 from strata.schemas import COPY_TIME
-from strata.session import local_table
+from strata.session import local_table, settle_file_splits
 from strata.sources.files import FileSystem, literal_path
 
 log = logging.getLogger(__name__)
@@ -174,6 +174,7 @@ class Table:
         paths, schema = [*(f"{self.root}/{folder}" for folder in folders), *linked], schema or self.schema
         if not paths:
             return local_table(self.spark, [], schema)
+        settle_file_splits(self.spark)
         return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
 
     def count(self) -> int:

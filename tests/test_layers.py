@@ -3,18 +3,22 @@
 import pytest
 
 from strata import BadNumberError, Lineage, RefusedFileError, Store, schemas
+from strata.operators import bloom
 from strata.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from strata.plans import layers
 from tests.odd_tables import TIMES, odd_rows
 from tests.support import (
+    LONG_INFO_BYTES,
     as_multiset,
     call,
     frame,
+    long_info,
     merged_call,
     monday,
     newest_by_brute_force,
     records,
     session_with,
+    shuffled_bytes,
     values,
 )
 
@@ -52,6 +56,32 @@ def test_a_large_final_holds_the_newest_row_of_each_key(spark, tmp_path):
     assert as_multiset(records(store.final)) == as_multiset(expected)
 
 
+def test_a_later_merge_does_not_shuffle_the_rows_of_untouched_keys(spark, tmp_path):
+    spark = session_with(spark, {TASK_ROWS_SETTING: 50})
+    store = Store(spark, str(tmp_path)).create()
+    store.raw.append(frame(spark, [call(f"v{number}", info=long_info(number)) for number in range(200)]))
+    layers.merge_and_rebuild(store, Lineage("first", "first.csv"))
+    store.raw.append(frame(spark, [call("v0", 1), call("new", 1)]))
+
+    assert 0 < shuffled_bytes(spark, lambda: layers.merge_and_rebuild(store, RUN)) < 20 * LONG_INFO_BYTES
+    assert values(store.final, "fecha_copia", "ingestion_id") == [(monday(0), "new")] * 199 + [(monday(1), "new")] * 2
+
+
+@pytest.mark.parametrize("words", [1, bloom.MAX_BROADCAST_WORDS])
+def test_settled_rows_come_out_as_if_they_had_been_merged(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_WORDS", words)
+    large = Store(session_with(spark, {TASK_ROWS_SETTING: 5}), str(tmp_path / "large")).create()
+    small, raw = Store(spark, str(tmp_path / "small")).create(), ODD["variant_raw"]
+    for store in (large, small):
+        store.intermediate.append(frame(spark, ODD["variant_int"], schemas.INT))
+        store.raw.append(frame(spark, [*raw[0::2], call("undated", None), call("untouched"), call("later", 3)]))
+        layers.merge_and_rebuild(store, Lineage("first", "first.csv"))
+        store.raw.append(frame(spark, [*raw[1::8], call("later", 2)]))
+        assert layers.merge_and_rebuild(store, Lineage("x", "x.csv"), RUN).final_rows == store.final.count()
+    for layer in ("int", "final"):
+        assert as_multiset(records(large.layers[layer])) == as_multiset(records(small.layers[layer]))
+
+
 def test_merged_history_is_not_read_again(spark, store, monkeypatch):
     store.raw.append(frame(spark, [call("a"), call("b")]))
     layers.merge_and_rebuild(store, Lineage("first", "first.csv"))

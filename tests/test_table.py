@@ -1,5 +1,6 @@
 """Tables change all at once or not at all."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata import ConcurrentWriteError, Store, StoreError, schemas
 from strata.sources.table import Step, Table
-from tests.support import call, frame, monday, values
+from tests.support import call, frame, long_info, monday, session_with, values
 
 
 def ids(rows):
@@ -116,3 +117,12 @@ def test_folders_are_unused_once_no_recent_version_of_any_table_lists_them(spark
 
     assert unused(keep_versions=1, min_age=timedelta(0)) == dropped.folders != shared.folders
     assert unused(keep_versions=2, min_age=timedelta(0)) == unused(keep_versions=1) == []
+
+
+def test_large_days_among_many_small_ones_are_not_read_by_one_task(spark, tmp_path):
+    spark = session_with(spark, {"spark.sql.files.minPartitionNum": 4})
+    table = Table(spark, str(tmp_path), "raw", schemas.RAW)
+    large = [call("large", number % 4, info=long_info(number)) for number in range(1_000)]
+    table.append(frame(spark, [*large, *(call("small", week) for week in range(4, 24))]))
+    read = values(table.read().withColumn("task", F.spark_partition_id()), "id", "task")
+    assert max(Counter(read).values()) == 250
