@@ -2,6 +2,7 @@
 
 Each step takes its target's snapshot before it reads its source, and starts over if the target
 changes meanwhile. So runs may overlap, and a table never goes back to an older source.
+To start over costs a whole merge, so merges take turns.
 
 A strict merge reads RAW once. A row with a bad number beats the others of its key and so reaches the
 write, which notices it and is then not published.
@@ -101,7 +102,8 @@ def merge_history(store: Store, lineage: Lineage, lenient: bool = False) -> int:
         draft = _write_if_good(store.intermediate, upsert(_accepted(store.intermediate.read(base)), source))
         return store.intermediate.replace(draft, base).row_count
 
-    return retry_on_conflict(attempt)
+    with store.turn_to_merge():
+        return retry_on_conflict(attempt)
 
 
 def _write_newest(table: Table, rows: DataFrame) -> Draft:
@@ -137,7 +139,8 @@ def merge_and_rebuild(store: Store, *runs: Lineage, lenient: bool = False) -> Si
         restamped = None if settled is None else with_lineage(settled, runs[-1])
         return layers.replace(upsert(_accepted(target), source), seen, restamped)
 
-    return retry_on_conflict(attempt)
+    with store.turn_to_merge():
+        return retry_on_conflict(attempt)
 
 
 def merge_newer(store: Store, calls: DataFrame) -> Sizes:
@@ -153,7 +156,8 @@ def merge_newer(store: Store, calls: DataFrame) -> Sizes:
         target = _accepted(store.intermediate.read(layers.intermediate))
         return layers.replace(upsert(target, source, only_if=is_newer), seen)
 
-    return retry_on_conflict(attempt)
+    with store.turn_to_merge():
+        return retry_on_conflict(attempt)
 
 
 def refresh_from_raw(store: Store, lineage: Lineage, lenient: bool = False) -> int:
@@ -167,7 +171,8 @@ def refresh_from_raw(store: Store, lineage: Lineage, lenient: bool = False) -> i
         source = with_lineage(current_calls(store.raw.read(layers.raw), lenient), lineage)
         return layers.fill(source, layers.count_raw(merged=True, lenient=lenient))
 
-    return retry_on_conflict(attempt).final_rows
+    with store.turn_to_merge():
+        return retry_on_conflict(attempt).final_rows
 
 
 def known_keys(store: Store) -> DataFrame:

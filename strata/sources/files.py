@@ -39,6 +39,13 @@ class FileSystem:
     def modified_at(self, path: str) -> datetime:
         return datetime.fromtimestamp(self._hadoop.getFileStatus(self._path(path)).getModificationTime() / 1000, UTC)
 
+    def modification_times(self, folder: str) -> dict[str, float]:
+        """The names in a folder, each with the Unix time of its last change."""
+        return {found.getPath().getName(): found.getModificationTime() / 1000 for found in self._matches(folder, "*")}
+
+    def touch(self, path: str) -> None:
+        self._hadoop.setTimes(self._path(path), int(datetime.now(UTC).timestamp() * 1000), -1)
+
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob pattern. Hadoop sorts the matches."""
         matches = self._matches(folder, pattern)
@@ -95,6 +102,16 @@ class FileSystem:
         finally:
             self._hadoop.delete(self._path(folder), True)
 
+    @contextmanager
+    def marker(self, folder: str, prefix: str) -> Iterator[str]:
+        """The name of a new empty file in a folder. It is removed afterwards."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.write_bytes(f"{folder}/{name}", b"")
+        try:
+            yield name
+        finally:
+            self._hadoop.delete(self._path(f"{folder}/{name}"), False)
+
     @property
     def _streams(self):
         return getattr(self._jvm, "org.apache.commons.io.IOUtils")

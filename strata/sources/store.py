@@ -1,5 +1,6 @@
 """A store: the tables and the file archive that belong together."""
 
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from strata import schemas
 from strata.errors import StoreError
 from strata.sources.files import FileSystem
 from strata.sources.table import Table, write_of
+from strata.sources.turns import turn
 
 # The message that a run reports if its store was never created.
 MISSING_STORE = "El Dataset no existe."
@@ -56,6 +58,10 @@ class Store:
         if self.raw.snapshot().version < 0:
             raise StoreError(MISSING_STORE)
 
+    def turn_to_merge(self) -> AbstractContextManager[None]:
+        """Wait for the merges that are under way. Of two at once, one would be thrown away and done again."""
+        return turn(self.spark, f"{self.root}/{self.intermediate.name}/turns")
+
     def unused_folders(self, keep_versions: int = 4, min_age: timedelta = timedelta(days=7)) -> list[str]:
         """The written folders that none of the latest versions of any table needs.
 

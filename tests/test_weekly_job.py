@@ -2,6 +2,8 @@
 
 import uuid
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 from threading import Event
 
 import pytest
@@ -11,7 +13,7 @@ from strata.functions.csv import CRLF_SETTING
 from strata.functions.times import utc_now
 from strata.operators.validation import bind_records, file_verdicts
 from strata.schemas import CALL, DELIVERED
-from strata.session import local_table
+from strata.session import in_parallel, local_table
 from tests.support import (
     as_multiset,
     call,
@@ -219,6 +221,14 @@ def test_a_run_that_is_overtaken_loses_and_doubles_nothing(spark, store, deliver
     assert values(store.intermediate, "id", "ingestion_id")[2:] == [(None, "run-1"), (None, "run-2")]
 
 
+def test_overlapping_runs_write_one_merge_each(spark, store, deliver):
+    initial = store.intermediate.append(frame(spark, [merged_call("z")], schemas.INT))
+    jobs = [partial(run, Store(spark, store.root), deliver(week, [call(name)])) for week, name in enumerate("ab")]
+    assert [outcome[:2] for outcome in in_parallel(spark, *jobs)] == [("SUCCESS", 1)] * 2
+    assert values(store.final, "id") == [("a",), ("b",), ("z",)]
+    assert len({write.name for write in Path(store.root, "data").glob("int-*")} - {initial.name}) == 2
+
+
 def test_a_failure_while_writing_final_leaves_int_unchanged(spark, store, deliver, monkeypatch):
     def fail(*_):
         raise OSError("made up: the disk is full")
